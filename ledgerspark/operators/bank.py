@@ -104,9 +104,13 @@ def booked_values(bank_lines: DataFrame, setup: Setup) -> DataFrame:
     )
 
 
+def booked_lines(items: DataFrame) -> DataFrame:
+    """The `bank_line_id`s that some item is tied to."""
+    return items.where(col("bank_line_id").isNotNull()).select("bank_line_id").distinct()
+
+
 def faults(matches: DataFrame, items: DataFrame) -> DataFrame:
     """Each bank line and `rule_name` that its matches break."""
-    booked = items.where(col("bank_line_id").isNotNull()).select("bank_line_id", F.lit(True).alias("is_booked"))
     rules = {
         "unknown_item": _is("payment", "counterpart") & col("item_balance").isNull(),
         "payment_on_statement": _is("payment") & col("item_bank_line_id").isNotNull(),
@@ -114,7 +118,7 @@ def faults(matches: DataFrame, items: DataFrame) -> DataFrame:
         "line_already_booked": col("is_booked"),
         "numbering_gap": non_empty("entry_name").isNotNull() & ~col("makes_entry"),
     }
-    judged = matches.join(booked.distinct(), "bank_line_id", "left")
+    judged = matches.join(booked_lines(items).withColumn("is_booked", F.lit(True)), "bank_line_id", "left")
     return judged.select("bank_line_id", F.explode(all_broken(rules)).alias("rule_name"), "statement_id").distinct()
 
 

@@ -19,6 +19,12 @@ from ledgerspark.sources.books import Books
 from ledgerspark.sources.setup import Setup
 
 
+def bank_lines_due(books: Books, period: Period) -> DataFrame:
+    """The bank lines dated by the period's end that no item is tied to yet."""
+    dated = books.bank_lines.where(period.with_history.contains("value_date"))
+    return dated.join(bank.booked_lines(books.items), "bank_line_id", "left_anti")
+
+
 def sheets_due(claims: DataFrame, books: Books, period: Period) -> DataFrame:
     """The expenses of sheets that end by the period's end and that no earlier close has booked.
 

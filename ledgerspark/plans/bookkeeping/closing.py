@@ -93,11 +93,11 @@ def period_close(
 
 def _book_documents(books: Books, period: Period, progress: _Progress) -> tuple[DataFrame, DataFrame]:
     """The ledger lines of the accepted payments, sheets and bank lines, and the accepted bank matches."""
-    due, setup = period.with_history, books.setup
+    setup = books.setup
     matches, requested, claims = progress.make(
         "documents",
-        bank_matches=lambda: bank.valued_matches(books.bank_lines.where(due.contains("value_date")), books),
-        requested_payments=lambda: payments.requested(books).where(due.contains()),
+        bank_matches=lambda: bank.valued_matches(closing.bank_lines_due(books, period), books),
+        requested_payments=lambda: payments.requested(books).where(period.with_history.contains()),
         expense_claims=lambda: closing.sheets_due(expenses.on_sheets(books.expenses), books, period),
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from ledgerspark.session import build_session
 from tests.builders import write_books
 from tests.messy_books import messy_books
+from tests.stopping import stopping
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +61,9 @@ def books_dir(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="module")
+def stops() -> Iterator[set[str]]:
+    with stopping() as prefixes:
+        yield prefixes
