@@ -86,8 +86,8 @@ def aged_item_details(
 ) -> DataFrame:
     """The `aged_items` with what a reader needs to find them. The currency is the item's, else its journal's."""
     items = with_trust(aged_items(books, scope, as_of, kind, limits, header=["entry_name"]), books.partners)
-    items = books.setup.with_journal(books.setup.with_account(items, "account_code"), "journal_code", "journal_currency")
-    return items.select(
+    items = books.setup.with_account(items, "account_code")
+    return books.setup.with_journal(items, "journal_code", "journal_currency").select(
         "item_id",
         "partner_id",
         "trust",

@@ -1,6 +1,6 @@
 """Consistency checks. Each lists every violation, as `rule_name` and the offending record."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,26 +20,34 @@ def violations(records: DataFrame, rules: Mapping[str, Column], *identity: Colum
 
 def ledger_violations(books: Books) -> DataFrame:
     """Items and entries, of any state, whose units do not fit together or whose balances do not cancel."""
-    setup = books.setup
-    header_units = books.entries.where(col("unit_key").isNotNull()).select("entry_id", col("unit_key").alias("header_unit"))
-    items = setup.with_company(books.items.join(header_units, "entry_id", "left"), "company_units", "self_balanced")
-    item_rules = {
+    return union_all(_item_violations(books), _entry_violations(books), _unbalanced_entries(books.items))
+
+
+def _item_violations(books: Books) -> DataFrame:
+    headers = books.entries.select("entry_id", col("unit_key").alias("header_unit"))
+    items = books.items.join(headers.where(col("header_unit").isNotNull()), "entry_id", "left")
+    items = books.setup.with_company(items, "company_units", "self_balanced")
+    rules = {
         "item_unit_company": is_outside("unit_key", "company_units"),
         "item_header_unit": col("unit_key") != col("header_unit"),
         "item_missing_unit": col("unit_key").isNull() & col("self_balanced"),
     }
-    entries = setup.with_journal(setup.with_company(books.entries, "company_units"), "journal_unit")
-    entry_rules = {
+    return violations(items, rules, col("item_id").alias("record_id"), "company_key")
+
+
+def _entry_violations(books: Books) -> DataFrame:
+    entries = books.setup.with_company(books.entries, "company_units")
+    entries = books.setup.with_journal(entries, "journal_unit")
+    rules = {
         "entry_unit_company": is_outside("unit_key", "company_units"),
         "entry_journal_unit": col("unit_key") != col("journal_unit"),
     }
-    sums = books.items.groupBy("entry_id", "company_key").agg(F.sum("balance").alias("balance"))
-    entry = col("entry_id").alias("record_id")
-    return union_all(
-        violations(items, item_rules, col("item_id").alias("record_id"), "company_key"),
-        violations(entries, entry_rules, entry, "company_key"),
-        violations(sums, {"entry_unbalanced": col("balance") != 0}, entry, "company_key"),
-    )
+    return violations(entries, rules, col("entry_id").alias("record_id"), "company_key")
+
+
+def _unbalanced_entries(items: DataFrame) -> DataFrame:
+    sums = items.groupBy(col("entry_id").alias("record_id"), "company_key").agg(F.sum("balance").alias("balance"))
+    return violations(sums, {"entry_unbalanced": col("balance") != 0}, "record_id", "company_key")
 
 
 def document_violations(books: Books) -> DataFrame:
@@ -64,30 +72,37 @@ def document_violations(books: Books) -> DataFrame:
 
 def setup_violations(setup: Setup) -> DataFrame:
     """Faults in the companies' set-up that would stop entries from being posted or goods from being routed."""
+    return union_all(
+        *(
+            violations(records, rules, col(key).alias("record_key"), "company_key")
+            for records, key, rules in _setup_checks(setup)
+        )
+    )
+
 
-    def repeats(name: str) -> Column:
-        return F.count("*").over(Window.partitionBy("company_key", name)) > 1
+def _setup_checks(setup: Setup) -> Iterator[tuple[DataFrame, str, dict[str, Column]]]:
+    """Each kind of set-up record, with its key column and its rules."""
+    cannot_clear = col("self_balanced") & col("clearing_account").isNull()
+    yield setup.companies, "company_key", {"no_clearing_account": cannot_clear}
+
+    journals = setup.with_company(setup.journals, "self_balanced")
+    needs_unit = col("self_balanced") & col("journal_type").isin(*CASH_JOURNAL_TYPES)
+    yield journals, "journal_key", {"cash_journal_unit": needs_unit & col("journal_unit").isNull()}
+
+    for name in ("unit_code", "unit_name"):
+        units = setup.units.withColumn("alike", F.count("*").over(Window.partitionBy("company_key", name)))
+        yield units, "unit_key", {f"duplicate_{name}": col("alike") > 1}
+
+    is_astray = any_of(differs(f"{location}_branch", "branch_key") for location in ("input", "stock", "output"))
+    yield setup.warehouses, "warehouse_key", {"warehouse_location_branch": is_astray}
+
+    is_placed = col("branch_key").isNotNull() & col("location_key").isNotNull()
+    yield setup.tills, "till_key", {"till_location_branch": is_placed & differs("location_branch", "branch_key")}
+
+    yield setup.positions, "position_key", {"position_no_accounts": size_of("account_keys") == 0}
 
-    units = setup.units.withColumns({"code_repeats": repeats("unit_code"), "name_repeats": repeats("unit_name")})
     planned = setup.positions.select("position_key", "company_key", F.explode("account_keys").alias("account_key"))
     planned = setup.with_account(planned, "deprecated").drop("account_key").distinct()
-    is_cash = col("journal_type").isin(*CASH_JOURNAL_TYPES)
-    stray_location = any_of(differs(f"{kind}_branch", "branch_key") for kind in ("input", "stock", "output"))
-    is_placed = col("branch_key").isNotNull() & col("location_key").isNotNull()
-    checks = [
-        (setup.companies, "company_key", {"no_clearing_account": col("self_balanced") & col("clearing_account").isNull()}),
-        (
-            setup.with_company(setup.journals, "self_balanced"),
-            "journal_key",
-            {"cash_journal_unit": col("self_balanced") & is_cash & col("journal_unit").isNull()},
-        ),
-        (units, "unit_key", {"duplicate_unit_code": col("code_repeats"), "duplicate_unit_name": col("name_repeats")}),
-        (setup.warehouses, "warehouse_key", {"warehouse_location_branch": stray_location}),
-        (setup.tills, "till_key", {"till_location_branch": is_placed & differs("location_branch", "branch_key")}),
-        (setup.positions, "position_key", {"position_no_accounts": size_of("account_keys") == 0}),
-        (planned, "position_key", {"position_deprecated_account": col("deprecated")}),
-        (setup.staff, "user_key", {"user_missing_branch": col("branch_key").isNull()}),
-    ]
-    return union_all(
-        *(violations(records, rules, col(key).alias("record_key"), "company_key") for records, key, rules in checks)
-    )
+    yield planned, "position_key", {"position_deprecated_account": col("deprecated")}
+
+    yield setup.staff, "user_key", {"user_missing_branch": col("branch_key").isNull()}

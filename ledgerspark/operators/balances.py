@@ -19,33 +19,40 @@ ACCOUNT = ("account_key", "branch_key", "unit_key")
 
 def yearly_balances(books: Books, scope: Scope) -> DataFrame:
     """Translated sums per account, branch, unit and year. The books' items may be a stream."""
-    return (
-        translated(selection.journal_items(books, scope), books.setup)
-        .groupBy(*ACCOUNT, posting_year())
-        .agg(F.count("*").alias("item_count"), *totals("debit", "credit", "balance"), F.max("posting_date").alias("max_date"))
+    items = translated(selection.journal_items(books, scope), books.setup)
+    return items.groupBy(*ACCOUNT, posting_year()).agg(
+        F.count("*").alias("item_count"),
+        *totals("debit", "credit", "balance"),
+        F.max("posting_date").alias("max_date"),
     )
 
 
 def changed_months(stored: DataFrame | None, new_items: DataFrame, closed_before: date = date.min) -> DataFrame:
     """The monthly balances that new items change: their own months and, in `closing`, all that follow.
 
-    New items in months that start before `closed_before` are also counted as late.
+    New items dated before `closed_before` are also counted as late.
     """
-    months = new_items.groupBy(*ACCOUNT, month_start()).agg(F.count("*").alias("item_count"), *totals("debit", "credit"))
-    late = F.when(col("month_start") < day(closed_before), col("item_count")).otherwise(0)
-    months = months.withColumns({"late_item_count": late, "is_new": F.lit(True)})
+    months = new_items.groupBy(*ACCOUNT, month_start()).agg(
+        F.count("*").alias("item_count"),
+        *totals("debit", "credit"),
+        F.count_if(col("posting_date") < day(closed_before)).alias("late_item_count"),
+        F.lit(True).alias("has_new_items"),
+    )
     if stored is not None:
-        months = union_all(months, stored.drop("closing"))
+        months = (
+            union_all(months, stored)
+            .groupBy(*ACCOUNT, "month_start")
+            .agg(
+                F.sum("item_count").alias("item_count"),
+                *totals("debit", "credit"),
+                F.sum("late_item_count").alias("late_item_count"),
+                F.bool_or("has_new_items").alias("has_new_items"),
+            )
+        )
     so_far = Window.partitionBy(*ACCOUNT).orderBy("month_start")
     return (
-        months.groupBy(*ACCOUNT, "month_start")
-        .agg(
-            F.sum("item_count").alias("item_count"),
-            *totals("debit", "credit"),
-            F.sum(F.sum("debit") - F.sum("credit")).over(so_far).alias("closing"),
-            F.sum("late_item_count").alias("late_item_count"),
-            F.bool_or(F.bool_or("is_new")).over(so_far).alias("is_changed"),
-        )
+        months.withColumn("closing", F.sum(col("debit") - col("credit")).over(so_far))
+        .withColumn("is_changed", F.bool_or("has_new_items").over(so_far))
         .where("is_changed")
-        .drop("is_changed")
+        .select(*ACCOUNT, "month_start", "item_count", "debit", "credit", "closing", "late_item_count")
     )

@@ -67,7 +67,7 @@ def with_values(matches: DataFrame, setup: Setup) -> DataFrame:
     has_bank_rate = is_true(col("currency").isNotNull() & (col("amount") != 0) & (col("amount_currency") != 0))
     source = F.when(has_bank_rate, col("statement_currency")).otherwise(col("transaction_currency"))
     matches = with_currencies(matches, setup)
-    rated = currency.with_rates_on(matches.withColumn("source_currency", source), setup, "value_date", "source_currency")
+    rated = currency.with_rates_on(matches.withColumn("source", source), setup, "value_date", "source")
 
     foreign_transaction = col("transaction_currency") != col("company_currency")
     foreign_statement = col("statement_currency") != col("company_currency")
@@ -118,8 +118,8 @@ def faults(matches: DataFrame, items: DataFrame) -> DataFrame:
         "line_already_booked": col("is_booked"),
         "numbering_gap": non_empty("entry_name").isNotNull() & ~col("makes_entry"),
     }
-    judged = matches.join(booked_lines(items).withColumn("is_booked", F.lit(True)), "bank_line_id", "left")
-    return judged.select("bank_line_id", F.explode(all_broken(rules)).alias("rule_name"), "statement_id").distinct()
+    checked = matches.join(booked_lines(items).withColumn("is_booked", F.lit(True)), "bank_line_id", "left")
+    return checked.select("bank_line_id", F.explode(all_broken(rules)).alias("rule_name"), "statement_id").distinct()
 
 
 def rejections(matches: DataFrame, items: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def payment_links(proposed: DataFrame, books: Books) -> DataFrame:
     """
     claims = proposed.where(_is("payment") & col("item_id").isNotNull())
     winners = claims.groupBy("item_id").agg(F.min(F.struct("bank_line_id", "branch_key", "value_date")).alias("line"))
-    free = books.items.where(col("bank_line_id").isNull()).select("item_id", "entry_id", "posting_date")
+    free = books.items.where(col("bank_line_id").isNull()).select("item_id", "entry_id", "account_key", "posting_date")
 
     waiting = waiting_payments(books.entries, books.setup)
     in_payment = books.entries.where(col("payment_state") == "in_payment").select(col("entry_id").alias("invoice_id"))
@@ -192,6 +192,7 @@ def payment_links(proposed: DataFrame, books: Books) -> DataFrame:
     return winners.join(free, "item_id").join(rebalanced(released), "entry_id", "left").select(
         "item_id",
         "entry_id",
+        "account_key",
         "line.bank_line_id",
         "line.branch_key",
         posted_now.alias("posted_now"),
@@ -211,6 +212,25 @@ def paid_invoices(links: DataFrame) -> DataFrame:
     return links.select(F.explode("paid_invoice_ids").alias("entry_id")).distinct()
 
 
+def linked_records(links: DataFrame, books: Books) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The whole items, payments and invoices that `payment_links` change, as they are afterwards."""
+
+    def changed(rows: DataFrame, changes: DataFrame) -> DataFrame:
+        key, *columns = changes.columns
+        return rows.drop(*columns).join(changes, key).select(rows.columns)
+
+    # Payments lie on a few accounts, so most of the ledger can be left out of the join.
+    on_accounts = books.setup.on_accounts(books.items, links.select("account_key").distinct())
+    items = changed(on_accounts, links.select("item_id", "bank_line_id", "branch_key", "posting_date"))
+    drafts = books.entries.where(col("entry_state") == "draft")
+    in_payment = books.entries.where(col("payment_state") == "in_payment")
+    return (
+        items.select(books.items.columns),
+        changed(drafts, released_payments(links).withColumn("entry_state", F.lit("posted"))),
+        changed(in_payment, paid_invoices(links).withColumn("payment_state", F.lit("paid"))),
+    )
+
+
 def statement_positions(bank_lines: DataFrame) -> DataFrame:
     """Each distinct bank line with its `statement_position`, from 1."""
     lines = bank_lines.select("statement_id", "bank_line_id").distinct()

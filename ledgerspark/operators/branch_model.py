@@ -12,7 +12,7 @@ from pyspark.sql.functions import col
 
 from ledgerspark.functions.dates import midnight
 from ledgerspark.functions.money import or_zero
-from ledgerspark.joins import null_safe_join, rebalanced, union_all
+from ledgerspark.joins import null_safe_join, union_all
 from ledgerspark.sources.setup import Setup
 from ledgerspark.workspace import materialize
 
@@ -24,6 +24,7 @@ SMOOTHING = 5.0
 DEFAULT_BRANCH_WEIGHT = 10
 
 _PROFILE = ["company_key", *FEATURES]
+_EVIDENCE = ["company_key", "feature", "value", "branch_key"]
 
 
 def suggested_branches(entries: DataFrame, setup: Setup, train_before: date) -> DataFrame:
@@ -32,23 +33,29 @@ def suggested_branches(entries: DataFrame, setup: Setup, train_before: date) ->
     profiles = materialize(entries.groupBy(*_PROFILE, label.alias("branch_key")).count())
     taught = profiles.where(col("branch_key").isNotNull())
     asked = profiles.where(col("branch_key").isNull()).select(_PROFILE)
+    answers = materialize(_likeliest_branches(asked, taught, setup))
+    return null_safe_join(entries.where(label.isNull()), answers, _PROFILE, "left").select(
+        "entry_id",
+        col("branch_key").alias("actual_branch"),
+        "suggested_branch",
+        or_zero("confidence").alias("confidence"),
+    )
+
 
+def _likeliest_branches(asked: DataFrame, taught: DataFrame, setup: Setup) -> DataFrame:
+    """For each profile, the branch of its company with the best odds, and that branch's share of the odds."""
     candidates = _by_feature(setup.join(asked, _priors(taught, setup), "company_key", "inner"))
-    weighed = null_safe_join(candidates, _evidence(taught, setup), ["company_key", "feature", "value", "branch_key"], "left")
-    odds = col("prior") * F.product(or_zero("seen") / col("prior") + SMOOTHING)
-    answers = (
-        weighed.groupBy(*_PROFILE, "branch_key", "prior")
-        .agg(odds.alias("odds"))
+    lift = or_zero("seen") / col("prior") + SMOOTHING
+    return (
+        null_safe_join(candidates, _evidence(taught, setup), _EVIDENCE, "left")
+        .groupBy(*_PROFILE, "branch_key", "prior")
+        .agg((col("prior") * F.product(lift)).alias("odds"))
         .groupBy(*_PROFILE)
         .agg(
             F.min_by("branch_key", F.struct(-col("odds"), "branch_key")).alias("suggested_branch"),
             F.round(F.max("odds") / F.sum("odds"), 6).alias("confidence"),
         )
     )
-    suggested = null_safe_join(entries.where(label.isNull()), rebalanced(answers), _PROFILE, "left")
-    return suggested.select(
-        "entry_id", col("branch_key").alias("actual_branch"), "suggested_branch", or_zero("confidence").alias("confidence")
-    )
 
 
 def _by_feature(profiles: DataFrame) -> DataFrame:
@@ -76,4 +83,4 @@ def _evidence(taught: DataFrame, setup: Setup) -> DataFrame:
         F.lit(DEFAULT_BRANCH_WEIGHT).alias("count"),
     )
     observed = union_all(_by_feature(taught).select(defaults.columns), defaults)
-    return observed.groupBy("company_key", "feature", "value", "branch_key").agg(F.sum("count").alias("seen"))
+    return observed.groupBy(_EVIDENCE).agg(F.sum("count").alias("seen"))

@@ -35,7 +35,8 @@ class CashEntries(NamedTuple):
 
 def cash_accounts(setup: Setup, scope: Scope) -> DataFrame:
     """The accounts named by the scope's journals or, if it picks none, by all bank and cash journals."""
-    chosen = col("journal_key").isin(*scope.journals) if scope.journals else col("journal_type").isin(*CASH_JOURNAL_TYPES)
+    is_cash = col("journal_type").isin(*CASH_JOURNAL_TYPES)
+    chosen = col("journal_key").isin(*scope.journals) if scope.journals else is_cash
     named = F.explode(F.array("default_account", "receipts_account", "payments_account")).alias("account_key")
     return setup.journals.where(chosen).select(named).where(col("account_key").isNotNull())
 
@@ -48,7 +49,7 @@ def localized_accounts(setup: Setup, language: str | None) -> DataFrame:
 
 
 def _cash_items(books: Books, scope: Scope, period: Period) -> DataFrame:
-    on_cash = books.setup.join(books.items, cash_accounts(books.setup, scope), "account_key", "left_semi")
+    on_cash = books.setup.on_accounts(books.items, cash_accounts(books.setup, scope))
     return selection.journal_items(books.with_tables(journal_items=on_cash), scope, period)
 
 
@@ -116,7 +117,9 @@ def _settled_entries(cash: CashEntries, books: Books, scope: Scope, period: Peri
 def settled_shares(cash: CashEntries, books: Books, scope: Scope, period: Period) -> DataFrame:
     """Per settled account of each entry outside the cash entries: `paid` out of `total`, untranslated."""
     settled = _settled_entries(cash, books, scope, period).where(col("paid").isNotNull())
-    return settled.select("entry_id", "account_key", col("paid").cast(TOTAL), or_zero("total").cast(TOTAL).alias("total"))
+    return settled.select(
+        "entry_id", "account_key", col("paid").cast(TOTAL), or_zero("total").cast(TOTAL).alias("total")
+    )
 
 
 def allocated_flows(cash: CashEntries, books: Books, scope: Scope, period: Period) -> DataFrame:

@@ -11,6 +11,7 @@ from ledgerspark.functions.conditions import first_broken, is_true, sole_value
 from ledgerspark.functions.dates import day, midnight, posting_year
 from ledgerspark.joins import rebalanced, union_all
 from ledgerspark.operators import bank
+from ledgerspark.operators.journals import UNNUMBERED
 from ledgerspark.operators.ledger_lines import declared_columns, generated_key, source_key
 from ledgerspark.operators.ordering import SortedGroups
 from ledgerspark.scope import Period
@@ -42,7 +43,8 @@ def sheets_due(claims: DataFrame, books: Books, period: Period) -> DataFrame:
         .where(~is_true(col("expense_date") > day(period.end)))
     )
     if "entry_key" in books.entries.columns:
-        sheets = sheets.join(books.entries.select("entry_key"), source_key("sheet", "sheet_id") == col("entry_key"), "left_anti")
+        is_booked = source_key("sheet", "sheet_id") == col("entry_key")
+        sheets = sheets.join(books.entries.select("entry_key"), is_booked, "left_anti")
     return claims.drop("expense_date", "company_key").join(rebalanced(sheets), "sheet_id")
 
 
@@ -56,8 +58,8 @@ def unbookable(lines: DataFrame, setup: Setup) -> DataFrame:
         "unknown_account": col("is_known").isNull(),
         "missing_unit": col("self_balanced") & col("unit_key").isNull(),
     }
-    judged = setup.with_company(setup.join(lines, known, ("company_key", "account_key")), "self_balanced")
-    return judged.select("entry_key", first_broken(rules).alias("reason")).where(col("reason").isNotNull())
+    checked = setup.with_company(setup.join(lines, known, ("company_key", "account_key")), "self_balanced")
+    return checked.select("entry_key", first_broken(rules).alias("reason")).where(col("reason").isNotNull())
 
 
 def _waits_for_bank() -> Column:
@@ -94,38 +96,53 @@ def closed_entries(
         new_lines: The ledger lines of the accepted payments, sheets and bank lines.
         links: The payments that bank lines were tied to.
     """
-    setup = books.setup
-    registered = new_lines.where(col("origin") == "payment").select("entry_id", F.lit(True).alias("is_registered"))
+    entries = union_all(
+        _updated_entries(books, accepted, new_lines, links), _added_entries(books, period, new_lines)
+    )
+    needs_name = col("posted_now") & F.coalesce("entry_name", F.lit("")).isin(*UNNUMBERED)
+    name = F.concat_ws("/", "journal_code", F.year("posting_date"), "entry_id")
+    posted = books.setup.with_journal(entries, "journal_code").withColumns(
+        {
+            "entry_state": F.when(col("posted_now"), "posted").otherwise(col("entry_state")),
+            "entry_name": F.when(needs_name, name).otherwise(col("entry_name")),
+        }
+    )
+    return posted.select(*declared_columns(posted, schemas.JOURNAL_ENTRIES), "entry_key")
+
+
+def _updated_entries(books: Books, accepted: DataFrame, new_lines: DataFrame, links: DataFrame) -> DataFrame:
+    """The existing headers with their new date and payment state, and whether they are `posted_now`."""
+    registered = new_lines.where(col("origin") == "payment").select("entry_id").distinct()
     marked = (
-        setup.with_journal(books.entries, "post_at_bank_rec")
+        books.setup.with_journal(books.entries, "post_at_bank_rec")
         .join(accepted.select("entry_id", col("posting_date").alias("accepted_date")), "entry_id", "left")
-        .join(registered.distinct(), "entry_id", "left")
+        .join(registered.withColumn("is_registered", F.lit(True)), "entry_id", "left")
         .join(bank.paid_invoices(links).withColumn("is_paid", F.lit(True)), "entry_id", "left")
     )
-    existing = marked.withColumns(
+    return marked.withColumns(
         {
             "posted_now": col("accepted_date").isNotNull() | (col("is_registered") & ~_waits_for_bank()),
             "posting_date": F.coalesce("accepted_date", "posting_date"),
             "payment_state": F.when(col("is_paid"), "paid").otherwise(col("payment_state")),
         }
     )
+
+
+def _added_entries(books: Books, period: Period, new_lines: DataFrame) -> DataFrame:
+    """A header for each sheet and bank line, with the partner and branch that its lines agree on."""
     headers = (
         new_lines.where(col("entry_id").isNull())
         .groupBy("entry_key", "company_key", "journal_key", "posting_date")
         .agg(*(sole_value(name).alias(name) for name in ("partner_id", "branch_key")))
     )
-    added = _with_new_ids(headers, "entry_id", books.entries, ["posting_date", "entry_key"]).withColumns(
-        {"entry_type": F.lit("entry"), "created_at": midnight(period.end + timedelta(days=1)), "posted_now": F.lit(True)}
-    )
-    needs_name = col("posted_now") & ~is_true(~col("entry_name").isin("", "/"))
-    name = F.concat_ws("/", "journal_code", F.year("posting_date"), "entry_id")
-    entries = setup.with_journal(union_all(existing, added), "journal_code").withColumns(
-        {
-            "entry_state": F.when(col("posted_now"), "posted").otherwise(col("entry_state")),
-            "entry_name": F.when(needs_name, name).otherwise(col("entry_name")),
-        }
+    return _with_new_ids(headers, "entry_id", books.entries, ["posting_date", "entry_key"]).withColumns(
+        {"entry_type": F.lit("entry"), "created_at": _closing_time(period), "posted_now": F.lit(True)}
     )
-    return entries.select(*declared_columns(entries, schemas.JOURNAL_ENTRIES), "entry_key")
+
+
+def _closing_time(period: Period) -> Column:
+    """New records are stamped with the end of the period, so that a rerun makes the same ones."""
+    return midnight(period.end + timedelta(days=1))
 
 
 def numbered_items(lines: DataFrame, entries: DataFrame, existing: DataFrame) -> DataFrame:
@@ -145,26 +162,25 @@ def closed_items(
     """All items after the close, with `entry_state` and `posting_year`. `matched` are the new settlements."""
     tied = links.select("item_id", F.struct("bank_line_id", "branch_key").alias("link"))
     closed = matched.where("closes_item").select("item_id", F.lit(True).alias("is_closed"))
-    existing = (
-        books.items.join(tied, "item_id", "left")
-        .join(closed, "item_id", "left")
-        .join(accepted.select("entry_id", col("unit_key").alias("header_unit")), "entry_id", "left")
-        .withColumns(
-            {
-                "bank_line_id": F.coalesce("link.bank_line_id", "bank_line_id"),
-                "branch_key": F.when(col("link").isNotNull(), col("link.branch_key")).otherwise(col("branch_key")),
-                "reconciled": F.coalesce("is_closed", "reconciled"),
-                "unit_key": F.coalesce("header_unit", "unit_key"),
-            }
-        )
+    existing = books.items.join(tied.join(closed, "item_id", "full"), "item_id", "left").withColumns(
+        {
+            "bank_line_id": F.coalesce("link.bank_line_id", "bank_line_id"),
+            "branch_key": F.when(col("link").isNotNull(), col("link.branch_key")).otherwise(col("branch_key")),
+            "reconciled": F.coalesce("is_closed", "reconciled"),
+        }
     )
     used_up = _by_line_key(matched).select("line_key", col("closes_line").alias("reconciled"))
     added = new_items.drop("reconciled").join(used_up, "line_key", "left")
     columns = schemas.JOURNAL_ITEMS.names
-    items = union_all(existing.select(columns), added.select(columns))
     headers = entries.select("entry_id", "entry_state", col("posting_date").alias("header_date"))
-    dated = items.join(headers, "entry_id", "left").withColumn("posting_date", F.coalesce("header_date", "posting_date"))
-    return dated.select(*columns, "entry_state", posting_year())
+    handed_down = accepted.select("entry_id", col("unit_key").alias("header_unit"))
+    return (
+        union_all(existing.select(columns), added.select(columns))
+        .join(rebalanced(headers.join(handed_down, "entry_id", "left")), "entry_id", "left")
+        .withColumn("posting_date", F.coalesce("header_date", "posting_date"))
+        .withColumn("unit_key", F.coalesce("header_unit", "unit_key"))
+        .select(*columns, "entry_state", posting_year())
+    )
 
 
 def closed_settlements(books: Books, period: Period, new_items: DataFrame, matched: DataFrame) -> DataFrame:
@@ -175,7 +191,7 @@ def closed_settlements(books: Books, period: Period, new_items: DataFrame, match
         {
             "debit_item_id": F.when(item_is_debit, col("item_id")).otherwise(col("new_item_id")),
             "credit_item_id": F.when(item_is_debit, col("new_item_id")).otherwise(col("item_id")),
-            "created_at": midnight(period.end + timedelta(days=1)),
+            "created_at": _closing_time(period),
         }
     )
     return union_all(books.settlements, added.select(declared_columns(added, schemas.SETTLEMENTS)))

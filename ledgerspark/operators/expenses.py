@@ -42,8 +42,8 @@ def rejected_sheets(claims: DataFrame, setup: Setup) -> DataFrame:
         "foreign_unit": is_outside("unit_key", "company_units"),
         "missing_unit": col("self_balanced") & col("unit_key").isNull(),
     }
-    judged = setup.with_company(claims.where(col("company_key").isNotNull()), "company_units", "self_balanced")
-    return judged.select("sheet_id", first_broken(rules).alias("reason")).where(col("reason").isNotNull()).distinct()
+    checked = setup.with_company(claims.where(col("company_key").isNotNull()), "company_units", "self_balanced")
+    return checked.select("sheet_id", first_broken(rules).alias("reason")).where(col("reason").isNotNull()).distinct()
 
 
 def lines(claims: DataFrame) -> DataFrame:
@@ -69,4 +69,5 @@ def as_ledger_lines(expense_lines: DataFrame, setup: Setup) -> DataFrame:
 def expense_journals(setup: Setup) -> DataFrame:
     """The journal in which each company books expenses: its first purchase journal, if possible without unit."""
     first = F.min_by("journal_key", F.struct(col("journal_unit").isNotNull(), "journal_key"))
-    return setup.journals.where(col("journal_type") == "purchase").groupBy("company_key").agg(first.alias("journal_key"))
+    purchases = setup.journals.where(col("journal_type") == "purchase")
+    return purchases.groupBy("company_key").agg(first.alias("journal_key"))

@@ -1,6 +1,6 @@
 """Entries that arrive whole from other systems, late, out of order and more than once.
 
-A message holds all its lines, so it is judged in its own row, without a shuffle.
+A message holds all its lines, so it is checked in its own row, without a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -71,7 +71,7 @@ def as_drafts(messages: DataFrame, setup: Setup) -> DataFrame:
     )
 
 
-def judge(messages: DataFrame, books: Books) -> DataFrame:
+def validate(messages: DataFrame, books: Books) -> DataFrame:
     """The messages under their final branch, with all `reasons` against them and their `clearing` lines."""
     placed = tagging.with_move_branch(messages, books.moves, "message_id")
     return _with_known_keys(_ready_for_rules(placed, books.setup), books.setup).select(
@@ -82,7 +82,7 @@ def judge(messages: DataFrame, books: Books) -> DataFrame:
     )
 
 
-def posted_lines(judged: DataFrame) -> DataFrame:
+def posted_lines(checked: DataFrame) -> DataFrame:
     """The ledger lines of the accepted messages, with `document_key` and `line_no`. Clearing lines come last."""
 
     def line(account: Column, unit: Column, balance: Column, memo: Column) -> Column:
@@ -97,7 +97,7 @@ def posted_lines(judged: DataFrame) -> DataFrame:
 
     listed = F.concat(F.transform("entry_lines", own), F.coalesce(F.transform("clearing", clearing), F.array()))
     header = ("document_key", "company_key", "journal_key", "posting_date", "partner_id", "branch_key")
-    numbered = judged.where(col("reasons").isNull()).select(*header, F.posexplode(listed).alias("index", "line"))
+    numbered = checked.where(col("reasons").isNull()).select(*header, F.posexplode(listed).alias("index", "line"))
     lines = numbered.select(*header, (col("index") + 1).alias("line_no"), "line.*")
     entry_key = ledger_lines.source_key("document", "document_key")
     return ledger_lines.generated(lines, "feed", entry_key, "line_no", keep=("document_key", "line_no"))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -45,27 +45,35 @@ def _per_invoice(lines: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
-def _measures() -> list[Column]:
+def _measures(invoice_count: Column) -> list[Column]:
     return [
         F.sum("line_count").alias("line_count"),
-        F.count_distinct("entry_id").alias("invoice_count"),
+        invoice_count.alias("invoice_count"),
         or_zero(F.sum("quantity")).cast("decimal(38,4)").alias("quantity"),
         (-total("balance")).alias("untaxed_amount"),
     ]
 
 
 def invoice_analysis(books: Books, scope: Scope, period: Period) -> DataFrame:
-    """Untranslated measures per company, type and month: by branch and unit, by either, and by neither."""
+    """Untranslated measures per company, type and month: by branch and unit, by either, and by neither.
+
+    Distinct invoices do not add up over branches and units. So each invoice marks one of its rows per group
+    of every level while its lines are still together; the marks do add up, and only sums are shuffled on.
+    """
     always = ("company_key", "entry_type", "month_start")
-    lines = invoice_lines(books, scope, period).withColumn("month_start", month_start())
-    levels = {
-        "branch_unit": (*always, "branch_key", "unit_key"),
-        "branch": (*always, "branch_key"),
-        "unit": (*always, "unit_key"),
-        "all": always,
-    }
-    cube = subtotals(_per_invoice(lines, *levels["branch_unit"]), levels, _measures())
-    return cube.select(*always, *(name for name in cube.columns if name not in always))
+    tags = {"all": (), "branch": ("branch_key",), "unit": ("unit_key",), "branch_unit": ("branch_key", "unit_key")}
+    finest = (*always, *tags["branch_unit"])
+    marked = _per_invoice(invoice_lines(books, scope, period).withColumn("month_start", month_start()), *finest)
+    for level in ("all", "branch", "unit"):
+        place = F.row_number().over(Window.partitionBy("entry_id", *tags[level]).orderBy("entry_id"))
+        marked = marked.withColumn(f"in_{level}", (place == 1).cast("int"))
+    additive = ("line_count", "quantity", "balance", "in_all", "in_branch", "in_unit")
+    sums = marked.groupBy(*finest).agg(F.count("*").alias("in_branch_unit"), *(F.sum(n).alias(n) for n in additive))
+
+    counts = F.struct(*(F.sum(f"in_{level}").alias(level) for level in tags))
+    cube = subtotals(sums, {level: (*always, *keys) for level, keys in tags.items()}, _measures(counts))
+    own_count = F.coalesce(*(F.when(col("row_level") == level, col("invoice_count")[level]) for level in tags))
+    return cube.withColumn("invoice_count", own_count).select(*always, *(n for n in cube.columns if n not in always))
 
 
 @dataclass(frozen=True)
@@ -112,7 +120,7 @@ def invoice_breakdown(
         instalments = books.items.where(period.contains() & col("maturity_date").isNotNull())
         due = instalments.groupBy("entry_id").agg(F.trunc(F.max("maturity_date"), "month").alias("due_month"))
         summed = summed.join(due, "entry_id", "left")
-    return summed.groupBy("company_key", *by).agg(*_measures())
+    return summed.groupBy("company_key", *by).agg(*_measures(F.count_distinct("entry_id")))
 
 
 def category_rollup(books: Books, scope: Scope, period: Period) -> DataFrame:

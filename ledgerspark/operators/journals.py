@@ -15,6 +15,9 @@ from ledgerspark.sources.books import Books
 
 AUDIT_ORDERS = {"entry_name": ("entry_name", "item_id"), "date": DATE_ORDER}
 
+# The names that an entry has until it is numbered.
+UNNUMBERED = ("", "/")
+
 # The widths, in characters, of the partner and memo columns of the printed listing.
 PARTNER_LABEL_WIDTH = 23
 MEMO_LABEL_WIDTH = 35
@@ -40,7 +43,7 @@ def journal_audit(books: Books, scope: Scope, period: Period, sort: str = "entry
         raise ValueError(f"Unknown sort order {sort!r}; use one of {', '.join(AUDIT_ORDERS)}.")
     items = selection.journal_items(books, scope, period, header=["entry_name"])
     items = with_names(items, books, "partner_name", "account_code")
-    is_numbered = ~col("entry_name").isin("", "/")
+    is_numbered = ~col("entry_name").isin(*UNNUMBERED)
     labels = {
         "entry_label": F.when(is_numbered, col("entry_name")).otherwise(F.concat(F.lit("*"), "entry_id")),
         "account_code": col("account_code"),

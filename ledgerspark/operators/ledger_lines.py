@@ -25,10 +25,8 @@ def source_key(kind: str, source_id: ColumnOrName) -> Column:
 def declared_columns(rows: DataFrame, schema: StructType) -> list[Column]:
     """The columns of a schema in order and type, with null for those that `rows` lack."""
     present = set(rows.columns)
-    return [
-        F.expr(f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}")
-        for field in schema
-    ]
+    values = {name: name if name in present else "NULL" for name in schema.names}
+    return [F.expr(f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS {f.name}") for f in schema]
 
 
 def from_items(items: DataFrame) -> DataFrame:

@@ -16,25 +16,27 @@ def broken_entries(books: Books) -> DataFrame:
     """The `entry_id`s of items that have no header or do not total zero, with that `reason`."""
     sums = books.items.groupBy("entry_id").agg(F.sum("balance").alias("balance"))
     rules = {"missing_entry": col("entry_state").isNull(), "unbalanced_entry": col("balance") != 0}
-    judged = sums.join(books.entries.select("entry_id", "entry_state"), "entry_id", "left")
-    return judged.select("entry_id", first_broken(rules).alias("reason")).where(col("reason").isNotNull())
+    checked = sums.join(books.entries.select("entry_id", "entry_state"), "entry_id", "left")
+    return checked.select("entry_id", first_broken(rules).alias("reason")).where(col("reason").isNotNull())
 
 
 def split(books: Books, broken: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sound items, and the others with a `reason`; all with entry state, account class and year."""
     items = books.setup.with_account(books.items.select(schemas.JOURNAL_ITEMS.names), "account_class")
     reason = F.coalesce("reason", F.when(col("account_class").isNull(), "missing_account"))
-    judged = (
+    checked = (
         items.join(broken, "entry_id", "left")
         .join(books.entries.select("entry_id", "entry_state"), "entry_id", "left")
         .select(*schemas.JOURNAL_ITEMS.names, "entry_state", "account_class", posting_year(), reason.alias("reason"))
     )
-    return judged.where(col("reason").isNull()).drop("reason"), judged.where(col("reason").isNotNull())
+    return checked.where(col("reason").isNull()).drop("reason"), checked.where(col("reason").isNotNull())
 
 
 def control_totals(ledger: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Counts and sums of what was stored, per company, year and outcome, to set against the source."""
-    stored = union_all(ledger.withColumn("outcome", F.lit("loaded")), quarantine.withColumn("outcome", F.lit("quarantined")))
+    stored = union_all(
+        ledger.withColumn("outcome", F.lit("loaded")), quarantine.withColumn("outcome", F.lit("quarantined"))
+    )
     return stored.groupBy("company_key", "posting_year", "outcome").agg(
         F.count("*").alias("item_count"),
         F.count_distinct("entry_id").alias("entry_count"),

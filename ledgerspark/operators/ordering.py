@@ -14,6 +14,10 @@ from ledgerspark.workspace import materialize
 Named = Mapping[str, Column]
 NONE: Named = MappingProxyType({})
 
+_EARLIER_ROWS = Window.unboundedPreceding, -1
+_ROWS_SO_FAR = Window.unboundedPreceding, Window.currentRow
+_ALL_ROWS = Window.unboundedPreceding, Window.unboundedFollowing
+
 
 class SortedGroups:
     """Rows sorted by `group` and then `order`, ascending with nulls first. `order` must have no ties.
@@ -42,33 +46,35 @@ class SortedGroups:
         """
         aggregates = {name: F.sum(value) for name, value in {**sums, **totals}.items()}
         aggregates |= {name: F.max(value) for name, value in maxima.items()}
-        piece = ["slice_no", *self.group]
 
-        ordered = Window.partitionBy(*piece).orderBy(*self.order)
-        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        in_piece = Window.partitionBy(*self._piece).orderBy(*self.order)
+        frames = {name: in_piece.rowsBetween(*(_ALL_ROWS if name in totals else _ROWS_SO_FAR)) for name in aggregates}
         slices = self.rows.repartitionById(max(1, len(self.rows.inputFiles())), "slice_no")
-        within = slices.withColumns(
-            {name: aggregate.over(whole if name in totals else so_far) for name, aggregate in aggregates.items()}
-        )
+        local = slices.withColumns({name: value.over(frames[name]) for name, value in aggregates.items()})
 
-        by_slice = Window.partitionBy(*self.group).orderBy("slice_no")
-        earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-        every = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        outside = F.struct(
+        pieces = self.rows.groupBy(*self._piece).agg(*(value.alias(name) for name, value in aggregates.items()))
+        # Only the first and last group of a slice can be cut, so at most two rows per slice are broadcast.
+        carried = F.broadcast(self._from_other_pieces(pieces, sums, maxima, totals))
+        combined = {name: or_zero(name) + or_zero(f"carried.{name}") for name in (*sums, *totals)}
+        combined |= {name: F.greatest(name, f"carried.{name}") for name in maxima}
+        return null_safe_join(local, carried, self._piece, "left").withColumns(combined).drop("slice_no", "carried")
+
+    @property
+    def _piece(self) -> list[str]:
+        """The key of the part of one group that lies in one slice."""
+        return ["slice_no", *self.group]
+
+    def _from_other_pieces(self, pieces: DataFrame, sums: Named, maxima: Named, totals: Named) -> DataFrame:
+        """For each piece of a group that is cut: what is `carried` into it from the group's other pieces."""
+        in_group = Window.partitionBy(*self.group).orderBy("slice_no")
+        earlier, every = in_group.rowsBetween(*_EARLIER_ROWS), in_group.rowsBetween(*_ALL_ROWS)
+        carried = F.struct(
             *(F.sum(name).over(earlier).alias(name) for name in sums),
             *(F.max(name).over(earlier).alias(name) for name in maxima),
             *((F.sum(name).over(every) - or_zero(name)).alias(name) for name in totals),
         )
-        pieces = self.rows.groupBy(*piece).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         is_cut = F.count("*").over(every) > 1
-        carried = pieces.select(*piece, F.when(is_cut, outside).alias("carried")).where(col("carried").isNotNull())
-
-        combined = {name: or_zero(name) + or_zero(f"carried.{name}") for name in (*sums, *totals)}
-        combined |= {name: F.greatest(name, f"carried.{name}") for name in maxima}
-        # Only the first and last group of a slice can be cut, so at most two rows per slice are broadcast.
-        joined = null_safe_join(within, F.broadcast(carried), piece, "left")
-        return joined.withColumns(combined).drop("slice_no", "carried")
+        return pieces.select(*self._piece, carried.alias("carried"), is_cut.alias("cut")).where("cut").drop("cut")
 
 
 def page(

@@ -95,7 +95,9 @@ def sale_demand(orders: DataFrame, moves: DataFrame) -> DataFrame:
 
 def existing_groups(orders: DataFrame) -> DataFrame:
     """The procurement group of each order that has one."""
-    return orders.where(col("group_name").isNotNull()).select("order_id", "group_name", "group_partner_id", "group_policy")
+    return orders.where(col("group_name").isNotNull()).select(
+        "order_id", "group_name", "group_partner_id", "group_policy"
+    )
 
 
 def group_changes(orders: DataFrame) -> DataFrame:

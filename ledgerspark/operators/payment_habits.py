@@ -17,6 +17,7 @@ QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
+TRUST_CLASSES = ("good", "normal", "bad")
 # How many of a partner's own invoices weigh as much as the habit of its trust class. Customers keep to
 # their habit closely, so even one invoice says more than the class does.
 CLASS_WEIGHT = 0.3
@@ -45,9 +46,10 @@ def delay_quantiles(books: Books) -> DataFrame:
 def invoice_receivables(books: Books) -> DataFrame:
     """What posted customer invoices ask for, with `term_days` and, once paid in full, `actual_days`."""
     receivable = books.setup.accounts.where(col("internal_type") == "receivable")
-    owed = books.setup.join(books.items.where(col("balance") > 0), receivable, "account_key", "left_semi")
+    owed = books.setup.on_accounts(books.items.where(col("balance") > 0), receivable)
     items = _posted(books.with_tables(journal_items=owed), col("entry_type") == "out_invoice")
-    last_paid = books.settlements.groupBy(col("debit_item_id").alias("item_id")).agg(F.max("max_date").alias("paid_date"))
+    payments = books.settlements.withColumnRenamed("debit_item_id", "item_id")
+    last_paid = payments.groupBy("item_id").agg(F.max("max_date").alias("paid_date"))
     return with_trust(items.join(last_paid, "item_id", "left"), books.partners).select(
         "item_id",
         "partner_id",
@@ -71,12 +73,12 @@ def predicted_payment_days(receivables: DataFrame, train_before: date) -> DataFr
     # The middle of two nearby quantiles lies between the two central values of a short history.
     middle = F.percentile_approx(col("actual_days") - col("term_days"), [0.49, 0.51], QUANTILE_ACCURACY)
     median = (middle[0] + middle[1]) / 2
-    by_class = history.groupBy("trust").agg(median.alias("class_lateness"))
+    by_class = history.where(col("trust").isin(*TRUST_CLASSES)).groupBy("trust").agg(median.alias("class_lateness"))
     by_partner = history.groupBy("partner_id").agg(median.alias("own_lateness"), F.count("*").alias("paid_count"))
 
     weight = or_zero("paid_count")
     lateness = (weight * or_zero("own_lateness") + CLASS_WEIGHT * or_zero("class_lateness")) / (weight + CLASS_WEIGHT)
     upcoming = optional_join(receivables.where(~is_history), rebalanced(by_partner), "partner_id", "item_id")
-    return upcoming.join(rebalanced(by_class), "trust", "left").select(
+    return upcoming.join(F.broadcast(by_class), "trust", "left").select(
         *receivables.columns, F.greatest(col("term_days") + lateness, F.lit(0.0)).alias("predicted_days")
     )

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from ledgerspark.functions.conditions import differs, first_broken, size_of, sole_value
-from ledgerspark.functions.money import negated_unless
+from ledgerspark.functions.conditions import differs, first_broken, sole_value
+from ledgerspark.functions.money import negated_unless, or_zero
 from ledgerspark.joins import optional_join, rebalanced, union_all
-from ledgerspark.operators import ledger_lines, posting, settlements
+from ledgerspark.operators import ledger_lines, posting, selection, settlements
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.setup import Setup
 
@@ -79,7 +79,7 @@ def to_retag(books: Books) -> DataFrame:
 
     Grouped payments are left alone if their run made several entries.
     """
-    entries, owners = books.entries, books.items.select("item_id", "entry_id")
+    entries = books.entries
     runs = entries.where(col("run_id").isNotNull()).groupBy(col("run_id").alias("grouped_run")).count()
     payments = entries.where((col("entry_state") == "posted") & col("payment_type").isNotNull())
     single = optional_join(
@@ -90,11 +90,9 @@ def to_retag(books: Books) -> DataFrame:
     ).where(col("count").isNull())
 
     invoices = entries.where((col("entry_type") != "entry") & col("unit_key").isNotNull())
-    invoice_items = owners.join(invoices, "entry_id").select(col("item_id").alias("other_item_id"), "unit_key")
     settled = (
-        settlements.ends(books.settlements)
-        .join(invoice_items, "other_item_id")
-        .join(owners, "item_id")
+        settlements.linked_entries(books.items, books.settlements)
+        .join(invoices.select(col("entry_id").alias("other_entry_id"), "unit_key"), "other_entry_id")
         .groupBy("entry_id")
         .agg(sole_value("unit_key").alias("invoice_unit"))
         .where(col("invoice_unit").isNotNull())
@@ -103,12 +101,13 @@ def to_retag(books: Books) -> DataFrame:
     return candidates.where(differs("invoice_unit", "journal_unit")).select(*entries.columns, "invoice_unit")
 
 
-def retagged_items(payments: DataFrame, items: DataFrame) -> DataFrame:
+def retagged_items(payments: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
     """All items of the payments `to_retag`, with those on the destination account moved, and `old_unit_key`."""
     moves = col("account_key") == col("destination_account")
     unit = F.when(moves, col("invoice_unit")).otherwise(col("unit_key"))
     return (
-        items.join(payments.select("entry_id", "destination_account", "invoice_unit"), "entry_id")
+        selection.in_journal_months_of(items, payments, setup)
+        .join(payments.select("entry_id", "destination_account", "invoice_unit"), "entry_id")
         .withColumns({"old_unit_key": col("unit_key"), "unit_key": unit})
         .select(*items.columns, "old_unit_key")
     )
@@ -117,13 +116,13 @@ def retagged_items(payments: DataFrame, items: DataFrame) -> DataFrame:
 def rebalanced_lines(payments: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
     """The `retagged_items` of the payments that changed as ledger lines, with the clearing that they need."""
     items = items.join(items.where(differs("unit_key", "old_unit_key")), "entry_id", "left_semi")
-    clearing = posting.clearing_rows(posting.with_clearing(payments, items, setup))
+    clearing = posting.missing_clearing_rows(payments, items, setup)
     return union_all(ledger_lines.from_items(items), posting.as_ledger_lines(clearing))
 
 
 def retag_changes(payments: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
     """The `retagged_items` that changed, each with the number of clearing lines that its payment needs."""
-    clearing = posting.with_clearing(payments, items, setup).select("entry_id", "clearing")
+    clearing = posting.missing_clearing_rows(payments, items, setup).groupBy("entry_id").count()
     changed = items.where(differs("unit_key", "old_unit_key")).join(rebalanced(clearing), "entry_id", "left")
     return changed.select(
         "item_id",
@@ -131,5 +130,5 @@ def retag_changes(payments: DataFrame, items: DataFrame, setup: Setup) -> DataFr
         "old_unit_key",
         col("unit_key").alias("new_unit_key"),
         "balance",
-        size_of("clearing").cast("bigint").alias("clearing_count"),
+        or_zero("count").alias("clearing_count"),
     )

@@ -7,14 +7,14 @@ The rules look at one row per entry, with its `entry_balance` and its `unit_tota
 and `balance`, in unit order. That list is as long as the entry has units, however many items it has.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from ledgerspark.functions.conditions import first_broken, is_outside, size_of
 from ledgerspark.functions.money import MONEY, TOTAL, credit_of, debit_of, sum_of, total
 from ledgerspark.joins import union_all
-from ledgerspark.operators import ledger_lines
+from ledgerspark.operators import ledger_lines, selection
 from ledgerspark.sources.setup import Setup
 
 CLEARING_MEMO = "Inter-unit clearing"
@@ -31,18 +31,18 @@ def unit_balances(items: DataFrame) -> DataFrame:
 
 def with_unit_totals(entries: DataFrame, items: DataFrame) -> DataFrame:
     """The entries that have items, with `unit_totals`, `entry_balance` and `entry_debit`."""
-    per_unit = F.struct("unit_key", col("balance").cast(TOTAL).alias("balance"))
-    sums = (
+    unit = F.struct("unit_key", col("balance").cast(TOTAL).alias("balance"))
+    return (
         unit_balances(items)
-        .join(entries, "entry_id", "left_semi")
-        .groupBy("entry_id")
+        .select("entry_id", "debit", unit.alias("unit"))
+        .join(entries, "entry_id")
+        .groupBy(entries.columns)
         .agg(
-            F.sort_array(F.collect_list(per_unit)).alias("unit_totals"),
-            total("balance").alias("entry_balance"),
+            F.sort_array(F.collect_list("unit")).alias("unit_totals"),
+            total("unit.balance").alias("entry_balance"),
             total("debit").alias("entry_debit"),
         )
     )
-    return entries.join(sums, "entry_id")
 
 
 def with_rule_settings(entries: DataFrame, setup: Setup) -> DataFrame:
@@ -78,18 +78,18 @@ def rules() -> dict[str, Column]:
     }
 
 
-def judge(drafts: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
+def validate(drafts: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
     """The drafts that have items, with their `outcome` and the `clearing` lines of those that are posted."""
     entries = with_header_unit_applied(with_rule_settings(with_unit_totals(drafts, items), setup))
-    judged = entries.withColumn("outcome", F.coalesce(first_broken(rules()), F.lit("posted")))
+    checked = entries.withColumn("outcome", F.coalesce(first_broken(rules()), F.lit("posted")))
     clearing = F.when(col("outcome") == "posted", clearing_due()).alias("clearing")
-    return judged.select(*drafts.columns, "outcome", "entry_debit", "clearing_account", clearing)
+    return checked.select(*drafts.columns, "outcome", "entry_debit", "clearing_account", clearing)
 
 
-def outcomes(judged: DataFrame) -> DataFrame:
-    """Per judged draft: its outcome, the number and debit of its clearing lines, and its total debit."""
+def outcomes(checked: DataFrame) -> DataFrame:
+    """Per checked draft: its outcome, the number and debit of its clearing lines, and its total debit."""
     clearing_debit = sum_of(F.transform("clearing.balance", debit_of))
-    return judged.select(
+    return checked.select(
         "entry_id",
         "outcome",
         size_of("clearing").cast("bigint").alias("clearing_count"),
@@ -98,26 +98,36 @@ def outcomes(judged: DataFrame) -> DataFrame:
     )
 
 
-def posted_lines(judged: DataFrame, items: DataFrame) -> DataFrame:
+def posted_lines(checked: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
     """The ledger lines of the accepted drafts: their items under the header's unit, and clearing lines."""
-    accepted = judged.where(col("outcome") == "posted")
+    accepted = checked.where(col("outcome") == "posted")
+    items = selection.in_journal_months_of(items, accepted, setup)
     tagged = items.join(accepted.select("entry_id", col("unit_key").alias("header_unit")), "entry_id")
     tagged = tagged.withColumn("unit_key", F.coalesce("header_unit", "unit_key"))
     return union_all(ledger_lines.from_items(tagged), as_ledger_lines(clearing_rows(accepted)))
 
 
-def with_clearing(entries: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
-    """The entries whose company can clear, with the `clearing` lines that their items, as they are, need."""
-    entries = setup.with_company(entries, "self_balanced", "clearing_account")
-    able = entries.where(col("self_balanced") & col("clearing_account").isNotNull())
-    return with_unit_totals(able, items).withColumn("clearing", clearing_due())
+def clearing_rows(checked: DataFrame) -> DataFrame:
+    """One row per clearing line of the checked drafts, with the header's journal, date, partner and branch."""
+    return checked.select(*_HEADER, col("clearing_account").alias("account_key"), F.inline("clearing"))
 
 
-def clearing_rows(entries: DataFrame) -> DataFrame:
-    """One row per element of the entries' `clearing`, with the header's journal, date, partner and branch."""
-    lines = entries.select(*_HEADER, col("clearing_account").alias("account_key"), F.inline("clearing"))
-    amount = col("balance").cast(MONEY)
-    return lines.withColumns({"balance": amount, "debit": debit_of(amount), "credit": credit_of(amount)})
+def missing_clearing_rows(entries: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
+    """The `clearing_rows` that stored entries lack, going by their items as they are and by no other rule.
+
+    This may run over a whole ledger, of which few entries lack anything, so it builds no `unit_totals`.
+    """
+    due = (
+        unit_balances(items)
+        .withColumn("unit_count", F.count("unit_key").over(Window.partitionBy("entry_id")))
+        .where((col("unit_count") >= 2) & (col("balance") != 0))
+        .select("entry_id", "unit_key", (-col("balance")).cast(MONEY).alias("balance"))
+    )
+    able = setup.with_company(entries, "self_balanced", "clearing_account").where(
+        col("self_balanced") & col("clearing_account").isNotNull()
+    )
+    lines = able.select(*_HEADER, col("clearing_account").alias("account_key")).join(due, "entry_id")
+    return lines.withColumns({"debit": debit_of("balance"), "credit": credit_of("balance")})
 
 
 def as_ledger_lines(clearing: DataFrame) -> DataFrame:

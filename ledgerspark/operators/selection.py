@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from ledgerspark.functions.conditions import any_of, has_any, is_true
-from ledgerspark.functions.dates import day
+from ledgerspark.functions.dates import day, month_start
 from ledgerspark.operators import visibility
 from ledgerspark.scope import Period, Scope
 from ledgerspark.sources.books import Books
@@ -61,6 +61,17 @@ def partner_items(books: Books, scope: Scope, *periods: Period, header: Sequence
     return journal_items(books, scope, *periods, accounts=accounts, header=header)
 
 
+def in_journal_months_of(items: DataFrame, entries: DataFrame, setup: Setup) -> DataFrame:
+    """The items that could belong to the entries, going by journal and month alone.
+
+    There are few journals and months, so this needs no shuffle of the items. It goes before a join on
+    `entry_id` that would otherwise shuffle years of history to find some recent entries.
+    """
+    places = entries.select("journal_key", month_start()).distinct()
+    placed = items.withColumn("month_start", month_start())
+    return setup.join(placed, places, places.columns, "left_semi").select(items.columns)
+
+
 def chart_of_accounts(setup: Setup, scope: Scope) -> DataFrame:
     """The accounts in scope, whether or not they have items."""
     wanted = {
@@ -162,4 +173,4 @@ def _by_accounts(items: DataFrame, books: Books, scope: Scope, condition: Column
     accounts = chart_of_accounts(books.setup, scope)
     if condition is not None:
         accounts = accounts.where(condition)
-    return books.setup.join(items, accounts, "account_key", "left_semi")
+    return books.setup.on_accounts(items, accounts)

@@ -95,11 +95,25 @@ def open_at(items: DataFrame, settlements: DataFrame, as_of: date) -> DataFrame:
     return with_residuals(items, settlements).where(was_open)
 
 
+def _with_items(settlements: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
+    """The settlements whose items both exist, with columns of each in `debit_item` and `credit_item`."""
+    for side, _ in SIDES:
+        named = items.select(col("item_id").alias(f"{side}_item_id"), F.struct(*columns).alias(f"{side}_item"))
+        settlements = settlements.join(named, f"{side}_item_id")
+    return settlements
+
+
+def linked_entries(items: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Each settlement from either side, as the `entry_id` on that side and the `other_entry_id`."""
+    views = [
+        F.struct(f"{side}_item.entry_id", col(f"{other}_item.entry_id").alias("other_entry_id"))
+        for side, other in SIDES
+    ]
+    return _with_items(settlements, items, "entry_id").select(F.inline(F.array(*views)))
+
+
 def counterparts(items: DataFrame, settlements: DataFrame) -> DataFrame:
     """Each settlement from either side, with the other item and whether the two differ in branch or unit."""
-    for side, _ in SIDES:
-        facts = F.struct("entry_id", "partner_id", "branch_key", "unit_key").alias(f"{side}_item")
-        settlements = settlements.join(items.select(col("item_id").alias(f"{side}_item_id"), facts), f"{side}_item_id")
     views = [
         F.struct(
             F.lit(side).alias("side"),
@@ -110,7 +124,7 @@ def counterparts(items: DataFrame, settlements: DataFrame) -> DataFrame:
         )
         for side, other in SIDES
     ]
-    return settlements.select(
+    return _with_items(settlements, items, "entry_id", "partner_id", "branch_key", "unit_key").select(
         "settlement_id",
         F.inline(F.array(*views)),
         "amount",
@@ -123,7 +137,8 @@ def counterparts(items: DataFrame, settlements: DataFrame) -> DataFrame:
 def settle_states(items: DataFrame, sums: DataFrame) -> DataFrame:
     """The items that have `per_item` sums, with their residual and whether they are settled, open or overpaid."""
     residual = (col("balance") + col("effect")).cast(TOTAL)
-    state = F.when(residual == 0, "settled").when(F.signum(residual) == F.signum("balance"), "open").otherwise("overpaid")
+    keeps_its_side = F.signum(residual) == F.signum("balance")
+    state = F.when(residual == 0, "settled").when(keeps_its_side, "open").otherwise("overpaid")
     return sums.join(items.select("item_id", "balance"), "item_id").select(
         "item_id", residual.alias("residual"), "settlement_count", "last_settled_date", state.alias("settle_state")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from ledgerspark.functions.dates import day, month_start
-from ledgerspark.functions.money import TOTAL, or_zero, total, totals
+from ledgerspark.functions.money import or_zero, total, totals
 from ledgerspark.joins import union_all
 from ledgerspark.operators import selection, trees, visibility
 from ledgerspark.operators.currency import translated
@@ -126,32 +126,41 @@ def financial_statement(
         conditions: For some line keys, a condition on the item that selects instead of the prefixes.
         exigible_only: Count only items whose tax is due, as a tax statement does.
     """
-    setup, names = books.setup, list(columns)
+    setup, conditions = books.setup, conditions or {}
     items = translated(selection.journal_items(books, scope, *columns.values()), setup)
     if exigible_only:
         items = items.where("tax_exigible")
-    matched = [F.when(condition, key) for key, condition in (conditions or {}).items()]
-    sums = items.groupBy("company_key", "account_key", F.array(*matched).cast("array<string>").alias("matched")).agg(
+    matched = F.array(*(F.when(condition, key) for key, condition in conditions.items())).cast("array<string>")
+    sums = items.groupBy("company_key", "account_key", matched.alias("matched_lines")).agg(
         *(total("balance", period.contains()).alias(name) for name, period in columns.items())
     )
 
-    lines = selection.in_companies(setup.nested, scope).withColumn("line", F.explode("report_lines"))
-    path = trees.path_in_list(col("report_lines"), col("line"), "line_key", "parent_key")
-    lines = lines.select("company_key", "line.*", path.alias("path"))
-
+    lines = _lines_with_paths(selection.in_companies(setup.nested, scope))
+    by_condition = F.array_contains("matched_lines", col("line_key"))
     by_prefix = F.exists("code_prefixes", lambda prefix: col("account_code").startswith(prefix))
-    has_condition = col("line_key").isin(list(conditions or ()))
-    selects = F.when(has_condition, F.array_contains("matched", col("line_key"))).otherwise(by_prefix)
+    selects = F.when(col("line_key").isin(list(conditions)), by_condition).otherwise(by_prefix)
     own = setup.join(setup.with_account(sums, "account_code"), lines, "company_key", "inner").where(selects)
-
-    # On its way up, an amount takes the sign of every line that it reaches.
-    handed = own.select(*names, col("path.line_sign").alias("signs"), F.posexplode("path").alias("hops", "receiver"))
-    sign = F.aggregate(F.slice("signs", 1, col("hops") + 1), F.lit(1), lambda product, factor: product * factor)
-    values = handed.groupBy("receiver.line_key").agg(*(total(col(name) * sign).alias(name) for name in names))
-    return setup.join(lines, values, "line_key").select(
+    return setup.join(lines, _rolled_up(own, list(columns)), "line_key").select(
         "company_key",
         "line_key",
         "title",
         (F.array_size("path") - 1).alias("line_depth"),
-        *(or_zero(name).cast(TOTAL).alias(name) for name in names),
+        *(or_zero(name).alias(name) for name in columns),
+    )
+
+
+def _lines_with_paths(companies: DataFrame) -> DataFrame:
+    """The companies' report lines, each with its `path`: itself and then the lines above it."""
+    path = trees.path_in_list(col("report_lines"), col("line"), "line_key", "parent_key")
+    return companies.withColumn("line", F.explode("report_lines")).select("company_key", "line.*", path.alias("path"))
+
+
+def _rolled_up(own: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Hand each line's own amounts to every line on its path, taking the sign of each line on the way."""
+    signs_so_far = F.slice("path.line_sign", 1, col("hops") + 1)
+    sign = F.aggregate(signs_so_far, F.lit(1), lambda product, factor: product * factor)
+    return (
+        own.select(*amounts, "path", F.posexplode("path.line_key").alias("hops", "line_key"))
+        .groupBy("line_key")
+        .agg(*(total(col(name) * sign).alias(name) for name in amounts))
     )

@@ -7,15 +7,17 @@ from pyspark.sql.functions import col
 from ledgerspark.functions.conditions import differs, is_true
 from ledgerspark.functions.money import or_zero
 from ledgerspark.joins import optional_join, union_all
-from ledgerspark.operators import trees
+from ledgerspark.operators import selection, trees
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.setup import Setup
 
+TAGS = ("branch_key", "unit_key")
+
 
 def with_user_defaults(documents: DataFrame, setup: Setup) -> DataFrame:
     """Fill a missing branch or unit from the user's defaults. A plain journal entry gets no default unit."""
-    defaults = setup.staff.select("user_key", F.struct("branch_key", "unit_key").alias("default"))
-    fill = {key: col(f"default.{key}") for key in ("branch_key", "unit_key") if key in documents.columns}
+    defaults = setup.staff.select("user_key", F.struct(*TAGS).alias("default"))
+    fill = {key: col(f"default.{key}") for key in TAGS if key in documents.columns}
     if "entry_type" in documents.columns:
         fill["unit_key"] = F.when(col("entry_type") != "entry", fill["unit_key"])
     filled = {key: F.coalesce(key, default) for key, default in fill.items()}
@@ -23,26 +25,20 @@ def with_user_defaults(documents: DataFrame, setup: Setup) -> DataFrame:
 
 
 def defaulted_tags(books: Books) -> DataFrame:
-    """The entries, orders and expenses that gain a branch or a unit from their user's defaults."""
-    no_tag = F.lit(None).cast("string")
-    kinds = {
-        "entry": books.entries.select(col("entry_id").alias("record_id"), "user_key", "entry_type", "branch_key", "unit_key"),
-        "order": books.orders.select(col("order_id").alias("record_id"), "user_key", "branch_key"),
-        "expense": books.expenses.select(col("expense_id").alias("record_id"), "user_key", "unit_key"),
-    }
-
-    def gains(kind: str, documents: DataFrame) -> DataFrame:
-        tags = [key for key in ("branch_key", "unit_key") if key in documents.columns]
-        filled = with_user_defaults(documents.withColumn("old", F.struct(*tags)), books.setup)
-        gained = {key: F.when(col(f"old.{key}").isNull(), col(key)) for key in tags}
-        return filled.where(F.coalesce(*gained.values()).isNotNull()).select(
-            F.lit(kind).alias("record_kind"),
-            "record_id",
-            "user_key",
-            *(gained.get(key, no_tag).alias(f"new_{key}") for key in ("branch_key", "unit_key")),
-        )
+    """The entries, orders and expenses that gain a `new_branch_key` or `new_unit_key` from their user."""
+    kinds = {"entry": books.entries, "order": books.orders, "expense": books.expenses}
+    return union_all(*(_gained_tags(kind, documents, books.setup) for kind, documents in kinds.items()))
+
 
-    return union_all(*(gains(kind, documents) for kind, documents in kinds.items()))
+def _gained_tags(kind: str, documents: DataFrame, setup: Setup) -> DataFrame:
+    tags = [key for key in TAGS if key in documents.columns]
+    gained = {f"new_{key}": F.when(col(f"given.{key}").isNull(), col(key)) for key in tags}
+    return (
+        with_user_defaults(documents.withColumn("given", F.struct(*tags)), setup)
+        .withColumns(gained)
+        .where(F.coalesce(*gained).isNotNull())
+        .select(F.lit(kind).alias("record_kind"), col(f"{kind}_id").alias("record_id"), "user_key", *gained)
+    )
 
 
 def with_move_branch(headers: DataFrame, moves: DataFrame, id_column: str) -> DataFrame:
@@ -98,13 +94,17 @@ def entries_in_journal_unit(entries: DataFrame, setup: Setup) -> DataFrame:
     """The entries under their journal's unit, with `old_unit_key`. Only a payment also takes a null one."""
     takes_it = col("journal_unit").isNotNull() | col("payment_type").isNotNull()
     unit = F.when(takes_it, col("journal_unit")).otherwise(col("unit_key"))
-    retagged = setup.with_journal(entries, "journal_unit").withColumns({"old_unit_key": col("unit_key"), "unit_key": unit})
-    return retagged.select(*entries.columns, "old_unit_key")
+    return (
+        setup.with_journal(entries, "journal_unit")
+        .withColumns({"old_unit_key": col("unit_key"), "unit_key": unit})
+        .select(*entries.columns, "old_unit_key")
+    )
 
 
-def items_following(retagged_entries: DataFrame, items: DataFrame) -> DataFrame:
+def items_following(retagged_entries: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
     """The items that change unit because their entry has just been given a new one, under that unit."""
     moved = retagged_entries.where(col("unit_key").isNotNull() & differs("unit_key", "old_unit_key"))
+    items = selection.in_journal_months_of(items, moved, setup)
     following = items.join(moved.select("entry_id", col("unit_key").alias("new_unit")), "entry_id")
     changed = following.where(differs("unit_key", "new_unit"))
     return changed.withColumn("unit_key", col("new_unit")).select(items.columns)

@@ -10,7 +10,7 @@ from ledgerspark.functions.conditions import is_true
 from ledgerspark.functions.dates import due_date
 from ledgerspark.functions.money import MONEY
 from ledgerspark.joins import optional_join
-from ledgerspark.operators import settlements, tagging
+from ledgerspark.operators import selection, settlements, tagging
 from ledgerspark.operators.ordering import SortedGroups
 from ledgerspark.sources.books import Books
 
@@ -24,24 +24,28 @@ def till_entries(books: Books) -> DataFrame:
     return entries.withColumn("branch_key", col("order_branch")).select(*books.entries.columns, "billed_partner_id")
 
 
-def till_items(entries: DataFrame, items: DataFrame) -> DataFrame:
+def till_items(entries: DataFrame, books: Books) -> DataFrame:
     """The items of `till_entries` under the till's branch, with their order and whether they are `billed`.
 
     An item is billed if it is posted and its partner is the one billed for the order, or both are missing.
     """
-    is_billed = (col("header.entry_state") == "posted") & col("partner_id").eqNullSafe(col("header.billed_partner_id"))
-    headers = entries.select("entry_id", F.struct("order_id", "branch_key", "entry_state", "billed_partner_id").alias("header"))
-    rebranched = items.join(headers, "entry_id").withColumn("branch_key", col("header.branch_key"))
-    return rebranched.select(*items.columns, "header.order_id", is_billed.alias("billed"))
+    header = F.struct("order_id", "branch_key", "entry_state", "billed_partner_id").alias("header")
+    is_posted = col("header.entry_state") == "posted"
+    is_billed = is_posted & col("partner_id").eqNullSafe(col("header.billed_partner_id"))
+    return (
+        selection.in_journal_months_of(books.items, entries, books.setup)
+        .join(entries.select("entry_id", header), "entry_id")
+        .withColumn("branch_key", col("header.branch_key"))
+        .select(*books.items.columns, "header.order_id", is_billed.alias("billed"))
+    )
 
 
 def till_settlements(items: DataFrame, books: Books) -> DataFrame:
     """The settlements that close the open receivables among `till_items`, per order and account."""
     receivable = books.setup.accounts.where(col("internal_type") == "receivable")
-    owed = books.setup.join(items.where(col("billed") & ~is_true("reconciled")), receivable, "account_key", "left_semi")
-    matched = match_oldest_first(
-        settlements.with_residuals(owed, books.settlements), ["order_id", "account_key", "branch_key"]
-    )
+    owed = books.setup.on_accounts(items.where(col("billed") & ~is_true("reconciled")), receivable)
+    still_open = settlements.with_residuals(owed, books.settlements)
+    matched = match_oldest_first(still_open, ["order_id", "account_key", "branch_key"])
     return matched.select("debit_item_id", "credit_item_id", "order_id", "amount", "max_date", "branch_key")
 
 
@@ -52,11 +56,14 @@ def match_oldest_first(items: DataFrame, group: Sequence[str]) -> DataFrame:
     overlap. Sweeping the line, every overlap begins where one of the two stretches does, and the other is
     the latest of its side by then. So there is one candidate per item, and none for every pair.
     """
-    queued = items.where(col("residual") != 0).select(
-        *group, "item_id", "posting_date", due_date(), (col("residual") > 0).alias("is_debit"), F.abs("residual").alias("size")
+    is_debit, size = (col("residual") > 0).alias("is_debit"), F.abs("residual").alias("size")
+    queued = items.where(col("residual") != 0).select(*group, "item_id", "posting_date", due_date(), is_debit, size)
+    stretches = (
+        SortedGroups(queued, [*group, "is_debit"], ["due_date", "item_id"])
+        .running(sums={"end": col("size")})
+        .withColumn("start", col("end") - col("size"))
+        .drop("due_date", "size")
     )
-    ends = SortedGroups(queued, [*group, "is_debit"], ["due_date", "item_id"]).running({"end": col("size")})
-    stretches = ends.select(*group, "is_debit", "item_id", "posting_date", (col("end") - col("size")).alias("start"), "end")
 
     stretch = F.struct("end", "item_id", "posting_date")
     latest = {"debit": F.when(col("is_debit"), stretch), "credit": F.when(~col("is_debit"), stretch)}

@@ -1,7 +1,6 @@
 """Bank reconciliation, as a whole and step by step."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from ledgerspark.functions.conditions import size_of
@@ -14,14 +13,7 @@ from ledgerspark.workspace import concurrently, materialize
 
 def _store_links(links: DataFrame, books: Books, store: Store) -> None:
     """Keep the linked items, the payments that they post and the invoices that those pay, each once."""
-
-    def changed(rows: DataFrame, changes: DataFrame) -> DataFrame:
-        key, *columns = changes.columns
-        return rows.drop(*columns).join(changes, key).select(rows.columns)
-
-    items = changed(books.items, links.select("item_id", "bank_line_id", "branch_key", "posting_date"))
-    posted = changed(books.entries, bank.released_payments(links).withColumn("entry_state", F.lit("posted")))
-    paid = changed(books.entries, bank.paid_invoices(links).withColumn("payment_state", F.lit("paid")))
+    items, posted, paid = bank.linked_records(links, books)
     concurrently(
         store.spark,
         lambda: store.table("linked_items", "item_id").insert(items),

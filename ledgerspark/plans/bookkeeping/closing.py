@@ -114,8 +114,8 @@ def _book_documents(books: Books, period: Period, progress: _Progress) -> tuple[
             "entry": requested.where(col("reason").isNotNull()),
             "sheet": expenses.rejected_sheets(claims, setup),
         }
-        keyed = (rows.select(source_key(kind, f"{kind}_id").alias("entry_key"), "reason") for kind, rows in faults.items())
-        return union_all(*keyed, closing.unbookable(proposed, setup)).distinct()
+        keyed = (rows.withColumn("entry_key", source_key(kind, f"{kind}_id")) for kind, rows in faults.items())
+        return union_all(*keyed, closing.unbookable(proposed, setup)).select("entry_key", "reason").distinct()
 
     (proposed,) = progress.make("documents", proposed_lines=proposed_lines)
     (rejected,) = progress.make("documents", rejected_documents=rejections)
@@ -133,10 +133,9 @@ def _post(books: Books, period: Period, progress: _Progress) -> Books:
         remainder_payments=lambda: bank.remainder_payments(matches, books.bank_lines),
         partner_bank_accounts=lambda: bank.new_partner_accounts(matches),
     )
-    (judged,) = progress.make(
-        "posting", judged_drafts=lambda: posting.judge(closing.drafts_due(books, period, links), books.items, books.setup)
-    )
-    accepted = judged.where(col("outcome") == "posted")
+    drafts = closing.drafts_due(books, period, links)
+    (checked,) = progress.make("posting", validated_drafts=lambda: posting.validate(drafts, books.items, books.setup))
+    accepted = checked.where(col("outcome") == "posted")
     all_lines = union_all(lines, posting.as_ledger_lines(posting.clearing_rows(accepted)))
 
     (entries,) = progress.make(
@@ -159,7 +158,9 @@ def _write_statements(books: Books, period: Period, progress: _Progress) -> None
         cash_flow_details=lambda: cash_flow.statement_details(books, scope, period, language=None),
         trial_balance=lambda: ledger.trial_balance(books, scope, period),
         general_ledger=lambda: ledger.general_ledger(books, scope, [period]).drop("period_number"),
-        balance_sheet=lambda: statements.balance_sheet(books, scope, as_of, first_fiscal_month=period.first_fiscal_month),
+        balance_sheet=lambda: statements.balance_sheet(
+            books, scope, as_of, first_fiscal_month=period.first_fiscal_month
+        ),
         profit_and_loss=lambda: statements.profit_and_loss(books, scope, period),
         financial_statement=lambda: statements.financial_statement(books, scope, columns),
         tax_report=lambda: taxes.tax_report(books, scope, [period, period.previous(), last_year]),

@@ -1,5 +1,5 @@
 -- Control totals of the items that load and of those that go to the quarantine.
-WITH judged AS (
+WITH checked AS (
     SELECT i.*, sum(i.balance) OVER (PARTITION BY i.entry_id) = 0
         AND e.entry_id IS NOT NULL AND a.account_key IS NOT NULL AS is_sound
     FROM journal_items i
@@ -9,5 +9,5 @@ WITH judged AS (
 SELECT company_key, year(posting_date)::INTEGER AS posting_year, if(is_sound, 'loaded', 'quarantined') AS outcome,
     count(*) AS item_count, count(DISTINCT entry_id) AS entry_count, sum(debit) AS debit, sum(credit) AS credit,
     coalesce(sum(length(memo)), 0)::BIGINT AS memo_chars
-FROM judged
+FROM checked
 GROUP BY ALL

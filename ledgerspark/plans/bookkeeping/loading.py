@@ -75,10 +75,11 @@ def merge_into_monthly_balances(
     noted = store.table("balanced_entries", "entry_id")
     stored = table.read_if_exists()
     run_no = 1 if stored is None else (stored.agg(F.max("run_no")).first()[0] or 0) + 1
-    noted.insert(entries.select("entry_id", F.lit(run_no).alias("run_no")))
+    noted.insert(entries.select("entry_id", "journal_key", "posting_date", F.lit(run_no).alias("run_no")))
 
     pending = noted.read().where(col("run_no") == run_no)
-    items = selection.journal_items(books, replace(scope, state="all")).join(pending, "entry_id", "left_semi")
+    items = selection.journal_items(books, replace(scope, state="all"))
+    items = selection.in_journal_months_of(items, pending, books.setup).join(pending, "entry_id", "left_semi")
     table.upsert(balances.changed_months(stored, items, closed_before).withColumn("run_no", F.lit(run_no)))
 
 

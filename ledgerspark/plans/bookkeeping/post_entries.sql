@@ -15,7 +15,7 @@ WITH per_unit AS (
     LEFT JOIN (SELECT company_key, unnest(units, max_depth := 2) FROM companies) u
         ON u.company_key = p.company_key AND u.unit_key = p.unit_key
     GROUP BY p.entry_id
-), judged AS (
+), checked AS (
     SELECT p.*,
         CASE WHEN p.balance <> 0 THEN 'unbalanced'
             WHEN has_foreign THEN 'foreign_unit'
@@ -31,4 +31,4 @@ WITH per_unit AS (
 )
 SELECT entry_id, outcome, if(clears, due_count, 0) AS clearing_count, if(clears, due_debit, 0) AS clearing_debit,
     debit + clearing_debit AS total_debit
-FROM judged
+FROM checked

@@ -22,32 +22,40 @@ def append_to_ledger(store: Store, lines: DataFrame) -> None:
 def post_entries(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Post all draft entries: hand the header's unit to the items, validate, and add clearing lines.
 
-    The lines go to `ledger_lines`. Only then are the headers stored in `judged_entries`, the accepted ones
+    The lines go to `ledger_lines`. Only then are the headers stored in `validated_entries`, the accepted ones
     as posted. The others stay drafts and are listed with their reason in `rejected_entries`.
     """
     books, store = Books.open(spark, data_dir), Store(spark, output)
     drafts = books.entries.where(col("entry_state") == "draft")
-    judged = materialize(posting.judge(drafts, books.items, books.setup))
+    checked = materialize(posting.validate(drafts, books.items, books.setup))
     is_accepted = col("outcome") == "posted"
-    headers = judged.withColumn("entry_state", F.when(is_accepted, "posted").otherwise("draft")).select(drafts.columns)
-    rejected = judged.where(~is_accepted).select("entry_id", col("outcome").alias("reason"))
+    headers = checked.withColumn("entry_state", F.when(is_accepted, "posted").otherwise("draft")).select(drafts.columns)
+    rejected = checked.where(~is_accepted).select("entry_id", col("outcome").alias("reason"))
     concurrently(
         spark,
-        lambda: append_to_ledger(store, posting.posted_lines(judged, books.items)),
+        lambda: append_to_ledger(store, posting.posted_lines(checked, books.items, books.setup)),
         lambda: store.table("rejected_entries").replace(rejected),
     )
-    store.table("judged_entries", "entry_id").merge(headers)
-    return posting.outcomes(judged)
+    store.table("validated_entries", "entry_id").merge(headers)
+    return posting.outcomes(checked)
 
 
 def clearing_lines(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Make the missing inter-unit clearing lines of all draft and posted entries, and add them to the ledger."""
     books = Books.open(spark, data_dir)
     entries = books.entries.where(col("entry_state").isin("draft", "posted"))
-    missing = materialize(posting.clearing_rows(posting.with_clearing(entries, books.items, books.setup)))
+    missing = materialize(posting.missing_clearing_rows(entries, books.items, books.setup))
     append_to_ledger(Store(spark, output), posting.as_ledger_lines(missing))
     return missing.select(
-        "entry_id", "unit_key", "account_key", "journal_key", "posting_date", "partner_id", "branch_key", "debit", "credit"
+        "entry_id",
+        "unit_key",
+        "account_key",
+        "journal_key",
+        "posting_date",
+        "partner_id",
+        "branch_key",
+        "debit",
+        "credit",
     )
 
 
@@ -75,7 +83,7 @@ def retag_settled_payments(spark: SparkSession, data_dir: DataDir, output: str |
     """
     books = Books.open(spark, data_dir)
     chosen = materialize(payments.to_retag(books))
-    items = materialize(payments.retagged_items(chosen, books.items))
+    items = materialize(payments.retagged_items(chosen, books.items, books.setup))
     stored = Store(spark, output).ledger("retagged_payment_lines", "entry_key")
     stored.insert(payments.rebalanced_lines(chosen, items, books.setup))
     return payments.retag_changes(chosen, items, books.setup)

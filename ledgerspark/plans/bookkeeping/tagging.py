@@ -24,8 +24,12 @@ def propagate_dimensions(spark: SparkSession, data_dir: DataDir, output: str | N
     """
     books = Books.open(spark, data_dir)
     copy = Store(spark, output).table("journal_items", "item_id")
-    changes, _ = concurrently(spark, lambda: materialize(tagging.propagated_tags(books)), lambda: copy.insert(books.items))
-    copy.update(changes.select("item_id", col("new_unit_key").alias("unit_key"), col("new_branch_key").alias("branch_key")))
+    changes, _ = concurrently(
+        spark,
+        lambda: materialize(tagging.propagated_tags(books)),
+        lambda: copy.insert(books.items),
+    )
+    copy.update(changes.select("item_id", *(col(f"new_{tag}").alias(tag) for tag in tagging.TAGS)))
     return changes
 
 
@@ -45,7 +49,7 @@ def unit_from_journal(spark: SparkSession, data_dir: DataDir, output: str | None
     stored_entries, stored_items = concurrently(
         spark,
         lambda: store.publish("retagged_entries", entries),
-        lambda: store.publish("retagged_items", tagging.items_following(entries, books.items)),
+        lambda: store.publish("retagged_items", tagging.items_following(entries, books.items, books.setup)),
     )
     return tagging.unit_changes(stored_entries, stored_items)
 

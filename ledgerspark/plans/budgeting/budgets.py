@@ -58,13 +58,13 @@ def apply_budget_actions(spark: SparkSession, data_dir: DataDir, output: str | N
     Stores `budgets` in their new state, without the requests that were applied, and `refused_budget_actions`.
     """
     given, store = Books.open(spark, data_dir).budgets, Store(spark, output)
-    judged = budgets.with_actions_applied(given)
+    checked = budgets.with_actions_applied(given)
     pending = F.when(col("outcome") == "refused", col("requested_state"))
-    updated = judged.withColumns({"budget_state": col("new_state"), "requested_state": pending}).select(given.columns)
-    refused = judged.where(col("outcome") == "refused").select("budget_id", "budget_state", "requested_state")
+    updated = checked.withColumns({"budget_state": col("new_state"), "requested_state": pending}).select(given.columns)
+    refused = checked.where(col("outcome") == "refused").select("budget_id", "budget_state", "requested_state")
     concurrently(
         spark,
         lambda: store.table("budgets", "budget_id").merge(updated),
         lambda: store.table("refused_budget_actions").replace(refused),
     )
-    return judged.select("budget_id", col("budget_state").alias("old_state"), "new_state", "outcome")
+    return checked.select("budget_id", col("budget_state").alias("old_state"), "new_state", "outcome")

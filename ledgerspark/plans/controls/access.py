@@ -24,23 +24,20 @@ def eligible_analytic_accounts(spark: SparkSession, data_dir: DataDir) -> DataFr
     """List the cost centres that may be used on each draft entry."""
     books = Books.open(spark, data_dir)
     drafts = books.entries.where(col("entry_state") == "draft")
-    return visibility.eligible_analytic_accounts(drafts, books.setup).select("entry_id", "analytic_key", "analytic_name")
+    offered = visibility.eligible_analytic_accounts(drafts, books.setup)
+    return offered.select("entry_id", "analytic_key", "analytic_name")
 
 
 def eligible_units(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the units that the user may choose on each draft entry and each expense without a sheet."""
     books = Books.open(spark, data_dir)
-    editable = {
-        "entry": books.entries.where(col("entry_state") == "draft"),
-        "expense": books.expenses.where(col("sheet_id").isNull()),
-    }
-    documents = [
-        rows.select(
-            F.lit(kind).alias("record_kind"), col(f"{kind}_id").alias("record_id"), "company_key", "user_key", "unit_key"
-        )
-        for kind, rows in editable.items()
-    ]
-    offered = visibility.eligible_units(union_all(*documents), books.setup)
+    drafts = books.entries.where(col("entry_state") == "draft")
+    loose_expenses = books.expenses.where(col("sheet_id").isNull())
+    documents = union_all(
+        drafts.withColumns({"record_kind": F.lit("entry"), "record_id": col("entry_id")}),
+        loose_expenses.withColumns({"record_kind": F.lit("expense"), "record_id": col("expense_id")}),
+    )
+    offered = visibility.eligible_units(documents, books.setup)
     return offered.select("record_kind", "record_id", "unit_key", "is_current")
 
 

@@ -17,7 +17,7 @@ WITH RECURSIVE below (company_key, member_key) AS (
     SELECT 'order', branch_key, count(*) FROM trade_orders WHERE order_kind <> 'pos' GROUP BY branch_key
     UNION ALL
     SELECT 'budget', company_key, count(*) FROM budgets GROUP BY company_key
-), judged AS (
+), checked AS (
     SELECT user_key, record_kind, coalesce(record_count, 0) AS record_count,
         CASE record_kind WHEN 'order' THEN branch_role IS DISTINCT FROM 'member' OR tag = branch_key
             WHEN 'budget' THEN list_contains(member_keys, tag)
@@ -27,5 +27,5 @@ WITH RECURSIVE below (company_key, member_key) AS (
 )
 SELECT user_key, record_kind, sum(if(is_visible, record_count, 0))::BIGINT AS visible_count,
     sum(if(is_visible, 0, record_count))::BIGINT AS hidden_count
-FROM judged
+FROM checked
 GROUP BY ALL

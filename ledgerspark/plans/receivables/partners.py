@@ -27,7 +27,12 @@ def partner_ledger_lines(
 
 
 def partner_ledger_page(
-    spark: SparkSession, data_dir: DataDir, period: Period = YEAR, scope: Scope = TAGGED, offset: int = 0, limit: int = 80
+    spark: SparkSession,
+    data_dir: DataDir,
+    period: Period = YEAR,
+    scope: Scope = TAGGED,
+    offset: int = 0,
+    limit: int = 80,
 ) -> DataFrame:
     """Fetch one page of lines for every partner, and say how many lines follow it."""
     items = selection.partner_items(Books.open(spark, data_dir), scope, period)

@@ -89,7 +89,7 @@ def settle_till_orders(spark: SparkSession, data_dir: DataDir, output: str | Non
     """
     books, store = Books.open(spark, data_dir), Store(spark, output)
     entries = materialize(tills.till_entries(books))
-    items = materialize(tills.till_items(entries, books.items))
+    items = materialize(tills.till_items(entries, books))
 
     def settle() -> DataFrame:
         matched = tills.till_settlements(items, books)

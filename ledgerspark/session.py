@@ -17,6 +17,8 @@ RUNTIME_DEFAULTS = {
 
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # A close or a stream runs hundreds of stages, whose compiled code should not push each other out.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

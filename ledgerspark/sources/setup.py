@@ -52,20 +52,23 @@ class Setup:
 
     def with_company(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add columns of each row's company."""
-        return self.join(rows, self.companies.select("company_key", *columns), "company_key")
+        return self._attach(rows, self.companies, ["company_key"], columns)
 
     def with_account(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add columns of each row's account."""
-        return self.join(rows, self.accounts.select("account_key", *columns), "account_key")
+        return self._attach(rows, self.accounts, ["account_key"], columns)
 
     def with_journal(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add columns of each row's journal. They are null unless the row's own company lists it."""
-        key = ("company_key", "journal_key")
-        return self.join(rows, self.journals.select(*key, *columns), key)
+        return self._attach(rows, self.journals, ["company_key", "journal_key"], columns)
 
     def with_branch(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add columns of each row's branch."""
-        return self.join(rows, self.branches.select("branch_key", *columns), "branch_key")
+        return self._attach(rows, self.branches, ["branch_key"], columns)
+
+    def on_accounts(self, items: DataFrame, accounts: DataFrame) -> DataFrame:
+        """The items whose account is among some `accounts`."""
+        return self.join(items, accounts, "account_key", "left_semi")
 
     @cached_property
     def companies(self) -> DataFrame:
@@ -132,10 +135,8 @@ class Setup:
         """One row per till."""
         return self._listed("tills")
 
-    @property
-    def report_lines(self) -> DataFrame:
-        """One row per line of a company's financial statement."""
-        return self._listed("report_lines")
+    def _attach(self, rows: DataFrame, lookup: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        return self.join(rows.drop(*columns), lookup.select(*key, *columns), key)
 
     def _open(self, name: str) -> DataFrame:
         table = self._load(name)

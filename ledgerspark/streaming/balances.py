@@ -16,7 +16,7 @@ def stream_account_balances(
 ) -> DataFrame:
     """Keep `account_balances` per branch, unit and year current as items arrive.
 
-    An item is judged by its header as that stands when the run starts. The state is one row per balance.
+    An item counts by the state that its header has when the run starts. The state is one row per balance.
     """
     items = read_stream(spark, data_dir, "journal_items", pace.files_per_batch)
     sums = balances.yearly_balances(Books.open(spark, data_dir).with_tables(journal_items=items), scope)
@@ -36,8 +36,9 @@ def stream_open_residuals(
     def write(touched: DataFrame) -> None:
         table.upsert(settlements.settle_states(Books.open(spark, data_dir).items, materialize(touched, spark)))
 
-    sums = settlements.per_item(read_stream(spark, data_dir, "settlements", pace.files_per_batch))
-    return run(sums.select("item_id", "effect", "settlement_count", "last_settled_date"), "update", write, [table], pace)
+    arriving = read_stream(spark, data_dir, "settlements", pace.files_per_batch)
+    sums = settlements.per_item(arriving).select("item_id", "effect", "settlement_count", "last_settled_date")
+    return run(sums, "update", write, [table], pace)
 
 
 def stream_budget_overruns(

@@ -26,14 +26,14 @@ def post_entry_stream(
 
     def post(batch: DataFrame) -> None:
         newest = feed.newest(batch, versions.read_if_exists())
-        judged = materialize(feed.judge(newest, Books.open(spark, data_dir)), spark)
-        accepted, rejected = judged.where(col("reasons").isNull()), judged.where(col("reasons").isNotNull())
+        checked = materialize(feed.validate(newest, Books.open(spark, data_dir)), spark)
+        accepted, rejected = checked.where(col("reasons").isNull()), checked.where(col("reasons").isNotNull())
         concurrently(
             spark,
             lambda: ledger.upsert(feed.posted_lines(accepted), withdraw=rejected.where("supersedes")),
             lambda: rejects.upsert(rejected.select(*batch.columns, "reasons"), withdraw=accepted.where("supersedes")),
         )
-        versions.upsert(judged.select("document_key", *feed.VERSION))
+        versions.upsert(checked.select("document_key", *feed.VERSION))
 
     messages = read_stream(spark, data_dir, "entry_feed", pace.files_per_batch)
     lines = run(messages, "append", post, [ledger, rejects, versions], pace)

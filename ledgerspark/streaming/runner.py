@@ -46,8 +46,11 @@ def run(
             table.compact(above=pace.compact_above)
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", main.folder / "_checkpoint")
-    trigger = {"availableNow": True} if pace.every_seconds is None else {"processingTime": f"{pace.every_seconds} seconds"}
-    query = writer.foreachBatch(on_batch).trigger(**trigger).start()
+    if pace.every_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
+    query = writer.foreachBatch(on_batch).start()
     try:
         query.awaitTermination()
     finally:

@@ -45,7 +45,9 @@ def messy_books(seed: int) -> dict[str, list[dict]]:
     links = [*zip(chain, chain[1:]), *((maker.mostly(items[:3], items), maker.choice(items)) for _ in range(900))]
     return {
         **tables,
-        "companies": [*map(maker.company, COMPANIES), {"company_key": "C09", "company_name": "Idle", "currency": "SEK"}],
+        "companies": [
+            *map(maker.company, COMPANIES), {"company_key": "C09", "company_name": "Idle", "currency": "SEK"}
+        ],
         "accounts": [maker.account(company, name) for company in COMPANIES for name in CHART],
         "partners": [maker.partner(number) for number in range(1, PARTNERS + 1)],
         "settlements": [maker.settlement(number, *link) for number, link in enumerate([*links, (items[9], items[9])])],
@@ -133,7 +135,11 @@ class _Maker(random.Random):
             "taxes": [{"tax_key": tax, "tax_name": tax, "cash_basis": self.flag()} for tax in self.keys(key, "T")[:2]],
             "staff": [self.user(key, user, all_units) for user in self.keys(key, "S")],
             "rates": [
-                {"currency": code, "rate_date": day, "rate": self.one_of(None, 0, -1, 2, 8, "0.4", "1.1", "83.3333333333")}
+                {
+                    "currency": code,
+                    "rate_date": day,
+                    "rate": self.one_of(None, 0, -1, 2, 8, "0.4", "1.1", "83.3333333333"),
+                }
                 for code, day in rate_days
             ],
             "analytic_accounts": [self.cost_centre(centre, all_units) for centre in self.keys(key, "A")],
@@ -226,7 +232,9 @@ class _Maker(random.Random):
             "deprecated": self.one_of(True, False, None, None),
             "cash_flow_section": self.maybe(section),
             "tag_keys": self.some(["trade", "audited", "other"], 3),
-            "translations": self.some([{"lang": lang, "account_name": self.one_of("", None, lang)} for lang in ("de", "fr")]),
+            "translations": self.some(
+                [{"lang": lang, "account_name": self.one_of("", None, lang)} for lang in ("de", "fr")]
+            ),
         }
 
     def partner(self, number: int) -> dict:

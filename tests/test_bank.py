@@ -51,7 +51,9 @@ def test_each_accepted_line_is_one_balanced_entry_in_the_companys_currency(store
 
 
 def test_faulty_lines_are_kept_with_their_reason(store):
-    assert rows(store.read("rejected_bank_lines"), "bank_line_id", "reason") == [(4, "counterpart_reconciled"), (5, "unknown_item")]
+    assert rows(store.read("rejected_bank_lines"), "bank_line_id", "reason") == [
+        (4, "counterpart_reconciled"), (5, "unknown_item")
+    ]
 
 
 def test_the_invoice_is_settled_no_further_than_it_was_open(store):

@@ -27,7 +27,9 @@ def test_without_options_every_job_gets_its_own_defaults():
 
 
 def test_options_become_typed_arguments():
-    given = arguments("tax_report --period 2023-Q4 --comparisons 2022 --no-by-account --state all --partners 1 2 --units u")
+    given = arguments(
+        "tax_report --period 2023-Q4 --comparisons 2022 --no-by-account --state all --partners 1 2 --units u"
+    )
     assert given["period"] == Period.quarter(2023, 4) and given["comparisons"] == [Period.year(2022)]
     assert given["scope"] == Scope(state="all", partners=[1, 2], units=["u"])
     assert given["by_account"] is False

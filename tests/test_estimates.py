@@ -113,7 +113,9 @@ def test_every_entry_outside_the_training_set_gets_a_branch_of_its_company(spark
     )[1]
     suggested = rows(suggest_missing_branch(spark, folder))
     assert [row[:2] for row in suggested] == [row[:2] for row in expected]
-    assert all(branch in own and 0 < confidence <= 1 for (*_, branch, confidence), (*_, own) in zip(suggested, expected))
+    assert all(
+        branch in own and 0 < confidence <= 1 for (*_, branch, confidence), (*_, own) in zip(suggested, expected)
+    )
 
 
 def test_suggestions_beat_the_commonest_branch_and_know_how_sure_they_are(spark, sample_dir):

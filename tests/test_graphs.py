@@ -24,7 +24,9 @@ def links(spark):
 
 
 def test_ancestors_at_any_depth_stop_at_a_parent_that_is_missing(links):
-    expected = [(above, node, hops, above == path(node)[-1]) for node in PARENTS for hops, above in enumerate(path(node))]
+    expected = [
+        (above, node, hops, above == path(node)[-1]) for node in PARENTS for hops, above in enumerate(path(node))
+    ]
     assert rows(trees.ancestors(links)) == sorted(expected)
     assert rows(trees.ancestors_of_few(links)) == sorted(pair[:2] for pair in expected)
 

@@ -29,14 +29,18 @@ def test_awkward_text_nulls_and_lists_survive_every_format(spark, messy_dir, tmp
         ("parquet", lambda items: items.withColumn("debit", F.col("debit").cast("double")), "debit is double"),
         (
             "parquet",
-            lambda items: items.withColumn("analytic_lines", F.transform("analytic_lines", lambda x: x.dropFields("amount"))),
+            lambda items: items.withColumn(
+                "analytic_lines", F.transform("analytic_lines", lambda x: x.dropFields("amount"))
+            ),
             "analytic_lines.amount is missing",
         ),
         ("csv", lambda items: items.drop("memo"), "memo is missing"),
         ("json", lambda items: items.drop("balance"), "balance is missing"),
     ],
 )
-def test_a_missing_or_mistyped_column_stops_the_load(spark, messy_dir, tmp_path, output, file_format, change, complaint):
+def test_a_missing_or_mistyped_column_stops_the_load(
+    spark, messy_dir, tmp_path, output, file_format, change, complaint
+):
     formats.write(change(Books.open(spark, messy_dir).items), f"{tmp_path}/journal_items.{file_format}", file_format)
     with pytest.raises(SchemaError, match=complaint):
         load_ledger(spark, [str(tmp_path), messy_dir], file_format, output)
@@ -81,7 +85,9 @@ def test_broken_items_go_to_the_quarantine_with_their_reason(spark, books_dir, o
 def test_a_load_keeps_every_item_unchanged(spark, messy_dir, output):
     load_ledger(spark, messy_dir, output=output)
     given, store = Books.open(spark, messy_dir).items, Store(spark, output)
-    loaded, quarantined = (contents(store.read(name).select(given.columns)) for name in ("journal_items", "quarantined_items"))
+    loaded, quarantined = (
+        contents(store.read(name).select(given.columns)) for name in ("journal_items", "quarantined_items")
+    )
     assert quarantined and loaded + quarantined == contents(given)
 
 

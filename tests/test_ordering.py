@@ -34,7 +34,8 @@ def test_sums_maxima_and_totals_carry_across_slices_and_come_out_in_order(cluste
     groups = SortedGroups(cluster_like.createDataFrame(records, SCHEMA), ["team"], ["place"])
     amount = col("amount")
     result = groups.running(sums={"so_far": amount}, maxima={"highest": amount}, totals={"whole": amount})
-    assert list(map(tuple, result.select("team", "place", "amount", "so_far", "highest", "whole").collect())) == expected
+    in_order = result.select("team", "place", "amount", "so_far", "highest", "whole").collect()
+    assert list(map(tuple, in_order)) == expected
 
 
 def test_a_hot_group_is_spread_over_even_slices(cluster_like, records):

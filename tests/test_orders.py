@@ -36,7 +36,13 @@ def test_matching_equals_two_queues_even_in_a_group_that_spans_partitions(cluste
     chance = random.Random(5)
     days = [date(2024, 1, day) for day in range(1, 6)]
     items = [
-        (chance.choice([0, 0, chance.randrange(30)]), item_id, chance.choice(days), chance.choice([*days, None]), Decimal(amount))
+        (
+            chance.choice([0, 0, chance.randrange(30)]),
+            item_id,
+            chance.choice(days),
+            chance.choice([*days, None]),
+            Decimal(amount),
+        )
         for item_id, amount in enumerate(chance.choices([0, 1, -1, 2, -2, 5, -5, 300, -250], [9] * 7 + [1, 1], k=900))
     ]
     expected = [match for group in range(30) for match in match_by_queues([i for i in items if i[0] == group])]
@@ -60,7 +66,14 @@ def test_a_till_orders_records_are_stored_under_the_tills_branch(spark, books_di
 
 @pytest.mark.parametrize(("keep_line_measure", "move"), [(False, (20, "piece")), (True, (2.5, "box"))])
 def test_a_shortfall_raises_a_draft_move_in_either_measure(spark, books_dir, output, keep_line_measure, move):
-    measures = {"uom": "box", "uom_factor": "0.125", "uom_step": "0.01", "stock_uom": "piece", "stock_factor": 1, "stock_step": 1}
+    measures = {
+        "uom": "box",
+        "uom_factor": "0.125",
+        "uom_step": "0.01",
+        "stock_uom": "piece",
+        "stock_factor": 1,
+        "stock_step": 1,
+    }
     bought = {"line_no": 1, "product_key": "P", "product_type": "product", "quantity": 3, **measures}
     received = {"move_id": 1, "order_id": 1, "line_no": 1, "move_state": "done", "destination": "internal"}
     data = books_dir(
@@ -79,4 +92,6 @@ def test_group_changes_are_merged_among_the_existing_groups(spark, books_dir, ou
         order(3, "purchase", partner_id=5, group_name="G3", group_partner_id=4),
     ]
     orders.procurement_groups(spark, books_dir(trade_orders=given), output)
-    assert rows(Store(spark, output).read("procurement_groups")) == [(1, "O1", 5, "one"), (2, "G2", 5, None), (3, "G3", 4, None)]
+    assert rows(Store(spark, output).read("procurement_groups")) == [
+        (1, "O1", 5, "one"), (2, "G2", 5, None), (3, "G3", 4, None)
+    ]

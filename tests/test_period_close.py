@@ -30,14 +30,28 @@ def example(spark, tmp_path_factory):
     request = {"payment_type": "outbound", "payment_amount": 40, "destination_account": "payable", "invoice_ids": [2]}
     entries = ledger(
         entry(1, line("receivable", 100, partner_id=7), line("sales", -100), entry_type="out_invoice"),
-        entry(2, line("costs", 40, None), line("payable", -40, None), entry_state="draft", unit_key="trade", entry_name="/"),
+        entry(
+            2,
+            line("costs", 40, None),
+            line("payable", -40, None),
+            entry_state="draft",
+            unit_key="trade",
+            entry_name="/",
+        ),
         entry(3, entry_state="draft", journal_key="main_bank", **request),
         entry(4, line("bank", 9), line("sales", -8), entry_state="draft"),
         entry(5, line("bank", 3), line("sales", -3), entry_state="draft", posting_date="2024-07-01"),
         entry(6, line("bank", 20), line("sales", -20), **waiting),
         entry(7, line("bank", 2000), line("sales", -2000), **waiting),
     )
-    claim = {"memo": "Taxi", "user_key": "ann", "unit_key": "main", "unit_amount": 5, "quantity": 1, "payable_account": "payable"}
+    claim = {
+        "memo": "Taxi",
+        "user_key": "ann",
+        "unit_key": "main",
+        "unit_amount": 5,
+        "quantity": 1,
+        "payable_account": "payable",
+    }
     folder = tmp_path_factory.mktemp("close")
     data = write_books(
         folder,
@@ -86,7 +100,8 @@ def test_the_next_close_builds_on_the_last_and_books_nothing_again(spark, exampl
     data, closed = example
     period_close(spark, [closed, data], Period.quarter(2024, 3), output)
     earlier, later = Store(spark, closed), Store(spark, close_folder(output, Period.quarter(2024, 3)))
-    assert rows(later.read("journal_items"), "item_id", "balance") == rows(earlier.read("journal_items"), "item_id", "balance")
+    columns = ("item_id", "balance")
+    assert rows(later.read("journal_items"), *columns) == rows(earlier.read("journal_items"), *columns)
     assert rows(later.read("journal_entries").where("entry_state = 'draft'"), "entry_id") == [(4,), (7,)]
     assert rows(later.read("rejected_documents")) == rows(earlier.read("rejected_documents"))
 
@@ -114,7 +129,17 @@ def test_a_restart_makes_only_the_unfinished_tables(messy_close):
 
 
 @pytest.mark.parametrize(
-    "job", [trial_balance, general_ledger, balance_sheet, financial_statement, tax_report, partner_ledger, aged_payables, audit_ledger]
+    "job",
+    [
+        trial_balance,
+        general_ledger,
+        balance_sheet,
+        financial_statement,
+        tax_report,
+        partner_ledger,
+        aged_payables,
+        audit_ledger,
+    ],
 )
 def test_each_statement_equals_its_definition_over_the_closed_books(messy_close, job):
     store, closed_books = messy_close
@@ -131,7 +156,8 @@ def test_each_statement_equals_its_definition_over_the_closed_books(messy_close,
         "FROM journal_items ANTI JOIN journal_entries USING (entry_id, company_key, journal_key, posting_date)",
         "FROM journal_items ANTI JOIN accounts USING (account_key, company_key)",
         "FROM journal_items WHERE balance IS DISTINCT FROM debit - credit",
-        "FROM (SELECT unnest([debit_item_id, credit_item_id]) AS item_id FROM settlements) ANTI JOIN journal_items USING (item_id)",
+        "FROM settlements ANTI JOIN journal_items ON item_id = debit_item_id",
+        "FROM settlements ANTI JOIN journal_items ON item_id = credit_item_id",
     ],
 )
 def test_the_closed_books_are_as_well_formed_as_the_input(messy_close, violations):

@@ -47,16 +47,23 @@ def test_a_bill_hands_its_unit_to_its_lines_and_faulty_drafts_stay_drafts(spark,
         draft(4, line("bank", 5), line("sales", -5), unit_key="retail", journal_key="main_bank"),
         draft(5, line("bank", 5), line("sales", -5, None)),
     )
-    posting.post_entries(spark, books_dir(**drafts, companies=[company(), other_company(units=[unit("elsewhere")])]), output)
+    posting.post_entries(
+        spark, books_dir(**drafts, companies=[company(), other_company(units=[unit("elsewhere")])]), output
+    )
     store = Store(spark, output)
     assert rows(store.read("ledger_lines"), "entry_id", "unit_key") == [(1, "trade")] * 4
-    assert rows(store.read("rejected_entries")) == [(2, "unbalanced"), (3, "foreign_unit"), (4, "journal_unit"), (5, "missing_unit")]
-    assert [state for _, state in rows(store.read("judged_entries"), "entry_id", "entry_state")] == ["posted"] + ["draft"] * 4
+    assert rows(store.read("rejected_entries")) == [
+        (2, "unbalanced"), (3, "foreign_unit"), (4, "journal_unit"), (5, "missing_unit")
+    ]
+    states = dict(rows(store.read("validated_entries"), "entry_id", "entry_state"))
+    assert states == {1: "posted", 2: "draft", 3: "draft", 4: "draft", 5: "draft"}
 
 
 def test_paying_the_bills_of_other_units_takes_four_lines_each(spark, books_dir):
     bills = bill(1, "trade", branch_key="south"), bill(2, "retail")
-    lines = posting.register_payments(spark, books_dir(**ledger(*bills, payment(3, "main_bank", 1), payment(4, "main_bank", 2))))
+    lines = posting.register_payments(
+        spark, books_dir(**ledger(*bills, payment(3, "main_bank", 1), payment(4, "main_bank", 2)))
+    )
     assert rows(lines, "entry_id", "branch_key", "account_key", "unit_key", "balance") == [
         (3, "south", "bank", "main", -1000),
         (3, "south", "clearing", "main", 1000),

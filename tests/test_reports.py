@@ -40,7 +40,9 @@ def test_each_item_is_rounded_before_it_is_summed(spark, books_dir):
 
 
 @pytest.mark.parametrize(("first_month", "on_account", "unaffected"), [(1, -110, -1), (4, -100, -11)])
-def test_income_of_earlier_fiscal_years_becomes_unaffected_earnings(spark, books_dir, first_month, on_account, unaffected):
+def test_income_of_earlier_fiscal_years_becomes_unaffected_earnings(
+    spark, books_dir, first_month, on_account, unaffected
+):
     data = books_dir(**ledger(sale(1, 1, "2023-12-31"), sale(2, 10, "2024-01-01"), sale(3, 100)))
     period = replace(QUARTER, first_fiscal_month=first_month)
     closing = dict(rows(ledger_reports.trial_balance(spark, data, period), "account_key", "closing"))
@@ -52,7 +54,9 @@ def test_income_of_earlier_fiscal_years_becomes_unaffected_earnings(spark, books
 
 def test_the_trial_balance_can_leave_out_accounts_that_close_at_zero(spark, books_dir):
     data = books_dir(**ledger(sale(1, 10), entry(2, line("bank", 10), line("receivable", -10))))
-    assert rows(ledger_reports.trial_balance(spark, data, by=[], display="not_zero"), "account_key") == [("bank",), ("sales",)]
+    assert rows(ledger_reports.trial_balance(spark, data, by=[], display="not_zero"), "account_key") == [
+        ("bank",), ("sales",)
+    ]
 
 
 def test_ledger_lines_are_stored_in_account_date_and_id_order(cluster_like, messy_dir, output):
@@ -101,7 +105,8 @@ def test_a_foreign_residual_is_revalued_at_the_latest_usable_rate(spark, books_d
 
 
 def test_drilling_into_a_partner_keeps_the_payments_attributed_to_it(spark, books_dir):
-    entries = sale(1, 100), entry(2, line("bank", 30), line("receivable", -30)), entry(3, line("receivable", 7, partner_id=2))
+    receipt = entry(2, line("bank", 30), line("receivable", -30))
+    entries = sale(1, 100), receipt, entry(3, line("receivable", 7, partner_id=2))
     data = books_dir(**ledger(*entries), settlements=[settlement(1, 101, 202, 25), settlement(2, 301, 202, 5)])
     assert rows(partners.partner_ledger(spark, data, scope=Scope(partners=[1]))) == [(1, 0, 100, 0, 0, -25, 75)]
 
@@ -130,18 +135,22 @@ def test_the_cash_flow_statement_traces_a_half_paid_invoice_to_its_accounts(spar
 
 
 def test_cash_stays_on_the_settled_account_if_that_totals_zero(spark, books_dir):
-    entries = entry(1, line("receivable", 100), line("bank", -100)), entry(2, line("receivable", -200), line("receivable", 200))
+    refund = entry(1, line("receivable", 100), line("bank", -100))
+    entries = refund, entry(2, line("receivable", -200), line("receivable", 200))
     data = books_dir(**ledger(*entries), settlements=[settlement(1, 101, 201, 100)])
     assert rows(cash.cash_flow_allocated(spark, data)) == [("receivable", 100)]
 
 
 def test_the_cash_flow_statement_is_the_sum_of_its_defined_parts(cluster_like, messy_dir):
-    balances, direct, allocated = map(sql_definition, (cash.cash_balances, cash.cash_flow_direct, cash.cash_flow_allocated))
+    balances, direct, allocated = map(
+        sql_definition, (cash.cash_balances, cash.cash_flow_direct, cash.cash_flow_allocated)
+    )
     _, [(opening, closing)] = query(messy_dir, f"SELECT sum(opening), sum(closing) FROM ({balances})")
     _, flows = query(
         messy_dir,
         f"""SELECT section, -sum(amount) FROM (
-            SELECT coalesce(cash_flow_section, 'unclassified') AS section, round(sum(amount::DECIMAL(38, 6)), 2) AS amount
+            SELECT coalesce(cash_flow_section, 'unclassified') AS section,
+                round(sum(amount::DECIMAL(38, 6)), 2) AS amount
             FROM (FROM ({direct}) UNION ALL FROM ({allocated})) JOIN accounts USING (account_key)
             GROUP BY account_key, section) GROUP BY section""",
     )
@@ -156,12 +165,16 @@ def test_a_statement_line_can_select_items_by_its_own_condition(spark, books_dir
         {"line_key": "sales", "parent_key": "all", "title": "Sales", "line_sign": 1, "code_prefixes": ["4"]},
         {"line_key": "grants", "parent_key": "all", "title": "Grants", "line_sign": -1, "code_prefixes": ["4"]},
     ]
-    items = line("sales", -100, tax_exigible=True), line("sales", -10), line("costs", 1, memo="grant", tax_exigible=True)
+    items = line("sales", -100, tax_exigible=True), line("sales", -10), line(
+        "costs", 1, memo="grant", tax_exigible=True
+    )
     books = Books.open(spark, books_dir(**ledger(entry(1, *items)), companies=[company(report_lines=layout)]))
     statement = statement_operators.financial_statement(
         books, Scope(), {"amount": QUARTER}, conditions={"grants": F.expr("memo = 'grant'")}, exigible_only=True
     )
-    assert rows(statement, "line_key", "line_depth", "amount") == [("all", 0, 101), ("grants", 1, -1), ("sales", 1, -100)]
+    assert rows(statement, "line_key", "line_depth", "amount") == [
+        ("all", 0, 101), ("grants", 1, -1), ("sales", 1, -100)
+    ]
 
 
 def test_the_tax_report_counts_an_item_in_every_period_that_holds_it(spark, books_dir):
@@ -198,12 +211,25 @@ def test_invoices_are_chosen_by_salesperson_type_partner_tree_and_category(spark
 
 
 def test_a_budget_line_half_way_with_a_paid_date_and_in_a_window(spark, books_dir):
-    plan = {"position_key": "p", "analytic_key": "a", "date_from": "2024-01-01", "date_to": "2024-01-11", "planned_amount": 1000}
-    lines = [{**plan, "line_no": number, "paid_date": paid} for number, paid in enumerate([None, "2024-01-10", "2024-01-11"])]
-    actuals = [{"analytic_key": "a", "line_date": day, "amount": amount} for day, amount in [("2024-01-01", 400), ("2024-01-12", 9)]]
+    plan = {
+        "position_key": "p",
+        "analytic_key": "a",
+        "date_from": "2024-01-01",
+        "date_to": "2024-01-11",
+        "planned_amount": 1000,
+    }
+    lines = [
+        {**plan, "line_no": number, "paid_date": paid} for number, paid in enumerate([None, "2024-01-10", "2024-01-11"])
+    ]
+    actuals = [
+        {"analytic_key": "a", "line_date": day, "amount": amount}
+        for day, amount in [("2024-01-01", 400), ("2024-01-12", 9)]
+    ]
     data = books_dir(
         **ledger(entry(1, line("sales", -409, analytic_lines=actuals))),
-        budgets=[{"budget_id": 1, "budget_name": "B", "company_key": "A", "budget_state": "draft", "budget_lines": lines}],
+        budgets=[
+            {"budget_id": 1, "budget_name": "B", "company_key": "A", "budget_state": "draft", "budget_lines": lines}
+        ],
         companies=[company(positions=[{"position_key": "p", "position_name": "Sales", "account_keys": ["sales"]}])],
     )
     measured = budgets.budget_vs_actuals(spark, data, datetime(2024, 1, 6))

@@ -22,7 +22,7 @@ STOPS = {
     "load_ledger": "quarantined_items",
     "merge_entry_feed": "feed_drafts/commit=2",
     "new_partner_bank_accounts": "partner_bank_accounts",
-    "post_entries": "judged_entries",
+    "post_entries": "validated_entries",
     "post_expenses": "ledger_lines",
     "procurement_groups": "procurement_groups/commit=2",
     "propagate_dimensions": "journal_items/commit=2",

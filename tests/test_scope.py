@@ -42,7 +42,9 @@ def test_month_ends_leave_out_an_unfinished_month():
     assert Period.parse("2024-01-15..2024-03-30").month_ends == [date(2024, 1, 31), date(2024, 2, 29)]
 
 
-@pytest.mark.parametrize(("first_month", "expected"), [(1, date(2024, 1, 1)), (4, date(2024, 4, 1)), (7, date(2023, 7, 1))])
+@pytest.mark.parametrize(
+    ("first_month", "expected"), [(1, date(2024, 1, 1)), (4, date(2024, 4, 1)), (7, date(2023, 7, 1))]
+)
 def test_the_fiscal_year_may_start_in_any_month(first_month, expected):
     assert Period(date(2024, 4, 1), date(2024, 6, 30), first_month).fiscal_year_start == expected
 

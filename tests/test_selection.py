@@ -94,8 +94,12 @@ def test_records_of_other_units_are_hidden_but_untagged_ones_are_not(books):
 
 
 def test_a_member_sees_the_orders_of_their_current_branch_only(books):
-    seen = {user: visibility.by_current_branch(books.orders, books.setup, user) for user in ("clerk", "manager", "stranger")}
-    assert {user: ids(orders, "order_id") for user, orders in seen.items()} == {"clerk": [1], "manager": [0, 1, 2], "stranger": []}
+    seen = {
+        user: visibility.by_current_branch(books.orders, books.setup, user) for user in ("clerk", "manager", "stranger")
+    }
+    assert {user: ids(orders, "order_id") for user, orders in seen.items()} == {
+        "clerk": [1], "manager": [0, 1, 2], "stranger": []
+    }
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10**7])

@@ -18,7 +18,9 @@ DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-@pytest.fixture(scope="module", params=[("spark", "sample_dir"), ("cluster_like", "messy_dir")], ids=["sample", "messy"])
+@pytest.fixture(
+    scope="module", params=[("spark", "sample_dir"), ("cluster_like", "messy_dir")], ids=["sample", "messy"]
+)
 def started(request):
     """The books' folder and the selected jobs, started together because each one mostly waits."""
     session, folder = map(request.getfixturevalue, request.param)

@@ -41,7 +41,8 @@ def test_a_shuffled_stream_that_is_stopped_and_resumed_loses_and_doubles_nothing
         job(cluster_like, data, pace=pace, output=output)
 
     add_file(tmp_path, source, arrivals[2::3])
-    assert_same_rows(job(cluster_like, data, pace=pace, output=output).collect(), query(messy_dir, sql_definition(job))[1])
+    resumed = job(cluster_like, data, pace=pace, output=output)
+    assert_same_rows(resumed.collect(), query(messy_dir, sql_definition(job))[1])
 
 
 def test_a_stream_whose_first_file_has_not_come_gives_an_empty_table(spark, messy_dir, tmp_path):
@@ -85,7 +86,9 @@ def test_the_quarantine_of_drafts_follows_their_newest_revision(spark, revised_f
     assert rows(Store(spark, output).read("feed_quarantine"), "document_key") == [("mended",)]
     send_revisions()
     drafts = merge_entry_feed(spark, data, output=output)
-    assert dict(rows(drafts, "document_key", "message_id")) == {"shortened": 5, "spoilt": 6, "mended": 7, "overtaken": 4}
+    assert dict(rows(drafts, "document_key", "message_id")) == {
+        "shortened": 5, "spoilt": 6, "mended": 7, "overtaken": 4
+    }
     assert rows(Store(spark, output).read("feed_quarantine"), "document_key") == [("spoilt",)]
 
 
@@ -117,6 +120,8 @@ def test_an_old_draft_that_is_posted_later_corrects_the_following_months(spark,
 
     columns = ("closing", "late_item_count")
     assert rows(refresh_monthly_balances(spark, books("draft"), output=output), *columns) == [(1, 0), (101, 0)]
-    assert rows(refresh_monthly_balances(spark, books("posted"), output=output), *columns) == [(1, 0), (11, 1), (111, 0)]
+    assert rows(refresh_monthly_balances(spark, books("posted"), output=output), *columns) == [
+        (1, 0), (11, 1), (111, 0)
+    ]
     rewritten = spark.read.parquet(Store(spark, output).table("monthly_balances").commits()[0].path)
     assert rows(rewritten, "closing") == [(11,), (111,)]

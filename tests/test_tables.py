@@ -15,7 +15,9 @@ from tests.comparing import rows
 @pytest.fixture
 def frame(spark):
     def build(*pairs):
-        records = [F.struct(F.lit(key).cast("string").alias("key"), F.lit(value).alias("value")) for key, value in pairs]
+        records = [
+            F.struct(F.lit(key).cast("string").alias("key"), F.lit(value).alias("value")) for key, value in pairs
+        ]
         return spark.range(1).select(F.inline(F.array(*records)))
 
     return build
