@@ -12,6 +12,7 @@ from typing import Any, get_args, get_origin
 from ledgerspark.jobs import Job, catalogue
 from ledgerspark.scope import Period
 from ledgerspark.session import build_session
+from ledgerspark.sources.formats import FORMATS
 from ledgerspark.sources.tables import Store
 
 _PARSERS = {Period: Period.parse, date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -55,6 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
             "--data", required=True, nargs="+", metavar="FOLDER", help="the books; the first folder with a table wins"
         )
         command.add_argument("--output", metavar="FOLDER", help="where to keep the job's tables")
+        command.add_argument("--export", choices=FORMATS, help="also write the result as the table <job>_<format>")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         for option in _options(job):
             if _is_group(option):
@@ -85,7 +87,10 @@ def job_arguments(job: Job, given: argparse.Namespace) -> dict[str, Any]:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The result of a job that stores nothing itself is stored under its name in `--output`."""
-    given = build_parser().parse_args(argv)
+    parser = build_parser()
+    given = parser.parse_args(argv)
+    if given.export and not given.output:
+        parser.error("--export needs --output")
     job = catalogue()[given.job]
     try:
         arguments = job_arguments(job, given)
@@ -96,6 +101,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 2
     if given.output and "output" not in arguments:
         result = Store(spark, given.output).publish(given.job, result)
+    if given.export:
+        Store(spark, given.output).publish(f"{given.job}_{given.export}", result, file_format=given.export)
     if given.show:
         result.show(given.show, truncate=40)
     return 0

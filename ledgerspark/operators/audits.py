@@ -1,4 +1,4 @@
-"""Consistency checks. Each lists every violation, as `rule_name` and the offending record."""
+"""Consistency checks. They report every violation instead of stopping at the first."""
 
 from collections.abc import Iterator, Mapping
 
@@ -8,6 +8,7 @@ from pyspark.sql.functions import col
 
 from ledgerspark.functions.conditions import all_broken, any_of, differs, is_outside, size_of
 from ledgerspark.joins import union_all
+from ledgerspark.operators import budgets
 from ledgerspark.operators.cash_flow import CASH_JOURNAL_TYPES
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.setup import Setup
@@ -70,6 +71,28 @@ def document_violations(books: Books) -> DataFrame:
     )
 
 
+def missing_required_fields(books: Books) -> DataFrame:
+    """Per kind of record and field that its form requires: how many records there are, and how many lack it."""
+    required = {
+        "user": (books.setup.staff, ["branch_key"]),
+        "unit": (books.setup.units, ["unit_code", "unit_name"]),
+        "order": (books.orders.where(col("order_kind").isin("sale", "purchase")), ["branch_key"]),
+        "bank_line": (books.bank_lines.select("bank_line_id", "branch_key").distinct(), ["branch_key"]),
+        "budget_line": (budgets.lines(books.budgets), ["position_key", "date_from", "date_to", "planned_amount"]),
+    }
+    fields = (
+        records.select(*(col(name).isNull().alias(name) for name in names))
+        .unpivot([], names, "field_name", "is_missing")
+        .withColumn("record_kind", F.lit(kind))
+        for kind, (records, names) in required.items()
+    )
+    return (
+        union_all(*fields)
+        .groupBy("record_kind", "field_name")
+        .agg(F.count("*").alias("record_count"), F.count_if("is_missing").alias("missing_count"))
+    )
+
+
 def setup_violations(setup: Setup) -> DataFrame:
     """Faults in the companies' set-up that would stop entries from being posted or goods from being routed."""
     return union_all(

@@ -13,7 +13,7 @@ from pyspark.sql.functions import col
 
 from ledgerspark.functions.conditions import non_empty
 from ledgerspark.functions.money import MONEY, TOTAL, or_zero, total, translate
-from ledgerspark.joins import union_all
+from ledgerspark.joins import rebalanced, union_all
 from ledgerspark.operators import selection, settlements
 from ledgerspark.operators.currency import translated
 from ledgerspark.scope import Period, Scope
@@ -73,8 +73,8 @@ def cash_entries(books: Books, scope: Scope, period: Period) -> CashEntries:
     other = books.setup.join(
         _tagged_items(books, scope, period), cash_accounts(books.setup, scope), "account_key", "left_anti"
     )
-    other = other.join(ids, "entry_id", "left_semi").select("item_id", "account_key", "balance", "report_rate")
-    return CashEntries(ids, other)
+    other = other.join(rebalanced(ids), "entry_id", "left_semi")
+    return CashEntries(ids, other.select("item_id", "account_key", "balance", "report_rate"))
 
 
 def _settled_by(cash: CashEntries, books: Books, period: Period) -> DataFrame:

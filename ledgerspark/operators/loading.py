@@ -7,7 +7,7 @@ from pyspark.sql.functions import col
 from ledgerspark.functions.conditions import first_broken
 from ledgerspark.functions.dates import posting_year
 from ledgerspark.functions.money import or_zero, totals
-from ledgerspark.joins import union_all
+from ledgerspark.joins import rebalanced, union_all
 from ledgerspark.sources import schemas
 from ledgerspark.sources.books import Books
 
@@ -23,13 +23,18 @@ def broken_entries(books: Books) -> DataFrame:
 def split(books: Books, broken: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sound items, and the others with a `reason`; all with entry state, account class and year."""
     items = books.setup.with_account(books.items.select(schemas.JOURNAL_ITEMS.names), "account_class")
-    reason = F.coalesce("reason", F.when(col("account_class").isNull(), "missing_account"))
-    checked = (
+    states = books.entries.select("entry_id", "entry_state")
+    columns = [*schemas.JOURNAL_ITEMS.names, "entry_state", "account_class", posting_year()]
+    has_account = col("account_class").isNotNull()
+
+    sound = items.where(has_account).join(rebalanced(states.join(broken, "entry_id", "left_anti")), "entry_id")
+    quarantined = (
         items.join(broken, "entry_id", "left")
-        .join(books.entries.select("entry_id", "entry_state"), "entry_id", "left")
-        .select(*schemas.JOURNAL_ITEMS.names, "entry_state", "account_class", posting_year(), reason.alias("reason"))
+        .withColumn("reason", F.coalesce("reason", F.when(~has_account, "missing_account")))
+        .where(col("reason").isNotNull())
+        .join(states, "entry_id", "left")
     )
-    return checked.where(col("reason").isNull()).drop("reason"), checked.where(col("reason").isNotNull())
+    return sound.select(columns), quarantined.select(*columns, "reason")
 
 
 def control_totals(ledger: DataFrame, quarantine: DataFrame) -> DataFrame:

@@ -45,35 +45,28 @@ def _stocked_lines(orders: DataFrame, moves: DataFrame, direction: Column) -> Da
     return lines.join(moved, _LINE, "left").withColumn("moved", or_zero("moved").cast(QUANTITY))
 
 
-def purchase_shortfall(orders: DataFrame, moves: DataFrame, keep_line_measure: bool = False) -> DataFrame:
+def purchase_shortfall(orders: DataFrame, moves: DataFrame) -> DataFrame:
     """The purchased lines that their moves fall short of by half a step or more. Returns cover nothing.
 
-    `move_quantity` is the gap in `move_uom`: the product's own measure, or the line's if it is to be kept.
+    The `gap` is in the line's measure, and `move_quantity` is the same in the product's own.
     """
     incoming = moves.where(col("destination") != "supplier")
     lines = _stocked_lines(confirmed(orders, "purchase"), incoming, F.lit(1))
-    gap = col("quantity") - col("moved")
-    as_is = F.lit(keep_line_measure) | (col("uom") == col("stock_uom"))
-    return lines.where(gap * 2 >= col("uom_step")).withColumns(
-        {
-            "covered": col("moved"),
-            "move_quantity": F.when(as_is, gap.cast(QUANTITY)).otherwise(_in_stock_measure(gap)),
-            "move_uom": F.when(as_is, col("uom")).otherwise(col("stock_uom")),
-            "move_factor": F.when(as_is, col("uom_factor")).otherwise(col("stock_factor")),
-        }
-    )
+    gap = (col("quantity") - col("moved")).cast(QUANTITY)
+    in_stock = F.when(col("uom") == col("stock_uom"), gap).otherwise(_in_stock_measure(gap))
+    short = lines.where(gap * 2 >= col("uom_step"))
+    return short.withColumns({"covered": col("moved"), "gap": gap, "move_quantity": in_stock})
 
 
-def draft_moves(shortfall: DataFrame) -> DataFrame:
-    """The stock moves that make up a `purchase_shortfall`, in the order's branch."""
+def draft_moves(shortfall: DataFrame, keep_line_measure: bool = False) -> DataFrame:
+    """The moves that make up a `purchase_shortfall`: in the product's own measure, or the line's if that is kept."""
+    measure = ("gap", "uom", "uom_factor") if keep_line_measure else ("move_quantity", "stock_uom", "stock_factor")
     return shortfall.select(
         *_LINE,
         "product_key",
         F.lit("draft").alias("move_state"),
         F.lit("internal").alias("destination"),
-        col("move_quantity").alias("quantity"),
-        col("move_uom").alias("uom"),
-        col("move_factor").alias("uom_factor"),
+        *(col(source).alias(name) for source, name in zip(measure, ("quantity", "uom", "uom_factor"))),
         "branch_key",
     )
 
@@ -82,15 +75,15 @@ def sale_demand(orders: DataFrame, moves: DataFrame) -> DataFrame:
     """The sold lines that deliveries less returns do not yet cover, with the `demand` in the stock measure."""
     direction = F.when(col("destination") == "customer", 1).otherwise(-1)
     lines = _stocked_lines(confirmed(orders, "sale"), moves, direction)
-    return lines.where(col("quantity") > col("moved")).select(
-        *_LINE,
-        "product_key",
-        "branch_key",
-        "shipping_partner_id",
-        col("moved").alias("procured"),
-        "stock_uom",
-        _in_stock_measure(col("quantity") - col("moved")).alias("demand"),
-    )
+    gap = (col("quantity") - col("moved")).cast(QUANTITY)
+    return lines.where(gap > 0).withColumns({"procured": col("moved"), "gap": gap, "demand": _in_stock_measure(gap)})
+
+
+def procurement_requests(demand: DataFrame, keep_line_measure: bool = False) -> DataFrame:
+    """The requests that meet a `sale_demand`: in the product's own measure, or the line's if that is kept."""
+    quantity, uom = ("gap", "uom") if keep_line_measure else ("demand", "stock_uom")
+    delivery = ("product_key", "company_key", "branch_key", "shipping_partner_id")
+    return demand.select(*_LINE, *delivery, col(quantity).alias("quantity"), col(uom).alias("uom"))
 
 
 def existing_groups(orders: DataFrame) -> DataFrame:

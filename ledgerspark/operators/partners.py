@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from ledgerspark.functions.money import negated_unless, total
+from ledgerspark.functions.money import MONEY, negated_unless, total
 from ledgerspark.joins import union_all
 from ledgerspark.operators import selection, settlements, trees
 from ledgerspark.operators.currency import translated
-from ledgerspark.operators.ledger import with_running_balance
+from ledgerspark.operators.ledger import with_names, with_running_balance
 from ledgerspark.scope import Period, Scope
 from ledgerspark.sources.books import Books
 
@@ -74,6 +74,22 @@ def partner_ledger_lines(books: Books, scope: Scope, period: Period) -> DataFram
     return with_running_balance(lines, translated(earlier, books.setup), "partner_id")
 
 
+def matched_lines(books: Books, scope: Scope, period: Period) -> DataFrame:
+    """The period's translated partner items with all their names and their `matching_number`.
+
+    That is the id of the item's reconciliation group if it is full, "P" if partial, and else null.
+    """
+    names = ("company_name", "journal_code", "account_code", "account_name", "partner_name")
+    items = translated(selection.partner_items(books, scope, period, header=["entry_name"]), books.setup)
+    number = F.when(col("is_full"), col("matching_id").cast("string")).when(~col("is_full"), "P")
+    return (
+        with_names(items, books, *names)
+        .join(settlements.reconciliation_groups(books.items, books.settlements), "item_id", "left")
+        .withColumns({"balance": col("balance").cast(MONEY), "matching_number": number})
+        .select("item_id", "partner_id", "posting_date", "entry_name", *names, "balance", "matching_number")
+    )
+
+
 def partner_links(partners: DataFrame) -> DataFrame:
     """The partners as the links of a tree."""
     return partners.select(col("partner_id").alias("node"), col("parent_id").alias("parent"))

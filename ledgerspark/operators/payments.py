@@ -113,9 +113,10 @@ def retagged_items(payments: DataFrame, items: DataFrame, setup: Setup) -> DataF
     )
 
 
-def rebalanced_lines(payments: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
+def retagged_lines(payments: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
     """The `retagged_items` of the payments that changed as ledger lines, with the clearing that they need."""
-    items = items.join(items.where(differs("unit_key", "old_unit_key")), "entry_id", "left_semi")
+    changed = items.where(differs("unit_key", "old_unit_key")).select("entry_id").distinct()
+    items = items.join(rebalanced(changed), "entry_id", "left_semi")
     clearing = posting.missing_clearing_rows(payments, items, setup)
     return union_all(ledger_lines.from_items(items), posting.as_ledger_lines(clearing))
 

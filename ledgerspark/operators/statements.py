@@ -81,9 +81,11 @@ def profit_and_loss(
 def profit_and_loss_per_user(books: Books, scope: Scope, period: Period) -> DataFrame:
     """Each user's result over the branches and units that they may see, from one pass over the ledger."""
     setup = books.setup
-    results = _results(books, scope, period, "branch_key", "unit_key")
-    seen = setup.join(results, visibility.branches(setup).select("user_key", "branch_key"), "branch_key", "inner")
-    seen = setup.join(seen, visibility.units(setup), ("user_key", "unit_key"), "left_semi")
+    seen = (
+        _results(books, scope, period, "branch_key", "unit_key")
+        .join(visibility.branches(setup), "branch_key")
+        .join(visibility.units(setup), ["user_key", "unit_key"], "left_semi")
+    )
     return (
         union_all(seen, setup.staff.select("user_key"))
         .groupBy("user_key")
@@ -116,6 +118,7 @@ def financial_statement(
     columns: Mapping[str, Period],
     conditions: Mapping[str, Column] | None = None,
     exigible_only: bool = False,
+    sides_of: Period | None = None,
 ) -> DataFrame:
     """Each company's report lines, with one translated amount for each of the named periods.
 
@@ -125,14 +128,17 @@ def financial_statement(
     Args:
         conditions: For some line keys, a condition on the item that selects instead of the prefixes.
         exigible_only: Count only items whose tax is due, as a tax statement does.
+        sides_of: One of the periods, for which to add `debit` and `credit`. These take no signs.
     """
     setup, conditions = books.setup, conditions or {}
     items = translated(selection.journal_items(books, scope, *columns.values()), setup)
     if exigible_only:
         items = items.where("tax_exigible")
     matched = F.array(*(F.when(condition, key) for key, condition in conditions.items())).cast("array<string>")
+    sides = ["debit", "credit"] if sides_of else []
     sums = items.groupBy("company_key", "account_key", matched.alias("matched_lines")).agg(
-        *(total("balance", period.contains()).alias(name) for name, period in columns.items())
+        *(total("balance", period.contains()).alias(name) for name, period in columns.items()),
+        *(total(side, sides_of.contains()).alias(side) for side in sides),
     )
 
     lines = _lines_with_paths(selection.in_companies(setup.nested, scope))
@@ -140,12 +146,12 @@ def financial_statement(
     by_prefix = F.exists("code_prefixes", lambda prefix: col("account_code").startswith(prefix))
     selects = F.when(col("line_key").isin(list(conditions)), by_condition).otherwise(by_prefix)
     own = setup.join(setup.with_account(sums, "account_code"), lines, "company_key", "inner").where(selects)
-    return setup.join(lines, _rolled_up(own, list(columns)), "line_key").select(
+    return setup.join(lines, _rolled_up(own, list(columns), sides), "line_key").select(
         "company_key",
         "line_key",
         "title",
         (F.array_size("path") - 1).alias("line_depth"),
-        *(or_zero(name).alias(name) for name in columns),
+        *(or_zero(name).alias(name) for name in (*sides, *columns)),
     )
 
 
@@ -155,12 +161,12 @@ def _lines_with_paths(companies: DataFrame) -> DataFrame:
     return companies.withColumn("line", F.explode("report_lines")).select("company_key", "line.*", path.alias("path"))
 
 
-def _rolled_up(own: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Hand each line's own amounts to every line on its path, taking the sign of each line on the way."""
+def _rolled_up(own: DataFrame, signed: Sequence[str], unsigned: Sequence[str]) -> DataFrame:
+    """Hand each line's own amounts to every line on its path. The `signed` take each sign on the way."""
     signs_so_far = F.slice("path.line_sign", 1, col("hops") + 1)
     sign = F.aggregate(signs_so_far, F.lit(1), lambda product, factor: product * factor)
     return (
-        own.select(*amounts, "path", F.posexplode("path.line_key").alias("hops", "line_key"))
+        own.select(*signed, *unsigned, "path", F.posexplode("path.line_key").alias("hops", "line_key"))
         .groupBy("line_key")
-        .agg(*(total(col(name) * sign).alias(name) for name in amounts))
+        .agg(*(total(col(name) * sign).alias(name) for name in signed), *totals(*unsigned))
     )

@@ -109,6 +109,23 @@ def by_company(rows: DataFrame, setup: Setup, user_key: str) -> DataFrame:
     return setup.join(rows, own, "company_key").where(col("allowed") | col("company_key").isNull()).drop("allowed")
 
 
+def records_of(books: Books, user_key: str) -> DataFrame:
+    """The `record_kind`, `record_id` and company of every record that one user sees."""
+    seen = {
+        "item": by_unit(books.items, books.setup, user_key),
+        "entry": by_unit(books.entries, books.setup, user_key),
+        "expense": by_unit(books.expenses, books.setup, user_key),
+        "order": by_current_branch(books.orders, books.setup, user_key),
+        "budget": by_company(books.budgets, books.setup, user_key),
+    }
+    return union_all(
+        *(
+            records.select(F.lit(kind).alias("record_kind"), col(f"{kind}_id").alias("record_id"), "company_key")
+            for kind, records in seen.items()
+        )
+    )
+
+
 def record_counts(books: Books) -> DataFrame:
     """How many records of each kind each user sees and does not see.
 

@@ -32,6 +32,8 @@ from ledgerspark.sources.tables import LEDGER_LAYOUT, Store
 from ledgerspark.workspace import concurrently
 
 STEPS = ("documents", "posting", "ledger", "audit", "statements")
+# The tables whose debits and credits add up to a control total; others hold subtotals or no such amounts.
+CONTROLLED = ("proposed_lines", "new_items", "journal_items", "trial_balance")
 
 
 class _Progress:
@@ -48,14 +50,14 @@ class _Progress:
         return made
 
     def summary(self) -> DataFrame:
-        """Each table's row count, and its debit and credit where it has them."""
+        """Each table's row count, and the debit and credit of the `CONTROLLED` ones."""
         parts = [
             rows.agg(
                 F.lit(STEPS.index(step) + 1).alias("step_no"),
                 F.lit(step).alias("step"),
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("row_count"),
-                *(F.sum(side).cast(TOTAL).alias(side) for side in ("debit", "credit") if side in rows.columns),
+                *(F.sum(side).cast(TOTAL).alias(side) for side in ("debit", "credit") if name in CONTROLLED),
             )
             for (step, name), rows in self.tables.items()
         ]

@@ -84,8 +84,8 @@ def retag_settled_payments(spark: SparkSession, data_dir: DataDir, output: str |
     books = Books.open(spark, data_dir)
     chosen = materialize(payments.to_retag(books))
     items = materialize(payments.retagged_items(chosen, books.items, books.setup))
-    stored = Store(spark, output).ledger("retagged_payment_lines", "entry_key")
-    stored.insert(payments.rebalanced_lines(chosen, items, books.setup))
+    stored = Store(spark, output).ledger("retagged_payment_lines", "line_key")
+    stored.insert(payments.retagged_lines(chosen, items, books.setup))
     return payments.retag_changes(chosen, items, books.setup)
 
 

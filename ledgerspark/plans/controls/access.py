@@ -1,5 +1,7 @@
 """What each user may see and choose."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
@@ -10,9 +12,13 @@ from ledgerspark.operators import visibility
 from ledgerspark.sources.books import Books, DataDir
 
 
-def visible_dimensions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """List each user's filter options: the branches, units and cost centres they may see, in name order."""
-    return visibility.dimension_options(Books.open(spark, data_dir).setup)
+def visible_dimensions(spark: SparkSession, data_dir: DataDir, selected: Sequence[str] | None = None) -> DataFrame:
+    """List each user's filter options: the branches, units and cost centres they may see, in name order.
+
+    The user's defaults are marked as selected, unless the keys of an earlier selection are given.
+    """
+    options = visibility.dimension_options(Books.open(spark, data_dir).setup)
+    return options if selected is None else options.withColumn("selected", col("dimension_key").isin(list(selected)))
 
 
 def visible_record_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -20,6 +26,11 @@ def visible_record_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return visibility.record_counts(Books.open(spark, data_dir))
 
 
+def visible_records(spark: SparkSession, data_dir: DataDir, user: str = "C02-S02") -> DataFrame:
+    """List the items, entries, expenses, orders and budgets that one user may see."""
+    return visibility.records_of(Books.open(spark, data_dir), user)
+
+
 def eligible_analytic_accounts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the cost centres that may be used on each draft entry."""
     books = Books.open(spark, data_dir)

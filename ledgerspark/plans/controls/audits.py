@@ -17,6 +17,11 @@ def audit_documents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return audits.document_violations(Books.open(spark, data_dir))
 
 
+def audit_required_fields(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Count the users, units, orders, bank lines and budget lines that lack a field their form requires."""
+    return audits.missing_required_fields(Books.open(spark, data_dir))
+
+
 def audit_setup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check clearing accounts, journals, units, locations, budget positions and users before posting."""
     return audits.setup_violations(Books.open(spark, data_dir).setup)

@@ -39,6 +39,13 @@ def partner_ledger_page(
     return ledger.page_of_lines(items, "partner_id", offset, limit)
 
 
+def partner_matched_lines(
+    spark: SparkSession, data_dir: DataDir, period: Period = QUARTER, scope: Scope = TAGGED
+) -> DataFrame:
+    """Unfold the partner ledger: each line with its names and the matching number of its reconciliation."""
+    return partners.matched_lines(Books.open(spark, data_dir), scope, period)
+
+
 def partner_attributed_lines(
     spark: SparkSession, data_dir: DataDir, period: Period = YEAR, scope: Scope = TAGGED
 ) -> DataFrame:

@@ -52,11 +52,13 @@ def financial_statement(
     period: Period = QUARTER,
     scope: Scope = TAGGED,
     comparison: Period | None = None,
+    debit_credit: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Write each company's own statement layout, beside a comparison period: by default a year earlier."""
     columns = {"amount": period, "comparison_amount": comparison or period.year_earlier()}
-    report = statements.financial_statement(Books.open(spark, data_dir), scope, columns)
+    sides_of = period if debit_credit else None
+    report = statements.financial_statement(Books.open(spark, data_dir), scope, columns, sides_of=sides_of)
     return Store(spark, output).publish("financial_statement", report)
 
 

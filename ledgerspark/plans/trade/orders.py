@@ -17,20 +17,26 @@ def purchase_shortfall(
     The moves are kept in `draft_moves`, one per order line, so a rerun raises none twice.
     """
     books = Books.open(spark, data_dir)
-    shortfall = materialize(orders.purchase_shortfall(books.orders, books.moves, keep_line_measure))
-    Store(spark, output).table("draft_moves", "order_id", "line_no").merge(orders.draft_moves(shortfall))
+    shortfall = materialize(orders.purchase_shortfall(books.orders, books.moves))
+    moves = orders.draft_moves(shortfall, keep_line_measure)
+    Store(spark, output).table("draft_moves", "order_id", "line_no").merge(moves)
     return shortfall.select("order_id", "line_no", "product_key", "branch_key", "covered", "stock_uom", "move_quantity")
 
 
-def sale_procurement_demand(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
+def sale_procurement_demand(
+    spark: SparkSession, data_dir: DataDir, keep_line_measure: bool = False, output: str | None = None
+) -> DataFrame:
     """Find sold quantities that are not yet procured, and raise a request for each in the order's branch.
 
     The requests are kept in `procurement_requests`, one per order line, so a rerun raises none twice.
     """
     books = Books.open(spark, data_dir)
     demand = materialize(orders.sale_demand(books.orders, books.moves))
-    Store(spark, output).table("procurement_requests", "order_id", "line_no").merge(demand)
-    return demand
+    requests = orders.procurement_requests(demand, keep_line_measure)
+    Store(spark, output).table("procurement_requests", "order_id", "line_no").merge(requests)
+    return demand.select(
+        "order_id", "line_no", "product_key", "branch_key", "shipping_partner_id", "procured", "stock_uom", "demand"
+    )
 
 
 def procurement_groups(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:

@@ -1,33 +1,38 @@
-"""The few file operations that tables need, on any file system that Spark reaches. None deletes."""
+"""The few file operations that tables need, on any file system that Spark reaches."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system, self._located = locate(spark, self.path)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
-        return self._system.exists(self._to_path(self / name))
+        return self._system.exists(self._child(name))
 
     def names(self) -> list[str]:
         """The names directly in the folder; none if it does not exist yet."""
-        path = self._to_path(self.path)
-        if not self._system.exists(path):
+        if not self._system.exists(self._located):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(path)]
+        return [status.getPath().getName() for status in self._system.listStatus(self._located)]
 
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
-        stream = self._system.open(self._to_path(self / name))
+        stream = self._system.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -35,8 +40,11 @@ class Folder:
 
     def create(self, name: str, text: str = "") -> None:
         """Write a small file, and fail if it exists."""
-        stream = self._system.create(self._to_path(self / name), False)
+        stream = self._system.create(self._child(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def _child(self, name: str) -> JavaObject:
+        return self._located.suffix(f"/{name}")

@@ -76,6 +76,11 @@ class Table:
                     break
         return live
 
+    def superseded(self) -> list[str]:
+        """The folders of the commits before the present ones, which a retention policy may clear away."""
+        oldest_live = min((commit.number for commit in self.commits()), default=0)
+        return [self.folder / f"commit={number}" for number in sorted(self._numbers()) if number < oldest_live]
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self.commits())

@@ -8,7 +8,7 @@ from ledgerspark.scope import Scope
 from ledgerspark.sources.books import Books, DataDir, read_stream
 from ledgerspark.sources.tables import Store
 from ledgerspark.streaming.runner import CATCH_UP, Pace, run
-from ledgerspark.workspace import materialize
+from ledgerspark.workspace import materialized
 
 
 def stream_account_balances(
@@ -33,8 +33,9 @@ def stream_open_residuals(
     """
     table = Store(spark, output).table("open_residuals", "item_id")
 
-    def write(touched: DataFrame) -> None:
-        table.upsert(settlements.settle_states(Books.open(spark, data_dir).items, materialize(touched, spark)))
+    def write(batch: DataFrame) -> None:
+        with materialized(batch, spark) as touched:
+            table.upsert(settlements.settle_states(Books.open(spark, data_dir).items, touched))
 
     arriving = read_stream(spark, data_dir, "settlements", pace.files_per_batch)
     sums = settlements.per_item(arriving).select("item_id", "effect", "settlement_count", "last_settled_date")
@@ -51,9 +52,10 @@ def stream_budget_overruns(
     """
     table = Store(spark, output).table("budget_overruns", "budget_id", "line_no")
 
-    def write(daily: DataFrame) -> None:
+    def write(batch: DataFrame) -> None:
         books = Books.open(spark, data_dir)
-        table.replace(budgets.overruns(books.budgets, materialize(daily, spark), books.setup))
+        with materialized(batch, spark) as daily:
+            table.replace(budgets.overruns(books.budgets, daily, books.setup))
 
     items = read_stream(spark, data_dir, "journal_items", pace.files_per_batch)
     return run(budgets.daily_actuals(items), "complete", write, [table], pace)

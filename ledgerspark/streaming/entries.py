@@ -7,7 +7,7 @@ from ledgerspark.operators import feed
 from ledgerspark.sources.books import Books, DataDir, read_stream
 from ledgerspark.sources.tables import Store
 from ledgerspark.streaming.runner import CATCH_UP, Pace, run
-from ledgerspark.workspace import concurrently, materialize
+from ledgerspark.workspace import concurrently, materialized
 
 
 def post_entry_stream(
@@ -23,21 +23,22 @@ def post_entry_stream(
     ledger = store.ledger("feed_ledger_lines", "document_key")
     rejects = store.table("rejected_documents", "document_key")
     versions = store.table("feed_versions", "document_key")
+    messages = read_stream(spark, data_dir, "entry_feed", pace.files_per_batch)
 
     def post(batch: DataFrame) -> None:
         newest = feed.newest(batch, versions.read_if_exists())
-        checked = materialize(feed.validate(newest, Books.open(spark, data_dir)), spark)
-        accepted, rejected = checked.where(col("reasons").isNull()), checked.where(col("reasons").isNotNull())
-        concurrently(
-            spark,
-            lambda: ledger.upsert(feed.posted_lines(accepted), withdraw=rejected.where("supersedes")),
-            lambda: rejects.upsert(rejected.select(*batch.columns, "reasons"), withdraw=accepted.where("supersedes")),
-        )
-        versions.upsert(checked.select("document_key", *feed.VERSION))
-
-    messages = read_stream(spark, data_dir, "entry_feed", pace.files_per_batch)
-    lines = run(messages, "append", post, [ledger, rejects, versions], pace)
-    return lines.select("document_key", "line_no", "account_key", "unit_key", "balance", "branch_key")
+        with materialized(feed.validate(newest, Books.open(spark, data_dir)), spark) as checked:
+            accepted, rejected = checked.where(col("reasons").isNull()), checked.where(col("reasons").isNotNull())
+            lines, reasons = feed.posted_lines(accepted), rejected.select(*messages.columns, "reasons")
+            concurrently(
+                spark,
+                lambda: ledger.upsert(lines, withdraw=rejected.where("supersedes")),
+                lambda: rejects.upsert(reasons, withdraw=accepted.where("supersedes")),
+            )
+            versions.upsert(checked.select("document_key", *feed.VERSION))
+
+    posted = run(messages, "append", post, [ledger, rejects, versions], pace)
+    return posted.select("document_key", "line_no", "account_key", "unit_key", "balance", "branch_key")
 
 
 def stream_entry_faults(

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.sources.filesystem import locate
+
 Result = TypeVar("Result")
 
 
@@ -33,17 +36,44 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/ledgerspark-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a Parquet table in the shared folder, and carry on from that table.
 
     The table outlives lost executors and cuts the lineage. It also gives the optimizer the true size of
-    the rows, and lets each later reader skip the columns that it does not need. It is read in the session
-    of `rows`, unless another is given.
+    the rows, and lets each later reader skip the columns that it does not need. It goes when Spark exits.
     """
-    spark = spark or rows.sparkSession
-    folder = fresh_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    step = _Step(rows)
+    step.discard_at_exit()
+    return step.read(rows.sparkSession)
+
+
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like `materialize`, for one batch of a stream: the table is read in `spark`, and goes after the block."""
+    step = _Step(rows)
+    try:
+        yield step.read(spark)
+    finally:
+        step.discard()
+
+
+class _Step:
+    """Rows written to a folder that is made for them under a random name. Nothing else is ever deleted."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._schema = rows.schema
+        self._folder = fresh_folder(rows.sparkSession, "step")
+        rows.write.parquet(self._folder, mode="errorifexists")
+        self._system, self._path = locate(rows.sparkSession, self._folder)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self._schema).parquet(self._folder)
+
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+
+    def discard_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -96,12 +96,12 @@ class _Maker(random.Random):
     def any_company(self) -> str:
         return self.mostly(["C01"], list(COMPANIES))
 
-    def keys(self, company: str, letter: str) -> list[str]:
-        return [f"{company}-{letter}{number}" for number in (1, 2, 3)]
+    def keys(self, company: str, prefix: str) -> list[str]:
+        return [f"{company}-{prefix}{number}" for number in (1, 2, 3)]
 
-    def key(self, company: str, letter: str, chance: float = 0.92) -> str | None:
+    def key(self, company: str, prefix: str, chance: float = 0.92) -> str | None:
         owner = company if self.random() < 0.95 else self.any_company()
-        return self.maybe(self.choice(self.keys(owner, letter)), chance)
+        return self.maybe(self.choice(self.keys(owner, prefix)), chance)
 
     def account_key(self, company: str) -> str:
         return f"{company}-{self.mostly(['receivable', 'receivable', 'bank'], list(CHART))}"
@@ -133,7 +133,7 @@ class _Maker(random.Random):
             "units": [self.unit(unit) for unit in self.keys(key, "U")],
             "journals": [self.journal(key, number) for number in range(len(JOURNAL_TYPES))],
             "taxes": [{"tax_key": tax, "tax_name": tax, "cash_basis": self.flag()} for tax in self.keys(key, "T")[:2]],
-            "staff": [self.user(key, user, all_units) for user in self.keys(key, "S")],
+            "staff": [self.user(key, user, all_units) for user in self.keys(key, "S0")],
             "rates": [
                 {
                     "currency": code,
@@ -270,7 +270,7 @@ class _Maker(random.Random):
             "company_key": company,
             "journal_key": self.journal_key(company),
             "partner_id": self.id_up_to(PARTNERS),
-            "user_key": self.key(company, "S"),
+            "user_key": self.key(company, "S0"),
             "branch_key": self.key(company, "B"),
             "unit_key": self.key(company, "U", 0.5),
             "order_id": self.id_up_to(ORDERS, 0.7),
@@ -372,7 +372,7 @@ class _Maker(random.Random):
             "posting_date": self.maybe(self.day(), 0.95),
             "company_key": company,
             "journal_key": self.maybe(self.journal_key(company if self.random() < 0.9 else "C02"), 0.95),
-            "user_key": self.one_of(self.key(company, "S"), self.key(company, "S"), "nobody"),
+            "user_key": self.one_of(self.key(company, "S0"), self.key(company, "S0"), "nobody"),
             "partner_id": self.id_up_to(PARTNERS),
             "branch_key": self.key(company, "B", 0.6),
             "unit_key": self.key(company, "U", 0.3),
@@ -410,7 +410,7 @@ class _Maker(random.Random):
             "expense_id": number,
             "expense_date": self.maybe(self.day()),
             "memo": self.choice(TEXTS),
-            "user_key": self.key(company, "S", 1),
+            "user_key": self.key(company, "S0", 1),
             "company_key": self.maybe(company),
             "unit_key": self.key(company, "U", 0.85),
             "account_key": self.maybe(f"{company}-costs", 0.95),
@@ -443,7 +443,7 @@ class _Maker(random.Random):
             "ordered_at": self.moment(),
             "company_key": company,
             "branch_key": self.key(company, "B", 0.8),
-            "user_key": self.key(company, "S"),
+            "user_key": self.key(company, "S0"),
             "partner_id": self.id_up_to(PARTNERS, 0.7) if number > 1 else 1,
             **{name: self.id_up_to(2) for name in ("shipping_partner_id", "group_partner_id")},
             **{name: self.one_of("direct", "direct", "one", None) for name in ("picking_policy", "group_policy")},

@@ -2,6 +2,7 @@
 
 import inspect
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -47,3 +48,10 @@ def test_a_job_is_run_stored_and_shown(spark, books_dir, output, capsys, job):
 def test_a_mistake_is_reported_in_one_line(spark, tmp_path, capsys):
     assert main(["trial_balance", "--data", str(tmp_path)]) == 2
     assert capsys.readouterr().err.startswith("ledgerspark: There is no table journal_items")
+
+
+def test_any_result_can_be_exported_as_plain_csv(spark, books_dir, output):
+    data = books_dir(partners=[{"partner_id": 1}])
+    assert main(["partner_hierarchy", "--data", data, "--output", output, "--export", "csv"]) == 0
+    (exported,) = Path(output).glob("partner_hierarchy_csv/commit=1/*.csv")
+    assert exported.read_text() == "ancestor_id,partner_id,hops,is_root\n1,1,0,true\n"

@@ -65,24 +65,26 @@ def test_a_till_orders_records_are_stored_under_the_tills_branch(spark, books_di
 
 
 @pytest.mark.parametrize(("keep_line_measure", "move"), [(False, (20, "piece")), (True, (2.5, "box"))])
-def test_a_shortfall_raises_a_draft_move_in_either_measure(spark, books_dir, output, keep_line_measure, move):
-    measures = {
-        "uom": "box",
-        "uom_factor": "0.125",
-        "uom_step": "0.01",
-        "stock_uom": "piece",
-        "stock_factor": 1,
-        "stock_step": 1,
-    }
-    bought = {"line_no": 1, "product_key": "P", "product_type": "product", "quantity": 3, **measures}
-    received = {"move_id": 1, "order_id": 1, "line_no": 1, "move_state": "done", "destination": "internal"}
+@pytest.mark.parametrize(
+    ("job", "kind", "destination", "table"),
+    [
+        (orders.purchase_shortfall, "purchase", "internal", "draft_moves"),
+        (orders.sale_procurement_demand, "sale", "customer", "procurement_requests"),
+    ],
+)
+def test_a_gap_is_raised_in_the_orders_branch_in_either_measure(
+    spark, books_dir, output, job, kind, destination, table, keep_line_measure, move
+):
+    boxes = {"quantity": 3, "uom": "box", "uom_factor": "0.125", "uom_step": "0.01"}
+    pieces = {"stock_uom": "piece", "stock_factor": 1, "stock_step": 1}
+    ordered = {"line_no": 1, "product_key": "P", "product_type": "product", **boxes, **pieces}
+    moved = {"move_id": 1, "order_id": 1, "line_no": 1, "move_state": "done", "destination": destination}
     data = books_dir(
-        trade_orders=[order(1, "purchase", order_lines=[bought])],
-        stock_moves=[{**received, "quantity": 4, "uom": "piece", "uom_factor": 1}],
+        trade_orders=[order(1, kind, order_lines=[ordered])],
+        stock_moves=[{**moved, "quantity": 4, "uom": "piece", "uom_factor": 1}],
     )
-    orders.purchase_shortfall(spark, data, keep_line_measure, output)
-    raised = Store(spark, output).read("draft_moves")
-    assert rows(raised, "move_state", "branch_key", "quantity", "uom") == [("draft", "north", *move)]
+    job(spark, data, keep_line_measure, output)
+    assert rows(Store(spark, output).read(table), "branch_key", "quantity", "uom") == [("north", *move)]
 
 
 def test_group_changes_are_merged_among_the_existing_groups(spark, books_dir, output):

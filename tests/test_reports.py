@@ -177,6 +177,18 @@ def test_a_statement_line_can_select_items_by_its_own_condition(spark, books_dir
     ]
 
 
+def test_debit_and_credit_roll_up_a_statement_without_signs(spark, books_dir):
+    layout = [
+        {"line_key": "all", "title": "All", "line_sign": -1},
+        {"line_key": "sales", "parent_key": "all", "title": "Sales", "line_sign": 1, "code_prefixes": ["4"]},
+    ]
+    entries = ledger(sale(1, 100), sale(2, -30), sale(3, 5, "2023-05-10"))
+    data = books_dir(**entries, companies=[company(report_lines=layout)])
+    statement = statements.financial_statement(spark, data, debit_credit=True)
+    columns = ("line_key", "debit", "credit", "amount", "comparison_amount")
+    assert rows(statement, *columns) == [("all", 30, 100, 70, 5), ("sales", 30, 100, -70, -5)]
+
+
 def test_the_tax_report_counts_an_item_in_every_period_that_holds_it(spark, books_dir):
     taxed = entry(1, line("sales", -100, tax_keys=["vat"]), line("loan", -20, tax_line_key="vat"))
     data = books_dir(**ledger(taxed), companies=[company(taxes=[{"tax_key": "vat", "tax_name": "VAT"}])])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark import Store, Table
 from ledgerspark.sources.formats import SchemaError
-from ledgerspark.workspace import materialize, shared_folder
+from ledgerspark.workspace import materialize, materialized, shared_folder
 from tests.comparing import rows
 
 
@@ -39,6 +39,7 @@ def test_replacing_changes_the_contents_but_removes_no_file(table, frame, output
     assert rows(table.read()) == [("b", 2)]
     assert rows(earlier) == [("a", 1)]
     assert earlier_files < files(output)
+    assert table.superseded() == [f"{output}/commit=1"]
 
 
 def test_inserting_skips_stored_keys_even_a_null_one(table, frame):
@@ -101,12 +102,26 @@ def test_an_unwritten_table_cannot_be_read(table):
         table.read()
 
 
-def test_steps_and_default_outputs_go_to_the_folder_that_the_session_names(spark, tmp_path):
+@pytest.fixture
+def sharing_tmp_path(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert all(str(tmp_path) in name for name in materialize(session.range(3)).inputFiles())
-    assert Store(session).path.startswith(str(tmp_path))
+    return session
+
+
+def test_steps_and_default_outputs_go_to_the_folder_that_the_session_names(sharing_tmp_path, tmp_path):
+    stored = materialize(sharing_tmp_path.range(3)).inputFiles()
+    assert stored and all(str(tmp_path) in name for name in stored)
+    assert Store(sharing_tmp_path).path.startswith(str(tmp_path))
+
+
+def test_a_batch_clears_away_its_own_step_and_nothing_else(sharing_tmp_path, tmp_path):
+    materialize(sharing_tmp_path.range(3))
+    before = files(tmp_path)
+    with materialized(sharing_tmp_path.range(2), sharing_tmp_path) as batch:
+        assert rows(batch) == [(0,), (1,)]
+    assert files(tmp_path) == before
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
