@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
@@ -28,7 +28,7 @@ def _is_group(parameter: inspect.Parameter) -> bool:
     return dataclasses.is_dataclass(parameter.annotation) and parameter.annotation not in _PARSERS
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
+def _add_option(add_argument: Callable, name: str, kind: Any, default: Any) -> None:
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
     shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
@@ -40,7 +40,25 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
         settings["action"] = argparse.BooleanOptionalAction
     else:
         settings |= {"type": _PARSERS.get(kind, kind), "metavar": kind.__name__.upper()}
-    parser.add_argument(f"--{name.replace('_', '-')}", **settings)
+    add_argument(f"--{name.replace('_', '-')}", **settings)
+
+
+def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
+    command.add_argument(
+        "--data", required=True, nargs="+", metavar="FOLDER", help="the books; the first folder with a table wins"
+    )
+    command.add_argument("--output", metavar="FOLDER", help="where to keep the job's tables")
+    command.add_argument("--export", choices=FORMATS, help="also write the result as the table <job>_<format>")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
+    for option in _options(job):
+        if _is_group(option):
+            group = command.add_argument_group(option.name, inspect.getdoc(option.annotation))
+            for field in dataclasses.fields(option.annotation):
+                _add_option(group.add_argument, field.name, field.type, getattr(option.default, field.name))
+        else:
+            _add_option(command.add_argument, option.name, option.annotation, option.default)
+        if option.name == "period":
+            _add_option(command.add_argument, "first_fiscal_month", int, option.default.first_fiscal_month)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -52,20 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
         )
-        command.add_argument(
-            "--data", required=True, nargs="+", metavar="FOLDER", help="the books; the first folder with a table wins"
-        )
-        command.add_argument("--output", metavar="FOLDER", help="where to keep the job's tables")
-        command.add_argument("--export", choices=FORMATS, help="also write the result as the table <job>_<format>")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
-        for option in _options(job):
-            if _is_group(option):
-                for field in dataclasses.fields(option.annotation):
-                    _add_option(command, field.name, field.type, getattr(option.default, field.name))
-            else:
-                _add_option(command, option.name, option.annotation, option.default)
-            if option.name == "period":
-                _add_option(command, "first_fiscal_month", int, option.default.first_fiscal_month)
+        _add_job_options(command, job)
     return parser
 
 

@@ -1,6 +1,7 @@
 """The command line."""
 
 import inspect
+import re
 from datetime import date
 from pathlib import Path
 
@@ -55,3 +56,9 @@ def test_any_result_can_be_exported_as_plain_csv(spark, books_dir, output):
     assert main(["partner_hierarchy", "--data", data, "--output", output, "--export", "csv"]) == 0
     (exported,) = Path(output).glob("partner_hierarchy_csv/commit=1/*.csv")
     assert exported.read_text() == "ancestor_id,partner_id,hops,is_root\n1,1,0,true\n"
+
+
+def test_the_list_of_jobs_describes_every_job_as_its_help_does():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    described = dict(re.findall(r"^\| `(\w+)` \|.*\| (.+) \|$", listing, re.MULTILINE))
+    assert described == {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
