@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from ledgerspark.functions.conditions import all_broken, is_true, non_empty
-from ledgerspark.functions.money import MONEY, balance_of, or_zero, prorate, prorate_and_convert
+from ledgerspark.functions.money import MONEY, balance_of, negated_unless, or_zero, prorate, prorate_and_convert
 from ledgerspark.joins import optional_join, rebalanced, union_all
 from ledgerspark.operators import currency, ledger_lines, settlements
 from ledgerspark.operators.ordering import SortedGroups
@@ -264,13 +264,23 @@ def remainder_payments(matches: DataFrame, bank_lines: DataFrame) -> DataFrame:
     )
 
 
-def counterpart_settlements(valued: DataFrame, existing: DataFrame) -> DataFrame:
+def counterpart_settlements(valued: DataFrame, books: Books, earlier: DataFrame | None = None) -> DataFrame:
     """What each counterpart settles of its item, in date order and never beyond what is open.
 
     `item_side` is the item's side of the settlement. `closes_item` and `closes_line` say whether the item,
     or the new counterpart line, has nothing left open afterwards.
+
+    Args:
+        earlier: What earlier runs returned. Those rows are not made again, and until their bank line is in
+            the books they use up their item ahead of all new claims.
     """
-    effects = rebalanced(settlements.per_item(existing).select("item_id", "effect"))
+    settled = settlements.ends(books.settlements)
+    if earlier is not None:
+        pending = earlier.join(booked_lines(books.items), "bank_line_id", "left_anti")
+        effect = negated_unless(col("item_side") == "credit", "amount")
+        settled = union_all(settled, pending.select("item_id", effect.alias("effect")))
+        valued = valued.join(earlier, ["bank_line_id", "line_no"], "left_anti")
+    effects = rebalanced(settled.groupBy("item_id").agg(F.sum("effect").alias("effect")))
     claims = (
         valued.where(_is("counterpart") & col("item_balance").isNotNull() & ~is_true("item_reconciled"))
         .join(effects, "item_id", "left")

@@ -5,13 +5,11 @@ Where such an item settles an invoice, the cash is traced on to that invoice's i
 Flows per account keep the ledger's sign, so money coming in is negative until the statement turns it round.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from ledgerspark.functions.conditions import non_empty
+from ledgerspark.functions.conditions import is_true, non_empty
 from ledgerspark.functions.money import MONEY, TOTAL, or_zero, total, translate
 from ledgerspark.joins import rebalanced, union_all
 from ledgerspark.operators import selection, settlements
@@ -26,13 +24,6 @@ ACTIVITIES = ("operating", "investing", "financing")
 MILLION = 1_000_000
 
 
-class CashEntries(NamedTuple):
-    """The `ids` of a period's cash entries, and their items in scope on `other` accounts than cash."""
-
-    ids: DataFrame
-    other: DataFrame
-
-
 def cash_accounts(setup: Setup, scope: Scope) -> DataFrame:
     """The accounts named by the scope's journals or, if it picks none, by all bank and cash journals."""
     is_cash = col("journal_type").isin(*CASH_JOURNAL_TYPES)
@@ -67,31 +58,34 @@ def cash_balances(books: Books, scope: Scope, period: Period) -> DataFrame:
     )
 
 
-def cash_entries(books: Books, scope: Scope, period: Period) -> CashEntries:
-    """The entries that have an item in scope on a cash account in the period."""
-    ids = _cash_items(books, scope, period).select("entry_id").distinct()
-    other = books.setup.join(
-        _tagged_items(books, scope, period), cash_accounts(books.setup, scope), "account_key", "left_anti"
-    )
-    other = other.join(rebalanced(ids), "entry_id", "left_semi")
-    return CashEntries(ids, other.select("item_id", "account_key", "balance", "report_rate"))
+def cash_entry_items(books: Books, scope: Scope, period: Period) -> DataFrame:
+    """The tagged items of the entries that have an item in scope on a cash account in the period.
+
+    `is_cash` marks those on cash accounts. The functions below take these rows as `cash`.
+    """
+    entry_ids = _cash_items(books, scope, period).select("entry_id").distinct()
+    items = _tagged_items(books, scope, period).join(rebalanced(entry_ids), "entry_id", "left_semi")
+    on_cash = cash_accounts(books.setup, scope).distinct().withColumn("is_cash", F.lit(True))
+    marked = books.setup.join(items, on_cash, "account_key").withColumn("is_cash", is_true("is_cash"))
+    return materialize(marked.select("entry_id", "item_id", "account_key", "balance", "report_rate", "is_cash"))
 
 
-def _settled_by(cash: CashEntries, books: Books, period: Period) -> DataFrame:
+def _settled_by(cash: DataFrame, books: Books, period: Period) -> DataFrame:
     """The period's settlements, seen from the non-cash items of the cash entries."""
-    return settlements.ends(books.settlements.where(period.contains("max_date"))).join(cash.other, "item_id")
+    in_period = books.settlements.where(period.contains("max_date"))
+    return settlements.ends(in_period).join(cash.where(~col("is_cash")), "item_id")
 
 
-def direct_flows(cash: CashEntries, books: Books, period: Period) -> DataFrame:
+def direct_flows(cash: DataFrame, books: Books, period: Period) -> DataFrame:
     """Per account, the translated part of the cash entries that settles nothing in the period."""
     parts = union_all(
-        cash.other.select("account_key", translate("balance").alias("amount")),
+        cash.where(~col("is_cash")).select("account_key", translate("balance").alias("amount")),
         _settled_by(cash, books, period).select("account_key", translate("effect").alias("amount")),
     )
     return parts.groupBy("account_key").agg(total("amount").alias("amount"))
 
 
-def _settled_entries(cash: CashEntries, books: Books, scope: Scope, period: Period) -> DataFrame:
+def _settled_entries(cash: DataFrame, books: Books, scope: Scope, period: Period) -> DataFrame:
     """Per account of each entry that cash settled: what was `paid`, its `total`, and that `translated`.
 
     `paid` is null on an account that was not settled, and the other two on one without items in scope.
@@ -103,7 +97,7 @@ def _settled_entries(cash: CashEntries, books: Books, scope: Scope, period: Peri
         .join(books.items.select("item_id", "entry_id", "account_key"), "item_id")
         .groupBy("entry_id", "account_key")
         .agg(F.sum("effect").alias("paid"))
-        .join(cash.ids, "entry_id", "left_anti")
+        .join(cash.select("entry_id").distinct(), "entry_id", "left_anti")
     )
     items = _tagged_items(books, scope).join(paid, "entry_id", "left_semi")
     amounts = items.select("entry_id", "account_key", "balance", translate("balance").alias("translated"))
@@ -114,7 +108,7 @@ def _settled_entries(cash: CashEntries, books: Books, scope: Scope, period: Peri
     )
 
 
-def settled_shares(cash: CashEntries, books: Books, scope: Scope, period: Period) -> DataFrame:
+def settled_shares(cash: DataFrame, books: Books, scope: Scope, period: Period) -> DataFrame:
     """Per settled account of each entry outside the cash entries: `paid` out of `total`, untranslated."""
     settled = _settled_entries(cash, books, scope, period).where(col("paid").isNotNull())
     return settled.select(
@@ -122,7 +116,7 @@ def settled_shares(cash: CashEntries, books: Books, scope: Scope, period: Period
     )
 
 
-def allocated_flows(cash: CashEntries, books: Books, scope: Scope, period: Period) -> DataFrame:
+def allocated_flows(cash: DataFrame, books: Books, scope: Scope, period: Period) -> DataFrame:
     """Per account, the cash traced through settled entries, to millionths.
 
     Each unsettled account of an entry gets the share of its balance that was paid of the settled ones.
@@ -145,8 +139,7 @@ def allocated_flows(cash: CashEntries, books: Books, scope: Scope, period: Perio
 
 def statement_details(books: Books, scope: Scope, period: Period, language: str | None) -> DataFrame:
     """The statement per `section` and account: cash at either end, and the flows with inflows positive."""
-    cash = cash_entries(books, scope, period)
-    cash = cash._replace(other=materialize(cash.other))
+    cash = cash_entry_items(books, scope, period)
     flows = union_all(
         direct_flows(cash, books, period).withColumn("amount", col("amount").cast("decimal(38,6)")),
         allocated_flows(cash, books, scope, period),

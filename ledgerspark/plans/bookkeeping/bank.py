@@ -49,7 +49,7 @@ def reconcile_bank_lines(spark: SparkSession, data_dir: DataDir, output: str | N
         lambda: append_to_ledger(store, bank.as_ledger_lines(lines)),
         lambda: _store_links(materialize(bank.payment_links(accepted, books)), books, store),
         lambda: _store_remainders(bank.remainder_payments(accepted, books.bank_lines), store),
-        lambda: settlements.insert(bank.counterpart_settlements(accepted, books.settlements)),
+        lambda: settlements.insert(bank.counterpart_settlements(accepted, books, settlements.read_if_exists())),
         lambda: _store_accounts(bank.new_partner_accounts(accepted_lines), store),
     )
     return lines.select(
@@ -94,7 +94,7 @@ def bank_currency_amounts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def bank_settlements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Settle open items against the bank lines proposed for them, never beyond what is open."""
     books = Books.open(spark, data_dir)
-    matched = bank.counterpart_settlements(bank.valued_matches(books.bank_lines, books), books.settlements)
+    matched = bank.counterpart_settlements(bank.valued_matches(books.bank_lines, books), books)
     return matched.select("bank_line_id", "line_no", "item_id", "amount", "max_date")
 
 

@@ -131,7 +131,7 @@ def _post(books: Books, period: Period, progress: _Progress) -> Books:
     links, matched, *_ = progress.make(
         "posting",
         linked_payments=lambda: bank.payment_links(matches, books),
-        bank_settlements=lambda: bank.counterpart_settlements(matches, books.settlements),
+        bank_settlements=lambda: bank.counterpart_settlements(matches, books),
         remainder_payments=lambda: bank.remainder_payments(matches, books.bank_lines),
         partner_bank_accounts=lambda: bank.new_partner_accounts(matches),
     )

@@ -43,7 +43,7 @@ def cash_flow_direct(
 ) -> DataFrame:
     """Sum the cash movements that settle nothing, per counterpart account. Money coming in is negative."""
     books = Books.open(spark, data_dir)
-    return cash_flow.direct_flows(cash_flow.cash_entries(books, scope, period), books, period)
+    return cash_flow.direct_flows(cash_flow.cash_entry_items(books, scope, period), books, period)
 
 
 def cash_settled_shares(
@@ -51,7 +51,7 @@ def cash_settled_shares(
 ) -> DataFrame:
     """Say for each entry that cash settled in a period how much was paid, and out of what total."""
     books = Books.open(spark, data_dir)
-    return cash_flow.settled_shares(cash_flow.cash_entries(books, scope, period), books, scope, period)
+    return cash_flow.settled_shares(cash_flow.cash_entry_items(books, scope, period), books, scope, period)
 
 
 def cash_flow_allocated(
@@ -59,5 +59,5 @@ def cash_flow_allocated(
 ) -> DataFrame:
     """Spread the cash paid on invoices over their income, cost and tax accounts, by the share paid."""
     books = Books.open(spark, data_dir)
-    flows = cash_flow.allocated_flows(cash_flow.cash_entries(books, scope, period), books, scope, period)
+    flows = cash_flow.allocated_flows(cash_flow.cash_entry_items(books, scope, period), books, scope, period)
     return flows.withColumn("amount", col("amount").cast("double"))

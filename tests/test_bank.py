@@ -6,7 +6,7 @@ import pytest
 
 from ledgerspark import Store
 from ledgerspark.plans.bookkeeping.bank import reconcile_bank_lines
-from tests.builders import bank_line, entry, ledger, line, write_books
+from tests.builders import add_file, bank_line, entry, ledger, line, write_books
 from tests.comparing import rows
 
 VALUE_DATE = date(2024, 6, 1)
@@ -71,3 +71,12 @@ def test_only_accepted_lines_make_payments_and_register_accounts(store):
     payments = rows(store.read("remainder_payments"), "bank_line_id", "statement_position", "partner_type", "amount")
     assert payments == [(1, 1, "customer", 58), (2, 2, None, 50)]
     assert rows(store.read("partner_bank_accounts")) == [(8, "made-up 1", 1, VALUE_DATE)]
+
+
+def test_a_late_bank_line_gets_only_what_an_earlier_run_left_open(spark, books_dir, output):
+    invoice = ledger(entry(1, line("receivable", 100), line("sales", -100)))
+    data = books_dir(**invoice, bank_lines=[bank_line(2, 70, counterpart(101, 70))])
+    reconcile_bank_lines(spark, data, output)
+    add_file(data, "bank_lines", [bank_line(1, 80, counterpart(101, 80), value_date="2024-05-15")])
+    reconcile_bank_lines(spark, data, output)
+    assert rows(Store(spark, output).read("bank_settlements"), "bank_line_id", "amount") == [(1, 30), (2, 70)]
