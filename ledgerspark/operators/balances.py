@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from ledgerspark.functions.conditions import is_true
 from ledgerspark.functions.dates import day, month_start, posting_year
 from ledgerspark.functions.money import totals
 from ledgerspark.joins import union_all
@@ -18,7 +19,7 @@ ACCOUNT = ("account_key", "branch_key", "unit_key")
 
 
 def yearly_balances(books: Books, scope: Scope) -> DataFrame:
-    """Translated sums per account, branch, unit and year. The books' items may be a stream."""
+    """Translated sums per account, branch, unit and year."""
     items = translated(selection.journal_items(books, scope), books.setup)
     return items.groupBy(*ACCOUNT, posting_year()).agg(
         F.count("*").alias("item_count"),
@@ -27,6 +28,28 @@ def yearly_balances(books: Books, scope: Scope) -> DataFrame:
     )
 
 
+def changed_years(stored: DataFrame | None, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The stored `yearly_balances` that a batch's own add to, as they are afterwards.
+
+    Each balance notes the last `batch_id` in it, so a batch that comes a second time changes nothing.
+    """
+    if stored is None:
+        return arrived.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    is_touched = F.bool_or(col("batch_id").isNull())
+    is_applied = is_true(F.max("batch_id") >= batch_id)
+    return (
+        union_all(arrived, stored)
+        .groupBy(*ACCOUNT, "posting_year")
+        .agg(
+            F.sum("item_count").alias("item_count"),
+            *totals("debit", "credit", "balance"),
+            F.max("max_date").alias("max_date"),
+            F.when(is_touched & ~is_applied, batch_id).cast("bigint").alias("batch_id"),
+        )
+        .where(col("batch_id").isNotNull())
+    )
+
+
 def changed_months(stored: DataFrame | None, new_items: DataFrame, closed_before: date = date.min) -> DataFrame:
     """The monthly balances that new items change: their own months and, in `closing`, all that follow.
 

@@ -16,12 +16,17 @@ def stream_account_balances(
 ) -> DataFrame:
     """Keep `account_balances` per branch, unit and year current as items arrive.
 
-    An item counts by the state that its header has when the run starts. The state is one row per balance.
+    An item counts if its entry is in scope when its batch runs; the entries are opened anew for each batch.
+    The stored balances are the only state.
     """
-    items = read_stream(spark, data_dir, "journal_items", pace.files_per_batch)
-    sums = balances.yearly_balances(Books.open(spark, data_dir).with_tables(journal_items=items), scope)
     table = Store(spark, output).table("account_balances", *balances.ACCOUNT, "posting_year")
-    return run(sums, "update", table.upsert, [table], pace)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrived = balances.yearly_balances(Books.open(spark, data_dir).with_tables(journal_items=batch), scope)
+        table.upsert(balances.changed_years(table.read_if_exists(), arrived, batch_id))
+
+    items = read_stream(spark, data_dir, "journal_items", pace.files_per_batch)
+    return run(items.drop("memo", "analytic_lines"), "append", write, [table], pace).drop("batch_id")
 
 
 def stream_open_residuals(
@@ -33,7 +38,7 @@ def stream_open_residuals(
     """
     table = Store(spark, output).table("open_residuals", "item_id")
 
-    def write(batch: DataFrame) -> None:
+    def write(batch: DataFrame, _batch_id: int) -> None:
         with materialized(batch, spark) as touched:
             table.upsert(settlements.settle_states(Books.open(spark, data_dir).items, touched))
 
@@ -52,7 +57,7 @@ def stream_budget_overruns(
     """
     table = Store(spark, output).table("budget_overruns", "budget_id", "line_no")
 
-    def write(batch: DataFrame) -> None:
+    def write(batch: DataFrame, _batch_id: int) -> None:
         books = Books.open(spark, data_dir)
         with materialized(batch, spark) as daily:
             table.replace(budgets.overruns(books.budgets, daily, books.setup))

@@ -25,7 +25,7 @@ def post_entry_stream(
     versions = store.table("feed_versions", "document_key")
     messages = read_stream(spark, data_dir, "entry_feed", pace.files_per_batch)
 
-    def post(batch: DataFrame) -> None:
+    def post(batch: DataFrame, _batch_id: int) -> None:
         newest = feed.newest(batch, versions.read_if_exists())
         with materialized(feed.validate(newest, Books.open(spark, data_dir)), spark) as checked:
             accepted, rejected = checked.where(col("reasons").isNull()), checked.where(col("reasons").isNotNull())
@@ -51,4 +51,4 @@ def stream_entry_faults(
     messages = read_stream(spark, data_dir, "entry_feed", pace.files_per_batch)
     counts = feed.daily_fault_counts(messages, Books.open(spark, data_dir).setup)
     table = Store(spark, output).table("entry_fault_counts", "company_key", "sent_date")
-    return run(counts, "update", table.upsert, [table], pace)
+    return run(counts, "update", lambda batch, _batch_id: table.upsert(batch), [table], pace)

@@ -29,19 +29,19 @@ CATCH_UP = Pace()
 def run(
     rows: DataFrame,
     output_mode: str,
-    write: Callable[[DataFrame], None],
+    write: Callable[[DataFrame, int], None],
     tables: Sequence[Table],
     pace: Pace,
 ) -> DataFrame:
-    """Hand each batch of a stream to `write`, and return the contents of the first of its `tables`.
+    """Hand each batch of a stream and its id to `write`, and return the contents of the first of its `tables`.
 
     After a stop, Spark replays the batch that was under way. `write` must therefore leave the same contents
     when it is given a batch twice, as an upsert of complete values does.
     """
     main = tables[0]
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        write(batch)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
         for table in tables:
             table.compact(above=pace.compact_above)
 
@@ -56,5 +56,5 @@ def run(
     finally:
         query.stop()
     if not main.exists():
-        write(main.spark.createDataFrame([], rows.schema))
+        write(main.spark.createDataFrame([], rows.schema), -1)
     return main.read()

@@ -1,11 +1,12 @@
-"""Streams give their defined result however the input is cut, and across a stop in mid-batch."""
+"""Streams give their defined result however the input is cut, and across stops in and after a write."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerspark import Store
+from ledgerspark import Store, Table
 from ledgerspark.plans import sql_definition
 from ledgerspark.plans.bookkeeping.loading import merge_entry_feed, refresh_monthly_balances
 from ledgerspark.streaming.balances import stream_account_balances, stream_budget_overruns, stream_open_residuals
@@ -13,6 +14,7 @@ from ledgerspark.streaming.entries import post_entry_stream, stream_entry_faults
 from ledgerspark.streaming.runner import Pace
 from tests.builders import add_file, company, entry, ledger, line, message
 from tests.comparing import assert_same_rows, query, rows
+from tests.stopping import Stop
 
 SOUND = ("bank", "main", 5), ("sales", "main", -5)
 CROSS_UNIT = ("bank", "trade", 7), ("sales", "main", -7)
@@ -40,6 +42,10 @@ def test_a_shuffled_stream_that_is_stopped_and_resumed_loses_and_doubles_nothing
     with pytest.raises(StreamingQueryException, match="stopped at"):
         job(cluster_like, data, pace=pace, output=output)
 
+    with patch.object(Table, "compact", side_effect=Stop("stopped after a batch was stored")):
+        with pytest.raises(StreamingQueryException, match="stopped after"):
+            job(cluster_like, data, pace=pace, output=output)
+
     add_file(tmp_path, source, arrivals[2::3])
     resumed = job(cluster_like, data, pace=pace, output=output)
     assert_same_rows(resumed.collect(), query(messy_dir, sql_definition(job))[1])
