@@ -2,6 +2,6 @@
 
 from ledgerspark.scope import Period, Scope
 from ledgerspark.sources.books import Books
-from ledgerspark.sources.tables import Store, Table
+from ledgerspark.sources.tables import Layout, Store, Table
 
-__all__ = ["Books", "Period", "Scope", "Store", "Table"]
+__all__ = ["Books", "Layout", "Period", "Scope", "Store", "Table"]

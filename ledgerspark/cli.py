@@ -13,7 +13,7 @@ from ledgerspark.jobs import Job, catalogue
 from ledgerspark.scope import Period
 from ledgerspark.session import build_session
 from ledgerspark.sources.formats import FORMATS
-from ledgerspark.sources.tables import Store
+from ledgerspark.sources.tables import Layout, Store
 
 _PARSERS = {Period: Period.parse, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -107,7 +107,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if given.output and "output" not in arguments:
         result = Store(spark, given.output).publish(given.job, result)
     if given.export:
-        Store(spark, given.output).publish(f"{given.job}_{given.export}", result, file_format=given.export)
+        Store(spark, given.output).publish(f"{given.job}_{given.export}", result, Layout(given.export))
     if given.show:
         result.show(given.show, truncate=40)
     return 0

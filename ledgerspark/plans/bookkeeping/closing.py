@@ -28,7 +28,7 @@ from ledgerspark.operators.ledger_lines import source_key
 from ledgerspark.plans.defaults import QUARTER, TAGGED
 from ledgerspark.scope import Period
 from ledgerspark.sources.books import Books, DataDir
-from ledgerspark.sources.tables import LEDGER_LAYOUT, Store
+from ledgerspark.sources.tables import Store
 from ledgerspark.workspace import concurrently
 
 STEPS = ("documents", "posting", "ledger", "audit", "statements")
@@ -64,7 +64,7 @@ class _Progress:
         return self._once("close_summary", lambda: union_all(*parts))
 
     def _once(self, name: str, recipe: Callable[[], DataFrame]) -> DataFrame:
-        table = self.store.table(name, **(LEDGER_LAYOUT if name == "journal_items" else {}))
+        table = self.store.ledger(name) if name == "journal_items" else self.store.table(name)
         if not table.exists():
             table.replace(recipe())
         return table.read()
@@ -86,6 +86,7 @@ def period_close(
 
     Returns one row per table that was written, with its step, row count and control totals.
     """
+    period.require_bounds()
     progress = _Progress(Store(spark, close_folder(Store(spark, output).path, period)))
     closed = _post(Books.open(spark, data_dir, check=True), period, progress)
     progress.make("audit", ledger_violations=lambda: audits.ledger_violations(closed))

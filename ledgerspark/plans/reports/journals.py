@@ -11,7 +11,7 @@ from ledgerspark.operators import journals, selection, taxes
 from ledgerspark.plans.defaults import EVERYTHING, QUARTER, TAGGED, YEAR, YEAR_TO_DATE
 from ledgerspark.scope import Period, Scope
 from ledgerspark.sources.books import Books, DataDir
-from ledgerspark.sources.tables import Store
+from ledgerspark.sources.tables import Layout, Store
 from ledgerspark.workspace import concurrently, materialize
 
 TRADE_JOURNALS = Scope(journal_types=("sale", "purchase"))
@@ -36,7 +36,7 @@ def journal_audit(
     """Write the auditors' listing: a folder per journal, with its items by `entry_name` or by `date`."""
     listing = journals.journal_audit(Books.open(spark, data_dir), scope, period, sort)
     in_order = listing.sortWithinPartitions("journal_key", "line_no")
-    return Store(spark, output).publish("journal_audit", in_order, partition_by=["journal_key"])
+    return Store(spark, output).publish("journal_audit", in_order, Layout(partition_by=["journal_key"]))
 
 
 def journal_tax_declaration(
@@ -86,7 +86,7 @@ def export_branch_report(
         report = materialize(report)
 
     def export(file_format: str) -> DataFrame:
-        exported = store.publish(f"branch_report_{file_format}", report, file_format=file_format)
+        exported = store.publish(f"branch_report_{file_format}", report, Layout(file_format))
         return exported.select(F.lit(file_format).alias("file_format"), "*")
 
     return union_all(*concurrently(spark, *(partial(export, name) for name in dict.fromkeys(file_formats))))

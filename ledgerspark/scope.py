@@ -82,7 +82,7 @@ class Period:
 
     @property
     def _month_count(self) -> int:
-        self._require_bounds()
+        self.require_bounds()
         return (self.end.year - self.start.year) * 12 + self.end.month - self.start.month + 1
 
     def previous(self, steps: int = 1) -> Self:
@@ -101,15 +101,16 @@ class Period:
         """Whether a date column lies before the period, and so belongs to its opening balance."""
         return col(column) < day(self.start)
 
+    def require_bounds(self) -> None:
+        """Raise `ValueError` if the period is open at either end."""
+        if self.start == date.min or self.end == date.max:
+            raise ValueError(f"The period {self} needs both a start and an end here.")
+
     def _months_earlier(self, months: int) -> Self:
-        self._require_bounds()
+        self.require_bounds()
         start = _add_months(self.start, -months, keep_month_end=False)
         return replace(self, start=start, end=_add_months(self.end, -months, keep_month_end=True))
 
-    def _require_bounds(self) -> None:
-        if self.start == date.min or self.end == date.max:
-            raise ValueError(f"The period {self} needs both a start and an end here.")
-
 
 @dataclass(frozen=True)
 class Scope:

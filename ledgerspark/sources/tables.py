@@ -6,7 +6,7 @@ costs as much as the rows that change. A table takes one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +15,34 @@ from pyspark.sql.functions import col
 from pyspark.sql.types import StructType
 
 from ledgerspark.functions.conditions import any_of, differs
-from ledgerspark.joins import null_safe_join
+from ledgerspark.joins import null_safe_join, union_all
 from ledgerspark.sources import formats
 from ledgerspark.sources.filesystem import Folder
 from ledgerspark.workspace import fresh_folder
 
-# Journal lines are laid out so that a report skips other companies, years and dates.
-LEDGER_LAYOUT = {"partition_by": ("company_key", "posting_year"), "sort_by": ("posting_date",)}
-
 _DESCRIPTION = "_commit.json"
 _MARKER = "_COMMITTED"
 
 
+class Layout(NamedTuple):
+    """How a table's rows lie in files.
+
+    Attributes:
+        partition_by: Columns by which the files are split into folders.
+        sort_by: Gather the rows of each folder into well-sized files in this order, at the cost of a
+            shuffle. Without it, rows are written where and how they lie.
+    """
+
+    file_format: str = "parquet"
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+
+
+PLAIN = Layout()
+# Journal lines are laid out so that a report skips other companies, years and dates.
+BY_COMPANY_AND_YEAR = Layout(partition_by=("company_key", "posting_year"), sort_by=("posting_date",))
+
+
 class Commit(NamedTuple):
     """One finished write. `kind` is replace, insert or upsert."""
 
@@ -34,46 +50,29 @@ class Commit(NamedTuple):
     path: str
     kind: str
     key: list[str]
-    file_format: str
-    schema: dict
+    layout: Layout
+    schema: StructType
 
 
 class Table:
-    """A table in a folder. Reading needs only the path; the other arguments describe writes.
+    """A table in a folder. Reading and compacting need only the path.
 
-    Args:
-        key: The columns that identify a row, or a group of rows that is replaced as a whole.
-        partition_by: Columns by which the files are split into folders.
-        sort_by: Gather the rows of each partition into well-sized files in this order, at the cost of
-            a shuffle. Without it, rows are written where and how they lie.
+    The `key` is the columns that identify a row, or a group of rows that is replaced as a whole.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), layout: Layout = PLAIN) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.key = list(key)
-        self.partition_by = list(partition_by)
-        self.sort_by = list(sort_by)
-        self.file_format = formats.require_format(file_format)
+        self.layout = layout
 
     def commits(self) -> list[Commit]:
         """The commits that make up the present contents, newest first. Older ones are no longer read."""
         live = []
-        for number in sorted(self._numbers(), reverse=True):
-            name = f"commit={number}"
-            if self.folder.has(f"{name}/{_MARKER}"):
-                description = json.loads(self.folder.read_text(f"{name}/{_DESCRIPTION}"))
-                live.append(Commit(number, self.folder / name, **description))
-                if live[-1].kind == "replace":
-                    break
+        for number in self._finished_numbers():
+            live.append(self._describe(number))
+            if live[-1].kind == "replace":
+                break
         return live
 
     def superseded(self) -> list[str]:
@@ -83,7 +82,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.commits())
+        return next(self._finished_numbers(), None) is not None
 
     def read(self) -> DataFrame:
         """The contents as they are now. Later writes do not change the returned rows."""
@@ -91,16 +90,16 @@ class Table:
         if not commits:
             raise FileNotFoundError(f"No table has been written to {self.folder.path}.")
         newest, paths = commits[0], [commit.path for commit in commits]
-        schema = StructType.fromJson(newest.schema)
-        columns = list(schema.names)
         reader = self.spark.read.option("basePath", self.folder.path)
         upserts = [commit.number for commit in commits if commit.kind == "upsert"]
         if not upserts:
-            return formats.read(reader, paths, newest.file_format, schema).select(columns)
-        rows = formats.read(reader, paths, newest.file_format, schema.add("withdrawn", "boolean"))
+            return formats.read(reader, paths, newest.layout.file_format, newest.schema).select(newest.schema.names)
+
+        schema = StructType(list(newest.schema)).add("withdrawn", "boolean").add("commit", "integer")
+        rows = reader.schema(schema).parquet(*paths)
         touched = rows.where(col("commit").isin(upserts)).groupBy(newest.key).agg(F.max("commit").alias("last"))
         current = null_safe_join(rows, touched, newest.key, "left_anti", also=col("commit") < col("last"))
-        return current.where(col("withdrawn").isNull()).select(columns)
+        return current.where(col("withdrawn").isNull()).select(newest.schema.names)
 
     def read_if_exists(self) -> DataFrame | None:
         """The contents, or None before the first write."""
@@ -113,10 +112,10 @@ class Table:
     def insert(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that repeating a run adds nothing twice."""
         if not self.exists():
-            return self.replace(rows)
-        stored = self.read()
-        self._require_same_columns(rows, stored)
-        self._commit("insert", null_safe_join(rows, stored.select(self.key), self.key, "left_anti"), stored.schema)
+            self.replace(rows)
+            return
+        schema = self._schema_to_extend(rows)
+        self._commit("insert", null_safe_join(rows, self.read().select(self.key), self.key, "left_anti"), schema)
 
     def upsert(self, rows: DataFrame, withdraw: DataFrame | None = None) -> None:
         """Let `rows` supersede the stored rows of their keys, and drop the keys in `withdraw`.
@@ -124,14 +123,12 @@ class Table:
         The stored rows are not read, so this suits a stream that knows what it has changed.
         """
         if not self.exists():
-            return self.replace(rows)
-        stored = self.read()
-        self._require_same_columns(rows, stored)
-        changes = rows.select(*stored.columns, F.lit(None).cast("boolean").alias("withdrawn"))
+            self.replace(rows)
+            return
+        schema = self._schema_to_extend(rows)
         if withdraw is not None:
-            tombstones = withdraw.select(*self.key, F.lit(True).alias("withdrawn"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._commit("upsert", changes, stored.schema)
+            rows = union_all(rows, withdraw.select(*self.key, F.lit(True).alias("withdrawn")))
+        self._commit("upsert", rows, schema)
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert only the rows that are new or different. The table must hold one row per key."""
@@ -148,27 +145,41 @@ class Table:
 
     def compact(self, above: int = 1) -> None:
         """Rewrite the contents as one commit if they are spread over more than `above`."""
-        if len(self.commits()) > above:
-            self.replace(self.read())
+        commits = self.commits()
+        if len(commits) > above:
+            Table(self.spark, self.folder.path, commits[0].key, commits[0].layout).replace(self.read())
 
     def _numbers(self) -> list[int]:
         return [int(name.partition("=")[2]) for name in self.folder.names() if name.startswith("commit=")]
 
-    def _require_same_columns(self, rows: DataFrame, stored: DataFrame) -> None:
-        if not self.key:
-            raise ValueError(f"{self.folder.path} can only be replaced, since it has no key.")
-        formats.check_schema(rows.schema, stored.schema, f"The rows for {self.folder.path}")
-        formats.check_schema(stored.schema, rows.schema, self.folder.path)
+    def _finished_numbers(self) -> Iterator[int]:
+        newest_first = sorted(self._numbers(), reverse=True)
+        return (number for number in newest_first if self.folder.has(f"commit={number}/{_MARKER}"))
+
+    def _describe(self, number: int) -> Commit:
+        name = f"commit={number}"
+        noted = json.loads(self.folder.read_text(f"{name}/{_DESCRIPTION}"))
+        layout, schema = Layout(**noted["layout"]), StructType.fromJson(noted["schema"])
+        return Commit(number, self.folder / name, noted["kind"], noted["key"], layout, schema)
+
+    def _schema_to_extend(self, rows: DataFrame) -> StructType:
+        """The stored schema, provided that `rows` can be added to the table."""
+        newest = self._describe(next(self._finished_numbers()))
+        if not self.key or {self.layout.file_format, newest.layout.file_format} != {"parquet"}:
+            raise ValueError(f"{self.folder.path} can only be replaced, since it is not a Parquet table with a key.")
+        formats.check_schema(rows.schema, newest.schema, f"The rows for {self.folder.path}")
+        formats.check_schema(newest.schema, rows.schema, self.folder.path)
+        return newest.schema
 
     def _commit(self, kind: str, rows: DataFrame, schema: StructType) -> None:
         name = f"commit={max(self._numbers(), default=0) + 1}"
-        if self.sort_by:
+        file_format, partition_by, sort_by = self.layout
+        if sort_by:
             # Unlike a repartition, a rebalance splits the largest company's partition over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        formats.write(rows, self.folder / name, self.file_format, self.partition_by)
-        description = {"kind": kind, "key": self.key, "file_format": self.file_format, "schema": schema.jsonValue()}
-        self.folder.create(f"{name}/{_DESCRIPTION}", json.dumps(description))
+            rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+        formats.write(rows, self.folder / name, file_format, partition_by)
+        noted = {"kind": kind, "key": self.key, "layout": self.layout._asdict(), "schema": schema.jsonValue()}
+        self.folder.create(f"{name}/{_DESCRIPTION}", json.dumps(noted))
         self.folder.create(f"{name}/{_MARKER}")
 
 
@@ -179,17 +190,17 @@ class Store:
         self.spark = spark
         self.path = str(path or fresh_folder(spark, "output")).rstrip("/")
 
-    def table(self, name: str, *key: str, **layout) -> Table:
-        """The table of that name; `layout` takes the further arguments of `Table`."""
-        return Table(self.spark, f"{self.path}/{name}", key, **layout)
+    def table(self, name: str, *key: str, layout: Layout = PLAIN) -> Table:
+        """The table of that name."""
+        return Table(self.spark, f"{self.path}/{name}", key, layout)
 
     def ledger(self, name: str, *key: str) -> Table:
-        """A table of journal lines, in the `LEDGER_LAYOUT`."""
-        return self.table(name, *key, **LEDGER_LAYOUT)
+        """A table of journal lines, split by company and year."""
+        return self.table(name, *key, layout=BY_COMPANY_AND_YEAR)
 
-    def publish(self, name: str, rows: DataFrame, **layout) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
         """Replace a table's contents by `rows`, and return them as stored."""
-        table = self.table(name, **layout)
+        table = self.table(name, layout=layout)
         table.replace(rows)
         return table.read()
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark import Store, Table
+from ledgerspark import Layout, Store, Table
 from ledgerspark.sources.formats import SchemaError
 from ledgerspark.workspace import materialize, materialized, shared_folder
 from tests.comparing import rows
@@ -81,13 +81,16 @@ def test_a_write_that_fails_or_is_never_marked_leaves_the_earlier_contents(table
 
 
 def test_a_partitioned_table_keeps_its_types_and_columns_even_when_empty(spark, frame, output):
-    table = Table(spark, output, key=["value"], partition_by=["key"])
+    table = Table(spark, output, key=["value"], layout=Layout(partition_by=["key"]))
     table.replace(frame(("x", 1)).where("false"))
     assert table.read().columns == ["key", "value"] and table.read().isEmpty()
     table.insert(frame(("007", 1), ("a/b=c", 2), (None, 3)))
     table.upsert(frame(("010", 2)))
     assert rows(table.read()) == [(None, 3), ("007", 1), ("010", 2)]
 
+    Table(spark, output).compact()
+    assert Path(table.commits()[0].path, "key=010").is_dir()
+
 
 def test_rows_of_another_shape_are_refused(table, frame):
     table.replace(frame(("a", 1)))
