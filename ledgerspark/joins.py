@@ -42,3 +42,11 @@ def rebalanced(summary: DataFrame) -> DataFrame:
     that is still partitioned by its key would get none.
     """
     return summary.hint("rebalance")
+
+
+def named_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a large table whose `key` occurs in `rows`, ready to be joined to them.
+
+    A left join to the whole table would have to shuffle or broadcast all of it, however few the rows are.
+    """
+    return rebalanced(table.join(rows.select(key).distinct(), key, "left_semi"))

@@ -11,7 +11,7 @@ from pyspark.sql.functions import col
 
 from ledgerspark.functions.conditions import all_broken, is_true, non_empty
 from ledgerspark.functions.money import MONEY, balance_of, negated_unless, or_zero, prorate, prorate_and_convert
-from ledgerspark.joins import optional_join, rebalanced, union_all
+from ledgerspark.joins import named_by, optional_join, rebalanced, union_all
 from ledgerspark.operators import currency, ledger_lines, settlements
 from ledgerspark.operators.ordering import SortedGroups
 from ledgerspark.sources.books import Books
@@ -43,8 +43,8 @@ def proposals(bank_lines: DataFrame) -> DataFrame:
 def with_items(proposed: DataFrame, items: DataFrame) -> DataFrame:
     """Add the named item's facts, prefixed `item_`. `item_balance` is null only if there is no such item."""
     facts = ("balance", "account_key", "partner_id", "posting_date", "reconciled", "bank_line_id")
-    named = items.select("item_id", *(col(name).alias(f"item_{name}") for name in facts))
-    return optional_join(proposed, named, "item_id", "bank_line_id")
+    prefixed = items.select("item_id", *(col(name).alias(f"item_{name}") for name in facts))
+    return optional_join(proposed, named_by(prefixed, proposed, "item_id"), "item_id", "bank_line_id")
 
 
 def with_currencies(matches: DataFrame, setup: Setup) -> DataFrame:

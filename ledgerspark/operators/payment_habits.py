@@ -9,6 +9,7 @@ from pyspark.sql.functions import col
 from ledgerspark.functions.dates import day, due_date
 from ledgerspark.functions.money import or_zero
 from ledgerspark.joins import optional_join, rebalanced
+from ledgerspark.operators import settlements
 from ledgerspark.operators.partners import with_trust
 from ledgerspark.sources.books import Books
 from ledgerspark.workspace import materialize
@@ -23,22 +24,22 @@ TRUST_CLASSES = ("good", "normal", "bad")
 CLASS_WEIGHT = 0.3
 
 
-def _posted(books: Books, condition: Column) -> DataFrame:
-    entries = books.entries.where((col("entry_state") == "posted") & condition)
-    return books.items.join(entries, "entry_id", "left_semi")
+def _posted_ids(books: Books, condition: Column) -> DataFrame:
+    return books.entries.where((col("entry_state") == "posted") & condition).select("entry_id")
 
 
 def delay_quantiles(books: Books) -> DataFrame:
     """Estimated `QUANTILES` of the days by which payments came after an invoice was due, per branch."""
-    invoiced = _posted(books, col("entry_type") == "out_invoice").select(
-        col("item_id").alias("debit_item_id"), "company_key", "branch_key", due_date()
-    )
-    paid = _posted(books, col("payment_type").isNotNull()).select(col("item_id").alias("credit_item_id"))
-    estimates = F.percentile_approx(F.datediff("max_date", "due_date"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    invoices = _posted_ids(books, col("entry_type") == "out_invoice")
+    payments = _posted_ids(books, col("payment_type").isNotNull())
+    items = books.items.withColumn("due_date", due_date())
+    delay = F.datediff("max_date", "debit_item.due_date")
+    estimates = F.percentile_approx(delay, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        books.settlements.join(paid, "credit_item_id", "left_semi")
-        .join(invoiced, "debit_item_id")
-        .groupBy("company_key", "branch_key")
+        settlements.with_items(books.settlements, items, "entry_id", "company_key", "branch_key", "due_date")
+        .join(invoices, col("debit_item.entry_id") == col("entry_id"), "left_semi")
+        .join(payments, col("credit_item.entry_id") == col("entry_id"), "left_semi")
+        .groupBy("debit_item.company_key", "debit_item.branch_key")
         .agg(F.count("*").alias("settlement_count"), *(estimates[i].alias(name) for i, name in enumerate(QUANTILES)))
     )
 
@@ -47,7 +48,7 @@ def invoice_receivables(books: Books) -> DataFrame:
     """What posted customer invoices ask for, with `term_days` and, once paid in full, `actual_days`."""
     receivable = books.setup.accounts.where(col("internal_type") == "receivable")
     owed = books.setup.on_accounts(books.items.where(col("balance") > 0), receivable)
-    items = _posted(books.with_tables(journal_items=owed), col("entry_type") == "out_invoice")
+    items = owed.join(_posted_ids(books, col("entry_type") == "out_invoice"), "entry_id", "left_semi")
     payments = books.settlements.withColumnRenamed("debit_item_id", "item_id")
     last_paid = payments.groupBy("item_id").agg(F.max("max_date").alias("paid_date"))
     return with_trust(items.join(last_paid, "item_id", "left"), books.partners).select(

@@ -9,7 +9,7 @@ from pyspark.sql.functions import col
 from ledgerspark.functions.conditions import differs, is_true, sole_value
 from ledgerspark.functions.dates import day
 from ledgerspark.functions.money import TOTAL, or_zero, totals
-from ledgerspark.joins import rebalanced
+from ledgerspark.joins import named_by, rebalanced
 from ledgerspark.operators.components import connected_components
 from ledgerspark.workspace import materialize
 
@@ -95,8 +95,9 @@ def open_at(items: DataFrame, settlements: DataFrame, as_of: date) -> DataFrame:
     return with_residuals(items, settlements).where(was_open)
 
 
-def _with_items(settlements: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
+def with_items(settlements: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
     """The settlements whose items both exist, with columns of each in `debit_item` and `credit_item`."""
+    items = named_by(items.select("item_id", *columns), ends(settlements), "item_id")
     for side, _ in SIDES:
         named = items.select(col("item_id").alias(f"{side}_item_id"), F.struct(*columns).alias(f"{side}_item"))
         settlements = settlements.join(named, f"{side}_item_id")
@@ -109,7 +110,7 @@ def linked_entries(items: DataFrame, settlements: DataFrame) -> DataFrame:
         F.struct(f"{side}_item.entry_id", col(f"{other}_item.entry_id").alias("other_entry_id"))
         for side, other in SIDES
     ]
-    return _with_items(settlements, items, "entry_id").select(F.inline(F.array(*views)))
+    return with_items(settlements, items, "entry_id").select(F.inline(F.array(*views)))
 
 
 def counterparts(items: DataFrame, settlements: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def counterparts(items: DataFrame, settlements: DataFrame) -> DataFrame:
         )
         for side, other in SIDES
     ]
-    return _with_items(settlements, items, "entry_id", "partner_id", "branch_key", "unit_key").select(
+    return with_items(settlements, items, "entry_id", "partner_id", "branch_key", "unit_key").select(
         "settlement_id",
         F.inline(F.array(*views)),
         "amount",
@@ -139,7 +140,7 @@ def settle_states(items: DataFrame, sums: DataFrame) -> DataFrame:
     residual = (col("balance") + col("effect")).cast(TOTAL)
     keeps_its_side = F.signum(residual) == F.signum("balance")
     state = F.when(residual == 0, "settled").when(keeps_its_side, "open").otherwise("overpaid")
-    return sums.join(items.select("item_id", "balance"), "item_id").select(
+    return sums.join(named_by(items.select("item_id", "balance"), sums, "item_id"), "item_id").select(
         "item_id", residual.alias("residual"), "settlement_count", "last_settled_date", state.alias("settle_state")
     )
 
@@ -151,7 +152,8 @@ def reconciliation_groups(items: DataFrame, settlements: DataFrame) -> DataFrame
     """
     edges = settlements.select(col("debit_item_id").alias("a"), col("credit_item_id").alias("b"))
     members = materialize(connected_components(edges).withColumnRenamed("node", "item_id"))
-    standing = per_item(settlements).join(items.select("item_id", "balance"), "item_id", "left")
+    balances = named_by(items.select("item_id", "balance"), members, "item_id")
+    standing = per_item(settlements).join(balances, "item_id", "left")
     groups = (
         members.join(standing, "item_id")
         .groupBy("component")

@@ -181,9 +181,10 @@ def write_table(path: Path, name: str, rows: Iterable[dict]) -> None:
 
 
 def add_file(folder: str | Path, name: str, rows: Iterable[dict]) -> None:
-    """Let one more file arrive in a table's folder."""
+    """Let one more file arrive in a table's folder, all at once as a stream needs it to."""
     table = Path(folder) / f"{name}.parquet"
-    write_table(table / f"part-{len(list(table.glob('*'))):03}.parquet", name, rows)
+    write_table(table / "_arriving", name, rows)
+    (table / "_arriving").rename(table / f"part-{len(list(table.glob('part-*'))):03}.parquet")
 
 
 def write_books(folder: Path, **tables: list[dict]) -> str:

@@ -1,6 +1,8 @@
 """Streams give their defined result however the input is cut, and across stops in and after a write."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
 
 import pytest
@@ -56,6 +58,29 @@ def test_a_stream_whose_first_file_has_not_come_gives_an_empty_table(spark, mess
     assert stream_open_residuals(spark, [str(tmp_path), messy_dir]).isEmpty()
 
 
+def test_a_running_stream_sees_entries_that_come_after_its_start(spark, books_dir, output):
+    def wait_for_balance(expected):
+        deadline = time.monotonic() + 120
+        while not (table.exists() and rows(table.read(), "balance") == [(expected,)]):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    session, table = spark.newSession(), Store(spark, output).table("account_balances")
+    data = books_dir(**ledger(entry(1, line("bank", 1))))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_account_balances, session, data, pace=Pace(every_seconds=1), output=output)
+        try:
+            wait_for_balance(1)
+            for name, records in ledger(entry(2, line("bank", 10))).items():
+                add_file(data, name, records)
+            wait_for_balance(11)
+        finally:
+            for stream in session.streams.active:
+                stream.processAllAvailable()
+                stream.stop()
+    assert rows(running.result(), "balance") == [(11,)]
+
+
 @pytest.fixture
 def revised_feed(books_dir):
     """Books with a first file of messages, and the step that lets the revisions arrive."""
