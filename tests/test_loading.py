@@ -49,6 +49,7 @@ def test_a_missing_or_mistyped_column_stops_the_load(
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_a_mistyped_value_in_a_text_file_is_an_error_and_not_a_null(spark, messy_dir, tmp_path, file_format):
+    # The corrupt amount is made up for the test.
     items = Books.open(spark, messy_dir).items.withColumn("debit", F.lit("plenty"))
     formats.write(items, f"{tmp_path}/journal_items.{file_format}", file_format)
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
