@@ -9,7 +9,7 @@ from pyspark.sql.functions import col
 from ledgerspark.functions.conditions import is_true
 from ledgerspark.functions.dates import due_date
 from ledgerspark.functions.money import MONEY
-from ledgerspark.joins import optional_join
+from ledgerspark.joins import optional_join, union_all
 from ledgerspark.operators import selection, settlements, tagging
 from ledgerspark.operators.ordering import SortedGroups
 from ledgerspark.sources.books import Books
@@ -40,13 +40,18 @@ def till_items(entries: DataFrame, books: Books) -> DataFrame:
     )
 
 
-def till_settlements(items: DataFrame, books: Books) -> DataFrame:
-    """The settlements that close the open receivables among `till_items`, per order and account."""
+def till_settlements(items: DataFrame, books: Books, earlier: DataFrame | None = None) -> DataFrame:
+    """The settlements that the books need to close the open receivables among `till_items`.
+
+    Those of `earlier` runs that are not in the books yet stay as they are, and only the rest is matched.
+    """
+    pair = ["debit_item_id", "credit_item_id"]
+    pending = [] if earlier is None else [earlier.join(books.settlements, [*pair, "amount"], "left_anti")]
     receivable = books.setup.accounts.where(col("internal_type") == "receivable")
     owed = books.setup.on_accounts(items.where(col("billed") & ~is_true("reconciled")), receivable)
-    still_open = settlements.with_residuals(owed, books.settlements)
+    still_open = settlements.with_residuals(owed, union_all(books.settlements, *pending))
     matched = match_oldest_first(still_open, ["order_id", "account_key", "branch_key"])
-    return matched.select("debit_item_id", "credit_item_id", "order_id", "amount", "max_date", "branch_key")
+    return union_all(matched.select(*pair, "order_id", "amount", "max_date", "branch_key"), *pending)
 
 
 def match_oldest_first(items: DataFrame, group: Sequence[str]) -> DataFrame:

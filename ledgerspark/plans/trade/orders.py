@@ -98,8 +98,9 @@ def settle_till_orders(spark: SparkSession, data_dir: DataDir, output: str | Non
     items = materialize(tills.till_items(entries, books))
 
     def settle() -> DataFrame:
-        matched = tills.till_settlements(items, books)
-        store.table("till_settlements", "debit_item_id", "credit_item_id").insert(matched)
+        table = store.table("till_settlements", "debit_item_id", "credit_item_id")
+        matched = tills.till_settlements(items, books, table.read_if_exists())
+        table.insert(matched)
         return matched
 
     return concurrently(

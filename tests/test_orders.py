@@ -10,7 +10,7 @@ import pytest
 from ledgerspark import Store
 from ledgerspark.operators.tills import match_oldest_first
 from ledgerspark.plans.trade import orders
-from tests.builders import company, entry, ledger, line
+from tests.builders import add_file, company, entry, ledger, line
 from tests.comparing import rows
 
 
@@ -64,6 +64,16 @@ def test_a_till_orders_records_are_stored_under_the_tills_branch(spark, books_di
     assert rows(store.read("till_settlements")) == [(101, 201, 1, 4, date(2024, 5, 10), "south")]
 
 
+def test_a_back_dated_receipt_gets_only_what_an_earlier_run_left_open(spark, books_dir, output):
+    sold, paid = entry(1, line("receivable", 9), order_id=1), entry(2, line("receivable", -4), order_id=1)
+    data = books_dir(**ledger(sold, paid), trade_orders=[order(1, "pos")])
+    orders.settle_till_orders(spark, data, output)
+    for name, records in ledger(entry(3, line("receivable", -8), order_id=1, posting_date="2024-01-01")).items():
+        add_file(data, name, records)
+    orders.settle_till_orders(spark, data, output)
+    assert rows(Store(spark, output).read("till_settlements"), "credit_item_id", "amount") == [(201, 4), (301, 5)]
+
+
 @pytest.mark.parametrize(("keep_line_measure", "move"), [(False, (20, "piece")), (True, (2.5, "box"))])
 @pytest.mark.parametrize(
     ("job", "kind", "destination", "table"),
