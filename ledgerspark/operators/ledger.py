@@ -41,16 +41,32 @@ def general_ledger(books: Books, scope: Scope, periods: Sequence[Period]) -> Dat
     The ledger is read once for any number of periods. It is summed per stretch of days between two period
     boundaries, and only those few sums are handed out to the sections.
     """
-    posted_on = col("posting_date")
-    passed = [posted_on >= day(start) for period in periods for start in (period.fiscal_year_start, period.start)]
-    passed += [posted_on > day(period.end) for period in periods]
-    stretch = sum(boundary.cast("int") for boundary in passed)
     items = selection.journal_items(books, scope, Period(end=max(period.end for period in periods)))
     stretches = (
         translated(items, books.setup)
-        .groupBy("company_key", "account_key", stretch)
-        .agg(F.max(posted_on).alias("posting_date"), *totals(*_MEASURES))
+        .groupBy("company_key", "account_key", _stretch_number(periods))
+        .agg(F.max("posting_date").alias("posting_date"), *totals(*_MEASURES))
     )
+    latest = F.max(F.when(col("section") == "sum", col("posting_date")))
+    return (
+        books.setup.with_account(stretches, "carries_forward")
+        .select(F.inline(_sections(periods)), "posting_date", *_MEASURES)
+        .where(col("section").isNotNull())
+        .groupBy("period_number", "section", "group_key")
+        .agg(latest.alias("max_date"), *totals(*_MEASURES))
+    )
+
+
+def _stretch_number(periods: Sequence[Period]) -> Column:
+    """How many period boundaries lie before an item. Items that agree on that fall into the same sections."""
+    starts = {start for period in periods for start in (period.fiscal_year_start, period.start)}
+    passed = [col("posting_date") >= day(start) for start in sorted(starts)]
+    passed += [col("posting_date") > day(period.end) for period in periods]
+    return sum(boundary.cast("int") for boundary in passed)
+
+
+def _sections(periods: Sequence[Period]) -> Column:
+    """A list of all sections, with null for those into which a row does not fall."""
 
     def section(number: int, name: str, key: str, condition: Column) -> Column:
         fields = F.lit(number).alias("period_number"), F.lit(name).alias("section"), col(key).alias("group_key")
@@ -62,13 +78,7 @@ def general_ledger(books: Books, scope: Scope, periods: Sequence[Period]) -> Dat
         counts = _stays_on_account(period) & period.with_history.contains()
         sections.append(section(number, "sum", "account_key", counts))
         sections.append(section(number, "initial_balance", "account_key", counts & period.starts_after()))
-    return (
-        books.setup.with_account(stretches, "carries_forward")
-        .select(F.inline(F.array(*sections)), "posting_date", *_MEASURES)
-        .where(col("section").isNotNull())
-        .groupBy("period_number", "section", "group_key")
-        .agg(F.max(F.when(col("section") == "sum", posted_on)).alias("max_date"), *totals(*_MEASURES))
-    )
+    return F.array(*sections)
 
 
 def trial_balance(

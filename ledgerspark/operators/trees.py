@@ -15,6 +15,9 @@ from pyspark.sql.functions import col
 from ledgerspark.joins import union_all
 from ledgerspark.workspace import materialize
 
+# Up to this size a tree is quicker to walk as one list than to climb in passes.
+FEW_NODES = 500
+
 
 class _Climb(NamedTuple):
     """`nodes` with what each has found up to its root; `jumps[k]` pairs nodes with the one 2**k above."""
@@ -81,7 +84,7 @@ def subtree_totals(links: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def ancestors_of_few(links: DataFrame) -> DataFrame:
-    """Each `node` and `ancestor` of a tree that is known to be small, without any passes or stored steps."""
+    """Each `node` and `ancestor` of a tree of at most `FEW_NODES`, without any passes or stored steps."""
     listed = links.agg(F.collect_list(F.struct("node", "parent")).alias("links")).withColumn("link", F.explode("links"))
     path = path_in_list(col("links"), col("link"), "node", "parent")
     return listed.select(F.explode(path["node"]).alias("ancestor"), "link.node")

@@ -3,9 +3,8 @@
 import pytest
 
 from ledgerspark import Books, Period, Scope
-from ledgerspark.operators import selection, visibility
+from ledgerspark.operators import selection, trees, visibility
 from ledgerspark.plans.controls.access import visible_dimensions
-from ledgerspark.sources.setup import Setup
 from tests.builders import company, entry, ledger, line, other_company, unit, write_books
 from tests.comparing import query, rows
 
@@ -103,10 +102,10 @@ def test_a_member_sees_the_orders_of_their_current_branch_only(books):
     }
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10**7])
-def test_budgets_are_seen_down_the_company_tree_whatever_the_size_of_the_setup(books, broadcast_limit):
-    setup = Setup(books.load, broadcast_limit)
-    assert ids(visibility.by_company(books.budgets, setup, "cousin"), "budget_id") == [1, 2, 3]
+@pytest.mark.parametrize("few_nodes", [0, 500])
+def test_budgets_are_seen_down_the_company_tree_whatever_its_size(books, monkeypatch, few_nodes):
+    monkeypatch.setattr(trees, "FEW_NODES", few_nodes)
+    assert ids(visibility.by_company(books.budgets, books.setup, "cousin"), "budget_id") == [1, 2, 3]
 
 
 def test_an_earlier_selection_replaces_the_users_defaults(spark, messy_dir):
