@@ -49,13 +49,19 @@ class SortedGroups:
 
         in_piece = Window.partitionBy(*self._piece).orderBy(*self.order)
         frames = {name: in_piece.rowsBetween(*(_ALL_ROWS if name in totals else _ROWS_SO_FAR)) for name in aggregates}
-        slices = self.rows.repartitionById(max(1, len(self.rows.inputFiles())), "slice_no")
-        local = slices.withColumns({name: value.over(frames[name]) for name, value in aggregates.items()})
+        slice_count = max(1, len(self.rows.inputFiles()))
+        local = (
+            self.rows.repartitionById(slice_count, "slice_no")
+            .withColumns({name: value.over(frames[name]) for name, value in aggregates.items()})
+            .withColumns({name: or_zero(name) for name in (*sums, *totals)})
+        )
+        if slice_count == 1:
+            return local.drop("slice_no")
 
         pieces = self.rows.groupBy(*self._piece).agg(*(value.alias(name) for name, value in aggregates.items()))
         # Only the first and last group of a slice can be cut, so at most two rows per slice are broadcast.
         carried = F.broadcast(self._from_other_pieces(pieces, sums, maxima, totals))
-        combined = {name: or_zero(name) + or_zero(f"carried.{name}") for name in (*sums, *totals)}
+        combined = {name: col(name) + or_zero(f"carried.{name}") for name in (*sums, *totals)}
         combined |= {name: F.greatest(name, f"carried.{name}") for name in maxima}
         return null_safe_join(local, carried, self._piece, "left").withColumns(combined).drop("slice_no", "carried")
 
