@@ -85,29 +85,36 @@ def job_arguments(job: Job, given: argparse.Namespace) -> dict[str, Any]:
             arguments[option.name] = getattr(given, option.name)
     if "period" in arguments:
         arguments["period"] = dataclasses.replace(given.period, first_fiscal_month=given.first_fiscal_month)
-    if "output" in inspect.signature(job).parameters:
-        arguments["output"] = given.output
     return arguments
 
 
+def _run(job: Job, given: argparse.Namespace) -> None:
+    arguments = job_arguments(job, given)
+    spark = build_session(f"ledgerspark {given.job}")
+    store = Store(spark, given.output)
+    stores_tables = "output" in inspect.signature(job).parameters
+    if stores_tables:
+        arguments["output"] = store.path
+    result = job(spark, given.data, **arguments)
+    if given.output and not stores_tables:
+        result = store.publish(given.job, result)
+    if given.export:
+        store.publish(f"{given.job}_{given.export}", result, Layout(given.export))
+    if given.show:
+        result.show(given.show, truncate=40)
+    if stores_tables or given.output:
+        print(f"The tables are in {store.path}", file=sys.stderr)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The result of a job that stores nothing itself is stored under its name in `--output`."""
     parser = build_parser()
     given = parser.parse_args(argv)
     if given.export and not given.output:
         parser.error("--export needs --output")
-    job = catalogue()[given.job]
     try:
-        arguments = job_arguments(job, given)
-        spark = build_session(f"ledgerspark {given.job}")
-        result = job(spark, given.data, **arguments)
+        _run(catalogue()[given.job], given)
     except (FileNotFoundError, ValueError) as error:
         print(f"ledgerspark: {error}", file=sys.stderr)
         return 2
-    if given.output and "output" not in arguments:
-        result = Store(spark, given.output).publish(given.job, result)
-    if given.export:
-        Store(spark, given.output).publish(f"{given.job}_{given.export}", result, Layout(given.export))
-    if given.show:
-        result.show(given.show, truncate=40)
     return 0

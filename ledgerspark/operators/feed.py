@@ -113,8 +113,12 @@ def daily_fault_counts(messages: DataFrame, setup: Setup) -> DataFrame:
         F.to_date("sent_at").alias("sent_date"),
         *(is_true(broken).alias(name) for name, broken in faults.items()),
     )
+    # A stream does not combine repeats before it shuffles. Dropping them per input split first keeps a flood of
+    # one message from meeting in one task.
     return (
-        flags.dropDuplicates(["message_id"])
+        flags.withColumn("split", F.spark_partition_id())
+        .dropDuplicates(["message_id", "split"])
+        .dropDuplicates(["message_id"])
         .groupBy("company_key", "sent_date")
         .agg(F.count("*").alias("message_count"), *(F.count_if(name).alias(f"{name}_count") for name in faults))
     )

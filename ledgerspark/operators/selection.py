@@ -14,6 +14,19 @@ from ledgerspark.sources.books import Books
 from ledgerspark.sources.setup import Setup
 
 PARTNER_ACCOUNT_TYPES = ("receivable", "payable")
+# The columns of an item that `journal_items` may look at.
+FILTERED_COLUMNS = (
+    "entry_id",
+    "posting_date",
+    "company_key",
+    "journal_key",
+    "account_key",
+    "branch_key",
+    "unit_key",
+    "partner_id",
+    "analytic_key",
+    "tag_keys",
+)
 DATE_MODES = ("strict", "opening", "carry", "maturity")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.operators import balances, budgets, settlements
+from ledgerspark.operators import balances, budgets, selection, settlements
 from ledgerspark.plans.defaults import TAGGED
 from ledgerspark.scope import Scope
 from ledgerspark.sources.books import Books, DataDir, read_stream
@@ -26,7 +26,9 @@ def stream_account_balances(
         table.upsert(balances.changed_years(table.read_if_exists(), arrived, batch_id))
 
     items = read_stream(spark, data_dir, "journal_items", pace.files_per_batch)
-    return run(items.drop("memo", "analytic_lines"), "append", write, [table], pace).drop("batch_id")
+    # Spark cannot see which columns a batch function uses, so they are picked here for the scan to skip the rest.
+    narrow = items.select(*selection.FILTERED_COLUMNS, "balance")
+    return run(narrow, "append", write, [table], pace).drop("batch_id")
 
 
 def stream_open_residuals(

@@ -25,7 +25,8 @@ def arguments(command: str) -> dict:
 def test_without_options_every_job_gets_its_own_defaults():
     for name, job in JOBS.items():
         _, _, *parameters = inspect.signature(job).parameters.values()
-        assert arguments(name) == {parameter.name: parameter.default for parameter in parameters}, name
+        defaults = {parameter.name: parameter.default for parameter in parameters if parameter.name != "output"}
+        assert arguments(name) == defaults, name
 
 
 def test_options_become_typed_arguments():
