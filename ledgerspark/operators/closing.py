@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from ledgerspark.functions.conditions import first_broken, is_true, sole_value
+from ledgerspark.functions.conditions import first_broken, is_outside, is_true, sole_value
 from ledgerspark.functions.dates import day, midnight, posting_year
 from ledgerspark.joins import rebalanced, union_all
 from ledgerspark.operators import bank
 from ledgerspark.operators.journals import UNNUMBERED
 from ledgerspark.operators.ledger_lines import declared_columns, generated_key, source_key
 from ledgerspark.operators.ordering import SortedGroups
+from ledgerspark.operators.tagging import TAGS
 from ledgerspark.scope import Period
 from ledgerspark.sources import schemas
 from ledgerspark.sources.books import Books
@@ -56,9 +57,11 @@ def unbookable(lines: DataFrame, setup: Setup) -> DataFrame:
         "no_posting_date": col("posting_date").isNull(),
         "no_journal": col("journal_key").isNull(),
         "unknown_account": col("is_known").isNull(),
+        "foreign_unit": is_outside("unit_key", "company_units"),
         "missing_unit": col("self_balanced") & col("unit_key").isNull(),
     }
-    checked = setup.with_company(setup.join(lines, known, ("company_key", "account_key")), "self_balanced")
+    checked = setup.join(lines, known, ("company_key", "account_key"))
+    checked = setup.with_company(checked, "self_balanced", "company_units")
     return checked.select("entry_key", first_broken(rules).alias("reason")).where(col("reason").isNotNull())
 
 
@@ -111,19 +114,29 @@ def closed_entries(
 
 
 def _updated_entries(books: Books, accepted: DataFrame, new_lines: DataFrame, links: DataFrame) -> DataFrame:
-    """The existing headers with their new date and payment state, and whether they are `posted_now`."""
-    registered = new_lines.where(col("origin") == "payment").select("entry_id").distinct()
+    """The existing headers with their new date and payment state, and whether they are `posted_now`.
+
+    A payment that has just got its lines takes their branch, and their unit unless they span several.
+    """
+    registered = (
+        new_lines.where(col("origin") == "payment")
+        .groupBy("entry_id")
+        .agg(F.struct(*(sole_value(tag).alias(tag) for tag in TAGS)).alias("line_tags"))
+    )
+    paid = bank.paid_invoices(links.join(accepted, "entry_id", "left_semi"))
     marked = (
         books.setup.with_journal(books.entries, "post_at_bank_rec")
         .join(accepted.select("entry_id", col("posting_date").alias("accepted_date")), "entry_id", "left")
-        .join(registered.withColumn("is_registered", F.lit(True)), "entry_id", "left")
-        .join(bank.paid_invoices(links).withColumn("is_paid", F.lit(True)), "entry_id", "left")
+        .join(registered, "entry_id", "left")
+        .join(paid.withColumn("is_paid", F.lit(True)), "entry_id", "left")
     )
+    is_registered = col("line_tags").isNotNull()
     return marked.withColumns(
         {
-            "posted_now": col("accepted_date").isNotNull() | (col("is_registered") & ~_waits_for_bank()),
+            "posted_now": col("accepted_date").isNotNull() | (is_registered & ~_waits_for_bank()),
             "posting_date": F.coalesce("accepted_date", "posting_date"),
             "payment_state": F.when(col("is_paid"), "paid").otherwise(col("payment_state")),
+            **{tag: F.when(is_registered, col(f"line_tags.{tag}")).otherwise(col(tag)) for tag in TAGS},
         }
     )
 

@@ -80,9 +80,12 @@ def period_close(
 ) -> DataFrame:
     """Close a period: post what is open, audit the outcome, and write all statements from the updated ledger.
 
-    Drafts, requested payments, expense sheets and bank lines dated by the period's end are posted or listed
-    with a reason. Every table is committed by itself in the `close_folder`, so a run that was stopped goes on
-    where it was. Later jobs see the closed books if they are given that folder ahead of the input folder.
+    Drafts, requested payments, expense sheets and bank lines dated by the period's end are posted. Those that
+    cannot be are in `validated_drafts` and `rejected_documents`, with the reason.
+
+    Every table is committed by itself in the `close_folder`, so a run that was stopped goes on where it was; the
+    input must not change in between. Later jobs see the closed books if they are given that folder ahead of the
+    input folder.
 
     Returns one row per table that was written, with its step, row count and control totals.
     """

@@ -28,20 +28,15 @@ def example(spark, tmp_path_factory):
     """The input and output folders of a small quarter that has been closed."""
     waiting = {"entry_state": "draft", "journal_key": "slow_bank", "payment_type": "inbound"}
     request = {"payment_type": "outbound", "payment_amount": 40, "destination_account": "payable", "invoice_ids": [2]}
+    invoice = {"entry_type": "out_invoice", "payment_state": "in_payment"}
+    bill = {"entry_state": "draft", "unit_key": "trade", "entry_name": "/", "payment_state": "in_payment"}
     entries = ledger(
-        entry(1, line("receivable", 100, partner_id=7), line("sales", -100), entry_type="out_invoice"),
-        entry(
-            2,
-            line("costs", 40, None),
-            line("payable", -40, None),
-            entry_state="draft",
-            unit_key="trade",
-            entry_name="/",
-        ),
+        entry(1, line("receivable", 100, partner_id=7), line("sales", -100), **invoice),
+        entry(2, line("costs", 40, None), line("payable", -40, None), **bill),
         entry(3, entry_state="draft", journal_key="main_bank", **request),
-        entry(4, line("bank", 9), line("sales", -8), entry_state="draft"),
+        entry(4, line("bank", 9), line("sales", -8), invoice_ids=[2], **waiting),
         entry(5, line("bank", 3), line("sales", -3), entry_state="draft", posting_date="2024-07-01"),
-        entry(6, line("bank", 20), line("sales", -20), **waiting),
+        entry(6, line("bank", 20), line("sales", -20), invoice_ids=[1], **waiting),
         entry(7, line("bank", 2000), line("sales", -2000), **waiting),
     )
     claim = {
@@ -64,6 +59,7 @@ def example(spark, tmp_path_factory):
         bank_lines=[
             bank_line(1, 100, {"match_kind": "counterpart", "item_id": 101, "credit": 100}),
             bank_line(2, 20, {"match_kind": "payment", "item_id": 601}),
+            bank_line(3, 9, {"match_kind": "payment", "item_id": 401}),
         ],
     )
     period_close(spark, data, output=f"{folder}/output")
@@ -170,3 +166,13 @@ def test_the_close_keeps_every_item_and_adds_only_balanced_lines(cluster_like, m
     columns = ("item_id", "account_key", "balance")
     assert rows(store.read("journal_items"), *columns) == rows(given, *columns) + rows(new, *columns)
     assert rows(new.groupBy("entry_id").agg(F.sum("balance")).drop("entry_id").distinct()) == [(0,)]
+
+
+def test_the_close_brings_in_no_violation_of_its_own(messy_dir, messy_close):
+    before = query(messy_dir, sql_definition(audit_ledger))[1]
+    assert set(rows(messy_close[0].read("ledger_violations"))) - set(before) == set()
+
+
+def test_an_invoice_is_not_paid_by_a_payment_that_cannot_be_posted(spark, example):
+    states = dict(rows(Store(spark, example[1]).read("journal_entries"), "entry_id", "payment_state"))
+    assert (states[1], states[2]) == ("paid", "in_payment")
