@@ -24,6 +24,11 @@ STARTUP_DEFAULTS = {
 }
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def apply_defaults(spark: SparkSession) -> None:
     """Set the runtime options that the cluster has left unset. None of them changes a result."""
     for name, value in RUNTIME_DEFAULTS.items():

@@ -1,10 +1,12 @@
 """Running a stream into tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.session import is_single_machine
 from ledgerspark.sources.tables import Table
 
 
@@ -50,7 +52,8 @@ def run(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
-    query = writer.foreachBatch(on_batch).start()
+    with _state_sized_to_machine(main.spark):
+        query = writer.foreachBatch(on_batch).start()
     try:
         query.awaitTermination()
     finally:
@@ -58,3 +61,20 @@ def run(
     if not main.exists():
         write(main.spark.createDataFrame([], rows.schema), -1)
     return main.read()
+
+
+@contextmanager
+def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """While a stream starts on a single machine, use one shuffle partition per core unless a number is set.
+
+    A stream keeps a state store per shuffle partition and never merges them, and Spark's default is 200.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    applies = is_single_machine(spark) and spark.conf.get(setting, None) is None
+    if applies:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if applies:
+            spark.conf.unset(setting)

@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -58,6 +59,15 @@ def test_a_stream_whose_first_file_has_not_come_gives_an_empty_table(spark, mess
     assert stream_open_residuals(spark, [str(tmp_path), messy_dir]).isEmpty()
 
 
+def test_state_is_sized_to_the_machine_and_the_session_is_left_as_it_was(spark, messy_dir, output):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    stream_open_residuals(session, messy_dir, output=output)
+    stores = Path(output, "open_residuals/_checkpoint/state/0").glob("[0-9]*")
+    assert len(list(stores)) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_a_running_stream_sees_entries_that_come_after_its_start(spark, books_dir, output):
     def wait_for_balance(expected):
         deadline = time.monotonic() + 120
