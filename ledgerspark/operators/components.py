@@ -5,30 +5,21 @@ neighbour, or itself, with the lowest hash. Each pass removes a constant share o
 ids, and a component that has become one node drops out.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from ledgerspark.workspace import materialize
 
-# A remainder of this many edges takes a few megabytes, and less time to finish than a pass takes to start.
-SMALL_REMAINDER = 100_000
-
 
-def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between bigint nodes `a` and `b`: each `node`, and one node of its `component` as label."""
     merges: list[DataFrame] = []
-    remaining = None
-    while remaining is None or remaining > small_remainder:
+    while not merges or not edges.isEmpty():
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
-        remaining = edges.count()
 
-    labels = _label_remainder(edges) if remaining else merges.pop()
+    labels = merges.pop()
     for merge in reversed(merges):
         later = labels.select(col("node").alias("component"), col("component").alias("final"))
         labels = merge.join(later, "component", "left").select(
@@ -56,20 +47,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     ends = ("merged_a", "merged_b")
     between = edges.where(col("merged_a") != col("merged_b"))
     return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label the nodes of a contracted graph whose edges have been counted and are few."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        nodes, ends = np.unique(np.concatenate([table["a"], table["b"]]), return_inverse=True)
-        a, b = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

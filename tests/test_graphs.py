@@ -57,8 +57,7 @@ def partition(labelled):
     return sorted(map(sorted, members.values()))
 
 
-@pytest.mark.parametrize("small_remainder", [0, 50, 100_000])
-def test_components_of_chains_stars_loops_and_repeated_edges(spark, small_remainder):
+def test_components_of_chains_stars_loops_and_repeated_edges(spark):
     chance = random.Random(3)
     edges = [(node, node + 1) for node in range(150)]
     edges += [(-1, node) for node in range(1000, 1200)] + [(5000, 5000), (6000, 6001), (6001, 6000)]
@@ -68,6 +67,6 @@ def test_components_of_chains_stars_loops_and_repeated_edges(spark, small_remain
         old, new = labels[a], labels[b]
         labels = {node: new if label == old else label for node, label in labels.items()}
 
-    found = rows(connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), small_remainder))
+    found = rows(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")))
     assert len(found) == len(labels)
     assert partition(found) == partition(labels.items())
