@@ -169,7 +169,9 @@ class Texts:
 
 def text_cuts(column: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
     """Row ranges that hold at most `max_bytes` of whole texts, or one longer text."""
-    return bounded_cuts(np.diff(Texts.of(column).offsets) + _ROW_BYTES, max_bytes)
+    yield from bounded_cuts(np.diff(Texts.of(column).offsets) + _ROW_BYTES, max_bytes)
+    # Python workers outlive their tasks, and would otherwise each hold on to their peak.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(
