@@ -6,7 +6,8 @@ joined back to the block and laid out by position. A word leaves a block once ho
 no word is a hot key, and everything travels in compressed columns instead of one row per pre-token.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +35,16 @@ from ledgerspark.llm.vocabulary import Vocabulary, pre_tokens
 
 _BLOCK = "block bigint, doc_ids array<bigint>, word_counts binary, positions binary, words binary, routes binary"
 _PARCEL = "block bigint, bucket int, payload binary"
+_FORMS = {"ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 8 * MEGABYTE) -> DataFrame:
-    """`doc_id` and the token `ids` of its whole text, without special tokens.
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, forms: Sequence[str] = ("ids",), block_bytes: int = 8 * MEGABYTE
+) -> DataFrame:
+    """`doc_id` and the tokens of its whole text, without special tokens, in a column for each of the `forms`.
+
+    These are `ids`, a list; `packed_ids`, the same as little-endian 32-bit integers; and `decoded`, which is what
+    `decode` makes of the ids, without their making a second trip to Python.
 
     There is one row for each input row, also where ids are null or repeat; other columns are left behind. A null
     or empty text has no ids. A task holds one block, or one longer text, and its share of the distinct words,
@@ -52,8 +59,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 8 * MEGAB
 
     words = blocks.mapInArrow(_parcel_words, _PARCEL).repartitionById(buckets, "bucket")
     ids = words.mapInArrow(lambda batches: _encode_distinct(batches, vocabulary), _PARCEL)
-    joined = blocks.groupBy("block").cogroup(ids.groupBy("block"))
-    return joined.applyInArrow(_reassemble, "doc_id bigint, ids array<int>")
+    token_bytes = vocabulary.token_bytes
+    converters = {"ids": lambda lists: lists, "packed_ids": _packed, "decoded": partial(_joined, token_bytes)}
+
+    def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+        lists = _reassemble(block, answers)
+        return pa.table({"doc_id": block["doc_ids"][0].values} | {form: converters[form](lists) for form in forms})
+
+    schema = ", ".join(["doc_id bigint", *(f"{form} {_FORMS[form]}" for form in forms)])
+    return blocks.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(finish, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -64,16 +78,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     token_bytes = vocabulary.token_bytes
 
-    def join_bytes(lists: pa.Array) -> pa.Array:
-        offsets, ids = flattened(lists)
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes)))
-        pieces = list_array(offsets, token_bytes.take(pc.if_else(known, ids, None)))
-        return pc.binary_join(pieces, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
-
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        cuts = bounded_cuts(np.diff(flattened(lists)[0]), MEGABYTE)
-        return pa.concat_arrays([pa.array([], pa.binary()), *(join_bytes(lists[start:stop]) for start, stop in cuts)])
+        return _joined(token_bytes, lists)
 
     return encoded.withColumn("decoded", decoded("ids"))
 
@@ -128,7 +135,7 @@ def _encode_distinct(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary)
             yield _parcels(batch["block"][start:stop], batch["bucket"][start:stop], answers)
 
 
-def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
+def _reassemble(block: pa.Table, answers: pa.Table) -> pa.ListArray:
     """Put the ids of a block's words at their positions, and cut them into documents."""
     word_counts, positions, routes = (
         _unpack_integers(block[name][0].as_py()) for name in ("word_counts", "positions", "routes")
@@ -137,8 +144,23 @@ def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
     word_ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parcels])
     word_ids = word_ids.take(np.argsort(np.argsort(routes, kind="stable")))
     token_offsets, ids = flattened(word_ids.take(positions))
-    doc_ids = block["doc_ids"][0].values
-    return pa.table({"doc_id": doc_ids, "ids": list_array(token_offsets[offsets_of(word_counts)], ids)})
+    return list_array(token_offsets[offsets_of(word_counts)], ids)
+
+
+def _packed(lists: pa.ListArray) -> pa.Array:
+    offsets, ids = flattened(lists)
+    return binary_array(4 * offsets, ids.to_numpy().astype("<i4", copy=False).view(np.uint8)).cast(pa.binary())
+
+
+def _joined(token_bytes: pa.Array, lists: pa.ListArray) -> pa.Array:
+    """Look each id up in the token-byte table, and put each list's bytes together."""
+    parts = [pa.array([], pa.binary())]
+    for start, stop in bounded_cuts(np.diff(flattened(lists)[0]), MEGABYTE):
+        offsets, ids = flattened(lists[start:stop])
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes)))
+        pieces = list_array(offsets, token_bytes.take(pc.if_else(known, ids, None)))
+        parts.append(pc.binary_join(pieces, pa.scalar(b"", pa.large_binary())).cast(pa.binary()))
+    return pa.concat_arrays(parts)
 
 
 def _parcels(blocks: np.ndarray | pa.Array, buckets: np.ndarray | pa.Array, payloads: list[bytes]) -> pa.RecordBatch:

@@ -4,9 +4,6 @@ The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic
 Digests let two runs, or two systems, be compared without moving the texts.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
@@ -23,7 +20,6 @@ from ledgerspark.llm import (
     token_shards,
     toxicity,
 )
-from ledgerspark.llm.batches import flattened
 from ledgerspark.llm.corpus import text_bytes, text_or_empty
 from ledgerspark.llm.vocabulary import Vocabulary
 from ledgerspark.workspace import fresh_folder
@@ -40,26 +36,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that these decode to."""
-    vocabulary = Vocabulary.load(ranks_file)
-    return token_digests(bpe.encode(read_table(spark, data_dir), vocabulary), vocabulary).drop("ids")
-
-
-def token_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Encoded documents with `n_tokens`, `ids_sha256` of the ids as little-endian 32-bit, and `decoded_sha256`."""
+    encoded = bpe.encode(read_table(spark, data_dir), Vocabulary.load(ranks_file), ["packed_ids", "decoded"])
+    return encoded.select("doc_id", *token_digests())
 
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        offsets, ids = flattened(lists)
-        ids = ids.to_numpy().astype("<i4", copy=False)
-        return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:])], pa.string())
 
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
+def token_digests() -> list[Column]:
+    """For documents encoded as `packed_ids` and `decoded`: the number of tokens and a digest of either form."""
+    return [
+        (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "ids",
-    )
+    ]
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 200) -> DataFrame:
