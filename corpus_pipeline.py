@@ -47,8 +47,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row its `doc_id` and token `ids`, their number and their digests. A null text has no tokens."""
-    vocabulary = Vocabulary.load()
-    return token_digests(bpe.encode(docs, vocabulary), vocabulary)
+    encoded = bpe.encode(docs, Vocabulary.load(), ["ids", "packed_ids", "decoded"])
+    return encoded.select("doc_id", *token_digests(), "ids")
 
 
 STAGES = [
