@@ -36,6 +36,27 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """The session itself if it is set up for stream state, or else a copy that is. The caller's is not changed.
+
+    A stream keeps a state store for each shuffle partition and never merges them, so a single machine gets one for
+    each core instead of Spark's 200.
+    """
+    wanted = dict(RUNTIME_DEFAULTS)
+    if is_single_machine(spark):
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    missing = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
+    return session_with(spark, missing) if missing else spark
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the settings of a given one, and some more."""
+    copy = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def build_session(app_name: str = "ledgerspark", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Master and sizing come from the cluster or `settings`."""
     builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_DEFAULTS, **(settings or {})})

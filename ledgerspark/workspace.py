@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.session import is_single_machine
+from ledgerspark.session import is_single_machine, session_with
 from ledgerspark.sources.filesystem import locate
 
 Result = TypeVar("Result")
@@ -48,6 +48,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return step.read(rows.sparkSession)
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, and give the disk space of the shuffles that led to the rows back at once.
+
+    Spark would otherwise keep their files until it happens to collect its garbage.
+    """
+    spark, view = rows.sparkSession, f"step_{uuid.uuid4().hex}"
+    releasing = session_with(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    rows.createGlobalTempView(view)
+    try:
+        step = _Step(releasing.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"))
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    step.discard_at_exit()
+    return step.read(spark)
+
+
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like `materialize`, for one batch of a stream: the table is read in `spark`, and goes after the block."""
