@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from ledgerspark.workspace import materialize
+from ledgerspark.workspace import materialize_and_release
 
 # Tells rows apart even where `doc_id` is null or repeats. Rows share a key if they have the same id and text.
 ROW_KEY = ["key_id", "key_hash"]
@@ -57,13 +57,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Store the result of a large shuffle in the shared folder, and give the shuffle's disk space back.
-
-    Spark drops shuffle files once their plan is garbage, which it would otherwise notice only half-hourly.
-    """
-    stored = materialize(rows)
-    rows.sparkSession.sparkContext._jvm.System.gc()
-    return stored
+    """Store a step in the shared folder, where it outlives lost executors, and free the shuffles that made it."""
+    return materialize_and_release(rows)
 
 
 def first_numbers(rows: DataFrame, partition: str) -> DataFrame:
