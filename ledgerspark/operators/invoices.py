@@ -107,7 +107,7 @@ def invoice_breakdown(
     if chosen.entry_types:
         invoices = invoices.where(col("entry_type").isin(*chosen.entry_types))
     if chosen.partner_trees:
-        below = trees.ancestors(partner_links(books.partners)).where(col("ancestor").isin(*chosen.partner_trees))
+        below = trees.below(partner_links(books.partners), chosen.partner_trees)
         invoices = invoices.join(below, col("billed_partner_id") == col("node"), "left_semi")
 
     lines = invoice_lines(books, scope, period, invoices, ["entry_state", "user_key", "billed_partner_id"])

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from ledgerspark.functions.dates import day, month_start
-from ledgerspark.functions.money import or_zero, total, totals
+from ledgerspark.functions.money import TOTAL, or_zero, total, totals
 from ledgerspark.joins import union_all
 from ledgerspark.operators import selection, trees, visibility
 from ledgerspark.operators.currency import translated
 from ledgerspark.scope import Period, Scope
 from ledgerspark.sources.books import Books
+from ledgerspark.sources.setup import Setup
 
 RESULT_CLASSES = ("income", "expense")
 
@@ -64,17 +65,19 @@ def profit_and_loss(
 ) -> DataFrame:
     """Monthly income, expense and result per company and the columns `by`.
 
-    Months are shown from the one in which the period starts. `year_to_date` always counts from the start
-    of the fiscal year, also where the period starts later.
+    These count only the period's own days, also in a month that it covers in part. `year_to_date` always counts
+    from the start of the fiscal year.
     """
-    months = _results(books, scope, Period(period.fiscal_year_start, period.end), "company_key", *by, month_start())
+    groups = ("company_key", *by, month_start(), period.contains().alias("in_period"))
+    months = _results(books, scope, Period(period.fiscal_year_start, period.end), *groups)
     fiscal_year = F.year(F.add_months("month_start", 1 - period.first_fiscal_month))
     so_far = Window.partitionBy("company_key", *by, fiscal_year).orderBy("month_start")
     return (
         months.drop("item_count")
         .withColumn("net_result", col("income") - col("expense"))
         .withColumn("year_to_date", F.sum("net_result").over(so_far))
-        .where(col("month_start") >= day(period.start.replace(day=1)))
+        .where("in_period")
+        .drop("in_period")
     )
 
 
@@ -141,32 +144,37 @@ def financial_statement(
         *(total(side, sides_of.contains()).alias(side) for side in sides),
     )
 
-    lines = _lines_with_paths(selection.in_companies(setup.nested, scope))
-    by_condition = F.array_contains("matched_lines", col("line_key"))
-    by_prefix = F.exists("code_prefixes", lambda prefix: col("account_code").startswith(prefix))
-    selects = F.when(col("line_key").isin(list(conditions)), by_condition).otherwise(by_prefix)
-    own = setup.join(setup.with_account(sums, "account_code"), lines, "company_key", "inner").where(selects)
-    return setup.join(lines, _rolled_up(own, list(columns), sides), "line_key").select(
+    lines = selection.in_companies(setup.nested, scope).select("company_key", F.inline("report_lines"))
+    measures = [*sides, *columns]
+    own = _selected(setup.with_account(sums, "account_code"), lines, list(conditions), setup)
+    values = own.groupBy(col("line_key").alias("node")).agg(*totals(*measures))
+    links = lines.withColumnsRenamed({"line_key": "node", "parent_key": "parent", "line_sign": "sign"})
+    return trees.signed_totals(links, values, list(columns)).select(
         "company_key",
-        "line_key",
+        col("node").alias("line_key"),
         "title",
-        (F.array_size("path") - 1).alias("line_depth"),
-        *(or_zero(name).alias(name) for name in (*sides, *columns)),
+        col("depth").alias("line_depth"),
+        *(col(name).cast(TOTAL) for name in measures),
     )
 
 
-def _lines_with_paths(companies: DataFrame) -> DataFrame:
-    """The companies' report lines, each with its `path`: itself and then the lines above it."""
-    path = trees.path_in_list(col("report_lines"), col("line"), "line_key", "parent_key")
-    return companies.withColumn("line", F.explode("report_lines")).select("company_key", "line.*", path.alias("path"))
+def _selected(sums: DataFrame, lines: DataFrame, conditional: Sequence[str], setup: Setup) -> DataFrame:
+    """Each account's sums once for each `line_key` that selects them, by its condition or by a prefix of the code.
 
+    An account offers every prefix of its code, which makes "starts with" an equi-join.
+    """
 
-def _rolled_up(own: DataFrame, signed: Sequence[str], unsigned: Sequence[str]) -> DataFrame:
-    """Hand each line's own amounts to every line on its path. The `signed` take each sign on the way."""
-    signs_so_far = F.slice("path.line_sign", 1, col("hops") + 1)
-    sign = F.aggregate(signs_so_far, F.lit(1), lambda product, factor: product * factor)
-    return (
-        own.select(*signed, *unsigned, "path", F.posexplode("path.line_key").alias("hops", "line_key"))
-        .groupBy("line_key")
-        .agg(*(total(col(name) * sign).alias(name) for name in signed), *totals(*unsigned))
+    def offer(is_condition: bool, text: Column) -> Column:
+        return F.struct(F.lit(is_condition).alias("is_condition"), text.alias("text"))
+
+    prefixes = F.transform(F.sequence(F.lit(0), F.length("account_code")), lambda size: F.left("account_code", size))
+    offered = F.concat(
+        F.transform(prefixes, lambda prefix: offer(False, prefix)),
+        F.transform("matched_lines", lambda key: offer(True, key)),
+    )
+    wanted = F.when(col("line_key").isin(conditional), F.array(offer(True, col("line_key")))).otherwise(
+        F.transform("code_prefixes", lambda prefix: offer(False, prefix))
     )
+    selectors = lines.select("company_key", "line_key", F.inline(wanted))
+    matches = sums.select("*", F.inline(offered)).join(setup.small(selectors), ["company_key", "is_condition", "text"])
+    return matches.drop("is_condition", "text").distinct()

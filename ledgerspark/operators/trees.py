@@ -5,6 +5,7 @@ A node whose parent is null or not in the table is a root. Trees are climbed by
 log2(d) joins.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -12,12 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from ledgerspark.functions.money import or_zero
 from ledgerspark.joins import union_all
 from ledgerspark.workspace import materialize
 
-# Up to this size a tree is quicker to walk as one list than to climb in passes.
-FEW_NODES = 500
-
 
 class _Climb(NamedTuple):
     """`nodes` with what each has found up to its root; `jumps[k]` pairs nodes with the one 2**k above."""
@@ -69,33 +68,51 @@ def roots(links: DataFrame, inherit: Sequence[str] = ()) -> DataFrame:
     return climbed.select("*", "found.hops", "found.root").drop("found")
 
 
+def below(links: DataFrame, tops: Sequence[object]) -> DataFrame:
+    """Each `node` that is one of `tops` or lies below one."""
+    climbed = _climb(links.select("node", "parent"), col("node").isin(list(tops)), operator.or_)
+    return climbed.nodes.where("found").select("node")
+
+
 def subtree_totals(links: DataFrame, values: DataFrame) -> DataFrame:
     """Sum every column of `values` but `node` over each node and all nodes below it.
 
-    Each pass hands the sums so far up by twice the last distance, so no pair of a node and its ancestor is
-    ever listed. Nodes without any values in their subtree give no row.
+    Nodes without any values in their subtree give no row.
     """
-    measures = [name for name in values.columns if name != "node"]
-    for jump in _climb(links.select("node", "parent"), F.lit(True), lambda lower, upper: lower).jumps:
-        receivers = F.explode(F.array("node", "above")).alias("node")
-        handed = values.join(jump, "node", "left").select(receivers, *measures).where(col("node").isNotNull())
-        values = handed.groupBy("node").agg(*(F.sum(name).alias(name) for name in measures))
-    return values.join(links, "node", "left_semi")
+    climbed = _climb(links.select("node", "parent"), F.lit(True), lambda lower, upper: lower)
+    return _handed_up(values, climbed).join(links, "node", "left_semi")
 
 
-def ancestors_of_few(links: DataFrame) -> DataFrame:
-    """Each `node` and `ancestor` of a tree of at most `FEW_NODES`, without any passes or stored steps."""
-    listed = links.agg(F.collect_list(F.struct("node", "parent")).alias("links")).withColumn("link", F.explode("links"))
-    path = path_in_list(col("links"), col("link"), "node", "parent")
-    return listed.select(F.explode(path["node"]).alias("ancestor"), "link.node")
+def signed_totals(links: DataFrame, values: DataFrame, signed: Sequence[str]) -> DataFrame:
+    """The nodes, each with a `sign` of 1 or -1, with their `depth` and the `subtree_totals` of `values` or 0.
 
+    In the `signed` columns a node is worth its sign times the sum of its own value and its children. The signs
+    between two nodes multiply to the product of their two paths to the root, so plain sums suffice.
+    """
 
-def path_in_list(records: Column, record: Column, key: str, parent: str) -> Column:
-    """For a small tree held in one list: the record followed by its ancestors, nearest first."""
-
-    def step(path: Column, _: Column) -> Column:
-        wanted = F.element_at(path, -1)[parent]
-        above = F.filter(records, lambda other: other[key] == wanted)
-        return F.when(wanted.isNull(), path).otherwise(F.concat(path, above))
+    def stretch(length: Column, sign: Column) -> Column:
+        return F.struct(length.alias("length"), sign.alias("sign"))
 
-    return F.aggregate(records, F.filter(records, lambda other: other[key] == record[key]), step)
+    def extend(lower: Column, upper: Column) -> Column:
+        return stretch(lower["length"] + upper["length"], lower["sign"] * upper["sign"])
+
+    climbed = _climb(links, stretch(F.lit(1), col("sign")), extend)
+    turned = {name: col(name) * col("found.sign") for name in signed}
+    at_root = values.join(climbed.nodes, "node").withColumns(turned).select(values.columns)
+    totals = climbed.nodes.join(_handed_up(at_root, climbed), "node", "left").withColumns(turned)
+    measures = (name for name in values.columns if name != "node")
+    return totals.select(
+        *(name for name in links.columns if name != "parent"),
+        (col("found.length") - 1).alias("depth"),
+        *(or_zero(col(name) * col("sign") if name in signed else name).alias(name) for name in measures),
+    )
+
+
+def _handed_up(values: DataFrame, climbed: _Climb) -> DataFrame:
+    """Each pass hands the sums so far up by twice the last distance, so no node is paired with all its ancestors."""
+    measures = [name for name in values.columns if name != "node"]
+    for jump in climbed.jumps:
+        receivers = F.explode(F.array("node", "above")).alias("node")
+        handed = values.join(jump, "node", "left").select(receivers, *measures).where(col("node").isNotNull())
+        values = handed.groupBy("node").agg(*(F.sum(name).alias(name) for name in measures))
+    return values

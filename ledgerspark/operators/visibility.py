@@ -22,8 +22,7 @@ RECORD_KINDS = (*UNIT_BOUND_KINDS, "order", "budget")
 def company_tree(setup: Setup) -> DataFrame:
     """Each `company_key` paired with itself and every company below it, as `member_key`."""
     links = setup.companies.select(col("company_key").alias("node"), col("parent_key").alias("parent"))
-    pairs = trees.ancestors_of_few(links) if links.count() <= trees.FEW_NODES else trees.ancestors(links)
-    return pairs.select(col("ancestor").alias("company_key"), col("node").alias("member_key"))
+    return trees.ancestors(links).select(col("ancestor").alias("company_key"), col("node").alias("member_key"))
 
 
 def companies(setup: Setup) -> DataFrame:

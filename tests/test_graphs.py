@@ -28,7 +28,10 @@ def test_ancestors_at_any_depth_stop_at_a_parent_that_is_missing(links):
         (above, node, hops, above == path(node)[-1]) for node in PARENTS for hops, above in enumerate(path(node))
     ]
     assert rows(trees.ancestors(links)) == sorted(expected)
-    assert rows(trees.ancestors_of_few(links)) == sorted(pair[:2] for pair in expected)
+
+
+def test_the_nodes_below_some_others(links):
+    assert rows(trees.below(links, [60, 301])) == [(node,) for node in sorted(PARENTS) if {60, 301} & set(path(node))]
 
 
 def test_roots_and_their_distance(links):

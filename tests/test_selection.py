@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerspark import Books, Period, Scope
-from ledgerspark.operators import selection, trees, visibility
+from ledgerspark.operators import selection, visibility
 from ledgerspark.plans.controls.access import visible_dimensions
 from tests.builders import company, entry, ledger, line, other_company, unit, write_books
 from tests.comparing import query, rows
@@ -102,9 +102,7 @@ def test_a_member_sees_the_orders_of_their_current_branch_only(books):
     }
 
 
-@pytest.mark.parametrize("few_nodes", [0, 500])
-def test_budgets_are_seen_down_the_company_tree_whatever_its_size(books, monkeypatch, few_nodes):
-    monkeypatch.setattr(trees, "FEW_NODES", few_nodes)
+def test_budgets_are_seen_down_the_company_tree(books):
     assert ids(visibility.by_company(books.budgets, books.setup, "cousin"), "budget_id") == [1, 2, 3]
 
 
