@@ -10,12 +10,13 @@ from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from ledgerspark.jobs import Job, catalogue
+from ledgerspark.operators.conditional import Line
 from ledgerspark.scope import Period
 from ledgerspark.session import build_session
 from ledgerspark.sources.formats import FORMATS
 from ledgerspark.sources.tables import Layout, Store
 
-_PARSERS = {Period: Period.parse, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_PARSERS = {Period: Period.parse, Line: Line.from_json, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def _options(job: Job) -> list[inspect.Parameter]:

@@ -5,12 +5,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.operators import statements
+from ledgerspark.operators import conditional, statements
+from ledgerspark.operators.conditional import Line
 from ledgerspark.plans.defaults import ALL_DATES, AS_OF, POSTED, QUARTER, TAGGED, YEAR
 from ledgerspark.scope import Period, Scope
 from ledgerspark.sources.books import Books, DataDir
 from ledgerspark.sources.tables import Store
 
+_SALE = "entry.entry_type IN ('out_invoice', 'out_refund')"
+_PURCHASE = "entry.entry_type IN ('in_invoice', 'in_refund')"
+_INCOME = "account.account_class = 'income'"
+_TAXED = "coalesce(array_size(tax_keys), 0) > 0"
+TAX_RETURN = (
+    Line("taxed_sales", -1, f"{_SALE} AND {_TAXED}"),
+    Line("untaxed_income", -1, f"{_INCOME} AND NOT {_TAXED}"),
+    Line("foreign_income", -1, f"{_INCOME} AND currency != company.company_currency"),
+    Line("output_tax", -1, f"{_SALE} AND tax_line_key IS NOT NULL"),
+    Line("taxed_purchases", 1, f"{_PURCHASE} AND {_TAXED}"),
+    Line("goods_bought", 1, f"{_PURCHASE} AND startswith(product_category, 'goods/')"),
+    Line("input_tax", 1, f"{_PURCHASE} AND tax_line_key IS NOT NULL"),
+    Line("tax_payable", total_of={"output_tax": 1, "input_tax": -1}),
+)
+
 
 def balance_sheet(
     spark: SparkSession,
@@ -62,6 +78,23 @@ def financial_statement(
     return Store(spark, output).publish("financial_statement", report)
 
 
+def conditional_statement(
+    spark: SparkSession,
+    data_dir: DataDir,
+    period: Period = QUARTER,
+    scope: Scope = TAGGED,
+    lines: Sequence[Line] = TAX_RETURN,
+    output: str | None = None,
+) -> DataFrame:
+    """Write a statement whose lines select items by conditions, with and without the test that tax is due.
+
+    By default it is a tax return. On the command line each line is a JSON object, such as
+    {"key": "rent", "condition": "account.account_code = '6100'"} or {"key": "all", "total_of": {"rent": 1}}.
+    """
+    report = conditional.statement(Books.open(spark, data_dir), scope, period, lines)
+    return Store(spark, output).publish("conditional_statement", report)
+
+
 def inter_unit_positions(spark: SparkSession, data_dir: DataDir, scope: Scope = POSTED) -> DataFrame:
     """Show what the other units owe each unit at each month end, and whether the positions cancel."""
     return statements.inter_unit_positions(Books.open(spark, data_dir), scope)
