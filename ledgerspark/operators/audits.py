@@ -71,26 +71,31 @@ def document_violations(books: Books) -> DataFrame:
     )
 
 
-def missing_required_fields(books: Books) -> DataFrame:
-    """Per kind of record and field that its form requires: how many records there are, and how many lack it."""
+def required_fields(books: Books) -> DataFrame:
+    """Each `record_kind`, `record_key` and `field_name` that the record's form requires, and if it `is_missing`."""
+    orders = books.orders.where(col("order_kind").isin("sale", "purchase"))
+    bank_lines = books.bank_lines.select("bank_line_id", "branch_key").distinct()
+    plan_fields = ["position_key", "date_from", "date_to", "planned_amount"]
     required = {
-        "user": (books.setup.staff, ["branch_key"]),
-        "unit": (books.setup.units, ["unit_code", "unit_name"]),
-        "order": (books.orders.where(col("order_kind").isin("sale", "purchase")), ["branch_key"]),
-        "bank_line": (books.bank_lines.select("bank_line_id", "branch_key").distinct(), ["branch_key"]),
-        "budget_line": (budgets.lines(books.budgets), ["position_key", "date_from", "date_to", "planned_amount"]),
+        "user": (books.setup.staff, ["user_key"], ["branch_key"]),
+        "unit": (books.setup.units, ["unit_key"], ["unit_code", "unit_name"]),
+        "order": (orders, ["order_id"], ["branch_key"]),
+        "bank_line": (bank_lines, ["bank_line_id"], ["branch_key"]),
+        "budget_line": (budgets.lines(books.budgets), ["budget_id", "line_no"], plan_fields),
     }
     fields = (
-        records.select(*(col(name).isNull().alias(name) for name in names))
-        .unpivot([], names, "field_name", "is_missing")
-        .withColumn("record_kind", F.lit(kind))
-        for kind, (records, names) in required.items()
-    )
-    return (
-        union_all(*fields)
-        .groupBy("record_kind", "field_name")
-        .agg(F.count("*").alias("record_count"), F.count_if("is_missing").alias("missing_count"))
+        records.select(F.concat_ws("/", *key).alias("record_key"), *(col(name).isNull().alias(name) for name in names))
+        .unpivot(["record_key"], names, "field_name", "is_missing")
+        .select(F.lit(kind).alias("record_kind"), "*")
+        for kind, (records, key, names) in required.items()
     )
+    return union_all(*fields)
+
+
+def missing_required_fields(books: Books) -> DataFrame:
+    """Per kind of record and field that its form requires: how many records there are, and how many lack it."""
+    counts = F.count("*").alias("record_count"), F.count_if("is_missing").alias("missing_count")
+    return required_fields(books).groupBy("record_kind", "field_name").agg(*counts)
 
 
 def setup_violations(setup: Setup) -> DataFrame:

@@ -22,6 +22,11 @@ def audit_required_fields(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return audits.missing_required_fields(Books.open(spark, data_dir))
 
 
+def required_field_violations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """List each user, unit, order, bank line and budget line with each required field that it lacks."""
+    return audits.required_fields(Books.open(spark, data_dir)).where("is_missing").drop("is_missing")
+
+
 def audit_setup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check clearing accounts, journals, units, locations, budget positions and users before posting."""
     return audits.setup_violations(Books.open(spark, data_dir).setup)
