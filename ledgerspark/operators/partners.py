@@ -74,7 +74,7 @@ def partner_ledger_lines(books: Books, scope: Scope, period: Period) -> DataFram
     return with_running_balance(lines, translated(earlier, books.setup), "partner_id")
 
 
-def matched_lines(books: Books, scope: Scope, period: Period) -> DataFrame:
+def matched_lines(books: Books, scope: Scope, period: Period, groups: DataFrame) -> DataFrame:
     """The period's translated partner items with all their names and their `matching_number`.
 
     That is the id of the item's reconciliation group if it is full, "P" if partial, and else null.
@@ -84,7 +84,7 @@ def matched_lines(books: Books, scope: Scope, period: Period) -> DataFrame:
     number = F.when(col("is_full"), col("matching_id").cast("string")).when(~col("is_full"), "P")
     return (
         with_names(items, books, *names)
-        .join(settlements.reconciliation_groups(books.items, books.settlements), "item_id", "left")
+        .join(groups, "item_id", "left")
         .withColumns({"balance": col("balance").cast(MONEY), "matching_number": number})
         .select("item_id", "partner_id", "posting_date", "entry_name", *names, "balance", "matching_number")
     )

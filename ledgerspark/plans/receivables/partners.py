@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import ledger, partners, payment_habits, selection
 from ledgerspark.plans.defaults import QUARTER, TAGGED, YEAR
+from ledgerspark.plans.receivables.settlements import matching_numbers
 from ledgerspark.scope import Period, Scope
 from ledgerspark.sources.books import Books, DataDir
 from ledgerspark.sources.tables import Store
@@ -40,10 +41,15 @@ def partner_ledger_page(
 
 
 def partner_matched_lines(
-    spark: SparkSession, data_dir: DataDir, period: Period = QUARTER, scope: Scope = TAGGED
+    spark: SparkSession,
+    data_dir: DataDir,
+    period: Period = QUARTER,
+    scope: Scope = TAGGED,
+    matching_dir: str | None = None,
 ) -> DataFrame:
     """Unfold the partner ledger: each line with its names and the matching number of its reconciliation."""
-    return partners.matched_lines(Books.open(spark, data_dir), scope, period)
+    books = Books.open(spark, data_dir)
+    return partners.matched_lines(books, scope, period, matching_numbers(books, matching_dir))
 
 
 def partner_attributed_lines(

@@ -8,6 +8,7 @@ from ledgerspark.operators import selection, settlements
 from ledgerspark.plans.defaults import AS_OF, POSTED
 from ledgerspark.scope import Period, Scope
 from ledgerspark.sources.books import Books, DataDir
+from ledgerspark.sources.tables import Store
 
 
 def open_items_at_date(
@@ -31,7 +32,16 @@ def settlement_counterparts(spark: SparkSession, data_dir: DataDir) -> DataFrame
     return settlements.counterparts(books.items, books.settlements)
 
 
-def reconciliation_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Give items that settlements link one matching number, and tell full reconciliations from partial ones."""
-    books = Books.open(spark, data_dir)
-    return settlements.reconciliation_groups(books.items, books.settlements)
+def reconciliation_groups(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
+    """Give items that settlements link one matching number, and tell full reconciliations from partial ones.
+
+    Listings that are given the output folder as `matching_dir` use the stored numbers instead of finding them anew.
+    """
+    return Store(spark, output).publish("reconciliation_groups", matching_numbers(Books.open(spark, data_dir)))
+
+
+def matching_numbers(books: Books, matching_dir: str | None = None) -> DataFrame:
+    """The reconciliation groups as they were stored in a folder, or else as they are now."""
+    if matching_dir is None:
+        return settlements.reconciliation_groups(books.items, books.settlements)
+    return Store(books.items.sparkSession, matching_dir).read("reconciliation_groups")

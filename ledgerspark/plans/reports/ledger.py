@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.operators import currency, ledger, selection
+from ledgerspark.operators import currency, ledger, pages, selection
 from ledgerspark.plans.defaults import EVERYTHING, QUARTER, TAGGED, YEAR
+from ledgerspark.plans.receivables.settlements import matching_numbers
 from ledgerspark.scope import Period, Scope
 from ledgerspark.sources.books import Books, DataDir
 from ledgerspark.sources.tables import Store
@@ -65,6 +66,25 @@ def ledger_page(
     return ledger.page_of_lines(items, "account_key", offset, limit)
 
 
+def ledger_detail_pages(
+    spark: SparkSession,
+    data_dir: DataDir,
+    period: Period = YEAR,
+    scope: Scope = TAGGED,
+    listings: Sequence[str] = pages.LISTINGS,
+    page_size: int = 80,
+    page_no: int | None = None,
+    matching_dir: str | None = None,
+) -> DataFrame:
+    """Page the unfolded ledger and the lines attributed to partners, with names, maturity and matching number.
+
+    Without `page_no`, all pages are returned. The scope's accounts and partners choose whose pages they are.
+    """
+    books = Books.open(spark, data_dir)
+    paged = pages.paged_lines(books, scope, period, listings, page_size, page_no)
+    return pages.with_details(paged, books, matching_numbers(books, matching_dir))
+
+
 def trial_balance(
     spark: SparkSession,
     data_dir: DataDir,
