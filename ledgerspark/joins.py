@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+FILTER_WORDS = 1 << 20
+
 
 def union_all(*parts: DataFrame) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
@@ -44,9 +46,29 @@ def rebalanced(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
+def probably_named_by(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a large table whose `keys` occur in `rows`, and a few others, found without shuffling it.
+
+    The keys are hashed into a Bloom filter of at most `FILTER_WORDS` integers, which is broadcast. The filter lets
+    ever more rows pass beyond some ten million keys, but never holds back one that is named.
+    """
+    digest = F.xxhash64(*keys)
+    word_no = F.pmod(digest, F.lit(FILTER_WORDS))
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(digest, shift).cast("int") % 64)
+        for shift in (40, 50)
+    )
+    mask = first.bitwiseOR(second)
+    words = rows.groupBy(word_no.alias("filter_word_no")).agg(F.bit_or(mask).alias("filter_word"))
+    probed = table.join(F.broadcast(words), word_no == col("filter_word_no"))
+    return probed.where(col("filter_word").bitwiseAND(mask) == mask).drop(*words.columns)
+
+
 def named_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of a large table whose `key` occurs in `rows`, ready to be joined to them.
 
     A left join to the whole table would have to shuffle or broadcast all of it, however few the rows are.
     """
-    return rebalanced(table.join(rows.select(key).distinct(), key, "left_semi"))
+    # Not a semi-join, which the optimizer would move ahead of the filter.
+    keys = rows.select(key).where(col(key).isNotNull()).distinct()
+    return rebalanced(probably_named_by(table, keys, key).join(keys, key))

@@ -11,7 +11,7 @@ from pyspark.sql.functions import col
 
 from ledgerspark.functions.conditions import is_true, non_empty
 from ledgerspark.functions.money import MONEY, TOTAL, or_zero, total, translate
-from ledgerspark.joins import rebalanced, union_all
+from ledgerspark.joins import named_by, probably_named_by, rebalanced, union_all
 from ledgerspark.operators import selection, settlements
 from ledgerspark.operators.currency import translated
 from ledgerspark.scope import Period, Scope
@@ -70,10 +70,13 @@ def cash_entry_items(books: Books, scope: Scope, period: Period) -> DataFrame:
     return materialize(marked.select("entry_id", "item_id", "account_key", "balance", "report_rate", "is_cash"))
 
 
+def _period_ends(books: Books, period: Period) -> DataFrame:
+    return settlements.ends(books.settlements.where(period.contains("max_date")))
+
+
 def _settled_by(cash: DataFrame, books: Books, period: Period) -> DataFrame:
     """The period's settlements, seen from the non-cash items of the cash entries."""
-    in_period = books.settlements.where(period.contains("max_date"))
-    return settlements.ends(in_period).join(cash.where(~col("is_cash")), "item_id")
+    return _period_ends(books, period).join(cash.where(~col("is_cash")), "item_id")
 
 
 def direct_flows(cash: DataFrame, books: Books, period: Period) -> DataFrame:
@@ -92,14 +95,15 @@ def _settled_entries(cash: DataFrame, books: Books, scope: Scope, period: Period
     """
     is_paying = F.when(col("side") == "credit", col("balance") < 0).otherwise(col("balance") > 0)
     payments = _settled_by(cash, books, period).where(is_paying)
+    settled_items = probably_named_by(books.items, _period_ends(books, period), "item_id")
     paid = materialize(
         payments.select(col("other_item_id").alias("item_id"), "effect")
-        .join(books.items.select("item_id", "entry_id", "account_key"), "item_id")
+        .join(settled_items.select("item_id", "entry_id", "account_key"), "item_id")
         .groupBy("entry_id", "account_key")
         .agg(F.sum("effect").alias("paid"))
         .join(cash.select("entry_id").distinct(), "entry_id", "left_anti")
     )
-    items = _tagged_items(books, scope).join(paid, "entry_id", "left_semi")
+    items = named_by(_tagged_items(books, scope), paid, "entry_id")
     amounts = items.select("entry_id", "account_key", "balance", translate("balance").alias("translated"))
     return (
         union_all(paid, amounts)

@@ -7,32 +7,41 @@ from pyspark.sql.functions import col
 from ledgerspark.functions.conditions import first_broken
 from ledgerspark.functions.dates import posting_year
 from ledgerspark.functions.money import or_zero, totals
-from ledgerspark.joins import rebalanced, union_all
+from ledgerspark.joins import probably_named_by, rebalanced, union_all
 from ledgerspark.sources import schemas
 from ledgerspark.sources.books import Books
 
 
 def broken_entries(books: Books) -> DataFrame:
-    """The `entry_id`s of items that have no header or do not total zero, with that `reason`."""
-    sums = books.items.groupBy("entry_id").agg(F.sum("balance").alias("balance"))
+    """The entries that have an item to quarantine, with their state, and the `reason` if it holds for all items."""
+    sums = (
+        books.setup.with_account(books.items, "account_class")
+        .groupBy("entry_id")
+        .agg(F.sum("balance").alias("balance"), F.bool_or(col("account_class").isNull()).alias("lacks_account"))
+    )
     rules = {"missing_entry": col("entry_state").isNull(), "unbalanced_entry": col("balance") != 0}
     checked = sums.join(books.entries.select("entry_id", "entry_state"), "entry_id", "left")
-    return checked.select("entry_id", first_broken(rules).alias("reason")).where(col("reason").isNotNull())
+    faulty = checked.withColumn("reason", first_broken(rules)).where(col("reason").isNotNull() | col("lacks_account"))
+    return faulty.select("entry_id", "entry_state", "reason")
 
 
 def split(books: Books, broken: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sound items, and the others with a `reason`; all with entry state, account class and year."""
+    """The sound items, and the others with a `reason`; all with entry state, account class and year.
+
+    The few items for the quarantine are picked out before their join, so the ledger is joined only once.
+    """
     items = books.setup.with_account(books.items.select(schemas.JOURNAL_ITEMS.names), "account_class")
     states = books.entries.select("entry_id", "entry_state")
     columns = [*schemas.JOURNAL_ITEMS.names, "entry_state", "account_class", posting_year()]
     has_account = col("account_class").isNotNull()
 
-    sound = items.where(has_account).join(rebalanced(states.join(broken, "entry_id", "left_anti")), "entry_id")
+    whole = states.join(broken.where(col("reason").isNotNull()), "entry_id", "left_anti")
+    sound = items.where(has_account).join(rebalanced(whole), "entry_id")
     quarantined = (
-        items.join(broken, "entry_id", "left")
+        probably_named_by(items, broken, "entry_id")
+        .join(broken, "entry_id")
         .withColumn("reason", F.coalesce("reason", F.when(~has_account, "missing_account")))
         .where(col("reason").isNotNull())
-        .join(states, "entry_id", "left")
     )
     return sound.select(columns), quarantined.select(*columns, "reason")
 

@@ -39,8 +39,8 @@ class Setup:
 
     @property
     def is_small(self) -> bool:
-        """Whether the set-up tables in use are small enough to send to every executor."""
-        return sum(self._bytes.values()) <= self.broadcast_limit
+        """Whether the set-up tables in use are known to be small enough to send to every executor."""
+        return bool(self._bytes) and sum(self._bytes.values()) <= self.broadcast_limit
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
         """Join `rows` to a lookup whose size is bounded by the set-up."""
