@@ -46,5 +46,15 @@ class Folder:
         finally:
             stream.close()
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file or folder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Move a file or folder to an unused place inside this folder."""
+        self._system.mkdirs(self._child(new_name).getParent())
+        if self.has(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not move {self / name} to {self / new_name}.")
+
     def _child(self, name: str) -> JavaObject:
         return self._located.suffix(f"/{name}")

@@ -15,13 +15,15 @@ from pyspark.sql.functions import col
 from pyspark.sql.types import StructType
 
 from ledgerspark.functions.conditions import any_of, differs
-from ledgerspark.joins import null_safe_join, union_all
+from ledgerspark.joins import null_safe_join, probably_named_by, union_all
 from ledgerspark.sources import formats
 from ledgerspark.sources.filesystem import Folder
 from ledgerspark.workspace import fresh_folder
 
 _DESCRIPTION = "_commit.json"
 _MARKER = "_COMMITTED"
+# Spark, Hive and PyArrow skip a folder whose name begins with an underscore.
+_ARCHIVE = "_superseded"
 
 
 class Layout(NamedTuple):
@@ -44,9 +46,10 @@ BY_COMPANY_AND_YEAR = Layout(partition_by=("company_key", "posting_year"), sort_
 
 
 class Commit(NamedTuple):
-    """One finished write. `kind` is replace, insert or upsert."""
+    """One finished write. `kind` is replace, insert or upsert. It stands for all commits from `first_number` on."""
 
     number: int
+    first_number: int
     path: str
     kind: str
     key: list[str]
@@ -70,40 +73,43 @@ class Table:
         """The commits that make up the present contents, newest first. Older ones are no longer read."""
         live = []
         for number in self._finished_numbers():
-            live.append(self._describe(number))
+            if not live or number < live[-1].first_number:
+                live.append(self._describe(number))
             if live[-1].kind == "replace":
                 break
         return live
 
     def superseded(self) -> list[str]:
         """The folders of the commits before the present ones, which a retention policy may clear away."""
-        oldest_live = min((commit.number for commit in self.commits()), default=0)
-        return [self.folder / f"commit={number}" for number in sorted(self._numbers()) if number < oldest_live]
+        archive = Folder(self.spark, self.folder / _ARCHIVE)
+        return [archive / name for name in sorted(archive.names())] + [self.folder / name for name in self._unread()]
+
+    def set_aside(self) -> None:
+        """Move the superseded commits into a subfolder, where a plain reader of the table's files skips them."""
+        for name in self._unread():
+            self.folder.move(name, f"{_ARCHIVE}/{name}")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return next(self._finished_numbers(), None) is not None
 
-    def read(self) -> DataFrame:
-        """The contents as they are now. Later writes do not change the returned rows."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The contents as they are now. Later writes do not change the returned rows.
+
+        `near` has some or all of the key columns. Only the rows that it names and a few others are then returned,
+        and the rest is never shuffled.
+        """
         commits = self.commits()
         if not commits:
             raise FileNotFoundError(f"No table has been written to {self.folder.path}.")
-        newest, paths = commits[0], [commit.path for commit in commits]
-        reader = self.spark.read.option("basePath", self.folder.path)
-        upserts = [commit.number for commit in commits if commit.kind == "upsert"]
-        if not upserts:
-            return formats.read(reader, paths, newest.layout.file_format, newest.schema).select(newest.schema.names)
-
-        schema = StructType(list(newest.schema)).add("withdrawn", "boolean").add("commit", "integer")
-        rows = reader.schema(schema).parquet(*paths)
-        touched = rows.where(col("commit").isin(upserts)).groupBy(newest.key).agg(F.max("commit").alias("last"))
-        current = null_safe_join(rows, touched, newest.key, "left_anti", also=col("commit") < col("last"))
-        return current.where(col("withdrawn").isNull()).select(newest.schema.names)
+        rows = self._merged(commits, near)
+        if "withdrawn" in rows.columns:
+            rows = rows.where(col("withdrawn").isNull())
+        return rows.select(commits[0].schema.names)
 
-    def read_if_exists(self) -> DataFrame | None:
+    def read_if_exists(self, near: DataFrame | None = None) -> DataFrame | None:
         """The contents, or None before the first write."""
-        return self.read() if self.exists() else None
+        return self.read(near) if self.exists() else None
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole contents."""
@@ -143,11 +149,44 @@ class Table:
         rows = null_safe_join(stored, wanted, self.key, "inner", also=outdated)
         self.upsert(rows.withColumns({name: col(f"wanted.{name}") for name in columns}).drop("wanted"))
 
-    def compact(self, above: int = 1) -> None:
-        """Rewrite the contents as one commit if they are spread over more than `above`."""
+    def compact(self, above: int = 1, recent_only: bool = False) -> None:
+        """Rewrite the contents as one commit if they are spread over more than `above`.
+
+        With `recent_only`, old commits are left alone as long as each is larger than all later ones together.
+        """
         commits = self.commits()
-        if len(commits) > above:
-            Table(self.spark, self.folder.path, commits[0].key, commits[0].layout).replace(self.read())
+        if len(commits) <= above:
+            return
+        folded = len(commits)
+        if recent_only:
+            sizes = [self.folder.size_of(f"commit={commit.number}") for commit in commits]
+            while folded > 2 and sizes[folded - 1] > sum(sizes[: folded - 1]):
+                folded -= 1
+        table = Table(self.spark, self.folder.path, commits[0].key, commits[0].layout)
+        if folded == len(commits):
+            table.replace(self.read())
+        else:
+            table._commit("upsert", self._merged(commits[:folded]), commits[0].schema, commits[folded - 1].first_number)
+
+    def _merged(self, commits: Sequence[Commit], near: DataFrame | None = None) -> DataFrame:
+        """The rows of some commits that no later one of them supersedes, including any that mark a withdrawal."""
+        newest, upserts = commits[0], [commit.number for commit in commits if commit.kind == "upsert"]
+        schema = StructType(list(newest.schema))
+        if upserts:
+            schema.add("withdrawn", "boolean").add("commit", "integer")
+        reader = self.spark.read.option("basePath", self.folder.path)
+        rows = formats.read(reader, [commit.path for commit in commits], newest.layout.file_format, schema)
+        if near is not None:
+            rows = probably_named_by(rows, near, *(name for name in newest.key if name in near.columns))
+        if not upserts:
+            return rows
+        touched = rows.where(col("commit").isin(upserts)).groupBy(newest.key).agg(F.max("commit").alias("last"))
+        marked = null_safe_join(rows, touched, newest.key, "left")
+        return marked.where(col("commit") >= F.coalesce("last", "commit")).drop("commit", "last")
+
+    def _unread(self) -> list[str]:
+        live = {commit.number for commit in self.commits()}
+        return [f"commit={number}" for number in sorted(set(self._numbers()) - live) if number < max(live, default=0)]
 
     def _numbers(self) -> list[int]:
         return [int(name.partition("=")[2]) for name in self.folder.names() if name.startswith("commit=")]
@@ -160,7 +199,8 @@ class Table:
         name = f"commit={number}"
         noted = json.loads(self.folder.read_text(f"{name}/{_DESCRIPTION}"))
         layout, schema = Layout(**noted["layout"]), StructType.fromJson(noted["schema"])
-        return Commit(number, self.folder / name, noted["kind"], noted["key"], layout, schema)
+        first_number = noted.get("first_number") or number
+        return Commit(number, first_number, self.folder / name, noted["kind"], noted["key"], layout, schema)
 
     def _schema_to_extend(self, rows: DataFrame) -> StructType:
         """The stored schema, provided that `rows` can be added to the table."""
@@ -171,7 +211,7 @@ class Table:
         formats.check_schema(newest.schema, rows.schema, self.folder.path)
         return newest.schema
 
-    def _commit(self, kind: str, rows: DataFrame, schema: StructType) -> None:
+    def _commit(self, kind: str, rows: DataFrame, schema: StructType, first_number: int | None = None) -> None:
         name = f"commit={max(self._numbers(), default=0) + 1}"
         file_format, partition_by, sort_by = self.layout
         if sort_by:
@@ -179,7 +219,7 @@ class Table:
             rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
         formats.write(rows, self.folder / name, file_format, partition_by)
         noted = {"kind": kind, "key": self.key, "layout": self.layout._asdict(), "schema": schema.jsonValue()}
-        self.folder.create(f"{name}/{_DESCRIPTION}", json.dumps(noted))
+        self.folder.create(f"{name}/{_DESCRIPTION}", json.dumps(noted | {"first_number": first_number}))
         self.folder.create(f"{name}/{_MARKER}")
 
 
@@ -199,9 +239,10 @@ class Store:
         return self.table(name, *key, layout=BY_COMPANY_AND_YEAR)
 
     def publish(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
-        """Replace a table's contents by `rows`, and return them as stored."""
+        """Replace a table's contents by `rows`, also for tools that just read its folder, and return them."""
         table = self.table(name, layout=layout)
         table.replace(rows)
+        table.set_aside()
         return table.read()
 
     def read(self, name: str) -> DataFrame:

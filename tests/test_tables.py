@@ -92,6 +92,18 @@ def test_a_partitioned_table_keeps_its_types_and_columns_even_when_empty(spark,
     assert Path(table.commits()[0].path, "key=010").is_dir()
 
 
+def test_small_changes_are_folded_and_read_without_the_large_history(spark, table, frame):
+    table.replace(spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("key"), F.lit(0).alias("value")))
+    old = table.read().first().key
+    table.upsert(frame(("a", 1), ("b", 1)), withdraw=frame((old, 0)))
+    table.upsert(frame(("a", 2)))
+    table.compact(above=2, recent_only=True)
+    assert [commit.number for commit in table.commits()] == [4, 1]
+    assert [Path(path).name for path in table.superseded()] == ["commit=2", "commit=3"]
+    assert table.read().count() == 20_001
+    assert rows(table.read(near=frame(("a", 0), ("b", 0), (old, 0)))) == [("a", 2), ("b", 1)]
+
+
 def test_rows_of_another_shape_are_refused(table, frame):
     table.replace(frame(("a", 1)))
     for wrong in (frame(("b", "text")), frame(("b", 1)).withColumn("extra", F.lit(1))):
