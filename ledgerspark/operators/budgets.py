@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from ledgerspark.functions.conditions import any_of
+from ledgerspark.functions.conditions import any_of, differs
 from ledgerspark.functions.dates import day
 from ledgerspark.functions.money import TOTAL, or_zero, total, totals
 from ledgerspark.joins import rebalanced, union_all
@@ -123,10 +123,24 @@ def in_window(budget_lines: DataFrame, daily: DataFrame, setup: Setup, window: P
     )
 
 
-def overruns(budgets: DataFrame, daily: DataFrame, setup: Setup) -> DataFrame:
-    """The cost lines of approved budgets whose actual costs exceed the plan."""
+def approved_costs(budgets: DataFrame) -> DataFrame:
+    """The lines of approved budgets that plan costs for a cost centre."""
     approved = lines(budgets.where(col("budget_state").isin(*APPROVED_STATES)))
-    costs = approved.where(col("analytic_key").isNotNull() & (col("planned_amount") < 0))
+    return approved.where(col("analytic_key").isNotNull() & (col("planned_amount") < 0))
+
+
+def centres_to_review(costs: DataFrame, new_actuals: DataFrame, reviewed: DataFrame | None) -> DataFrame:
+    """The cost centres with new actuals, or whose `plan_digest` is no longer what it was when last `reviewed`."""
+    digests = costs.groupBy("analytic_key").agg(F.bit_xor(F.xxhash64(*costs.columns)).alias("plan_digest"))
+    known = digests.limit(0) if reviewed is None else reviewed
+    compared = digests.join(known.withColumnRenamed("plan_digest", "known_digest"), "analytic_key", "full")
+    touched = new_actuals.groupBy("analytic_key").agg(F.lit(True).alias("has_actuals"))
+    is_due = col("has_actuals") | differs("plan_digest", "known_digest")
+    return compared.join(touched, "analytic_key", "left").where(is_due).select("analytic_key", "plan_digest")
+
+
+def overruns(costs: DataFrame, daily: DataFrame, setup: Setup) -> DataFrame:
+    """The `approved_costs` whose actual costs exceed the plan."""
     measured = with_actuals(costs, daily, setup).withColumn("overrun", col("planned_amount") - col("actual_amount"))
     return measured.where(col("overrun") > 0).select(
         "budget_id", "line_no", "analytic_key", "planned_amount", "actual_amount", "overrun"

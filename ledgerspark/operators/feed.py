@@ -14,6 +14,7 @@ from ledgerspark.sources.books import Books
 from ledgerspark.sources.setup import Setup
 
 VERSION = ("revision", "message_id")
+DAY = ("company_key", "sent_date")
 WATCHED_RULES = ("unbalanced", "missing_unit", "foreign_unit", "journal_unit")
 
 
@@ -103,22 +104,23 @@ def posted_lines(checked: DataFrame) -> DataFrame:
     return ledger_lines.generated(lines, "feed", entry_key, "line_no", keep=("document_key", "line_no"))
 
 
-def daily_fault_counts(messages: DataFrame, setup: Setup) -> DataFrame:
-    """Per company and day: distinct messages, and how many break each rule. The messages may be a stream."""
+def fault_flags(messages: DataFrame, setup: Setup) -> DataFrame:
+    """Each distinct message with its `DAY`, and 1 or 0 for each count of `changed_fault_counts`."""
     rules = posting.rules()
-    faults = {"empty": size_of("entry_lines") == 0} | {name: rules[name] for name in WATCHED_RULES}
-    flags = _ready_for_rules(messages, setup).select(
-        "message_id",
-        "company_key",
-        F.to_date("sent_at").alias("sent_date"),
-        *(is_true(broken).alias(name) for name, broken in faults.items()),
-    )
-    # A stream does not combine repeats before it shuffles. Dropping them per input split first keeps a flood of
-    # one message from meeting in one task.
-    return (
-        flags.withColumn("split", F.spark_partition_id())
-        .dropDuplicates(["message_id", "split"])
-        .dropDuplicates(["message_id"])
-        .groupBy("company_key", "sent_date")
-        .agg(F.count("*").alias("message_count"), *(F.count_if(name).alias(f"{name}_count") for name in faults))
-    )
+    faults = {"message": F.lit(True), "empty": size_of("entry_lines") == 0}
+    faults |= {name: rules[name] for name in WATCHED_RULES}
+    flags = (is_true(broken).cast("bigint").alias(f"{name}_count") for name, broken in faults.items())
+    dated = _ready_for_rules(messages, setup).withColumn("sent_date", F.to_date("sent_at"))
+    return dated.select("message_id", *DAY, *flags).dropDuplicates(["message_id"])
+
+
+def changed_fault_counts(stored: DataFrame | None, flags: DataFrame, batch_id: int) -> DataFrame:
+    """Per company and day that has new `fault_flags`: the messages so far, and how many break each rule.
+
+    Each day notes the last `batch_id` in it, so a batch that comes a second time changes nothing.
+    """
+    new = flags.drop("message_id").withColumn("batch_id", F.lit(None).cast("bigint"))
+    sums = (F.sum(name).alias(name) for name in new.columns if name.endswith("_count"))
+    is_due = F.bool_or(col("batch_id").isNull()) & ~is_true(F.max("batch_id") >= batch_id)
+    days = (new if stored is None else new.unionByName(stored)).groupBy(*DAY)
+    return days.agg(*sums, F.when(is_due, batch_id).cast("bigint").alias("batch_id")).where(col("batch_id").isNotNull())

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.operators import balances, budgets, selection, settlements
 from ledgerspark.plans.defaults import TAGGED
 from ledgerspark.scope import Scope
+from ledgerspark.session import stateful_session
 from ledgerspark.sources.books import Books, DataDir, read_stream
 from ledgerspark.sources.tables import Store
 from ledgerspark.streaming.runner import CATCH_UP, Pace, run
@@ -44,7 +45,7 @@ def stream_open_residuals(
         with materialized(batch, spark) as touched:
             table.upsert(settlements.settle_states(Books.open(spark, data_dir).items, touched))
 
-    arriving = read_stream(spark, data_dir, "settlements", pace.files_per_batch)
+    arriving = read_stream(stateful_session(spark), data_dir, "settlements", pace.files_per_batch)
     sums = settlements.per_item(arriving).select("item_id", "effect", "settlement_count", "last_settled_date")
     return run(sums, "update", write, [table], pace)
 
@@ -54,15 +55,24 @@ def stream_budget_overruns(
 ) -> DataFrame:
     """Keep `budget_overruns`, the approved cost budgets that are overspent, current as actuals arrive.
 
-    The state is the actuals per account, cost centre and day. The budgets are set against it anew after each
-    batch, so an overrun goes when a credit cures it, and a newly approved budget sees the earlier actuals.
+    The state is the actuals per account, cost centre and day, of which a batch writes those that it changes to
+    `daily_actuals`. Only cost centres with new actuals or with changed budgets are worked out again. So an overrun
+    goes when a credit cures it, and a newly approved budget sees the earlier actuals.
     """
-    table = Store(spark, output).table("budget_overruns", "budget_id", "line_no")
+    store = Store(spark, output)
+    overruns, plans = store.table("budget_overruns", "analytic_key"), store.table("watched_plans", "analytic_key")
+    actuals = store.table("daily_actuals", "analytic_key", "account_key", "line_date")
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         books = Books.open(spark, data_dir)
+        costs = budgets.approved_costs(books.budgets)
         with materialized(batch, spark) as daily:
-            table.replace(budgets.overruns(books.budgets, daily, books.setup))
-
-    items = read_stream(spark, data_dir, "journal_items", pace.files_per_batch)
-    return run(budgets.daily_actuals(items), "complete", write, [table], pace)
+            actuals.upsert(daily)
+            with materialized(budgets.centres_to_review(costs, daily, plans.read_if_exists()), spark) as centres:
+                reviewed = costs.join(centres, "analytic_key", "left_semi")
+                found = budgets.overruns(reviewed, actuals.read(near=centres.select("analytic_key")), books.setup)
+                overruns.upsert(found, withdraw=centres)
+                plans.upsert(centres)
+
+    items = read_stream(stateful_session(spark), data_dir, "journal_items", pace.files_per_batch)
+    return run(budgets.daily_actuals(items), "update", write, [overruns, actuals, plans], pace)

@@ -26,7 +26,7 @@ def post_entry_stream(
     messages = read_stream(spark, data_dir, "entry_feed", pace.files_per_batch)
 
     def post(batch: DataFrame, _batch_id: int) -> None:
-        newest = feed.newest(batch, versions.read_if_exists())
+        newest = feed.newest(batch, versions.read_if_exists(near=batch))
         with materialized(feed.validate(newest, Books.open(spark, data_dir)), spark) as checked:
             accepted, rejected = checked.where(col("reasons").isNull()), checked.where(col("reasons").isNotNull())
             lines, reasons = feed.posted_lines(accepted), rejected.select(*messages.columns, "reasons")
@@ -46,9 +46,17 @@ def stream_entry_faults(
 ) -> DataFrame:
     """Keep `entry_fault_counts`: per company and day, the arriving messages that break each posting rule.
 
-    A message may be repeated after any delay, so the ids that have been seen are never forgotten.
+    A message may be repeated after any delay, so `counted_messages` never forgets an id. It is written last, and
+    the counts note their batch, so a batch that was cut short is counted exactly once.
     """
+    store = Store(spark, output)
+    counts, seen = store.table("entry_fault_counts", *feed.DAY), store.table("counted_messages", "message_id")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        with materialized(feed.fault_flags(batch, Books.open(spark, data_dir).setup), spark) as flags:
+            new = flags.join(seen.read(near=flags), "message_id", "left_anti") if seen.exists() else flags
+            counts.upsert(feed.changed_fault_counts(counts.read_if_exists(near=flags), new, batch_id))
+            seen.upsert(new.select("message_id"))
+
     messages = read_stream(spark, data_dir, "entry_feed", pace.files_per_batch)
-    counts = feed.daily_fault_counts(messages, Books.open(spark, data_dir).setup)
-    table = Store(spark, output).table("entry_fault_counts", "company_key", "sent_date")
-    return run(counts, "update", lambda batch, _batch_id: table.upsert(batch), [table], pace)
+    return run(messages, "append", count, [counts, seen], pace).drop("batch_id")

@@ -1,12 +1,10 @@
 """Running a stream into tables."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from ledgerspark.session import is_single_machine
 from ledgerspark.sources.tables import Table
 
 
@@ -17,7 +15,7 @@ class Pace:
     Attributes:
         files_per_batch: The most input files in one batch.
         every_seconds: Keep running and look for new files this often; None stops once all are read.
-        compact_above: Rewrite a table as one commit when its batches have made more than this many.
+        compact_above: Fold a table's recent commits into one when its batches have made more than this many.
     """
 
     files_per_batch: int = 1000
@@ -45,15 +43,14 @@ def run(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write(batch, batch_id)
         for table in tables:
-            table.compact(above=pace.compact_above)
+            table.compact(above=pace.compact_above, recent_only=True)
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", main.folder / "_checkpoint")
     if pace.every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
-    with _state_sized_to_machine(main.spark):
-        query = writer.foreachBatch(on_batch).start()
+    query = writer.foreachBatch(on_batch).start()
     try:
         query.awaitTermination()
     finally:
@@ -61,20 +58,3 @@ def run(
     if not main.exists():
         write(main.spark.createDataFrame([], rows.schema), -1)
     return main.read()
-
-
-@contextmanager
-def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
-    """While a stream starts on a single machine, use one shuffle partition per core unless a number is set.
-
-    A stream keeps a state store per shuffle partition and never merges them, and Spark's default is 200.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    applies = is_single_machine(spark) and spark.conf.get(setting, None) is None
-    if applies:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if applies:
-            spark.conf.unset(setting)

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerspark import Store, Table
 from ledgerspark.plans import sql_definition
 from ledgerspark.plans.bookkeeping.loading import merge_entry_feed, refresh_monthly_balances
+from ledgerspark.session import apply_defaults
 from ledgerspark.streaming.balances import stream_account_balances, stream_budget_overruns, stream_open_residuals
 from ledgerspark.streaming.entries import post_entry_stream, stream_entry_faults
 from ledgerspark.streaming.runner import Pace
@@ -62,10 +63,11 @@ def test_a_stream_whose_first_file_has_not_come_gives_an_empty_table(spark, mess
 def test_state_is_sized_to_the_machine_and_the_session_is_left_as_it_was(spark, messy_dir, output):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
+    settings = session.conf.getAll
     stream_open_residuals(session, messy_dir, output=output)
     stores = Path(output, "open_residuals/_checkpoint/state/0").glob("[0-9]*")
     assert len(list(stores)) == spark.sparkContext.defaultParallelism
-    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+    assert session.conf.getAll == settings
 
 
 def test_a_running_stream_sees_entries_that_come_after_its_start(spark, books_dir, output):
@@ -76,6 +78,7 @@ def test_a_running_stream_sees_entries_that_come_after_its_start(spark, books_di
             time.sleep(0.2)
 
     session, table = spark.newSession(), Store(spark, output).table("account_balances")
+    apply_defaults(session)
     data = books_dir(**ledger(entry(1, line("bank", 1))))
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(stream_account_balances, session, data, pace=Pace(every_seconds=1), output=output)
@@ -148,6 +151,12 @@ def test_an_overrun_is_withdrawn_when_a_credit_cures_it(spark, books_dir, output
     add_file(data, "journal_items", spent(2, -20))
     assert stream_budget_overruns(spark, data, output=output).isEmpty()
 
+    tighter = {"budget_id": 2, "budget_state": "done", "budget_lines": [{**plan, "planned_amount": -70}]}
+    add_file(data, "budgets", [tighter])
+    add_file(data, "journal_items", ledger(entry(3, line("bank", 1)))["journal_items"])
+    assert rows(stream_budget_overruns(spark, data, output=output), "budget_id", "overrun") == [(2, 30)]
+    assert spark.read.parquet(Store(spark, output).table("daily_actuals").commits()[0].path).isEmpty()
+
 
 def test_an_old_draft_that_is_posted_later_corrects_the_following_months(spark, books_dir, output):
     def books(state):
