@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from ledgerspark.functions.conditions import all_broken, is_true, non_empty
-from ledgerspark.functions.money import MONEY, balance_of, negated_unless, or_zero, prorate, prorate_and_convert
-from ledgerspark.joins import named_by, optional_join, rebalanced, union_all
+from ledgerspark.functions.conditions import all_broken, is_among, is_true, non_empty
+from ledgerspark.functions.money import MONEY, balance_of, or_zero, prorate, prorate_and_convert
+from ledgerspark.joins import named_by, optional_join, probably_named_by, rebalanced, union_all
 from ledgerspark.operators import currency, ledger_lines, settlements
 from ledgerspark.operators.ordering import SortedGroups
 from ledgerspark.sources.books import Books
@@ -42,7 +42,8 @@ def proposals(bank_lines: DataFrame) -> DataFrame:
 
 def with_items(proposed: DataFrame, items: DataFrame) -> DataFrame:
     """Add the named item's facts, prefixed `item_`. `item_balance` is null only if there is no such item."""
-    facts = ("balance", "account_key", "partner_id", "posting_date", "reconciled", "bank_line_id")
+    amounts = ("balance", "currency", "amount_currency")
+    facts = (*amounts, "account_key", "unit_key", "partner_id", "posting_date", "reconciled", "bank_line_id")
     prefixed = items.select("item_id", *(col(name).alias(f"item_{name}") for name in facts))
     return optional_join(proposed, named_by(prefixed, proposed, "item_id"), "item_id", "bank_line_id")
 
@@ -123,9 +124,8 @@ def faults(matches: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def rejections(matches: DataFrame, items: DataFrame) -> DataFrame:
-    """Each bank line and `reason` that stops it from being booked. An unused entry number does not."""
-    blocking = faults(matches, items).where(col("rule_name") != "numbering_gap")
-    return blocking.withColumnRenamed("rule_name", "reason")
+    """Each bank line and `reason` that stops it from being booked."""
+    return faults(matches, items).withColumnRenamed("rule_name", "reason")
 
 
 def entry_lines(valued: DataFrame, setup: Setup) -> DataFrame:
@@ -140,6 +140,7 @@ def entry_lines(valued: DataFrame, setup: Setup) -> DataFrame:
         col("match_kind").alias("line_kind"),
         F.when(_is("counterpart"), col("item_account_key")).otherwise(col("account_key")).alias("account_key"),
         F.coalesce(F.when(_is("counterpart"), col("item_partner_id")), "partner_id").alias("partner_id"),
+        F.when(_is("counterpart"), col("item_unit_key")).alias("item_unit"),
         *amounts,
     )
     on_bank = (
@@ -150,18 +151,39 @@ def entry_lines(valued: DataFrame, setup: Setup) -> DataFrame:
     return union_all(matched, on_bank)
 
 
-def as_ledger_lines(lines: DataFrame) -> DataFrame:
-    """The `entry_lines` as ledger lines: in the company's currency, and in the unit of the bank journal."""
-    names = {
-        "value_date": "posting_date",
-        "journal_unit": "unit_key",
-        "narrative": "memo",
-        "value": "balance",
-        "foreign_currency": "currency",
-        "foreign_value": "amount_currency",
-    }
-    entry_key = ledger_lines.source_key("bank_line", "bank_line_id")
-    return ledger_lines.generated(lines.withColumnsRenamed(names), "bank", entry_key, "line_no")
+def as_ledger_lines(lines: DataFrame, setup: Setup) -> DataFrame:
+    """The `entry_lines` as ledger lines in the company's currency.
+
+    A counterpart is in the unit of its item, and all else in that of the bank journal. In a self-balanced company
+    two clearing lines make up for the difference; without a clearing account the counterpart stays with the bank.
+    """
+    may_cross = ~col("self_balanced") | (col("clearing_account").isNotNull() & col("journal_unit").isNotNull())
+    crosses = may_cross & is_among("item_unit", "company_units")
+    placed = (
+        setup.with_company(lines, "self_balanced", "clearing_account", "company_units")
+        .withColumn("unit_key", F.when(crosses, col("item_unit")).otherwise(col("journal_unit")))
+        .withColumnsRenamed({"value_date": "posting_date", "narrative": "memo"})
+    )
+
+    def line(suffix: str, account: str, unit: str, balance: Column, is_foreign: bool = False) -> Column:
+        return F.struct(
+            F.concat(col("line_no").cast("string"), F.lit(suffix)).alias("label"),
+            col(account).alias("account_key"),
+            col(unit).alias("unit_key"),
+            balance.alias("balance"),
+            F.when(F.lit(is_foreign), col("foreign_currency")).alias("currency"),
+            F.when(F.lit(is_foreign), col("foreign_value")).alias("amount_currency"),
+        )
+
+    booked = F.array(
+        line("", "account_key", "unit_key", col("value"), is_foreign=True),
+        line("/item_clearing", "clearing_account", "unit_key", -col("value")),
+        line("/bank_clearing", "clearing_account", "journal_unit", col("value")),
+    )
+    needs_clearing = col("self_balanced") & (col("unit_key") != col("journal_unit")) & (col("value") != 0)
+    header = ("bank_line_id", "company_key", "journal_key", "branch_key", "posting_date", "partner_id", "memo")
+    listed = placed.select(*header, F.inline(F.slice(booked, 1, F.when(needs_clearing, 3).otherwise(1))))
+    return ledger_lines.generated(listed, "bank", ledger_lines.source_key("bank_line", "bank_line_id"), "label")
 
 
 def waiting_payments(entries: DataFrame, setup: Setup) -> DataFrame:
@@ -212,23 +234,31 @@ def paid_invoices(links: DataFrame) -> DataFrame:
     return links.select(F.explode("paid_invoice_ids").alias("entry_id")).distinct()
 
 
-def linked_records(links: DataFrame, books: Books) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The whole items, payments and invoices that `payment_links` change, as they are afterwards."""
+def _changed(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows that the first column of `changes` names, with its other columns."""
+    key, *columns = changes.columns
+    return probably_named_by(rows, changes, key).drop(*columns).join(changes, key).select(rows.columns)
 
-    def changed(rows: DataFrame, changes: DataFrame) -> DataFrame:
-        key, *columns = changes.columns
-        return rows.drop(*columns).join(changes, key).select(rows.columns)
 
-    # Payments lie on a few accounts, so most of the ledger can be left out of the join.
-    on_accounts = books.setup.on_accounts(books.items, links.select("account_key").distinct())
-    items = changed(on_accounts, links.select("item_id", "bank_line_id", "branch_key", "posting_date"))
-    drafts = books.entries.where(col("entry_state") == "draft")
-    in_payment = books.entries.where(col("payment_state") == "in_payment")
-    return (
-        items.select(books.items.columns),
-        changed(drafts, released_payments(links).withColumn("entry_state", F.lit("posted"))),
-        changed(in_payment, paid_invoices(links).withColumn("payment_state", F.lit("paid"))),
-    )
+def tied_items(links: DataFrame, items: DataFrame) -> DataFrame:
+    """The whole items of `payment_links`, with their bank line and its branch."""
+    return _changed(items, links.select("item_id", "bank_line_id", "branch_key"))
+
+
+def released_items(links: DataFrame, items: DataFrame) -> DataFrame:
+    """All items of the `released_payments` on their new date, so that no entry spans two days."""
+    moved = _changed(items.withColumn("former_date", col("posting_date")), released_payments(links))
+    return moved.withColumn("former_date", F.nullif("former_date", "posting_date"))
+
+
+def released_headers(links: DataFrame, entries: DataFrame) -> DataFrame:
+    """The whole entries of the `released_payments` on their new date."""
+    return _changed(entries, released_payments(links))
+
+
+def paid_headers(links: DataFrame, entries: DataFrame) -> DataFrame:
+    """The whole entries of the `paid_invoices`, as paid."""
+    return _changed(entries, paid_invoices(links).withColumn("payment_state", F.lit("paid")))
 
 
 def statement_positions(bank_lines: DataFrame) -> DataFrame:
@@ -267,42 +297,65 @@ def remainder_payments(matches: DataFrame, bank_lines: DataFrame) -> DataFrame:
 def counterpart_settlements(valued: DataFrame, books: Books, earlier: DataFrame | None = None) -> DataFrame:
     """What each counterpart settles of its item, in date order and never beyond what is open.
 
-    `item_side` is the item's side of the settlement. `closes_item` and `closes_line` say whether the item,
-    or the new counterpart line, has nothing left open afterwards.
+    Each side has its currency and foreign amount, but that of the new counterpart line has no item id yet.
+    `closes_item` and `closes_line` say whether the item, or that line, has nothing left open afterwards.
 
     Args:
         earlier: What earlier runs returned. Those rows are not made again, and until their bank line is in
             the books they use up their item ahead of all new claims.
     """
-    settled = settlements.ends(books.settlements)
+    known = books.settlements
     if earlier is not None:
         pending = earlier.join(booked_lines(books.items), "bank_line_id", "left_anti")
-        effect = negated_unless(col("item_side") == "credit", "amount")
-        settled = union_all(settled, pending.select("item_id", effect.alias("effect")))
+        known = union_all(known, pending.select([name for name in known.columns if name in pending.columns]))
         valued = valued.join(earlier, ["bank_line_id", "line_no"], "left_anti")
-    effects = rebalanced(settled.groupBy("item_id").agg(F.sum("effect").alias("effect")))
+    is_foreign = col("foreign_value").isNotNull()
+    line = F.struct(
+        F.lit(None).cast("bigint").alias("item_id"),
+        F.when(is_foreign, col("foreign_currency")).otherwise(col("company_currency")).alias("currency"),
+        F.abs("value").alias("size"),
+        F.abs(F.coalesce("foreign_value", "value")).alias("foreign_size"),
+    )
+    claim = ("bank_line_id", "line_no", "item_id", "value_date", "item_posting_date")
+    amounts = (col(f"item_{name}").alias(name) for name in ("balance", "currency", "amount_currency"))
     claims = (
         valued.where(_is("counterpart") & col("item_balance").isNotNull() & ~is_true("item_reconciled"))
-        .join(effects, "item_id", "left")
-        .withColumn("open", col("item_balance") + or_zero("effect"))
-        .where(F.signum("value") * F.signum("open") < 0)
-        .select("bank_line_id", "line_no", "item_id", "value_date", "item_posting_date", "value", "open")
+        .select(*claim, *amounts, "value", "company_currency", line.alias("line"))
+        .join(rebalanced(settlements.per_item(known)), "item_id", "left")
+        .withColumn("residual", col("balance") + or_zero("effect"))
+        .where(F.signum("value") * F.signum("residual") < 0)
+        .select(*claim, "line", F.struct(*settlements.standing()).alias("item"), (col("value") < 0).alias("is_debit"))
     )
     queue = SortedGroups(claims, ["item_id"], ["value_date", "bank_line_id", "line_no"])
-    size = F.abs("value")
-    left = F.abs("open") - (col("claimed") - size)
-    return queue.running({"claimed": size}).where(left > 0).select(
+    size = col("line.size")
+    left = col("item.size") - (col("claimed") - size)
+    amount = F.least(size, left).cast(MONEY)
+    parts = {
+        "item": settlements.settled_part(col("item"), left, amount),
+        "line": settlements.settled_part(col("line"), size, amount),
+    }
+    # A payment in the item's own currency says exactly how much of that it pays, whatever the day's rate.
+    paid_alike = F.least("line.amount_currency", "item.foreign_size")
+    foreign = F.when(col("line.currency") == col("item.currency"), paid_alike).otherwise(col("item.amount_currency"))
+    return queue.running({"claimed": size}).where(left > 0).withColumns(parts).select(
         "bank_line_id",
         "line_no",
         "item_id",
-        F.least(size, left).cast(MONEY).alias("amount"),
+        amount.alias("amount"),
         F.greatest("value_date", "item_posting_date").alias("max_date"),
-        F.when(col("open") > 0, "debit").otherwise("credit").alias("item_side"),
         (size >= left).alias("closes_item"),
         (size <= left).alias("closes_line"),
+        *settlements.side_columns(col("item").withField("amount_currency", foreign), col("line"), col("is_debit")),
     )
 
 
+def with_line_items(matched: DataFrame, lines: DataFrame) -> DataFrame:
+    """`counterpart_settlements` with the id that each counterpart has got among the stored ledger `lines`."""
+    line_key = ledger_lines.generated_key(ledger_lines.source_key("bank_line", "bank_line_id"), "bank", "line_no")
+    booked = matched.join(lines.select("line_key", col("item_id").alias("line_id")), line_key == col("line_key"))
+    return booked.withColumns({name: F.coalesce(name, "line_id") for name in ("debit_item_id", "credit_item_id")})
+
+
 def new_partner_accounts(bank_lines: DataFrame) -> DataFrame:
     """Each partner and account number that the lines show as not yet known."""
     is_new = col("partner_id").isNotNull() & (col("account_number") != "") & ~is_true("bank_account_known")

@@ -1,24 +1,16 @@
-"""Folding a period's open documents into the books, so that every report can run on the outcome."""
-
-from collections.abc import Sequence
-from datetime import timedelta
+"""Which open documents the close of a period takes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from ledgerspark.functions.conditions import first_broken, is_outside, is_true, sole_value
-from ledgerspark.functions.dates import day, midnight, posting_year
-from ledgerspark.joins import rebalanced, union_all
+from ledgerspark.functions.conditions import is_true, sole_value
+from ledgerspark.functions.dates import day
+from ledgerspark.joins import rebalanced
 from ledgerspark.operators import bank
-from ledgerspark.operators.journals import UNNUMBERED
-from ledgerspark.operators.ledger_lines import declared_columns, generated_key, source_key
-from ledgerspark.operators.ordering import SortedGroups
-from ledgerspark.operators.tagging import TAGS
+from ledgerspark.operators.ledger_lines import source_key
 from ledgerspark.scope import Period
-from ledgerspark.sources import schemas
 from ledgerspark.sources.books import Books
-from ledgerspark.sources.setup import Setup
 
 
 def bank_lines_due(books: Books, period: Period) -> DataFrame:
@@ -49,22 +41,6 @@ def sheets_due(claims: DataFrame, books: Books, period: Period) -> DataFrame:
     return claims.drop("expense_date", "company_key").join(rebalanced(sheets), "sheet_id")
 
 
-def unbookable(lines: DataFrame, setup: Setup) -> DataFrame:
-    """Each `entry_key` and `reason` for which one of its ledger lines would not make a valid journal item."""
-    known = setup.accounts.select("company_key", "account_key", F.lit(True).alias("is_known"))
-    rules = {
-        "no_company": col("company_key").isNull(),
-        "no_posting_date": col("posting_date").isNull(),
-        "no_journal": col("journal_key").isNull(),
-        "unknown_account": col("is_known").isNull(),
-        "foreign_unit": is_outside("unit_key", "company_units"),
-        "missing_unit": col("self_balanced") & col("unit_key").isNull(),
-    }
-    checked = setup.join(lines, known, ("company_key", "account_key"))
-    checked = setup.with_company(checked, "self_balanced", "company_units")
-    return checked.select("entry_key", first_broken(rules).alias("reason")).where(col("reason").isNotNull())
-
-
 def _waits_for_bank() -> Column:
     return col("payment_type").isNotNull() & is_true("post_at_bank_rec")
 
@@ -80,131 +56,3 @@ def drafts_due(books: Books, period: Period, links: DataFrame) -> DataFrame:
         .withColumn("posting_date", F.coalesce("released_date", "posting_date"))
         .select(books.entries.columns)
     )
-
-
-def _with_new_ids(rows: DataFrame, name: str, existing: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number the rows in order and without gaps, from the highest existing id on."""
-    highest = existing.agg(F.max(name)).first()[0] or 0
-    numbered = SortedGroups(rows.drop(name), [], order).numbered(name)
-    return numbered.withColumn(name, col(name) + highest)
-
-
-def closed_entries(
-    books: Books, period: Period, accepted: DataFrame, new_lines: DataFrame, links: DataFrame
-) -> DataFrame:
-    """All headers after the close. Those made for a sheet or a bank line name it in `entry_key`.
-
-    Args:
-        accepted: The drafts that passed the posting rules.
-        new_lines: The ledger lines of the accepted payments, sheets and bank lines.
-        links: The payments that bank lines were tied to.
-    """
-    entries = union_all(
-        _updated_entries(books, accepted, new_lines, links), _added_entries(books, period, new_lines)
-    )
-    needs_name = col("posted_now") & F.coalesce("entry_name", F.lit("")).isin(*UNNUMBERED)
-    name = F.concat_ws("/", "journal_code", F.year("posting_date"), "entry_id")
-    posted = books.setup.with_journal(entries, "journal_code").withColumns(
-        {
-            "entry_state": F.when(col("posted_now"), "posted").otherwise(col("entry_state")),
-            "entry_name": F.when(needs_name, name).otherwise(col("entry_name")),
-        }
-    )
-    return posted.select(*declared_columns(posted, schemas.JOURNAL_ENTRIES), "entry_key")
-
-
-def _updated_entries(books: Books, accepted: DataFrame, new_lines: DataFrame, links: DataFrame) -> DataFrame:
-    """The existing headers with their new date and payment state, and whether they are `posted_now`.
-
-    A payment that has just got its lines takes their branch, and their unit unless they span several.
-    """
-    registered = (
-        new_lines.where(col("origin") == "payment")
-        .groupBy("entry_id")
-        .agg(F.struct(*(sole_value(tag).alias(tag) for tag in TAGS)).alias("line_tags"))
-    )
-    paid = bank.paid_invoices(links.join(accepted, "entry_id", "left_semi"))
-    marked = (
-        books.setup.with_journal(books.entries, "post_at_bank_rec")
-        .join(accepted.select("entry_id", col("posting_date").alias("accepted_date")), "entry_id", "left")
-        .join(registered, "entry_id", "left")
-        .join(paid.withColumn("is_paid", F.lit(True)), "entry_id", "left")
-    )
-    is_registered = col("line_tags").isNotNull()
-    return marked.withColumns(
-        {
-            "posted_now": col("accepted_date").isNotNull() | (is_registered & ~_waits_for_bank()),
-            "posting_date": F.coalesce("accepted_date", "posting_date"),
-            "payment_state": F.when(col("is_paid"), "paid").otherwise(col("payment_state")),
-            **{tag: F.when(is_registered, col(f"line_tags.{tag}")).otherwise(col(tag)) for tag in TAGS},
-        }
-    )
-
-
-def _added_entries(books: Books, period: Period, new_lines: DataFrame) -> DataFrame:
-    """A header for each sheet and bank line, with the partner and branch that its lines agree on."""
-    headers = (
-        new_lines.where(col("entry_id").isNull())
-        .groupBy("entry_key", "company_key", "journal_key", "posting_date")
-        .agg(*(sole_value(name).alias(name) for name in ("partner_id", "branch_key")))
-    )
-    return _with_new_ids(headers, "entry_id", books.entries, ["posting_date", "entry_key"]).withColumns(
-        {"entry_type": F.lit("entry"), "created_at": _closing_time(period), "posted_now": F.lit(True)}
-    )
-
-
-def _closing_time(period: Period) -> Column:
-    """New records are stamped with the end of the period, so that a rerun makes the same ones."""
-    return midnight(period.end + timedelta(days=1))
-
-
-def numbered_items(lines: DataFrame, entries: DataFrame, existing: DataFrame) -> DataFrame:
-    """New ledger lines with an `item_id`, and with the `entry_id` that `closed_entries` gave their header."""
-    headers = entries.where(col("entry_key").isNotNull()).select("entry_key", col("entry_id").alias("header_id"))
-    placed = lines.join(headers, "entry_key", "left").withColumn("entry_id", F.coalesce("entry_id", "header_id"))
-    return _with_new_ids(placed.drop("header_id"), "item_id", existing, ["entry_id", "line_key"])
-
-
-def _by_line_key(matched: DataFrame) -> DataFrame:
-    return matched.withColumn("line_key", generated_key(source_key("bank_line", "bank_line_id"), "bank", "line_no"))
-
-
-def closed_items(
-    books: Books, entries: DataFrame, new_items: DataFrame, accepted: DataFrame, links: DataFrame, matched: DataFrame
-) -> DataFrame:
-    """All items after the close, with `entry_state` and `posting_year`. `matched` are the new settlements."""
-    tied = links.select("item_id", F.struct("bank_line_id", "branch_key").alias("link"))
-    closed = matched.where("closes_item").select("item_id", F.lit(True).alias("is_closed"))
-    existing = books.items.join(tied.join(closed, "item_id", "full"), "item_id", "left").withColumns(
-        {
-            "bank_line_id": F.coalesce("link.bank_line_id", "bank_line_id"),
-            "branch_key": F.when(col("link").isNotNull(), col("link.branch_key")).otherwise(col("branch_key")),
-            "reconciled": F.coalesce("is_closed", "reconciled"),
-        }
-    )
-    used_up = _by_line_key(matched).select("line_key", col("closes_line").alias("reconciled"))
-    added = new_items.drop("reconciled").join(used_up, "line_key", "left")
-    columns = schemas.JOURNAL_ITEMS.names
-    headers = entries.select("entry_id", "entry_state", col("posting_date").alias("header_date"))
-    handed_down = accepted.select("entry_id", col("unit_key").alias("header_unit"))
-    return (
-        union_all(existing.select(columns), added.select(columns))
-        .join(rebalanced(headers.join(handed_down, "entry_id", "left")), "entry_id", "left")
-        .withColumn("posting_date", F.coalesce("header_date", "posting_date"))
-        .withColumn("unit_key", F.coalesce("header_unit", "unit_key"))
-        .select(*columns, "entry_state", posting_year())
-    )
-
-
-def closed_settlements(books: Books, period: Period, new_items: DataFrame, matched: DataFrame) -> DataFrame:
-    """All settlements after the close: the earlier ones, and the `matched` between old and new items."""
-    pairs = _by_line_key(matched).join(new_items.select("line_key", col("item_id").alias("new_item_id")), "line_key")
-    item_is_debit = col("item_side") == "debit"
-    added = _with_new_ids(pairs, "settlement_id", books.settlements, ["new_item_id"]).withColumns(
-        {
-            "debit_item_id": F.when(item_is_debit, col("item_id")).otherwise(col("new_item_id")),
-            "credit_item_id": F.when(item_is_debit, col("new_item_id")).otherwise(col("item_id")),
-            "created_at": _closing_time(period),
-        }
-    )
-    return union_all(books.settlements, added.select(declared_columns(added, schemas.SETTLEMENTS)))

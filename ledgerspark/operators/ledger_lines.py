@@ -2,7 +2,7 @@
 
 A line has the columns of a journal item, its `posting_year`, its `origin`, and two text keys: `entry_key`
 and `line_key`. The keys spell out the document that the line came from, so a retried task or a repeated
-run arrives at the same ones, and no counter has to be shared between tasks.
+run arrives at the same ones. An item that has been moved to another day keeps its `former_date`.
 """
 
 from collections.abc import Sequence
@@ -29,9 +29,16 @@ def declared_columns(rows: DataFrame, schema: StructType) -> list[Column]:
     return [F.expr(f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS {f.name}") for f in schema]
 
 
-def from_items(items: DataFrame) -> DataFrame:
-    """Existing journal items as ledger lines."""
-    return _shaped(items, "item", source_key("entry", "entry_id"), source_key("item", "item_id"))
+def from_items(items: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Existing journal items as ledger lines. Those that are among the `stored` lines keep their provenance."""
+    lines = _shaped(items, "item", source_key("entry", "entry_id"), source_key("item", "item_id"))
+    if stored is None:
+        return lines
+    keys = ("entry_key", "line_key", "origin")
+    earlier = stored.select("item_id", F.struct(*keys, "former_date").alias("earlier"))
+    kept = {name: F.coalesce(f"earlier.{name}", name) for name in keys}
+    kept["former_date"] = F.least("earlier.former_date", "former_date")
+    return lines.join(earlier, "item_id", "left").withColumns(kept).select(lines.columns)
 
 
 def generated_key(entry_key: Column, origin: str, label: ColumnOrName) -> Column:
@@ -51,4 +58,5 @@ def _shaped(
     rows: DataFrame, origin: str, entry_key: Column, line_key: Column, keep: Sequence[str] = ()
 ) -> DataFrame:
     keys = entry_key.alias("entry_key"), line_key.alias("line_key"), F.lit(origin).alias("origin")
-    return rows.select(*keys, *declared_columns(rows, schemas.JOURNAL_ITEMS), posting_year(), *keep)
+    columns = declared_columns(rows, StructType([*schemas.JOURNAL_ITEMS]).add("former_date", "date"))
+    return rows.select(*keys, *columns, posting_year(), *keep)

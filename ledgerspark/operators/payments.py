@@ -1,15 +1,17 @@
-"""Payments across units: booking requested ones, and retagging those that settled another unit's invoices."""
+"""Payments: booking requested ones, settling their invoices, and retagging those that paid for another unit."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from ledgerspark.functions.conditions import differs, first_broken, sole_value
-from ledgerspark.functions.money import negated_unless, or_zero
-from ledgerspark.joins import optional_join, rebalanced, union_all
-from ledgerspark.operators import ledger_lines, posting, selection, settlements
+from ledgerspark.functions.conditions import differs, first_broken, is_true, sole_value
+from ledgerspark.functions.dates import due_date
+from ledgerspark.functions.money import negated_unless, or_zero, total
+from ledgerspark.joins import optional_join, probably_named_by, rebalanced, union_all
+from ledgerspark.operators import allocation, booking, ledger_lines, posting, selection, settlements
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.setup import Setup
+from ledgerspark.workspace import materialize
 
 
 def _needs_clearing() -> Column:
@@ -74,6 +76,104 @@ def as_ledger_lines(payment_lines: DataFrame) -> DataFrame:
     return ledger_lines.generated(payment_lines, "payment", ledger_lines.source_key("entry", "entry_id"), "line_kind")
 
 
+def destination_key() -> Column:
+    """The key of the ledger line with which a payment pays its invoices."""
+    return ledger_lines.generated_key(ledger_lines.source_key("entry", "entry_id"), "payment", F.lit("destination"))
+
+
+def headers(payments: DataFrame, setup: Setup) -> DataFrame:
+    """The accepted payments under their lines' unit, if that is one, and posted unless they wait for the bank."""
+    unit = F.when(~is_true(col("journal_unit") != col("destination_unit")), col("destination_unit"))
+    accepted = payments.where(col("reason").isNull()).withColumn("unit_key", unit)
+    return booking.posted(setup.with_journal(accepted, "post_at_bank_rec"), setup, is_true("post_at_bank_rec"))
+
+
+def invoice_settlements(paying: DataFrame, books: Books) -> DataFrame:
+    """Match payments' destination lines, which have `invoice_ids`, with the open items of those invoices.
+
+    Payments take their turn by date and id. Each settles the items of the opposite side on its own account, the
+    earliest due first, and whatever it has left over stays open. Drafts are not paid.
+    """
+
+    def still_open(items: DataFrame) -> DataFrame:
+        known = books.setup.with_company(settlements.with_residuals(items, books.settlements), "company_currency")
+        return known.where(settlements.open_amount() > 0)
+
+    named = paying.select(F.explode("invoice_ids").alias("entry_id"))
+    invoices = probably_named_by(books.entries.where(col("entry_state") == "posted"), named, "entry_id")
+    invoices = invoices.select("entry_id").join(paying, "entry_id", "left_anti")
+    items = still_open(probably_named_by(books.items, named, "entry_id").join(invoices, "entry_id")).select(
+        col("entry_id").alias("invoice_id"),
+        "account_key",
+        (col("balance") > 0).alias("item_is_debit"),
+        F.struct(due_date(), *settlements.standing(), "posting_date").alias("item"),
+    )
+    offers = still_open(paying).select(
+        "invoice_ids",
+        "account_key",
+        (col("balance") < 0).alias("item_is_debit"),
+        F.struct("posting_date", "entry_id", *settlements.standing()).alias("payment"),
+    )
+    offers = offers.withColumn("invoice_id", F.explode(F.array_distinct("invoice_ids"))).drop("invoice_ids")
+    shared = allocation.in_turn(materialize(offers.join(items, ["invoice_id", "account_key", "item_is_debit"])))
+    sides = ("item", "payment")
+    parts = {side: settlements.settled_part(col(side), col(f"{side}_left"), col("amount")) for side in sides}
+    return shared.withColumns(parts).select(
+        *settlements.side_columns(col("item"), col("payment"), col("item_is_debit")),
+        "amount",
+        F.greatest("item.posting_date", "payment.posting_date").alias("max_date"),
+    )
+
+
+def with_invoices(matches: DataFrame, items: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Settlements seen from their payment, with the invoice's item, `invoice_id` and `payment_state`."""
+    state = F.when(col("due_amount") > 0, "partial").otherwise(col("payment_state")).alias("payment_state")
+    owners = items.select(col("item_id").alias("other_item_id"), col("entry_id").alias("invoice_id"))
+    paid = owners.join(invoices.select(col("entry_id").alias("invoice_id"), state), "invoice_id")
+    return matches.join(paid, "other_item_id").select(
+        "entry_id", col("other_item_id").alias("item_id"), "invoice_id", "amount", "max_date", "payment_state"
+    )
+
+
+def is_posted_invoice() -> Column:
+    """Whether an entry has a payment state to keep."""
+    return (col("entry_state") == "posted") & (col("entry_type") != "entry")
+
+
+def states(invoices: DataFrame, books: Books) -> DataFrame:
+    """The invoices with the `payment_state` that their settlements give them, and whether it has `changed`.
+
+    `total_amount` and `due_amount` add up the sizes of their receivable and payable items and of what is open of
+    these. An invoice with nothing due is only in payment as long as a payment that settled it is a draft.
+    """
+    drafts = books.entries.where((col("entry_state") == "draft") & col("payment_type").isNotNull()).select("entry_id")
+    unposted = probably_named_by(books.items, drafts, "entry_id").join(drafts, "entry_id")
+    awaiting = (
+        settlements.ends(books.settlements)
+        .join(unposted.select(col("item_id").alias("other_item_id")), "other_item_id")
+        .groupBy("item_id")
+        .agg(F.lit(True).alias("awaits_bank"))
+    )
+    accounts = books.setup.accounts.where(col("internal_type").isin(*selection.PARTNER_ACCOUNT_TYPES))
+    owed = probably_named_by(books.setup.on_accounts(books.items, accounts), invoices, "entry_id")
+    sums = (
+        settlements.with_residuals(owed, books.settlements)
+        .join(awaiting, "item_id", "left")
+        .groupBy("entry_id")
+        .agg(
+            total(F.abs("balance")).alias("total_amount"),
+            total(settlements.open_amount()).alias("due_amount"),
+            F.bool_or("awaits_bank").alias("awaits_bank"),
+        )
+    )
+    whole, due = or_zero("total_amount"), or_zero("due_amount")
+    settled = F.when(col("awaits_bank"), "in_payment").otherwise("paid")
+    state = F.when(due == 0, settled).when(due < whole, "partial").otherwise("not_paid")
+    return invoices.join(sums, "entry_id", "left").withColumns(
+        {"total_amount": whole, "due_amount": due, "changed": differs(state, "payment_state"), "payment_state": state}
+    )
+
+
 def to_retag(books: Books) -> DataFrame:
     """The posted payments whose settled invoices all lie in one `invoice_unit`, which is not the journal's.
 
@@ -101,12 +201,12 @@ def to_retag(books: Books) -> DataFrame:
     return candidates.where(differs("invoice_unit", "journal_unit")).select(*entries.columns, "invoice_unit")
 
 
-def retagged_items(payments: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
+def retagged_items(payments: DataFrame, items: DataFrame) -> DataFrame:
     """All items of the payments `to_retag`, with those on the destination account moved, and `old_unit_key`."""
     moves = col("account_key") == col("destination_account")
     unit = F.when(moves, col("invoice_unit")).otherwise(col("unit_key"))
     return (
-        selection.in_journal_months_of(items, payments, setup)
+        selection.near_entries(items, payments)
         .join(payments.select("entry_id", "destination_account", "invoice_unit"), "entry_id")
         .withColumns({"old_unit_key": col("unit_key"), "unit_key": unit})
         .select(*items.columns, "old_unit_key")

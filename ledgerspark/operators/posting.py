@@ -13,8 +13,8 @@ from pyspark.sql.functions import col
 
 from ledgerspark.functions.conditions import first_broken, is_outside, size_of
 from ledgerspark.functions.money import MONEY, TOTAL, credit_of, debit_of, sum_of, total
-from ledgerspark.joins import union_all
-from ledgerspark.operators import ledger_lines, selection
+from ledgerspark.joins import probably_named_by
+from ledgerspark.operators import ledger_lines
 from ledgerspark.sources.setup import Setup
 
 CLEARING_MEMO = "Inter-unit clearing"
@@ -23,24 +23,25 @@ _HEADER = ("entry_id", "company_key", "journal_key", "posting_date", "partner_id
 
 
 def unit_balances(items: DataFrame) -> DataFrame:
-    """The `balance` and `debit` of each entry's items per unit."""
+    """The `balance`, `debit` and `item_count` of each entry's items per unit."""
     return items.groupBy("entry_id", "unit_key").agg(
-        F.sum("balance").alias("balance"), F.sum("debit").alias("debit")
+        F.sum("balance").alias("balance"), F.sum("debit").alias("debit"), F.count("*").alias("item_count")
     )
 
 
 def with_unit_totals(entries: DataFrame, items: DataFrame) -> DataFrame:
-    """The entries that have items, with `unit_totals`, `entry_balance` and `entry_debit`."""
+    """The entries that have items, with `unit_totals`, `entry_balance`, `entry_debit` and `item_count`."""
     unit = F.struct("unit_key", col("balance").cast(TOTAL).alias("balance"))
     return (
-        unit_balances(items)
-        .select("entry_id", "debit", unit.alias("unit"))
+        unit_balances(probably_named_by(items, entries, "entry_id"))
+        .select("entry_id", "debit", "item_count", unit.alias("unit"))
         .join(entries, "entry_id")
         .groupBy(entries.columns)
         .agg(
             F.sort_array(F.collect_list("unit")).alias("unit_totals"),
             total("unit.balance").alias("entry_balance"),
             total("debit").alias("entry_debit"),
+            F.sum("item_count").alias("item_count"),
         )
     )
 
@@ -83,7 +84,7 @@ def validate(drafts: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
     entries = with_header_unit_applied(with_rule_settings(with_unit_totals(drafts, items), setup))
     checked = entries.withColumn("outcome", F.coalesce(first_broken(rules()), F.lit("posted")))
     clearing = F.when(col("outcome") == "posted", clearing_due()).alias("clearing")
-    return checked.select(*drafts.columns, "outcome", "entry_debit", "clearing_account", clearing)
+    return checked.select(*drafts.columns, "outcome", "entry_debit", "item_count", "clearing_account", clearing)
 
 
 def outcomes(checked: DataFrame) -> DataFrame:
@@ -98,18 +99,20 @@ def outcomes(checked: DataFrame) -> DataFrame:
     )
 
 
-def posted_lines(checked: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
-    """The ledger lines of the accepted drafts: their items under the header's unit, and clearing lines."""
-    accepted = checked.where(col("outcome") == "posted")
-    items = selection.in_journal_months_of(items, accepted, setup)
-    tagged = items.join(accepted.select("entry_id", col("unit_key").alias("header_unit")), "entry_id")
-    tagged = tagged.withColumn("unit_key", F.coalesce("header_unit", "unit_key"))
-    return union_all(ledger_lines.from_items(tagged), as_ledger_lines(clearing_rows(accepted)))
+def posted_items(accepted: DataFrame, items: DataFrame) -> DataFrame:
+    """The items of the accepted drafts, on the header's date and under its unit if it has one."""
+    headers = accepted.select("entry_id", F.struct("unit_key", "posting_date").alias("header"))
+    changes = {
+        "unit_key": F.coalesce("header.unit_key", "unit_key"),
+        "former_date": F.nullif("posting_date", "header.posting_date"),
+        "posting_date": col("header.posting_date"),
+    }
+    return probably_named_by(items, accepted, "entry_id").join(headers, "entry_id").withColumns(changes).drop("header")
 
 
 def clearing_rows(checked: DataFrame) -> DataFrame:
     """One row per clearing line of the checked drafts, with the header's journal, date, partner and branch."""
-    return checked.select(*_HEADER, col("clearing_account").alias("account_key"), F.inline("clearing"))
+    return checked.select(*_HEADER, "item_count", col("clearing_account").alias("account_key"), F.inline("clearing"))
 
 
 def missing_clearing_rows(entries: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
@@ -117,11 +120,12 @@ def missing_clearing_rows(entries: DataFrame, items: DataFrame, setup: Setup) ->
 
     This may run over a whole ledger, of which few entries lack anything, so it builds no `unit_totals`.
     """
+    entry = Window.partitionBy("entry_id")
     due = (
         unit_balances(items)
-        .withColumn("unit_count", F.count("unit_key").over(Window.partitionBy("entry_id")))
+        .withColumns({"unit_count": F.count("unit_key").over(entry), "item_count": F.sum("item_count").over(entry)})
         .where((col("unit_count") >= 2) & (col("balance") != 0))
-        .select("entry_id", "unit_key", (-col("balance")).cast(MONEY).alias("balance"))
+        .select("entry_id", "unit_key", "item_count", (-col("balance")).cast(MONEY).alias("balance"))
     )
     able = setup.with_company(entries, "self_balanced", "clearing_account").where(
         col("self_balanced") & col("clearing_account").isNotNull()
@@ -131,6 +135,6 @@ def missing_clearing_rows(entries: DataFrame, items: DataFrame, setup: Setup) ->
 
 
 def as_ledger_lines(clearing: DataFrame) -> DataFrame:
-    """`clearing_rows` as ledger lines."""
-    labelled = clearing.withColumn("memo", F.lit(CLEARING_MEMO))
-    return ledger_lines.generated(labelled, "clearing", ledger_lines.source_key("entry", "entry_id"), "unit_key")
+    """`clearing_rows` as ledger lines. An entry that gains items can be cleared again, under new keys."""
+    labelled, label = clearing.withColumn("memo", F.lit(CLEARING_MEMO)), F.concat_ws("/", "item_count", "unit_key")
+    return ledger_lines.generated(labelled, "clearing", ledger_lines.source_key("entry", "entry_id"), label)

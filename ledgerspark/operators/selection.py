@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from ledgerspark.functions.conditions import any_of, has_any, is_true
-from ledgerspark.functions.dates import day, month_start
+from ledgerspark.functions.dates import day
+from ledgerspark.joins import probably_named_by
 from ledgerspark.operators import visibility
 from ledgerspark.scope import Period, Scope
 from ledgerspark.sources.books import Books
@@ -74,15 +75,16 @@ def partner_items(books: Books, scope: Scope, *periods: Period, header: Sequence
     return journal_items(books, scope, *periods, accounts=accounts, header=header)
 
 
-def in_journal_months_of(items: DataFrame, entries: DataFrame, setup: Setup) -> DataFrame:
-    """The items that could belong to the entries, going by journal and month alone.
+def near_entries(items: DataFrame, entries: DataFrame) -> DataFrame:
+    """The items of some entries, and a few others, found without a shuffle of the items.
 
-    There are few journals and months, so this needs no shuffle of the items. It goes before a join on
-    `entry_id` that would otherwise shuffle years of history to find some recent entries.
+    Files outside the entries' dates are skipped. This goes before a join on `entry_id` that would otherwise
+    shuffle years of history to find some recent entries.
     """
-    places = entries.select("journal_key", month_start()).distinct()
-    placed = items.withColumn("month_start", month_start())
-    return setup.join(placed, places, places.columns, "left_semi").select(items.columns)
+    first, last = entries.agg(F.min("posting_date"), F.max("posting_date")).first()
+    if first is None:
+        return items.limit(0)
+    return probably_named_by(_by_header_columns(items, Scope(), [Period(first, last)]), entries, "entry_id")
 
 
 def chart_of_accounts(setup: Setup, scope: Scope) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.functions import col
 
 from ledgerspark.functions.conditions import differs, is_true, sole_value
 from ledgerspark.functions.dates import day
-from ledgerspark.functions.money import TOTAL, or_zero, totals
+from ledgerspark.functions.money import MONEY, TOTAL, or_zero, prorate, totals
 from ledgerspark.joins import named_by, rebalanced
 from ledgerspark.operators.components import connected_components
 from ledgerspark.workspace import materialize
@@ -69,6 +69,48 @@ def with_residuals(items: DataFrame, settlements: DataFrame) -> DataFrame:
     return settled.withColumn("residual", col("balance") + or_zero("effect"))
 
 
+def open_amount() -> Column:
+    """For items `with_residuals`: the size of the residual, or 0 if the item is settled beyond its balance."""
+    return F.greatest(F.signum("balance").cast("int") * col("residual"), F.lit(0)).cast(MONEY)
+
+
+def standing() -> list[Column]:
+    """What a new settlement needs to know of an item `with_residuals` that has its `company_currency`.
+
+    That is its `item_id`, its `currency`, and the `size` and `foreign_size` of what is open. If earlier
+    settlements were in another currency, the foreign part is taken at the rate at which the item was booked.
+    """
+    is_foreign = (col("currency") != col("company_currency")) & (col("balance") != 0)
+    settled_alike = col("settlement_count").isNull() | (col("settled_currency") == col("currency"))
+    residual, booked = col("residual").cast(MONEY), or_zero("amount_currency")
+    foreign = F.when(settled_alike, booked + or_zero("foreign_effect")).otherwise(prorate(residual, booked, "balance"))
+    return [
+        col("item_id"),
+        F.coalesce("currency", "company_currency").alias("currency"),
+        F.abs(residual).alias("size"),
+        F.abs(F.when(is_foreign, foreign).otherwise(residual)).cast(MONEY).alias("foreign_size"),
+    ]
+
+
+def settled_part(side: Column, left: Column, amount: Column) -> Column:
+    """A struct of an item's `standing`, with the `amount_currency` that `amount` takes when `left` is still open.
+
+    It is a difference of rounded totals, so the parts of an item add up to exactly its foreign amount.
+    """
+    before, after = (prorate(rest.cast(MONEY), side["foreign_size"], side["size"]) for rest in (left, left - amount))
+    return side.withField("amount_currency", (before - after).cast(MONEY))
+
+
+def side_columns(one: Column, other: Column, one_is_debit: Column) -> list[Column]:
+    """The item, currency and foreign amount of a settlement's debit and credit side, from two `settled_part`s."""
+    parts = {"debit": (one, other), "credit": (other, one)}
+    return [
+        F.when(one_is_debit, usual[field]).otherwise(opposite[field]).alias(f"{side}_{field}")
+        for side, (usual, opposite) in parts.items()
+        for field in ("item_id", "currency", "amount_currency")
+    ]
+
+
 def settled_per_side(items: DataFrame, settlements: DataFrame) -> DataFrame:
     """Count and sums per item and side, and whether all of them are in the item's own currency."""
     sums = (

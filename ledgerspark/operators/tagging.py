@@ -70,7 +70,8 @@ def propagated_tags(books: Books) -> DataFrame:
 def routed_journals(entries: DataFrame, setup: Setup) -> DataFrame:
     """A new journal for each entry whose unit is not its journal's.
 
-    It is the company's first journal of the same type in the entry's unit, or else the first of that type.
+    It is the company's first journal of the same type in the entry's unit, or else the first of that type. A journal
+    that the company does not list has no type, so its entries get none and `still_conflicts`.
     """
     same_type = ["company_key", "journal_type"]
     first = F.min(F.struct("journal_key", "journal_unit"))
@@ -86,10 +87,19 @@ def routed_journals(entries: DataFrame, setup: Setup) -> DataFrame:
         "unit_key",
         col("journal_key").alias("old_journal_key"),
         chosen["journal_key"].alias("new_journal_key"),
-        is_true(chosen["journal_unit"] != col("unit_key")).alias("still_conflicts"),
+        (chosen.isNull() | is_true(chosen["journal_unit"] != col("unit_key"))).alias("still_conflicts"),
     )
 
 
+def rerouted_order_entries(entries: DataFrame, setup: Setup) -> DataFrame:
+    """The drafts of orders that lie in another unit's journal, in the journal that `routed_journals` finds them."""
+    drafts = entries.where((col("entry_state") == "draft") & col("order_id").isNotNull())
+    misplaced = setup.with_journal(drafts, "journal_unit").where(col("unit_key") != col("journal_unit"))
+    routes = routed_journals(misplaced.select(entries.columns), setup).where("new_journal_key != old_journal_key")
+    journals = routes.select("entry_id", col("new_journal_key").alias("journal_key"))
+    return drafts.drop("journal_key").join(journals, "entry_id").select(entries.columns)
+
+
 def entries_in_journal_unit(entries: DataFrame, setup: Setup) -> DataFrame:
     """The entries under their journal's unit, with `old_unit_key`. Only a payment also takes a null one."""
     takes_it = col("journal_unit").isNotNull() | col("payment_type").isNotNull()
@@ -101,10 +111,10 @@ def entries_in_journal_unit(entries: DataFrame, setup: Setup) -> DataFrame:
     )
 
 
-def items_following(retagged_entries: DataFrame, items: DataFrame, setup: Setup) -> DataFrame:
+def items_following(retagged_entries: DataFrame, items: DataFrame) -> DataFrame:
     """The items that change unit because their entry has just been given a new one, under that unit."""
     moved = retagged_entries.where(col("unit_key").isNotNull() & differs("unit_key", "old_unit_key"))
-    items = selection.in_journal_months_of(items, moved, setup)
+    items = selection.near_entries(items, moved)
     following = items.join(moved.select("entry_id", col("unit_key").alias("new_unit")), "entry_id")
     changed = following.where(differs("unit_key", "new_unit"))
     return changed.withColumn("unit_key", col("new_unit")).select(items.columns)

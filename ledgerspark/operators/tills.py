@@ -33,7 +33,7 @@ def till_items(entries: DataFrame, books: Books) -> DataFrame:
     is_posted = col("header.entry_state") == "posted"
     is_billed = is_posted & col("partner_id").eqNullSafe(col("header.billed_partner_id"))
     return (
-        selection.in_journal_months_of(books.items, entries, books.setup)
+        selection.near_entries(books.items, entries)
         .join(entries.select("entry_id", header), "entry_id")
         .withColumn("branch_key", col("header.branch_key"))
         .select(*books.items.columns, "header.order_id", is_billed.alias("billed"))
@@ -50,8 +50,9 @@ def till_settlements(items: DataFrame, books: Books, earlier: DataFrame | None =
     receivable = books.setup.accounts.where(col("internal_type") == "receivable")
     owed = books.setup.on_accounts(items.where(col("billed") & ~is_true("reconciled")), receivable)
     still_open = settlements.with_residuals(owed, union_all(books.settlements, *pending))
+    still_open = books.setup.with_company(still_open, "company_currency")
     matched = match_oldest_first(still_open, ["order_id", "account_key", "branch_key"])
-    return union_all(matched.select(*pair, "order_id", "amount", "max_date", "branch_key"), *pending)
+    return union_all(matched.drop("account_key"), *pending)
 
 
 def match_oldest_first(items: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -61,22 +62,24 @@ def match_oldest_first(items: DataFrame, group: Sequence[str]) -> DataFrame:
     overlap. Sweeping the line, every overlap begins where one of the two stretches does, and the other is
     the latest of its side by then. So there is one candidate per item, and none for every pair.
     """
-    is_debit, size = (col("residual") > 0).alias("is_debit"), F.abs("residual").alias("size")
-    queued = items.where(col("residual") != 0).select(*group, "item_id", "posting_date", due_date(), is_debit, size)
+    is_debit, standing = (col("residual") > 0).alias("is_debit"), settlements.standing()
+    queued = items.where(col("residual") != 0).select(*group, *standing, "posting_date", due_date(), is_debit)
     stretches = (
         SortedGroups(queued, [*group, "is_debit"], ["due_date", "item_id"])
         .running(sums={"end": col("size")})
         .withColumn("start", col("end") - col("size"))
-        .drop("due_date", "size")
+        .drop("due_date")
     )
 
-    stretch = F.struct("end", "item_id", "posting_date")
+    stretch = F.struct("end", "item_id", "posting_date", "currency", "size", "foreign_size")
     latest = {"debit": F.when(col("is_debit"), stretch), "credit": F.when(~col("is_debit"), stretch)}
     swept = SortedGroups(stretches, group, ["start", "is_debit"]).running(maxima=latest)
-    return swept.where((col("debit.end") > col("start")) & (col("credit.end") > col("start"))).select(
+    overlaps = swept.where((col("debit.end") > col("start")) & (col("credit.end") > col("start")))
+    amount = (F.least("debit.end", "credit.end") - col("start")).cast(MONEY)
+    parts = {side: settlements.settled_part(col(side), col(f"{side}.end") - col("start"), amount) for side in latest}
+    return overlaps.withColumns(parts).select(
         *group,
-        col("debit.item_id").alias("debit_item_id"),
-        col("credit.item_id").alias("credit_item_id"),
-        (F.least("debit.end", "credit.end") - col("start")).cast(MONEY).alias("amount"),
+        *settlements.side_columns(col("debit"), col("credit"), F.lit(True)),
+        amount.alias("amount"),
         F.greatest("debit.posting_date", "credit.posting_date").alias("max_date"),
     )

@@ -4,22 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import col
 
 from ledgerspark.functions.conditions import size_of
-from ledgerspark.operators import bank
-from ledgerspark.plans.bookkeeping.posting import append_to_ledger
+from ledgerspark.operators import bank, booking
+from ledgerspark.plans.bookkeeping.postings import Postings
+from ledgerspark.sources import schemas
 from ledgerspark.sources.books import Books, DataDir
 from ledgerspark.sources.tables import Store
 from ledgerspark.workspace import concurrently, materialize
 
 
-def _store_links(links: DataFrame, books: Books, store: Store) -> None:
-    """Keep the linked items, the payments that they post and the invoices that those pay, each once."""
-    items, posted, paid = bank.linked_records(links, books)
+def _store_links(links: DataFrame, postings: Postings) -> None:
+    """Tie the items up and post the payments that waited. What changes is also listed, each record once."""
+    store, books = postings.store, postings.books()
+    postings.write_lines(changed=bank.released_items(links, books.items))
+    tied = materialize(bank.tied_items(links, postings.books().items).select(schemas.JOURNAL_ITEMS.names))
+    posted = booking.as_headers(booking.posted(bank.released_headers(links, books.entries), books.setup))
+    paid = booking.as_headers(bank.paid_headers(links, books.entries))
     concurrently(
         store.spark,
-        lambda: store.table("linked_items", "item_id").insert(items),
+        lambda: postings.write_lines(changed=tied),
+        lambda: store.table("linked_items", "item_id").insert(tied),
         lambda: store.table("posted_payments", "entry_id").insert(posted),
         lambda: store.table("paid_invoices", "entry_id").insert(paid),
     )
+    postings.change_entries(posted.unionByName(paid.join(posted, "entry_id", "left_anti")))
 
 
 def _store_remainders(remainders: DataFrame, store: Store) -> None:
@@ -33,9 +40,10 @@ def _store_accounts(accounts: DataFrame, store: Store) -> None:
 def reconcile_bank_lines(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Validate the proposed matches, and book one balanced entry for each bank line that passes.
 
-    Returns the entries in the currency of the transaction; `ledger_lines` gets them in the company's. The
-    accepted lines also tie up their booked payments and make `remainder_payments`, `bank_settlements` and
-    `partner_bank_accounts`. The others go to `rejected_bank_lines`. A rerun adds nothing twice.
+    Returns the entries in the currency of the transaction; the books get them in the company's, with their
+    settlements and the invoices' new payment states. The accepted lines also tie up their booked payments and make
+    `remainder_payments`, `bank_settlements` and `partner_bank_accounts`. The others go to `rejected_bank_lines`.
+    A rerun adds nothing twice.
     """
     books, store = Books.open(spark, data_dir), Store(spark, output)
     matches = materialize(bank.valued_matches(books.bank_lines, books))
@@ -44,14 +52,18 @@ def reconcile_bank_lines(spark: SparkSession, data_dir: DataDir, output: str | N
     accepted_lines = books.bank_lines.join(rejected, "bank_line_id", "left_anti")
     lines = bank.entry_lines(accepted, books.setup)
     settlements = store.table("bank_settlements", "bank_line_id", "line_no")
-    concurrently(
+    postings = Postings(books, store)
+    links, *_ = concurrently(
         spark,
-        lambda: append_to_ledger(store, bank.as_ledger_lines(lines)),
-        lambda: _store_links(materialize(bank.payment_links(accepted, books)), books, store),
+        lambda: materialize(bank.payment_links(accepted, books)),
+        lambda: postings.add_documents(materialize(bank.as_ledger_lines(lines, books.setup))),
         lambda: _store_remainders(bank.remainder_payments(accepted, books.bank_lines), store),
         lambda: settlements.insert(bank.counterpart_settlements(accepted, books, settlements.read_if_exists())),
         lambda: _store_accounts(bank.new_partner_accounts(accepted_lines), store),
     )
+    _store_links(links, postings)
+    postings.settle_bank_lines(settlements.read())
+    postings.follow_settlements()
     return lines.select(
         "bank_line_id",
         "line_no",
@@ -67,11 +79,12 @@ def reconcile_bank_lines(spark: SparkSession, data_dir: DataDir, output: str | N
 def link_bank_payments(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Tie booked payments to the bank lines that show them, and post the payments that waited for that.
 
-    Stores `linked_items`, `posted_payments` and `paid_invoices`.
+    Such a payment moves to the bank's date with all its items. The books are amended, and the changes are listed in
+    `linked_items`, `posted_payments` and `paid_invoices`.
     """
     books = Books.open(spark, data_dir)
     links = materialize(bank.payment_links(bank.proposals(books.bank_lines), books))
-    _store_links(links, books, Store(spark, output))
+    _store_links(links, Postings(books, Store(spark, output)))
     paid_count = size_of("paid_invoice_ids").cast("bigint").alias("paid_invoice_count")
     return links.select("item_id", "bank_line_id", "branch_key", "posted_now", "posting_date", paid_count)
 

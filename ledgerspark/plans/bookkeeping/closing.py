@@ -13,6 +13,7 @@ from ledgerspark.operators import (
     ageing,
     audits,
     bank,
+    booking,
     cash_flow,
     closing,
     expenses,
@@ -25,15 +26,18 @@ from ledgerspark.operators import (
     taxes,
 )
 from ledgerspark.operators.ledger_lines import source_key
+from ledgerspark.plans.bookkeeping.postings import Postings
 from ledgerspark.plans.defaults import QUARTER, TAGGED
 from ledgerspark.scope import Period
 from ledgerspark.sources.books import Books, DataDir
+from ledgerspark.sources.overlay import AMENDMENTS
 from ledgerspark.sources.tables import Store
 from ledgerspark.workspace import concurrently
 
 STEPS = ("documents", "posting", "ledger", "audit", "statements")
 # The tables whose debits and credits add up to a control total; others hold subtotals or no such amounts.
-CONTROLLED = ("proposed_lines", "new_items", "journal_items", "trial_balance")
+CONTROLLED = ("proposed_lines", "ledger_lines", "trial_balance")
+INPUT_TABLES = (*AMENDMENTS, "bank_lines", "expenses", "partners", "accounts", "companies")
 
 
 class _Progress:
@@ -49,6 +53,15 @@ class _Progress:
         self.tables |= {(step, name): rows for name, rows in zip(recipes, made)}
         return made
 
+    def note(self, step: str, *names: str) -> None:
+        """Count tables that a recipe has written on the side."""
+        self.tables |= {(step, name): self.store.read(name) for name in names}
+
+    def require_same(self, fingerprint: DataFrame) -> None:
+        """Raise `ValueError` unless the input is what the first attempt saw."""
+        if self._once("input_fingerprint", lambda: fingerprint).first() != fingerprint.first():
+            raise ValueError(f"The books have changed since the close in {self.store.path} began; use a new output.")
+
     def summary(self) -> DataFrame:
         """Each table's row count, and the debit and credit of the `CONTROLLED` ones."""
         parts = [
@@ -64,7 +77,7 @@ class _Progress:
         return self._once("close_summary", lambda: union_all(*parts))
 
     def _once(self, name: str, recipe: Callable[[], DataFrame]) -> DataFrame:
-        table = self.store.ledger(name) if name == "journal_items" else self.store.table(name)
+        table = self.store.table(name)
         if not table.exists():
             table.replace(recipe())
         return table.read()
@@ -80,18 +93,24 @@ def period_close(
 ) -> DataFrame:
     """Close a period: post what is open, audit the outcome, and write all statements from the updated ledger.
 
-    Drafts, requested payments, expense sheets and bank lines dated by the period's end are posted. Those that
-    cannot be are in `validated_drafts` and `rejected_documents`, with the reason.
+    Drafts, requested payments, expense sheets and bank lines dated by the period's end are posted. Payments and
+    bank lines settle their invoices, whose payment states follow. What cannot be posted is in `validated_drafts`
+    and `rejected_documents`, with the reason.
 
-    Every table is committed by itself in the `close_folder`, so a run that was stopped goes on where it was; the
-    input must not change in between. Later jobs see the closed books if they are given that folder ahead of the
-    input folder.
+    The `close_folder` gets only the records that change. Later jobs see the closed books if they are given it
+    ahead of the folders that the close was given. A run that was stopped goes on where it was; if the input has
+    changed since the close began, it is refused.
 
     Returns one row per table that was written, with its step, row count and control totals.
     """
     period.require_bounds()
+    books = Books.open(spark, data_dir, check=True)
     progress = _Progress(Store(spark, close_folder(Store(spark, output).path, period)))
-    closed = _post(Books.open(spark, data_dir, check=True), period, progress)
+    progress.require_same(books.fingerprint(INPUT_TABLES))
+    postings = Postings(books, progress.store)
+    _post(books, period, progress, postings)
+    progress.note("ledger", *AMENDMENTS.values())
+    closed = postings.books()
     progress.make("audit", ledger_violations=lambda: audits.ledger_violations(closed))
     _write_statements(closed, period, progress)
     return progress.summary()
@@ -109,7 +128,7 @@ def _book_documents(books: Books, period: Period, progress: _Progress) -> tuple[
 
     def proposed_lines() -> DataFrame:
         return union_all(
-            bank.as_ledger_lines(bank.entry_lines(matches, setup)),
+            bank.as_ledger_lines(bank.entry_lines(matches, setup), setup),
             payments.as_ledger_lines(payments.lines(requested)),
             expenses.as_ledger_lines(expenses.lines(claims), setup),
         )
@@ -121,7 +140,7 @@ def _book_documents(books: Books, period: Period, progress: _Progress) -> tuple[
             "sheet": expenses.rejected_sheets(claims, setup),
         }
         keyed = (rows.withColumn("entry_key", source_key(kind, f"{kind}_id")) for kind, rows in faults.items())
-        return union_all(*keyed, closing.unbookable(proposed, setup)).select("entry_key", "reason").distinct()
+        return union_all(*keyed, booking.unbookable(proposed, setup)).select("entry_key", "reason").distinct()
 
     (proposed,) = progress.make("documents", proposed_lines=proposed_lines)
     (rejected,) = progress.make("documents", rejected_documents=rejections)
@@ -129,8 +148,8 @@ def _book_documents(books: Books, period: Period, progress: _Progress) -> tuple[
     return proposed.join(rejected, "entry_key", "left_anti"), matches.join(rejected, is_rejected, "left_anti")
 
 
-def _post(books: Books, period: Period, progress: _Progress) -> Books:
-    """The books with everything posted that is due and sound."""
+def _post(books: Books, period: Period, progress: _Progress, postings: Postings) -> None:
+    """Post everything that is due and sound."""
     lines, matches = _book_documents(books, period, progress)
     links, matched, *_ = progress.make(
         "posting",
@@ -141,19 +160,22 @@ def _post(books: Books, period: Period, progress: _Progress) -> Books:
     )
     drafts = closing.drafts_due(books, period, links)
     (checked,) = progress.make("posting", validated_drafts=lambda: posting.validate(drafts, books.items, books.setup))
-    accepted = checked.where(col("outcome") == "posted")
-    all_lines = union_all(lines, posting.as_ledger_lines(posting.clearing_rows(accepted)))
 
-    (entries,) = progress.make(
-        "ledger", journal_entries=lambda: closing.closed_entries(books, period, accepted, lines, links)
-    )
-    (new_items,) = progress.make("ledger", new_items=lambda: closing.numbered_items(all_lines, entries, books.items))
-    items, settlements = progress.make(
-        "ledger",
-        journal_items=lambda: closing.closed_items(books, entries, new_items, accepted, links, matched),
-        settlements=lambda: closing.closed_settlements(books, period, new_items, matched),
-    )
-    return books.with_tables(journal_entries=entries, journal_items=items, settlements=settlements)
+    def amend_books() -> DataFrame:
+        is_payment = col("origin") == "payment"
+        requested = progress.store.read("requested_payments").join(lines.where(is_payment), "entry_id", "left_semi")
+        postings.add_documents(lines.where(~is_payment))
+        postings.book_payments(requested)
+        postings.post_drafts(checked)
+        # A payment that could not be posted stays free, for its bank line to release in a later close.
+        upheld = links.join(checked.where(col("outcome") != "posted"), "entry_id", "left_anti")
+        postings.write_lines(changed=bank.tied_items(upheld, postings.books().items))
+        postings.change_entries(bank.paid_headers(upheld, postings.books().entries))
+        postings.settle_bank_lines(matched)
+        made = postings.pay_invoices(requested)
+        return payments.with_invoices(made, *postings.follow_settlements())
+
+    progress.make("posting", payment_settlements=amend_books)
 
 
 def _write_statements(books: Books, period: Period, progress: _Progress) -> None:

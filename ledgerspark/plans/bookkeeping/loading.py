@@ -79,7 +79,7 @@ def merge_into_monthly_balances(
 
     pending = noted.read().where(col("run_no") == run_no)
     items = selection.journal_items(books, replace(scope, state="all"))
-    items = selection.in_journal_months_of(items, pending, books.setup).join(pending, "entry_id", "left_semi")
+    items = selection.near_entries(items, pending).join(pending, "entry_id", "left_semi")
     table.upsert(balances.changed_months(stored, items, closed_before).withColumn("run_no", F.lit(run_no)))
 
 

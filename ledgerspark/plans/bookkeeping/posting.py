@@ -1,51 +1,94 @@
 """Posting drafts, payments and expenses.
 
-These jobs add their lines to one table, `ledger_lines`. A line's key names its source, so a job that is run
-again, whether it had finished or not, adds no line twice.
+These jobs amend the books in their output folder, and several may share one. Any job or report that is given that
+folder ahead of the input folder sees what they have posted. A job that is run again, whether it had finished or
+not, adds nothing twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from ledgerspark.operators import expenses, payments, posting
+from ledgerspark.operators import expenses, ledger, payments, posting, selection, tagging
+from ledgerspark.plans.bookkeeping.postings import Postings
+from ledgerspark.plans.defaults import QUARTER, TAGGED
+from ledgerspark.scope import Period, Scope
 from ledgerspark.sources.books import Books, DataDir
 from ledgerspark.sources.tables import Store
 from ledgerspark.workspace import concurrently, materialize
 
 
-def append_to_ledger(store: Store, lines: DataFrame) -> None:
-    """Add ledger lines to the store's `ledger_lines`, except those that are there already."""
-    store.ledger("ledger_lines", "line_key").insert(lines)
+def _reroute_order_entries(postings: Postings) -> None:
+    books = postings.books()
+    moved = materialize(tagging.rerouted_order_entries(books.entries, books.setup))
+    items = selection.near_entries(books.items, moved).drop("journal_key")
+    postings.write_lines(changed=items.join(moved.select("entry_id", "journal_key"), "entry_id"))
+    postings.change_entries(moved)
 
 
-def post_entries(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
-    """Post all draft entries: hand the header's unit to the items, validate, and add clearing lines.
-
-    The lines go to `ledger_lines`. Only then are the headers stored in `validated_entries`, the accepted ones
-    as posted. The others stay drafts and are listed with their reason in `rejected_entries`.
-    """
-    books, store = Books.open(spark, data_dir), Store(spark, output)
+def _post_drafts(postings: Postings) -> DataFrame:
+    books = postings.books()
     drafts = books.entries.where(col("entry_state") == "draft")
-    checked = materialize(posting.validate(drafts, books.items, books.setup))
-    is_accepted = col("outcome") == "posted"
-    headers = checked.withColumn("entry_state", F.when(is_accepted, "posted").otherwise("draft")).select(drafts.columns)
-    rejected = checked.where(~is_accepted).select("entry_id", col("outcome").alias("reason"))
+    checked = materialize(posting.validate(drafts, selection.near_entries(books.items, drafts), books.setup))
+    rejected = checked.where(col("outcome") != "posted").select("entry_id", col("outcome").alias("reason"))
     concurrently(
-        spark,
-        lambda: append_to_ledger(store, posting.posted_lines(checked, books.items, books.setup)),
-        lambda: store.table("rejected_entries").replace(rejected),
+        postings.store.spark,
+        lambda: postings.post_drafts(checked),
+        lambda: postings.store.table("rejected_entries").replace(rejected),
     )
-    store.table("validated_entries", "entry_id").merge(headers)
-    return posting.outcomes(checked)
+    return checked
 
 
-def clearing_lines(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
-    """Make the missing inter-unit clearing lines of all draft and posted entries, and add them to the ledger."""
-    books = Books.open(spark, data_dir)
-    entries = books.entries.where(col("entry_state").isin("draft", "posted"))
+def _clear_units(postings: Postings, *states: str) -> DataFrame:
+    books = postings.books()
+    entries = books.entries.where(col("entry_state").isin(*states))
     missing = materialize(posting.missing_clearing_rows(entries, books.items, books.setup))
-    append_to_ledger(Store(spark, output), posting.as_ledger_lines(missing))
+    postings.write_lines(posting.as_ledger_lines(missing))
+    return missing
+
+
+def _book_payments(books: Books, postings: Postings) -> DataFrame:
+    requested = materialize(payments.requested(books))
+    rejected = requested.where(col("reason").isNotNull()).select("entry_id", "reason")
+    concurrently(
+        postings.store.spark,
+        lambda: postings.book_payments(requested),
+        lambda: postings.store.table("rejected_payments").replace(rejected),
+    )
+    return requested
+
+
+def post_entries(
+    spark: SparkSession, data_dir: DataDir, output: str | None = None, reroute_orders: bool = False
+) -> DataFrame:
+    """Post all draft entries: hand the header's unit to the items, validate, and add clearing lines.
+
+    Those that fail stay drafts and are listed with their reason in `rejected_entries`. With `reroute_orders`, an
+    order's entry in another unit's journal is first moved to a journal of its own unit.
+    """
+    postings = Postings(Books.open(spark, data_dir), Store(spark, output))
+    if reroute_orders:
+        _reroute_order_entries(postings)
+    return posting.outcomes(_post_drafts(postings))
+
+
+def post_and_report(
+    spark: SparkSession, data_dir: DataDir, period: Period = QUARTER, scope: Scope = TAGGED, output: str | None = None
+) -> DataFrame:
+    """Bring the books up to date and write their `trial_balance`.
+
+    Orders' entries are moved to their own unit's journal, drafts are posted or listed in `rejected_entries`, and
+    posted entries get the clearing lines that they still lack. Each step reads what the one before has stored.
+    """
+    postings = Postings(Books.open(spark, data_dir), Store(spark, output))
+    _reroute_order_entries(postings)
+    _post_drafts(postings)
+    _clear_units(postings, "posted")
+    return postings.store.publish("trial_balance", ledger.trial_balance(postings.books(), scope, period))
+
+
+def clearing_lines(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
+    """Make the inter-unit clearing lines that draft and posted entries still lack, and add them to the books."""
+    missing = _clear_units(Postings(Books.open(spark, data_dir), Store(spark, output)), "draft", "posted")
     return missing.select(
         "entry_id",
         "unit_key",
@@ -62,20 +105,35 @@ def clearing_lines(spark: SparkSession, data_dir: DataDir, output: str | None =
 def register_payments(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Turn requested payments into balanced lines, with clearing where one unit pays another's invoices.
 
-    Payments that cannot be booked are listed with their reason in `rejected_payments`.
+    A payment is posted unless its journal waits for the bank. Payments that cannot be booked are listed with their
+    reason in `rejected_payments`.
     """
-    store = Store(spark, output)
-    requested = materialize(payments.requested(Books.open(spark, data_dir)))
-    lines = payments.lines(requested)
-    rejected = requested.where(col("reason").isNotNull()).select("entry_id", "reason")
-    concurrently(
-        spark,
-        lambda: append_to_ledger(store, payments.as_ledger_lines(lines)),
-        lambda: store.table("rejected_payments").replace(rejected),
-    )
+    books = Books.open(spark, data_dir)
+    lines = payments.lines(_book_payments(books, Postings(books, Store(spark, output))))
     return lines.select("entry_id", "line_kind", "account_key", "unit_key", "branch_key", "balance")
 
 
+def settle_payments(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
+    """Pay invoices from start to end: book the requested payments, settle their invoices and mark these as paid.
+
+    The oldest payment goes first and takes the items that are due first; any excess stays open. Returns each match
+    of a payment with an item, and the state in which the item's invoice ends up.
+    """
+    books = Books.open(spark, data_dir)
+    postings = Postings(books, Store(spark, output))
+    made = postings.pay_invoices(_book_payments(books, postings))
+    return payments.with_invoices(made, *postings.follow_settlements())
+
+
+def refresh_payment_states(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
+    """Work out from its settlements what is still due on every posted invoice, and correct its payment state."""
+    postings = Postings(Books.open(spark, data_dir), Store(spark, output))
+    books = postings.books()
+    invoices = materialize(payments.states(books.entries.where(payments.is_posted_invoice()), books))
+    postings.change_entries(invoices.where("changed"))
+    return invoices.select("entry_id", "total_amount", "due_amount", "payment_state", "changed")
+
+
 def retag_settled_payments(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Move each payment's destination items to the unit of the invoices that it settled, and rebalance it.
 
@@ -83,7 +141,7 @@ def retag_settled_payments(spark: SparkSession, data_dir: DataDir, output: str |
     """
     books = Books.open(spark, data_dir)
     chosen = materialize(payments.to_retag(books))
-    items = materialize(payments.retagged_items(chosen, books.items, books.setup))
+    items = materialize(payments.retagged_items(chosen, books.items))
     stored = Store(spark, output).ledger("retagged_payment_lines", "line_key")
     stored.insert(payments.retagged_lines(chosen, items, books.setup))
     return payments.retag_changes(chosen, items, books.setup)
@@ -112,5 +170,5 @@ def post_expenses(spark: SparkSession, data_dir: DataDir, output: str | None = N
     claims = expenses.on_sheets(books.expenses)
     rejected = store.publish("rejected_sheets", expenses.rejected_sheets(claims, books.setup))
     lines = expenses.lines(claims.join(rejected, "sheet_id", "left_anti"))
-    append_to_ledger(store, expenses.as_ledger_lines(lines, books.setup))
+    Postings(books, store).add_documents(materialize(expenses.as_ledger_lines(lines, books.setup)))
     return lines.select("expense_id", "line_kind", "sheet_id", "account_key", "unit_key", "balance")

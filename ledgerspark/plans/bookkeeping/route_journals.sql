@@ -3,7 +3,7 @@ WITH books AS (
     SELECT company_key, unnest(journals, max_depth := 2) FROM companies
 )
 SELECT e.entry_id, e.unit_key, e.journal_key AS old_journal_key, other.journal_key AS new_journal_key,
-    (other.unit_key <> e.unit_key) IS TRUE AS still_conflicts
+    other.journal_key IS NULL OR (other.unit_key <> e.unit_key) IS TRUE AS still_conflicts
 FROM journal_entries e
 LEFT JOIN books own ON own.journal_key = e.journal_key
 LEFT JOIN books other ON other.company_key = e.company_key AND other.journal_type = own.journal_type

@@ -91,7 +91,8 @@ def inherit_move_branches(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def settle_till_orders(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Close till orders by settling each order's open receivables against each other, oldest first.
 
-    Stores `till_entries` and `till_items` under the till's branch, and adds the new `till_settlements`.
+    Stores `till_entries` and `till_items` under the till's branch, and adds the new `till_settlements`, which
+    have each side's currency and foreign amount.
     """
     books, store = Books.open(spark, data_dir), Store(spark, output)
     entries = materialize(tills.till_entries(books))
@@ -101,7 +102,7 @@ def settle_till_orders(spark: SparkSession, data_dir: DataDir, output: str | Non
         table = store.table("till_settlements", "debit_item_id", "credit_item_id")
         matched = tills.till_settlements(items, books, table.read_if_exists())
         table.insert(matched)
-        return matched
+        return matched.select(*table.key, "order_id", "amount", "max_date", "branch_key")
 
     return concurrently(
         spark,

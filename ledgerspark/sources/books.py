@@ -3,14 +3,15 @@
 from collections.abc import Callable, Sequence
 from functools import cache, cached_property
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerspark.session import apply_defaults
-from ledgerspark.sources import formats, schemas
+from ledgerspark.sources import formats, overlay, schemas
 from ledgerspark.sources.filesystem import Folder
 from ledgerspark.sources.setup import Setup
-from ledgerspark.sources.tables import Table
+from ledgerspark.sources.tables import Store, Table
 
 DataDir = str | Sequence[str]
 
@@ -42,18 +43,17 @@ class Books:
     ) -> Self:
         """Open the books in a folder, or in several of which the first that has a table supplies it.
 
-        A table is a file or folder named `<table>.<format>`, or a folder `<table>` that a job has written.
-        So the output of a load or a close can be laid over the raw files.
+        A table is a file or folder named `<table>.<format>`, or a folder `<table>` that a job has written. The
+        postings in that folder and in the folders before it are laid over it. So the output of a load, a posting
+        job or a close goes ahead of the raw files.
 
         Args:
             file_format: The format of the files; by default whichever is there.
             check: Raise `SchemaError` when a table that is used lacks a column or has a mistyped one.
         """
-        apply_defaults(spark)
         folders = _folders(spark, data_dir)
 
-        def load(name: str) -> DataFrame:
-            path, found_format = _locate(folders, name, file_format)
+        def read(name: str, path: str, found_format: str | None) -> DataFrame:
             if found_format is None:
                 stored = Table(spark, path).read()
                 formats.check_schema(stored.schema, schemas.TABLES[name], path)
@@ -62,7 +62,16 @@ class Books:
                 formats.check_files(spark, path, found_format, schemas.TABLES[name])
             return formats.read(spark.read, path, found_format, schemas.TABLES[name])
 
-        return cls(load)
+        def load(name: str) -> DataFrame:
+            path, found_format = _locate(folders, name, file_format)
+            rows = read(name, path, found_format)
+            own_place = [folder.path for folder in folders].index(path.rpartition("/")[0])
+            for folder in reversed(folders[: own_place + 1]):
+                rows = books._amended(name, rows, Store(spark, folder.path))
+            return rows
+
+        books = cls(load)
+        return books
 
     @cached_property
     def setup(self) -> Setup:
@@ -76,6 +85,24 @@ class Books:
             changed.setup = self.setup
         return changed
 
+    def amended_by(self, store: Store) -> Self:
+        """The same books with the postings in an output folder laid over them."""
+        changed = type(self)(lambda name: changed._amended(name, self.load(name), store))
+        changed.setup = self.setup
+        return changed
+
+    def fingerprint(self, names: Sequence[str]) -> DataFrame:
+        """One row that changes whenever a file of the named tables is added, removed or rewritten."""
+        tables = [self.load(name) for name in names]
+        paths = sorted({unquote(path) for table in tables for path in table.inputFiles()})
+        files = tables[0].sparkSession.read.format("binaryFile").load(paths)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.count("*").alias("file_count"), digest.alias("digest"))
+
+    def _amended(self, name: str, rows: DataFrame, store: Store) -> DataFrame:
+        changes = store.table(overlay.AMENDMENTS[name]).read_if_exists() if name in overlay.AMENDMENTS else None
+        return rows if changes is None else overlay.amended(name, rows, changes, lambda: self.entries)
+
 
 def read_stream(spark: SparkSession, data_dir: DataDir, name: str, files_per_batch: int) -> DataFrame:
     """One table of the books as a stream of the files that arrive in its folder."""
