@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerspark.session import build_session
+from ledgerspark.session import apply_defaults, build_session
 from tests.builders import write_books
 from tests.messy_books import messy_books
 from tests.stopping import stopping
@@ -20,6 +20,9 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Describing and keeping thousands of small plans would take longer than running them.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
     }
     session = build_session("ledgerspark tests", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -31,6 +34,7 @@ def spark() -> Iterator[SparkSession]:
 def cluster_like(spark: SparkSession) -> SparkSession:
     """A session that treats small tables as if they were large: joins shuffle, and partitions stay apart."""
     session = spark.newSession()
+    apply_defaults(session)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "4")
@@ -39,6 +43,8 @@ def cluster_like(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

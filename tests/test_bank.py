@@ -39,7 +39,7 @@ def store(spark, tmp_path_factory):
 
 
 def test_each_accepted_line_is_one_balanced_entry_in_the_companys_currency(store):
-    booked = store.read("ledger_lines")
+    booked = store.read("ledger_lines").where("origin = 'bank'")
     assert rows(booked, "bank_line_id", "account_key", "partner_id", "balance", "currency", "amount_currency") == [
         (1, "bank", 8, 58, None, None),
         (1, "costs", 8, 2, None, None),
@@ -67,6 +67,16 @@ def test_the_waiting_payment_is_posted_and_its_invoice_paid(store):
     assert rows(store.read("paid_invoices"), "entry_id", "payment_state") == [(2, "paid")]
 
 
+def test_all_items_of_a_released_payment_move_to_the_banks_date(store):
+    assert rows(store.read("ledger_lines").where("entry_id = 3"), "posting_date") == [(VALUE_DATE,)] * 2
+
+
+def test_the_books_get_the_settlements_with_their_currencies_and_the_invoice_is_paid(store):
+    sides = ("debit_currency", "debit_amount_currency", "credit_currency", "credit_amount_currency")
+    assert rows(store.read("ledger_settlements"), *sides) == [("EUR", 40, "USD", 44), ("EUR", 60, "EUR", 60)]
+    assert rows(store.read("ledger_entries").where("entry_id = 1"), "payment_state") == [("paid",)]
+
+
 def test_only_accepted_lines_make_payments_and_register_accounts(store):
     payments = rows(store.read("remainder_payments"), "bank_line_id", "statement_position", "partner_type", "amount")
     assert payments == [(1, 1, "customer", 58), (2, 2, None, 50)]

@@ -15,8 +15,9 @@ from ledgerspark.plans.receivables.partners import partner_ledger
 from ledgerspark.plans.reports.journals import tax_report
 from ledgerspark.plans.reports.ledger import general_ledger, trial_balance
 from ledgerspark.plans.reports.statements import balance_sheet, financial_statement
+from ledgerspark.sources.overlay import AMENDMENTS, OWN_IDS_FROM
 from ledgerspark.sources.schemas import TABLES
-from tests.builders import bank_line, company, entry, ledger, line, write_books
+from tests.builders import add_file, bank_line, company, entry, ledger, line, write_books
 from tests.comparing import assert_same_rows, query, rows
 from tests.stopping import Stop
 
@@ -30,6 +31,7 @@ def example(spark, tmp_path_factory):
     request = {"payment_type": "outbound", "payment_amount": 40, "destination_account": "payable", "invoice_ids": [2]}
     invoice = {"entry_type": "out_invoice", "payment_state": "in_payment"}
     bill = {"entry_state": "draft", "unit_key": "trade", "entry_name": "/", "payment_state": "in_payment"}
+    dollars = {"partner_id": 8, "currency": "USD", "amount_currency": 200}
     entries = ledger(
         entry(1, line("receivable", 100, partner_id=7), line("sales", -100), **invoice),
         entry(2, line("costs", 40, None), line("payable", -40, None), **bill),
@@ -38,6 +40,8 @@ def example(spark, tmp_path_factory):
         entry(5, line("bank", 3), line("sales", -3), entry_state="draft", posting_date="2024-07-01"),
         entry(6, line("bank", 20), line("sales", -20), invoice_ids=[1], **waiting),
         entry(7, line("bank", 2000), line("sales", -2000), **waiting),
+        entry(8, line("receivable", 100, "retail", **dollars), line("sales", -100, "retail"), **invoice),
+        entry(9, line("machines", 7), line("loan", -7), posting_date="2022-03-01"),
     )
     claim = {
         "memo": "Taxi",
@@ -47,11 +51,13 @@ def example(spark, tmp_path_factory):
         "quantity": 1,
         "payable_account": "payable",
     }
+    rate = {"currency": "USD", "rate_date": "2024-06-30", "rate": 4}
+    half = {"match_kind": "counterpart", "item_id": 801, "credit": 100}
     folder = tmp_path_factory.mktemp("close")
     data = write_books(
         folder,
         **entries,
-        companies=[company(staff=[{"user_key": "ann", "branch_key": "north"}])],
+        companies=[company(staff=[{"user_key": "ann", "branch_key": "north"}], rates=[rate])],
         expenses=[
             {**claim, "expense_id": 1, "sheet_id": 1, "expense_date": "2024-06-30", "account_key": "costs"},
             {**claim, "expense_id": 2, "sheet_id": 2, "expense_date": "2024-06-30"},
@@ -60,6 +66,7 @@ def example(spark, tmp_path_factory):
             bank_line(1, 100, {"match_kind": "counterpart", "item_id": 101, "credit": 100}),
             bank_line(2, 20, {"match_kind": "payment", "item_id": 601}),
             bank_line(3, 9, {"match_kind": "payment", "item_id": 401}),
+            bank_line(4, 50, half, currency="USD", amount_currency=100),
         ],
     )
     period_close(spark, data, output=f"{folder}/output")
@@ -67,8 +74,8 @@ def example(spark, tmp_path_factory):
 
 
 def test_what_is_due_and_sound_is_posted_and_the_rest_stays_a_draft(spark, example):
-    store = Store(spark, example[1])
-    assert rows(store.read("journal_entries"), "entry_id", "entry_state", "entry_name", "entry_key") == [
+    store, books = Store(spark, example[1]), Books.open(spark, example[::-1])
+    assert rows(books.entries, "entry_id", "entry_state", "entry_name", "entry_key") == [
         (1, "posted", "E1", None),
         (2, "posted", "GENERAL/2024/2", None),
         (3, "posted", "E3", None),
@@ -76,29 +83,59 @@ def test_what_is_due_and_sound_is_posted_and_the_rest_stays_a_draft(spark, examp
         (5, "draft", "E5", None),
         (6, "posted", "E6", None),
         (7, "draft", "E7", None),
-        (8, "posted", "MAIN_BANK/2024/8", "bank_line/1"),
-        (9, "posted", "BILLS/2024/9", "sheet/1"),
+        (8, "posted", "E8", None),
+        (9, "posted", "E9", None),
+        (OWN_IDS_FROM + 1, "posted", "MAIN_BANK/2024/A1", "bank_line/1"),
+        (OWN_IDS_FROM + 2, "posted", "MAIN_BANK/2024/A2", "bank_line/4"),
+        (OWN_IDS_FROM + 3, "posted", "BILLS/2024/A3", "sheet/1"),
     ]
     assert rows(store.read("rejected_documents")) == [("sheet/2", "no_company")]
-    assert rows(store.read("journal_items").where("entry_id = 6"), "posting_date") == [(date(2024, 6, 1),)] * 2
+    assert rows(books.items.where("entry_id = 6"), "posting_date") == [(date(2024, 6, 1),)] * 2
 
 
 def test_the_statements_show_the_updated_ledger(spark, example):
     store = Store(spark, example[1])
     closing = dict(rows(store.read("trial_balance").groupBy("account_key").sum("closing")))
-    assert closing == {"bank": 80, "receivable": 0, "payable": -5, "clearing": 0, "sales": -120, "costs": 45}
-    assert rows(store.read("balance_sheet"), "unit_key", "imbalance") == [("main", 0), ("trade", 0)]
-    assert store.read("aged_receivables").isEmpty()
+    assert (closing.pop("machines"), closing.pop("loan")) == (7, -7)
+    assert closing == {"bank": 130, "receivable": 50, "payable": -5, "clearing": 0, "sales": -220, "costs": 45}
+    assert rows(store.read("balance_sheet"), "unit_key", "imbalance") == [("main", 0), ("retail", 0), ("trade", 0)]
+    assert rows(store.read("aged_receivables"), "item_id", "period2") == [(801, 25)]
     assert rows(store.read("ledger_violations"), "rule_name", "record_id") == [("entry_unbalanced", 4)]
 
 
+def test_payments_and_bank_lines_settle_invoices_in_their_own_unit_and_currency(spark, example):
+    books = Books.open(spark, example[::-1])
+    sides = ("debit_currency", "debit_amount_currency", "credit_currency", "credit_amount_currency")
+    assert rows(books.settlements, "amount", *sides) == [
+        (40, "EUR", 40, "EUR", 40), (50, "USD", 100, "USD", 100), (100, "EUR", 100, "EUR", 100)
+    ]
+    assert rows(books.items.where("bank_line_id = 4"), "account_key", "unit_key", "balance") == [
+        ("bank", "main", 50), ("clearing", "main", -50), ("clearing", "retail", 50), ("receivable", "retail", -50)
+    ]
+    assert rows(books.entries.where("entry_id = 8"), "payment_state") == [("partial",)]
+
+
+def test_only_changed_items_are_written_and_a_rejected_payment_stays_free(spark, example):
+    changed = Store(spark, example[1]).read("ledger_lines").where("origin = 'item'")
+    assert dict(rows(changed, "item_id", "bank_line_id")) == {101: None, 201: None, 202: None, 601: 2, 602: None}
+
+
+def test_a_close_is_not_reused_for_books_that_have_changed(spark, example, tmp_path):
+    data, closed = example
+    assert period_close(spark, data, output=str(Path(closed).parent)).count() > 0
+    add_file(tmp_path, "journal_entries", ledger(entry(1, entry_state="draft"))["journal_entries"])
+    with pytest.raises(ValueError, match="have changed"):
+        period_close(spark, [str(tmp_path), data], output=str(Path(closed).parent))
+
+
 def test_the_next_close_builds_on_the_last_and_books_nothing_again(spark, example, output):
     data, closed = example
     period_close(spark, [closed, data], Period.quarter(2024, 3), output)
     earlier, later = Store(spark, closed), Store(spark, close_folder(output, Period.quarter(2024, 3)))
-    columns = ("item_id", "balance")
-    assert rows(later.read("journal_items"), *columns) == rows(earlier.read("journal_items"), *columns)
-    assert rows(later.read("journal_entries").where("entry_state = 'draft'"), "entry_id") == [(4,), (7,)]
+    before, after = Books.open(spark, [closed, data]), Books.open(spark, [later.path, closed, data])
+    assert rows(after.items, "item_id", "balance") == rows(before.items, "item_id", "balance")
+    assert rows(after.settlements) == rows(before.settlements)
+    assert rows(after.entries.where("entry_state = 'draft'"), "entry_id") == [(4,), (7,)]
     assert rows(later.read("rejected_documents")) == rows(earlier.read("rejected_documents"))
 
 
@@ -107,7 +144,7 @@ def messy_close(cluster_like, messy_dir, tmp_path_factory, stops):
     """The messy books closed in two attempts: the close's tables, and the closed books as plain files."""
     folder = tmp_path_factory.mktemp("messy-close")
     closed = close_folder(f"{folder}/output", QUARTER)
-    stops.add(f"{closed}/journal_items/")
+    stops.add(f"{closed}/ledger_settlements/")
     with pytest.raises(Stop):
         period_close(cluster_like, messy_dir, output=f"{folder}/output")
     period_close(cluster_like, messy_dir, output=f"{folder}/output")
@@ -119,9 +156,9 @@ def messy_close(cluster_like, messy_dir, tmp_path_factory, stops):
 
 def test_a_restart_makes_only_the_unfinished_tables(messy_close):
     store, _ = messy_close
-    assert [path.parent.name for path in Path(store.path).glob("*/commit=2")] == ["journal_items"]
+    assert {path.parent.name for path in Path(store.path).glob("*/commit=2")} == set(AMENDMENTS.values())
     counted = dict(rows(store.read("close_summary"), "table_name", "row_count"))
-    assert counted["new_items"] == store.read("new_items").count() > 0
+    assert counted["ledger_lines"] == store.read("ledger_lines").count() > 0
 
 
 @pytest.mark.parametrize(
@@ -162,9 +199,10 @@ def test_the_closed_books_are_as_well_formed_as_the_input(messy_close, violation
 
 def test_the_close_keeps_every_item_and_adds_only_balanced_lines(cluster_like, messy_dir, messy_close):
     store, _ = messy_close
-    given, new = Books.open(cluster_like, messy_dir).items, store.read("new_items")
+    given, closed = (Books.open(cluster_like, folders).items for folders in (messy_dir, [store.path, messy_dir]))
+    new = store.read("ledger_lines").where("origin != 'item'")
     columns = ("item_id", "account_key", "balance")
-    assert rows(store.read("journal_items"), *columns) == rows(given, *columns) + rows(new, *columns)
+    assert rows(closed, *columns) == rows(given, *columns) + rows(new, *columns)
     assert rows(new.groupBy("entry_id").agg(F.sum("balance")).drop("entry_id").distinct()) == [(0,)]
 
 
@@ -174,5 +212,5 @@ def test_the_close_brings_in_no_violation_of_its_own(messy_dir, messy_close):
 
 
 def test_an_invoice_is_not_paid_by_a_payment_that_cannot_be_posted(spark, example):
-    states = dict(rows(Store(spark, example[1]).read("journal_entries"), "entry_id", "payment_state"))
+    states = dict(rows(Books.open(spark, example[::-1]).entries, "entry_id", "payment_state"))
     assert (states[1], states[2]) == ("paid", "in_payment")

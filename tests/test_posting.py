@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark import Store
+from ledgerspark import Books, Store
 from ledgerspark.plans.bookkeeping import posting, tagging
 from tests.builders import company, entry, ledger, line, other_company, settlement, unit
 from tests.comparing import contents, rows
@@ -47,15 +47,14 @@ def test_a_bill_hands_its_unit_to_its_lines_and_faulty_drafts_stay_drafts(spark,
         draft(4, line("bank", 5), line("sales", -5), unit_key="retail", journal_key="main_bank"),
         draft(5, line("bank", 5), line("sales", -5, None)),
     )
-    posting.post_entries(
-        spark, books_dir(**drafts, companies=[company(), other_company(units=[unit("elsewhere")])]), output
-    )
+    data = books_dir(**drafts, companies=[company(), other_company(units=[unit("elsewhere")])])
+    posting.post_entries(spark, data, output)
     store = Store(spark, output)
     assert rows(store.read("ledger_lines"), "entry_id", "unit_key") == [(1, "trade")] * 4
     assert rows(store.read("rejected_entries")) == [
         (2, "unbalanced"), (3, "foreign_unit"), (4, "journal_unit"), (5, "missing_unit")
     ]
-    states = dict(rows(store.read("validated_entries"), "entry_id", "entry_state"))
+    states = dict(rows(Books.open(spark, [output, data]).entries, "entry_id", "entry_state"))
     assert states == {1: "posted", 2: "draft", 3: "draft", 4: "draft", 5: "draft"}
 
 

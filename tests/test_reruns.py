@@ -22,7 +22,7 @@ STOPS = {
     "load_ledger": "quarantined_items",
     "merge_entry_feed": "feed_drafts/commit=2",
     "new_partner_bank_accounts": "partner_bank_accounts",
-    "post_entries": "validated_entries",
+    "post_entries": "ledger_entries",
     "post_expenses": "ledger_lines",
     "procurement_groups": "procurement_groups/commit=2",
     "propagate_dimensions": "journal_items/commit=2",
@@ -35,6 +35,8 @@ STOPS = {
     "sale_procurement_demand": "procurement_requests",
     "settle_till_orders": "till_items",
 }
+# These report on what is still to do in their own output, so a further run leaves out the rows that hold this text.
+DONE = {"clearing_lines": "entry_id=", "post_entries": "outcome='posted'"}
 
 
 def stored_tables(spark, folder):
@@ -64,5 +66,6 @@ def attempts(request, spark, messy_dir, tmp_path_factory, stops):
 @pytest.mark.parametrize("job", STOPS)
 def test_a_stopped_and_repeated_job_leaves_what_one_clean_run_does(attempts, job):
     (expected_result, expected_tables), (result, tables) = attempts[job].result()
-    assert expected_result and result == expected_result
+    assert expected_result
+    assert result == {row: count for row, count in expected_result.items() if job not in DONE or DONE[job] not in row}
     assert tables == expected_tables

@@ -6,8 +6,10 @@ groups that are cut across partitions.
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerspark.jobs import catalogue
 from ledgerspark.plans import sql_definition
@@ -18,6 +20,16 @@ DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
+def checking_plan(write):
+    """A method of the writer that first checks the plan, as most of a job's work goes into what it stores."""
+
+    def checked(writer, *args, **options):
+        assert not UNSCALABLE.search(writer._df._jdf.queryExecution().sparkPlan().toString())
+        return write(writer, *args, **options)
+
+    return checked
+
+
 @pytest.fixture(
     scope="module", params=[("spark", "sample_dir"), ("cluster_like", "messy_dir")], ids=["sample", "messy"]
 )
@@ -30,7 +42,8 @@ def started(request):
         result = JOBS[name](session, folder)
         return result.columns, result.collect(), result._jdf.queryExecution().executedPlan().toString()
 
-    with ThreadPoolExecutor(4) as pool:
+    checks = {name: checking_plan(getattr(DataFrameWriter, name)) for name in ("save", "parquet")}
+    with patch.multiple(DataFrameWriter, **checks), ThreadPoolExecutor(4) as pool:
         yield folder, {name: pool.submit(run, name) for name in DEFINED if name in selected}
         pool.shutdown(cancel_futures=True)
 
@@ -52,6 +65,8 @@ def test_only_estimates_and_composite_jobs_lack_a_definition():
         "approx_payment_delays",
         "cash_flow_statement",
         "period_close",
+        "post_and_report",
         "predict_payment_days",
+        "settle_payments",
         "suggest_missing_branch",
     }
