@@ -26,7 +26,7 @@ from ledgerspark.llm.batches import (
     ranges,
     text_cuts,
 )
-from ledgerspark.llm.corpus import first_numbers, staged, text_or_empty, total_text_bytes
+from ledgerspark.llm.corpus import ROW_KEY, first_numbers, row_key, staged, text_or_empty, total_text_bytes
 from ledgerspark.llm.feistel import Permutation
 from ledgerspark.llm.vocabulary import Vocabulary, pre_tokens
 
@@ -133,11 +133,10 @@ def shard_name(shard: int) -> str:
 def _sequences(docs: DataFrame, vocabulary: Vocabulary, length: int, dtype: str, stream_bytes: int) -> DataFrame:
     """Deal the documents into streams, and cut each stream's tokens into numbered sequences."""
     streams = min(total_text_bytes(docs) // stream_bytes + 1, _MAX_STREAMS)
-    # Rows that repeat are counted and numbered, so that even very many of them spread over the streams.
-    counted = docs.groupBy(col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text")).count()
     first_copies = F.sequence(F.lit(0), col("count") - 1, F.lit(_COPIES_TOGETHER))
     dealt = (
-        counted.withColumn("first_copy", F.explode(first_copies))
+        _folded(docs)
+        .withColumn("first_copy", F.explode(first_copies))
         .withColumn("draw", F.xxhash64("doc_id", "text", "first_copy"))
         .withColumn("stream", F.pmod("draw", F.lit(streams)).cast("int"))
         .repartitionById(streams, "stream")
@@ -148,6 +147,17 @@ def _sequences(docs: DataFrame, vocabulary: Vocabulary, length: int, dtype: str,
     return texts.mapInArrow(lambda batches: _pack(batches, vocabulary, length, dtype), _SEQUENCES)
 
 
+def _folded(docs: DataFrame) -> DataFrame:
+    """The rows with a `count` of 1, except that a row that repeats very often comes once with its real count.
+
+    Its copies can then be numbered and spread over the streams. Only keys are shuffled to find such rows.
+    """
+    keyed = docs.select(*row_key(), col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    floods = staged(keyed.groupBy(*ROW_KEY).count().where(col("count") > _COPIES_TOGETHER))
+    ordinary = keyed.join(floods, ROW_KEY, "left_anti").withColumn("count", F.lit(1))
+    return ordinary.unionByName(keyed.join(floods, ROW_KEY).distinct())
+
+
 def _pack(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, length: int, dtype: str
 ) -> Iterator[pa.RecordBatch]:
