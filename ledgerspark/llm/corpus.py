@@ -85,13 +85,14 @@ def labelled_sample(docs: DataFrame, labelled: DataFrame, max_docs: int, max_byt
         .groupBy("label", "key_hash", "size")
         .agg(F.min("key_id").alias("key_id"))
     )
-    # Thinning first leaves each label a few times `max_docs` rows to rank, however common it is.
-    shares = distinct.groupBy("label").agg((4.0 * max_docs / F.count("*")).alias("share"))
-    draw = F.pmod("key_hash", F.lit(1 << 40)) / (1 << 40)
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("key_hash"))
-    queue = distinct.join(shares, "label").where(draw < col("share")).withColumn("turn", turn)
-    chosen = queue.orderBy("turn", "label").limit(max_docs).toArrow()
-    chosen = chosen.filter(pa.array(chosen["size"].to_numpy().cumsum() <= max_bytes))
+    # A top-k by expected turn, since ranking within a label would bring all its rows to one task.
+    counts = distinct.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_docs)
+    expected_turn = ((col("key_hash") / 2.0**64 + 0.5) * col("count")).alias("turn")
+    queue = distinct.join(F.broadcast(counts), "label").select(*distinct.columns, expected_turn)
+    front = queue.orderBy("turn", "label").limit(2 * max_docs).toArrow().to_pandas().sort_values("turn")
+    front["turn"] = front.groupby("label").cumcount().astype(float)
+    chosen = front.sort_values(["turn", "label"]).head(max_docs)
+    chosen = pa.Table.from_pandas(chosen[chosen["size"].cumsum() <= max_bytes], preserve_index=False)
 
     keys = F.broadcast(docs.sparkSession.createDataFrame(chosen, queue.schema))
     texts = docs.select(*row_key(), text_or_empty().alias("text")).join(keys, ROW_KEY)
