@@ -47,8 +47,17 @@ def test_matching_equals_two_queues_even_in_a_group_that_spans_partitions(cluste
     ]
     expected = [match for group in range(30) for match in match_by_queues([i for i in items if i[0] == group])]
     schema = "order_id int, item_id bigint, posting_date date, maturity_date date, residual decimal(18,2)"
-    matched = match_oldest_first(cluster_like.createDataFrame(items, schema), ["order_id"])
-    assert rows(matched, "debit_item_id", "credit_item_id", "amount") == sorted(expected)
+    in_dollars = cluster_like.createDataFrame(items, schema).selectExpr(
+        "*",
+        "residual AS balance",
+        "CAST(3 * residual AS DECIMAL(18, 2)) AS amount_currency",
+        "'USD' AS currency",
+        "'EUR' AS company_currency",
+        *(f"NULL AS {name}" for name in ("settlement_count", "settled_currency", "foreign_effect")),
+    )
+    matched = match_oldest_first(in_dollars, ["order_id"])
+    columns = ("debit_item_id", "credit_item_id", "amount", "debit_amount_currency", "credit_amount_currency")
+    assert rows(matched, *columns) == sorted((*pair, amount, 3 * amount, 3 * amount) for *pair, amount in expected)
 
 
 def test_a_till_orders_records_are_stored_under_the_tills_branch(spark, books_dir, output):
@@ -61,7 +70,7 @@ def test_a_till_orders_records_are_stored_under_the_tills_branch(spark, books_di
     store = Store(spark, output)
     assert rows(store.read("till_entries"), "entry_id", "branch_key") == [(1, "south"), (2, "south")]
     assert rows(store.read("till_items"), "item_id", "branch_key") == [(101, "south"), (201, "south")]
-    assert rows(store.read("till_settlements")) == [(101, 201, 1, 4, date(2024, 5, 10), "south")]
+    assert rows(store.read("till_settlements")) == [(1, "south", 101, "EUR", 4, 201, "EUR", 4, 4, date(2024, 5, 10))]
 
 
 def test_a_back_dated_receipt_gets_only_what_an_earlier_run_left_open(spark, books_dir, output):
