@@ -14,5 +14,8 @@ from importlib import resources
 
 def sql_definition(job: Callable) -> str | None:
     """The SQL that states a job's result, if it has any."""
-    definition = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    package = inspect.getmodule(job).__package__
+    if not package:
+        return None
+    definition = resources.files(package) / f"{job.__name__}.sql"
     return definition.read_text(encoding="utf-8") if definition.is_file() else None
