@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from ledgerspark.functions.conditions import is_true
+from ledgerspark.functions.conditions import differs, is_true
 from ledgerspark.functions.dates import due_date
 from ledgerspark.functions.money import MONEY
 from ledgerspark.joins import optional_join, union_all
@@ -16,16 +16,23 @@ from ledgerspark.sources.books import Books
 
 
 def till_entries(books: Books) -> DataFrame:
-    """The entries of till orders under the till's branch, with the `billed_partner_id` of their order."""
+    """The entries of till orders under the till's branch, with the `billed_partner_id` of their order.
+
+    A record has `moved` if the till has a branch and the record had another one, or none.
+    """
     orders = tagging.with_order_branch(books.orders.where(col("order_kind") == "pos"), books.setup)
     billed = books.partners.select("partner_id", col("commercial_partner_id").alias("billed_partner_id"))
     orders = optional_join(orders, billed, "partner_id", "order_id")
     entries = books.entries.join(orders.select("order_id", "order_branch", "billed_partner_id"), "order_id")
-    return entries.withColumn("branch_key", col("order_branch")).select(*books.entries.columns, "billed_partner_id")
+    return _under_branch(entries, col("order_branch")).select(*books.entries.columns, "billed_partner_id", "moved")
+
+
+def _under_branch(records: DataFrame, branch: Column) -> DataFrame:
+    return records.withColumns({"moved": branch.isNotNull() & differs(branch, "branch_key"), "branch_key": branch})
 
 
 def till_items(entries: DataFrame, books: Books) -> DataFrame:
-    """The items of `till_entries` under the till's branch, with their order and whether they are `billed`.
+    """The items of `till_entries` under the till's branch, with their order, `moved` and `billed`.
 
     An item is billed if it is posted and its partner is the one billed for the order, or both are missing.
     """
@@ -35,8 +42,8 @@ def till_items(entries: DataFrame, books: Books) -> DataFrame:
     return (
         selection.near_entries(books.items, entries)
         .join(entries.select("entry_id", header), "entry_id")
-        .withColumn("branch_key", col("header.branch_key"))
-        .select(*books.items.columns, "header.order_id", is_billed.alias("billed"))
+        .transform(_under_branch, col("header.branch_key"))
+        .select(*books.items.columns, "header.order_id", "moved", is_billed.alias("billed"))
     )
 
 
@@ -45,8 +52,7 @@ def till_settlements(items: DataFrame, books: Books, earlier: DataFrame | None =
 
     Those of `earlier` runs that are not in the books yet stay as they are, and only the rest is matched.
     """
-    pair = ["debit_item_id", "credit_item_id"]
-    pending = [] if earlier is None else [earlier.join(books.settlements, [*pair, "amount"], "left_anti")]
+    pending = [] if earlier is None else [unbooked(earlier, books)]
     receivable = books.setup.accounts.where(col("internal_type") == "receivable")
     owed = books.setup.on_accounts(items.where(col("billed") & ~is_true("reconciled")), receivable)
     still_open = settlements.with_residuals(owed, union_all(books.settlements, *pending))
@@ -55,6 +61,11 @@ def till_settlements(items: DataFrame, books: Books, earlier: DataFrame | None =
     return union_all(matched.drop("account_key"), *pending)
 
 
+def unbooked(matches: DataFrame, books: Books) -> DataFrame:
+    """The matches that are not among the settlements of the books."""
+    return matches.join(books.settlements, ["debit_item_id", "credit_item_id", "amount"], "left_anti")
+
+
 def match_oldest_first(items: DataFrame, group: Sequence[str]) -> DataFrame:
     """Settle the positive `residual`s of each group against its negative ones, both in due-date order.
 

@@ -137,13 +137,16 @@ def refresh_payment_states(spark: SparkSession, data_dir: DataDir, output: str |
 def retag_settled_payments(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Move each payment's destination items to the unit of the invoices that it settled, and rebalance it.
 
-    `retagged_payment_lines` holds every changed payment whole, with its clearing lines, and only once.
+    `retagged_payment_lines` holds every changed payment whole, with its clearing lines, and only once. The moved
+    items and their clearing lines enter the books together.
     """
-    books = Books.open(spark, data_dir)
+    postings = Postings(Books.open(spark, data_dir), Store(spark, output))
+    books = postings.books()
     chosen = materialize(payments.to_retag(books))
     items = materialize(payments.retagged_items(chosen, books.items))
-    stored = Store(spark, output).ledger("retagged_payment_lines", "line_key")
-    stored.insert(payments.retagged_lines(chosen, items, books.setup))
+    lines, is_new = materialize(payments.retagged_lines(chosen, items, books.setup)), col("item_id").isNull()
+    postings.store.ledger("retagged_payment_lines", "line_key").insert(lines)
+    postings.write_lines(lines.where(is_new), changed=lines.where(~is_new))
     return payments.retag_changes(chosen, items, books.setup)
 
 

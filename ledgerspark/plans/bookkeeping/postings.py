@@ -64,16 +64,22 @@ class Postings:
         self.write_lines(payments.as_ledger_lines(payments.lines(requested)))
         self._entries.insert(booking.as_headers(payments.headers(requested, self._given.setup)))
 
+    def add_settlements(self, matched: DataFrame) -> None:
+        """Book matches between two items as settlements, unless one between the same two is stored already."""
+        if self._settlements.exists():
+            matched = matched.join(self._settlements.read(), self._settlements.key, "left_anti")
+        self._settlements.insert(booking.as_settlements(matched, self._highest("settlement_id", "settlements")))
+
     def pay_invoices(self, requested: DataFrame) -> DataFrame:
         """Settle booked payments against their invoices. Returns all their settlements, as `settlements.ends`."""
         wanted = requested.select(payments.destination_key().alias("line_key"), "invoice_ids")
         paying = materialize(self._lines.read().join(wanted, "line_key"))
-        self._add_settlements(payments.invoice_settlements(paying, self.books()))
+        self.add_settlements(payments.invoice_settlements(paying, self.books()))
         return settlements.ends(self._settlements.read()).join(paying.select("item_id", "entry_id"), "item_id")
 
     def settle_bank_lines(self, matched: DataFrame) -> None:
         """Book `bank.counterpart_settlements`, whose bank lines must be booked."""
-        self._add_settlements(bank.with_line_items(matched, self._lines.read()))
+        self.add_settlements(bank.with_line_items(matched, self._lines.read()))
 
     def follow_settlements(self) -> tuple[DataFrame, DataFrame]:
         """Mark the items that the stored settlements close, and bring their invoices' payment states up to date.
@@ -98,11 +104,6 @@ class Postings:
     def _unbooked(self, lines: DataFrame) -> DataFrame:
         return lines.join(self._lines.read(), "line_key", "left_anti") if self._lines.exists() else lines
 
-    def _add_settlements(self, matched: DataFrame) -> None:
-        if self._settlements.exists():
-            matched = matched.join(self._settlements.read(), self._settlements.key, "left_anti")
-        self._settlements.insert(booking.as_settlements(matched, self._highest("settlement_id", "settlements")))
-
 
 def _merge(table: Table, rows: DataFrame) -> None:
     """Let `rows` take the place of the stored ones at once, as every later report would otherwise have to."""

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import col
 
 from ledgerspark.operators import orders, tagging, tills
+from ledgerspark.plans.bookkeeping.postings import Postings
+from ledgerspark.sources import schemas
 from ledgerspark.sources.books import Books, DataDir
 from ledgerspark.sources.tables import Store
 from ledgerspark.workspace import concurrently, materialize
@@ -92,21 +94,28 @@ def settle_till_orders(spark: SparkSession, data_dir: DataDir, output: str | Non
     """Close till orders by settling each order's open receivables against each other, oldest first.
 
     Stores `till_entries` and `till_items` under the till's branch, and adds the new `till_settlements`, which
-    have each side's currency and foreign amount.
+    have each side's currency and foreign amount. The books in the output folder are amended to match: they get the
+    settlements, and the till's branch if it has one. Only the books say which items are closed and invoices paid.
     """
-    books, store = Books.open(spark, data_dir), Store(spark, output)
+    store = Store(spark, output)
+    postings = Postings(Books.open(spark, data_dir), store)
+    books, matches = postings.books(), store.table("till_settlements", "debit_item_id", "credit_item_id")
     entries = materialize(tills.till_entries(books))
     items = materialize(tills.till_items(entries, books))
+    headers = entries.select(schemas.JOURNAL_ENTRIES.names).drop("payment_state")
+    lines = items.select(schemas.JOURNAL_ITEMS.names).drop("reconciled")
 
-    def settle() -> DataFrame:
-        table = store.table("till_settlements", "debit_item_id", "credit_item_id")
-        matched = tills.till_settlements(items, books, table.read_if_exists())
-        table.insert(matched)
-        return matched.select(*table.key, "order_id", "amount", "max_date", "branch_key")
+    def settle() -> None:
+        matches.insert(tills.till_settlements(items, books, matches.read_if_exists()))
+        postings.add_settlements(tills.unbooked(matches.read(), books))
 
-    return concurrently(
+    concurrently(
         spark,
         settle,
-        lambda: store.table("till_entries", "entry_id").merge(entries.select(books.entries.columns)),
-        lambda: store.table("till_items", "item_id").merge(items.select(books.items.columns)),
-    )[0]
+        lambda: store.table("till_entries", "entry_id").merge(headers),
+        lambda: store.table("till_items", "item_id").merge(lines),
+        lambda: postings.write_lines(changed=items.where("moved")),
+        lambda: postings.change_entries(entries.where("moved")),
+    )
+    postings.follow_settlements()
+    return matches.read().select(*matches.key, "order_id", "amount", "max_date", "branch_key")

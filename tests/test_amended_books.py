@@ -6,11 +6,12 @@ import pytest
 from ledgerspark import Books
 from ledgerspark.plans import sql_definition
 from ledgerspark.plans.bookkeeping.loading import load_ledger
-from ledgerspark.plans.bookkeeping.posting import clearing_lines, post_and_report, post_entries
+from ledgerspark.plans.bookkeeping.posting import clearing_lines, post_and_report, post_entries, retag_settled_payments
 from ledgerspark.plans.bookkeeping.tagging import route_journals
 from ledgerspark.plans.reports.ledger import trial_balance
+from ledgerspark.plans.trade.orders import settle_till_orders
 from ledgerspark.sources.schemas import TABLES
-from tests.builders import add_file, entry, ledger, line
+from tests.builders import add_file, company, entry, ledger, line, settlement
 from tests.comparing import assert_same_rows, rows
 from tests.stopping import Stop
 
@@ -66,3 +67,39 @@ def test_an_entry_that_gains_items_is_cleared_again(spark, books_dir, output):
     items = Books.open(spark, [output, data]).items
     assert items.select("item_id").distinct().count() == 8
     assert rows(items.groupBy("unit_key").sum("balance")) == [("main", 0), ("retail", 0)]
+
+
+def test_a_retagged_payment_clears_its_bill_in_the_reports(spark, books_dir, output):
+    sides = line("costs", 70, "trade"), line("payable", -70, "trade")
+    bill = entry(1, *sides, entry_type="in_invoice", unit_key="trade")
+    payment = {"journal_key": "main_bank", "payment_type": "outbound", "destination_account": "payable"}
+    paid = entry(2, line("payable", 70), line("bank", -70), **payment)
+    data = books_dir(**ledger(bill, paid), settlements=[settlement(1, 201, 102, 70)])
+    retag_settled_payments(spark, data, output)
+    assert clearing_lines(spark, data, output).isEmpty()
+    assert rows(trial_balance(spark, [output, data]), "unit_key", "account_key", "closing") == [
+        ("main", "bank", -70),
+        ("main", "clearing", 70),
+        ("trade", "clearing", -70),
+        ("trade", "costs", 70),
+        ("trade", "payable", 0),
+    ]
+
+
+@pytest.mark.parametrize(("till_branch", "branch"), [("south", "south"), (None, "north")])
+def test_a_till_order_is_settled_in_the_books_once_despite_a_stop(spark, books_dir, output, stops, till_branch, branch):
+    sold = entry(1, line("receivable", 9), entry_type="out_invoice", payment_state="not_paid", order_id=1)
+    data = books_dir(
+        **ledger(sold, entry(2, line("receivable", -4), order_id=1)),
+        trade_orders=[{"order_id": 1, "order_kind": "pos", "company_key": "A", "till_key": "till"}],
+        companies=[company(tills=[{"till_key": "till", "branch_key": till_branch}])],
+    )
+    stops.add(f"{output}/ledger_settlements/")
+    with pytest.raises(Stop):
+        settle_till_orders(spark, data, output)
+    assert rows(settle_till_orders(spark, data, output), "amount") == [(4,)]
+
+    books = Books.open(spark, [output, data])
+    assert rows(books.settlements, "debit_item_id", "credit_item_id", "amount") == [(101, 201, 4)]
+    assert rows(books.items, "item_id", "branch_key", "reconciled") == [(101, branch, None), (201, branch, True)]
+    assert rows(books.entries, "entry_id", "branch_key", "payment_state") == [(1, branch, "partial"), (2, branch, None)]

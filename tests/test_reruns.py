@@ -36,7 +36,7 @@ STOPS = {
     "settle_till_orders": "till_items",
 }
 # These report on what is still to do in their own output, so a further run leaves out the rows that hold this text.
-DONE = {"clearing_lines": "entry_id=", "post_entries": "outcome='posted'"}
+DONE = {"clearing_lines": "entry_id=", "post_entries": "outcome='posted'", "retag_settled_payments": "item_id="}
 
 
 def stored_tables(spark, folder):
