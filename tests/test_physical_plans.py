@@ -8,7 +8,7 @@ from pyspark.sql.functions import col
 
 from ledgerspark import Books, Period, Scope
 from ledgerspark.joins import optional_join, rebalanced
-from ledgerspark.operators import currency, ledger, selection, statements
+from ledgerspark.operators import currency, ledger, selection, statements, trees
 from ledgerspark.plans.bookkeeping.loading import load_ledger
 from ledgerspark.session import apply_defaults
 from ledgerspark.sources.setup import Setup
@@ -98,3 +98,24 @@ def test_the_join_of_a_hot_key_to_its_summary_is_split(session):
     joined = lines.join(rebalanced(lines.groupBy("key").count()), "key")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan(joined)
+
+
+@pytest.fixture
+def lopsided_tree(session):
+    """60,000 nodes, of which a third hang from node 0 and the others are roots."""
+    parent = F.when((col("id") % 3 == 0) & (col("id") > 0), 0).cast("bigint")
+    return session.range(0, 60_000, numPartitions=8).select(col("id").alias("node"), parent.alias("parent"))
+
+
+def test_the_climb_to_a_parent_of_very_many_nodes_is_split(lopsided_tree, monkeypatch):
+    steps, materialize = [], trees.materialize
+    monkeypatch.setattr(trees, "materialize", lambda step: steps.append(step) or materialize(step))
+    assert dict(rows(trees.roots(lopsided_tree).groupBy("hops").count())) == {0: 40_001, 1: 19_999}
+    assert len(steps[0].collect()) == 19_999
+    assert "skew=true" in plan(steps[0])
+
+
+def test_totals_are_summed_before_they_travel_to_a_parent_of_very_many_nodes(lopsided_tree):
+    totals = trees.subtree_totals(lopsided_tree, lopsided_tree.select("node", F.lit(1).alias("size")))
+    assert dict(totals.collect())[0] == 20_000
+    assert re.search(r"Exchange hashpartitioning\(node.*\n.*partial_sum", plan(totals))
