@@ -50,21 +50,35 @@ def _tagged_items(books: Books, scope: Scope, *periods: Period) -> DataFrame:
     return books.setup.with_company(items, "report_rate")
 
 
-def cash_balances(books: Books, scope: Scope, period: Period) -> DataFrame:
-    """The translated `opening` and `closing` balance of each cash account."""
+def _movements(books: Books, scope: Scope, period: Period) -> DataFrame:
+    """Each cash account's translated `balance` per `entry_id` of the period. All earlier ones share a null id."""
     items = translated(_cash_items(books, scope, period.with_history), books.setup)
-    return items.groupBy("account_key").agg(
-        total("balance", period.starts_after()).alias("opening"), total("balance").alias("closing")
+    entry_id = F.when(period.contains(), col("entry_id")).alias("entry_id")
+    return items.groupBy("account_key", entry_id).agg(total("balance").alias("balance"))
+
+
+def _balances(movements: DataFrame) -> DataFrame:
+    return movements.groupBy("account_key").agg(
+        total("balance", col("entry_id").isNull()).alias("opening"), total("balance").alias("closing")
     )
 
 
+def cash_balances(books: Books, scope: Scope, period: Period) -> DataFrame:
+    """The translated `opening` and `closing` balance of each cash account."""
+    return _balances(_movements(books, scope, period))
+
+
 def cash_entry_items(books: Books, scope: Scope, period: Period) -> DataFrame:
     """The tagged items of the entries that have an item in scope on a cash account in the period.
 
     `is_cash` marks those on cash accounts. The functions below take these rows as `cash`.
     """
     entry_ids = _cash_items(books, scope, period).select("entry_id").distinct()
-    items = _tagged_items(books, scope, period).join(rebalanced(entry_ids), "entry_id", "left_semi")
+    return _items_of(rebalanced(entry_ids), books, scope, period)
+
+
+def _items_of(entries: DataFrame, books: Books, scope: Scope, period: Period) -> DataFrame:
+    items = _tagged_items(books, scope, period).join(entries, "entry_id", "left_semi")
     on_cash = cash_accounts(books.setup, scope).distinct().withColumn("is_cash", F.lit(True))
     marked = books.setup.join(items, on_cash, "account_key").withColumn("is_cash", is_true("is_cash"))
     return materialize(marked.select("entry_id", "item_id", "account_key", "balance", "report_rate", "is_cash"))
@@ -143,7 +157,8 @@ def allocated_flows(cash: DataFrame, books: Books, scope: Scope, period: Period)
 
 def statement_details(books: Books, scope: Scope, period: Period, language: str | None) -> DataFrame:
     """The statement per `section` and account: cash at either end, and the flows with inflows positive."""
-    cash = cash_entry_items(books, scope, period)
+    movements = materialize(_movements(books, scope, period))
+    cash = _items_of(movements, books, scope, period)
     flows = union_all(
         direct_flows(cash, books, period).withColumn("amount", col("amount").cast("decimal(38,6)")),
         allocated_flows(cash, books, scope, period),
@@ -155,7 +170,7 @@ def statement_details(books: Books, scope: Scope, period: Period, language: str
         .agg(F.round(-F.sum("amount"), 2).cast(TOTAL).alias("amount"))
     )
     ends = [col("opening").alias("opening_cash"), col("closing").alias("closing_cash")]
-    balances = cash_balances(books, scope, period).unpivot("account_key", ends, "section", "amount")
+    balances = _balances(movements).unpivot("account_key", ends, "section", "amount")
     named = books.setup.join(union_all(inflows, balances), localized_accounts(books.setup, language), "account_key")
     return named.select("section", "account_key", "account_code", "account_name", "amount")
 

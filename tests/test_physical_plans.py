@@ -1,6 +1,7 @@
 """The properties of the physical plans on which large runs depend."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql.functions import col
 
 from ledgerspark import Books, Period, Scope
 from ledgerspark.joins import optional_join, rebalanced
-from ledgerspark.operators import currency, ledger, selection, statements, trees
+from ledgerspark.operators import cash_flow, currency, ledger, selection, statements, trees
 from ledgerspark.plans.bookkeeping.loading import load_ledger
 from ledgerspark.session import apply_defaults
 from ledgerspark.sources.setup import Setup
+from ledgerspark.sources.tables import Store
 from tests.comparing import rows
 
 QUARTER = Period.quarter(2024, 2)
@@ -70,6 +72,25 @@ def test_reports_on_a_loaded_ledger_skip_partitions_and_shuffle_only_sums(sessio
     assert rows(report) == rows(statements.profit_and_loss(joined, Scope(companies=["C01"]), QUARTER))
 
 
+def test_the_cash_flow_statement_reads_the_cash_items_once(session, messy_dir, monkeypatch):
+    steps, materialize = [], cash_flow.materialize
+    monkeypatch.setattr(cash_flow, "materialize", lambda step: steps.append(step) or materialize(step))
+    details = cash_flow.statement_details(Books.open(session, messy_dir), Scope(), QUARTER, language=None)
+    scans = [text for step in (*steps, details) for text in plan(step).splitlines() if "FileScan" in text]
+    assert sum("/journal_entries" in text for text in scans) == 1
+    assert sum("/journal_items" in text for text in scans) == 4
+
+
+def test_the_lines_of_one_large_company_and_year_are_written_by_many_tasks(session, output):
+    company = F.when(col("id") % 3 == 0, "large").otherwise((col("id") % 8).cast("string")).alias("company_key")
+    dated = F.lit(2024).alias("posting_year"), F.lit(date(2024, 5, 1)).alias("posting_date")
+    table = Store(session, output).ledger("lines", "item_id")
+    table.replace(session.range(0, 60_000, numPartitions=8).select(F.xxhash64("id").alias("item_id"), company, *dated))
+    files = table.read().where("company_key = 'large'").select(F.input_file_name().alias("file"))
+    sizes = [size for _, size in rows(files.groupBy("file").count())]
+    assert sum(sizes) == 20_000 and max(sizes) <= 5000
+
+
 def test_a_setup_beyond_the_size_limit_is_not_broadcast(session, messy_dir):
     small, large = Books.open(session, messy_dir), Books.open(session, messy_dir)
     large.setup = Setup(large.load, broadcast_limit=1000)
