@@ -15,6 +15,7 @@ from ledgerspark.operators.ordering import SortedGroups
 from ledgerspark.sources import schemas
 from ledgerspark.sources.overlay import OWN_IDS_FROM
 from ledgerspark.sources.setup import Setup
+from ledgerspark.workspace import concurrently
 
 _DOCUMENT = ["posting_date", "entry_key", "company_key", "journal_key"]
 
@@ -25,20 +26,20 @@ def highest_id(name: str, *tables: DataFrame) -> int:
     return own.agg(F.max(name)).first()[0] or OWN_IDS_FROM
 
 
-def with_item_ids(lines: DataFrame, highest: int) -> DataFrame:
-    """New ledger lines, each with an `item_id` of its own."""
-    return _with_new_ids(lines, "item_id", highest, ["entry_id", "line_key"]).select(lines.columns)
+def with_item_ids(lines: DataFrame, booked: Sequence[DataFrame]) -> DataFrame:
+    """New ledger lines, each with an `item_id` of its own that none of the `booked` tables has."""
+    return _with_new_ids(lines, "item_id", booked, ["entry_id", "line_key"]).select(lines.columns)
 
 
-def with_entry_ids(lines: DataFrame, highest: int) -> DataFrame:
+def with_entry_ids(lines: DataFrame, booked: Sequence[DataFrame]) -> DataFrame:
     """New ledger lines with one new `entry_id` for each document, company, journal and date."""
-    numbered = _with_new_ids(lines.select(_DOCUMENT).distinct(), "entry_id", highest, _DOCUMENT)
+    numbered = _with_new_ids(lines.select(_DOCUMENT).distinct(), "entry_id", booked, _DOCUMENT)
     return null_safe_join(lines.drop("entry_id"), rebalanced(numbered), _DOCUMENT, "inner").select(lines.columns)
 
 
-def as_settlements(matched: DataFrame, highest: int) -> DataFrame:
+def as_settlements(matched: DataFrame, booked: Sequence[DataFrame]) -> DataFrame:
     """Matches between two items as settlements. They are stamped with their own day, as no job reads the clock."""
-    numbered = _with_new_ids(matched, "settlement_id", highest, ["debit_item_id", "credit_item_id"])
+    numbered = _with_new_ids(matched, "settlement_id", booked, ["debit_item_id", "credit_item_id"])
     stamped = numbered.withColumn("created_at", col("max_date"))
     return stamped.select(declared_columns(stamped, schemas.SETTLEMENTS))
 
@@ -93,7 +94,9 @@ def _with_fault(lines: DataFrame, setup: Setup) -> DataFrame:
     return setup.with_company(checked, "self_balanced", "company_units").withColumn("reason", first_broken(rules))
 
 
-def _with_new_ids(rows: DataFrame, name: str, highest: int, order: Sequence[str]) -> DataFrame:
-    """Number the rows in order and without gaps, after the `highest` id that has been given out."""
-    numbered = SortedGroups(rows.drop(name), [], order).numbered(name)
-    return numbered.withColumn(name, col(name) + highest)
+def _with_new_ids(rows: DataFrame, name: str, booked: Sequence[DataFrame], order: Sequence[str]) -> DataFrame:
+    """Number the rows in order and without gaps, after the highest id that has been given out in `booked`."""
+    in_order, highest = concurrently(
+        rows.sparkSession, lambda: SortedGroups(rows.drop(name), [], order), lambda: highest_id(name, *booked)
+    )
+    return in_order.numbered(name).withColumn(name, col(name) + highest)

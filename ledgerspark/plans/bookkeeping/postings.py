@@ -36,7 +36,7 @@ class Postings:
         """Give ids to the `new` ledger lines that are not stored yet, and store them with the `changed` items."""
         parts, stored = [], self._lines.read_if_exists()
         if new is not None:
-            parts.append(booking.with_item_ids(self._unbooked(new), self._highest("item_id", "journal_items")))
+            parts.append(booking.with_item_ids(self._unbooked(new), self._booked("journal_items")))
         if changed is not None:
             _merge(self._lines, union_all(ledger_lines.from_items(changed, stored), *parts))
         elif stored is None or not parts[0].isEmpty():
@@ -48,7 +48,7 @@ class Postings:
 
     def add_documents(self, lines: DataFrame) -> None:
         """Book ledger lines that have no entry yet, under a new entry for each document."""
-        self.write_lines(booking.with_entry_ids(self._unbooked(lines), self._highest("entry_id", "journal_entries")))
+        self.write_lines(booking.with_entry_ids(self._unbooked(lines), self._booked("journal_entries")))
         stored = self._lines.read().join(lines, "line_key", "left_semi")
         self._entries.insert(booking.as_headers(booking.document_headers(stored, self._given.setup)))
 
@@ -68,7 +68,7 @@ class Postings:
         """Book matches between two items as settlements, unless one between the same two is stored already."""
         if self._settlements.exists():
             matched = matched.join(self._settlements.read(), self._settlements.key, "left_anti")
-        self._settlements.insert(booking.as_settlements(matched, self._highest("settlement_id", "settlements")))
+        self._settlements.insert(booking.as_settlements(matched, self._booked("settlements")))
 
     def pay_invoices(self, requested: DataFrame) -> DataFrame:
         """Settle booked payments against their invoices. Returns all their settlements, as `settlements.ends`."""
@@ -97,9 +97,9 @@ class Postings:
         )
         return items, states
 
-    def _highest(self, name: str, table: str) -> int:
+    def _booked(self, table: str) -> list[DataFrame]:
         stored = self.store.table(AMENDMENTS[table])
-        return booking.highest_id(name, self._given.load(table), *([stored.read()] if stored.exists() else []))
+        return [self._given.load(table), *([stored.read()] if stored.exists() else [])]
 
     def _unbooked(self, lines: DataFrame) -> DataFrame:
         return lines.join(self._lines.read(), "line_key", "left_anti") if self._lines.exists() else lines
