@@ -9,6 +9,7 @@ from pyspark.sql.functions import col
 
 from ledgerspark.functions.conditions import all_broken, any_outside, is_true, size_of
 from ledgerspark.functions.money import MONEY, balance_of, sum_of
+from ledgerspark.joins import probably_named_by
 from ledgerspark.operators import ledger_lines, posting, tagging
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.setup import Setup
@@ -74,7 +75,7 @@ def as_drafts(messages: DataFrame, setup: Setup) -> DataFrame:
 
 def validate(messages: DataFrame, books: Books) -> DataFrame:
     """The messages under their final branch, with all `reasons` against them and their `clearing` lines."""
-    placed = tagging.with_move_branch(messages, books.moves, "message_id")
+    placed = tagging.with_move_branch(messages, probably_named_by(books.moves, messages, "move_id"), "message_id")
     return _with_known_keys(_ready_for_rules(placed, books.setup), books.setup).select(
         *messages.columns,
         "clearing_account",

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.functions import col
 
 from ledgerspark import Books, Period, Scope
 from ledgerspark.joins import optional_join, rebalanced
-from ledgerspark.operators import cash_flow, currency, ledger, selection, statements, trees
+from ledgerspark.operators import cash_flow, currency, feed, ledger, selection, statements, trees
 from ledgerspark.plans.bookkeeping.loading import load_ledger
 from ledgerspark.session import apply_defaults
 from ledgerspark.sources.setup import Setup
@@ -91,6 +92,14 @@ def test_the_lines_of_one_large_company_and_year_are_written_by_many_tasks(sessi
     assert sum(sizes) == 20_000 and max(sizes) <= 5000
 
 
+def test_a_few_messages_are_joined_to_their_own_stock_moves_only(session, messy_dir):
+    books = Books.open(session, messy_dir)
+    move_id = books.feed.join(books.moves, "move_id", "left_semi").first()["move_id"]
+    with patch.object(feed.tagging, "with_move_branch", wraps=feed.tagging.with_move_branch) as lookup:
+        feed.validate(books.feed.where(col("move_id") == move_id), books)
+    assert rows(lookup.call_args.args[1].select("move_id")) == [(move_id,)]
+
+
 def test_a_setup_beyond_the_size_limit_is_not_broadcast(session, messy_dir):
     small, large = Books.open(session, messy_dir), Books.open(session, messy_dir)
     large.setup = Setup(large.load, broadcast_limit=1000)
