@@ -1,4 +1,4 @@
-"""Which open documents the close of a period takes."""
+"""Which open documents the close of a period takes, and the books that its statements read."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,10 @@ from ledgerspark.operators import bank
 from ledgerspark.operators.ledger_lines import source_key
 from ledgerspark.scope import Period
 from ledgerspark.sources.books import Books
+from ledgerspark.workspace import materialize
+
+# Columns of an item that neither the audit nor any statement of a close reads.
+_UNREPORTED = ("memo", "analytic_lines", "product_key", "product_category", "quantity", "bank_line_id")
 
 
 def bank_lines_due(books: Books, period: Period) -> DataFrame:
@@ -56,3 +60,16 @@ def drafts_due(books: Books, period: Period, links: DataFrame) -> DataFrame:
         .withColumn("posting_date", F.coalesce("released_date", "posting_date"))
         .select(books.entries.columns)
     )
+
+
+def for_statements(books: Books) -> Books:
+    """The books with their postings folded in and the `entry_state` on each item, stored as intermediate results.
+
+    Every statement would otherwise plan and run the same joins to the changed items and to the entries.
+    """
+    entries = materialize(books.entries)
+    states = entries.groupBy("entry_id").agg(F.max("entry_state").alias("entry_state"))
+    items = books.items.drop(*_UNREPORTED)
+    if "entry_state" not in items.columns:
+        items = items.join(rebalanced(states), "entry_id", "left")
+    return books.with_tables(journal_entries=entries, journal_items=materialize(items))

@@ -29,15 +29,18 @@ from ledgerspark.operators.ledger_lines import source_key
 from ledgerspark.plans.bookkeeping.postings import Postings
 from ledgerspark.plans.defaults import QUARTER, TAGGED
 from ledgerspark.scope import Period
+from ledgerspark.session import frugal_session
 from ledgerspark.sources.books import Books, DataDir
 from ledgerspark.sources.overlay import AMENDMENTS
 from ledgerspark.sources.tables import Store
-from ledgerspark.workspace import concurrently
+from ledgerspark.workspace import concurrently, materialize
 
 STEPS = ("documents", "posting", "ledger", "audit", "statements")
 # The tables whose debits and credits add up to a control total; others hold subtotals or no such amounts.
 CONTROLLED = ("proposed_lines", "ledger_lines", "trial_balance")
 INPUT_TABLES = (*AMENDMENTS, "bank_lines", "expenses", "partners", "accounts", "companies")
+# Each table in the making holds its plan and its broadcasts in memory. A few are enough to keep a cluster busy.
+TABLES_AT_ONCE = 3
 
 
 class _Progress:
@@ -49,7 +52,8 @@ class _Progress:
 
     def make(self, step: str, **recipes: Callable[[], DataFrame]) -> list[DataFrame]:
         """The named tables, which must not depend on each other."""
-        made = concurrently(self.store.spark, *(partial(self._once, *recipe) for recipe in recipes.items()))
+        actions = (partial(self._once, *recipe) for recipe in recipes.items())
+        made = concurrently(self.store.spark, *actions, at_most=TABLES_AT_ONCE)
         self.tables |= {(step, name): rows for name, rows in zip(recipes, made)}
         return made
 
@@ -62,8 +66,12 @@ class _Progress:
         if self._once("input_fingerprint", lambda: fingerprint).first() != fingerprint.first():
             raise ValueError(f"The books have changed since the close in {self.store.path} began; use a new output.")
 
-    def summary(self) -> DataFrame:
-        """Each table's row count, and the debit and credit of the `CONTROLLED` ones."""
+    def is_finished(self) -> bool:
+        """Whether an earlier attempt has written every table."""
+        return self.store.table("close_summary").exists()
+
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """Each table's row count, and the debit and credit of the `CONTROLLED` ones, read in the given session."""
         parts = [
             rows.agg(
                 F.lit(STEPS.index(step) + 1).alias("step_no"),
@@ -74,7 +82,8 @@ class _Progress:
             )
             for (step, name), rows in self.tables.items()
         ]
-        return self._once("close_summary", lambda: union_all(*parts))
+        self._once("close_summary", lambda: union_all(*parts))
+        return Store(spark, self.store.path).read("close_summary")
 
     def _once(self, name: str, recipe: Callable[[], DataFrame]) -> DataFrame:
         table = self.store.table(name)
@@ -104,16 +113,17 @@ def period_close(
     Returns one row per table that was written, with its step, row count and control totals.
     """
     period.require_bounds()
-    books = Books.open(spark, data_dir, check=True)
-    progress = _Progress(Store(spark, close_folder(Store(spark, output).path, period)))
+    session = frugal_session(spark)
+    books = Books.open(session, data_dir, check=True)
+    progress = _Progress(Store(session, close_folder(Store(spark, output).path, period)))
     progress.require_same(books.fingerprint(INPUT_TABLES))
     postings = Postings(books, progress.store)
     _post(books, period, progress, postings)
     progress.note("ledger", *AMENDMENTS.values())
-    closed = postings.books()
+    closed = postings.books() if progress.is_finished() else closing.for_statements(postings.books())
     progress.make("audit", ledger_violations=lambda: audits.ledger_violations(closed))
     _write_statements(closed, period, progress)
-    return progress.summary()
+    return progress.summary(spark)
 
 
 def _book_documents(books: Books, period: Period, progress: _Progress) -> tuple[DataFrame, DataFrame]:
@@ -145,7 +155,12 @@ def _book_documents(books: Books, period: Period, progress: _Progress) -> tuple[
     (proposed,) = progress.make("documents", proposed_lines=proposed_lines)
     (rejected,) = progress.make("documents", rejected_documents=rejections)
     is_rejected = source_key("bank_line", "bank_line_id") == col("entry_key")
-    return proposed.join(rejected, "entry_key", "left_anti"), matches.join(rejected, is_rejected, "left_anti")
+    lines, accepted = concurrently(
+        progress.store.spark,
+        lambda: materialize(proposed.join(rejected, "entry_key", "left_anti")),
+        lambda: materialize(matches.join(rejected, is_rejected, "left_anti")),
+    )
+    return lines, accepted
 
 
 def _post(books: Books, period: Period, progress: _Progress, postings: Postings) -> None:
@@ -163,14 +178,15 @@ def _post(books: Books, period: Period, progress: _Progress, postings: Postings)
 
     def amend_books() -> DataFrame:
         is_payment = col("origin") == "payment"
-        requested = progress.store.read("requested_payments").join(lines.where(is_payment), "entry_id", "left_semi")
+        requested = progress.store.read("requested_payments")
+        requested = materialize(requested.join(lines.where(is_payment), "entry_id", "left_semi"))
         postings.add_documents(lines.where(~is_payment))
         postings.book_payments(requested)
         postings.post_drafts(checked)
         # A payment that could not be posted stays free, for its bank line to release in a later close.
-        upheld = links.join(checked.where(col("outcome") != "posted"), "entry_id", "left_anti")
-        postings.write_lines(changed=bank.tied_items(upheld, postings.books().items))
-        postings.change_entries(bank.paid_headers(upheld, postings.books().entries))
+        upheld = materialize(links.join(checked.where(col("outcome") != "posted"), "entry_id", "left_anti"))
+        postings.write_lines(changed=bank.tied_items(upheld, postings.items_near(upheld, "item_id")))
+        postings.change_entries(bank.paid_headers(upheld, postings.entries_near(bank.paid_invoices(upheld))))
         postings.settle_bank_lines(matched)
         made = postings.pay_invoices(requested)
         return payments.with_invoices(made, *postings.follow_settlements())

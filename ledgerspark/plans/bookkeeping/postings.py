@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from ledgerspark.functions.conditions import is_true
-from ledgerspark.joins import named_by, union_all
+from ledgerspark.joins import named_by, probably_named_by, union_all
 from ledgerspark.operators import bank, booking, ledger_lines, payments, posting, settlements
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.overlay import AMENDMENTS
@@ -32,6 +32,14 @@ class Postings:
         """The books with all that is stored by the time that each of their tables is first used."""
         return self._given.amended_by(self.store)
 
+    def items_near(self, rows: DataFrame, key: str) -> DataFrame:
+        """The items of the `books` whose `item_id` or `entry_id` occurs in `rows`, and some others."""
+        return self._near("journal_items", rows, key)
+
+    def entries_near(self, rows: DataFrame) -> DataFrame:
+        """The entries of the `books` whose `entry_id` occurs in `rows`, and some others."""
+        return self._near("journal_entries", rows, "entry_id")
+
     def write_lines(self, new: DataFrame | None = None, changed: DataFrame | None = None) -> None:
         """Give ids to the `new` ledger lines that are not stored yet, and store them with the `changed` items."""
         parts, stored = [], self._lines.read_if_exists()
@@ -56,7 +64,7 @@ class Postings:
         """Post the drafts that `posting.validate` has accepted, with their clearing lines."""
         accepted = checked.where(col("outcome") == "posted")
         clearing = posting.as_ledger_lines(posting.clearing_rows(accepted))
-        self.write_lines(clearing, changed=posting.posted_items(accepted, self.books().items))
+        self.write_lines(clearing, changed=posting.posted_items(accepted, self.items_near(accepted, "entry_id")))
         self.change_entries(booking.posted(accepted, self._given.setup))
 
     def book_payments(self, requested: DataFrame) -> None:
@@ -74,7 +82,8 @@ class Postings:
         """Settle booked payments against their invoices. Returns all their settlements, as `settlements.ends`."""
         wanted = requested.select(payments.destination_key().alias("line_key"), "invoice_ids")
         paying = materialize(self._lines.read().join(wanted, "line_key"))
-        self.add_settlements(payments.invoice_settlements(paying, self.books()))
+        items = self.items_near(paying.select(F.explode("invoice_ids").alias("entry_id")), "entry_id")
+        self.add_settlements(payments.invoice_settlements(paying, self.books().with_tables(journal_items=items)))
         return settlements.ends(self._settlements.read()).join(paying.select("item_id", "entry_id"), "item_id")
 
     def settle_bank_lines(self, matched: DataFrame) -> None:
@@ -97,6 +106,11 @@ class Postings:
         )
         return items, states
 
+    def _near(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Narrow the given table first, since laying the postings over all of it would shuffle all of it."""
+        narrowed = probably_named_by(self._given.load(table), rows, key, stay_first=True)
+        return self._given.with_tables(**{table: narrowed}).amended_by(self.store).load(table)
+
     def _booked(self, table: str) -> list[DataFrame]:
         stored = self.store.table(AMENDMENTS[table])
         return [self._given.load(table), *([stored.read()] if stored.exists() else [])]
