@@ -16,6 +16,7 @@ from ledgerspark.operators import currency, ledger_lines, settlements
 from ledgerspark.operators.ordering import SortedGroups
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.setup import Setup
+from ledgerspark.workspace import materialize
 
 BOOKING_KINDS = ("counterpart", "write_off")
 
@@ -201,6 +202,7 @@ def payment_links(proposed: DataFrame, books: Books) -> DataFrame:
     claims = proposed.where(_is("payment") & col("item_id").isNotNull())
     winners = claims.groupBy("item_id").agg(F.min(F.struct("bank_line_id", "branch_key", "value_date")).alias("line"))
     free = books.items.where(col("bank_line_id").isNull()).select("item_id", "entry_id", "account_key", "posting_date")
+    free = probably_named_by(free, claims, "item_id")
 
     waiting = waiting_payments(books.entries, books.setup)
     in_payment = books.entries.where(col("payment_state") == "in_payment").select(col("entry_id").alias("invoice_id"))
@@ -251,6 +253,17 @@ def released_items(links: DataFrame, items: DataFrame) -> DataFrame:
     return moved.withColumn("former_date", F.nullif("former_date", "posting_date"))
 
 
+def linked_items(links: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `tied_items` on their final date, and these together with the other `released_items`.
+
+    The ledger's whole rows are costly to read, so both come from one pass over it.
+    """
+    near = materialize(probably_named_by(items, links, "entry_id"))
+    released = materialize(released_items(links, near))
+    tied = materialize(tied_items(links, union_all(released, near.join(released, "item_id", "left_anti"))))
+    return tied, union_all(tied, released.join(tied, "item_id", "left_anti"))
+
+
 def released_headers(links: DataFrame, entries: DataFrame) -> DataFrame:
     """The whole entries of the `released_payments` on their new date."""
     return _changed(entries, released_payments(links))
@@ -318,10 +331,10 @@ def counterpart_settlements(valued: DataFrame, books: Books, earlier: DataFrame
     )
     claim = ("bank_line_id", "line_no", "item_id", "value_date", "item_posting_date")
     amounts = (col(f"item_{name}").alias(name) for name in ("balance", "currency", "amount_currency"))
+    wanted = valued.where(_is("counterpart") & col("item_balance").isNotNull() & ~is_true("item_reconciled"))
+    wanted = materialize(wanted.select(*claim, *amounts, "value", "company_currency", line.alias("line")))
     claims = (
-        valued.where(_is("counterpart") & col("item_balance").isNotNull() & ~is_true("item_reconciled"))
-        .select(*claim, *amounts, "value", "company_currency", line.alias("line"))
-        .join(rebalanced(settlements.per_item(known)), "item_id", "left")
+        wanted.join(rebalanced(settlements.per_item(known, near=wanted)), "item_id", "left")
         .withColumn("residual", col("balance") + or_zero("effect"))
         .where(F.signum("value") * F.signum("residual") < 0)
         .select(*claim, "line", F.struct(*settlements.standing()).alias("item"), (col("value") < 0).alias("is_debit"))

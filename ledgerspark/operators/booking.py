@@ -8,7 +8,7 @@ from pyspark.sql.functions import col
 from pyspark.sql.types import StructType
 
 from ledgerspark.functions.conditions import first_broken, is_outside, sole_value
-from ledgerspark.joins import null_safe_join, rebalanced, union_all
+from ledgerspark.joins import union_all
 from ledgerspark.operators.journals import UNNUMBERED
 from ledgerspark.operators.ledger_lines import declared_columns
 from ledgerspark.operators.ordering import SortedGroups
@@ -31,10 +31,19 @@ def with_item_ids(lines: DataFrame, booked: Sequence[DataFrame]) -> DataFrame:
     return _with_new_ids(lines, "item_id", booked, ["entry_id", "line_key"]).select(lines.columns)
 
 
-def with_entry_ids(lines: DataFrame, booked: Sequence[DataFrame]) -> DataFrame:
-    """New ledger lines with one new `entry_id` for each document, company, journal and date."""
-    numbered = _with_new_ids(lines.select(_DOCUMENT).distinct(), "entry_id", booked, _DOCUMENT)
-    return null_safe_join(lines.drop("entry_id"), rebalanced(numbered), _DOCUMENT, "inner").select(lines.columns)
+def with_entry_ids(lines: DataFrame, entries: Sequence[DataFrame], items: Sequence[DataFrame]) -> DataFrame:
+    """New ledger lines with one new `entry_id` for each document, company, journal and date, and their `item_id`s.
+
+    The ids follow those of the booked `entries` and `items`. Both run in the same order, so one sort gives them.
+    """
+    in_order, last_entry, last_item = concurrently(
+        lines.sparkSession,
+        lambda: SortedGroups(lines.drop("entry_id", "item_id"), [], [*_DOCUMENT, "line_key"]),
+        lambda: highest_id("entry_id", *entries),
+        lambda: highest_id("item_id", *items),
+    )
+    ids = {"entry_id": col("entry_id") + last_entry, "item_id": col("item_id") + last_item}
+    return in_order.ranked("item_id", "entry_id", _DOCUMENT).withColumns(ids).select(lines.columns)
 
 
 def as_settlements(matched: DataFrame, booked: Sequence[DataFrame]) -> DataFrame:

@@ -41,6 +41,11 @@ def from_items(items: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     return lines.join(earlier, "item_id", "left").withColumns(kept).select(lines.columns)
 
 
+def is_generated() -> Column:
+    """Whether a job has made a line, rather than changed an item of the given books."""
+    return F.col("origin") != "item"
+
+
 def generated_key(entry_key: Column, origin: str, label: ColumnOrName) -> Column:
     """The key of a new line. The `label` tells the lines of one entry and origin apart."""
     return F.concat_ws("/", entry_key, F.lit(origin), column(label).cast("string"))

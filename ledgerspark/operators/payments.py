@@ -140,24 +140,30 @@ def is_posted_invoice() -> Column:
     return (col("entry_state") == "posted") & (col("entry_type") != "entry")
 
 
+def draft_ids(entries: DataFrame) -> DataFrame:
+    """The `entry_id` of each payment that is not posted yet."""
+    return entries.where((col("entry_state") == "draft") & col("payment_type").isNotNull()).select("entry_id")
+
+
 def states(invoices: DataFrame, books: Books) -> DataFrame:
     """The invoices with the `payment_state` that their settlements give them, and whether it has `changed`.
 
     `total_amount` and `due_amount` add up the sizes of their receivable and payable items and of what is open of
     these. An invoice with nothing due is only in payment as long as a payment that settled it is a draft.
     """
-    drafts = books.entries.where((col("entry_state") == "draft") & col("payment_type").isNotNull()).select("entry_id")
+    drafts = draft_ids(books.entries)
     unposted = probably_named_by(books.items, drafts, "entry_id").join(drafts, "entry_id")
+    accounts = books.setup.accounts.where(col("internal_type").isin(*selection.PARTNER_ACCOUNT_TYPES))
+    owed = probably_named_by(books.setup.on_accounts(books.items, accounts), invoices, "entry_id")
+    owed = materialize(owed.select("item_id", "entry_id", "balance"))
     awaiting = (
-        settlements.ends(books.settlements)
+        settlements.ends(books.settlements, near=owed)
         .join(unposted.select(col("item_id").alias("other_item_id")), "other_item_id")
         .groupBy("item_id")
         .agg(F.lit(True).alias("awaits_bank"))
     )
-    accounts = books.setup.accounts.where(col("internal_type").isin(*selection.PARTNER_ACCOUNT_TYPES))
-    owed = probably_named_by(books.setup.on_accounts(books.items, accounts), invoices, "entry_id")
     sums = (
-        settlements.with_residuals(owed, books.settlements)
+        settlements.with_residuals(owed, books.settlements, near=owed)
         .join(awaiting, "item_id", "left")
         .groupBy("entry_id")
         .agg(

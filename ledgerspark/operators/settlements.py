@@ -9,7 +9,7 @@ from pyspark.sql.functions import col
 from ledgerspark.functions.conditions import differs, is_true, sole_value
 from ledgerspark.functions.dates import day
 from ledgerspark.functions.money import MONEY, TOTAL, or_zero, prorate, totals
-from ledgerspark.joins import named_by, rebalanced
+from ledgerspark.joins import named_by, probably_named_by, rebalanced
 from ledgerspark.operators.components import connected_components
 from ledgerspark.workspace import materialize
 
@@ -21,10 +21,11 @@ def effective(settlements: DataFrame, as_of: date) -> DataFrame:
     return settlements.where(col("max_date") <= day(as_of))
 
 
-def ends(settlements: DataFrame) -> DataFrame:
+def ends(settlements: DataFrame, near: DataFrame | None = None) -> DataFrame:
     """Each settlement twice, once from either `side`, so that "on either side" becomes an equi-join.
 
-    `effect` and `foreign_effect` are what it adds to the open amount of `item_id`.
+    `effect` and `foreign_effect` are what it adds to the open amount of `item_id`. With `near`, only the ends at
+    the items that it names and a few others are returned, so that the rest is never shuffled.
     """
 
     def end(side: str, other: str) -> Column:
@@ -40,7 +41,8 @@ def ends(settlements: DataFrame) -> DataFrame:
         )
 
     both = F.array(*(end(side, other) for side, other in SIDES))
-    return settlements.select("settlement_id", "amount", "max_date", F.inline(both))
+    listed = settlements.select("settlement_id", "amount", "max_date", F.inline(both))
+    return listed if near is None else probably_named_by(listed, near, "item_id")
 
 
 def _common_currency() -> Column:
@@ -48,10 +50,10 @@ def _common_currency() -> Column:
     return F.when(F.count("settled_currency") == F.count("*"), sole_value("settled_currency"))
 
 
-def per_item(settlements: DataFrame) -> DataFrame:
-    """The settlements of each item summed over both sides, ready to be joined one to one."""
+def per_item(settlements: DataFrame, near: DataFrame | None = None) -> DataFrame:
+    """The `ends` of each item summed over both sides, ready to be joined one to one."""
     return (
-        ends(settlements)
+        ends(settlements, near)
         .groupBy("item_id")
         .agg(
             F.sum("effect").alias("effect"),
@@ -63,9 +65,12 @@ def per_item(settlements: DataFrame) -> DataFrame:
     )
 
 
-def with_residuals(items: DataFrame, settlements: DataFrame) -> DataFrame:
-    """Add what the settlements leave open of each item as `residual`, and the columns of `per_item`."""
-    settled = items.join(per_item(settlements), "item_id", "left")
+def with_residuals(items: DataFrame, settlements: DataFrame, near: DataFrame | None = None) -> DataFrame:
+    """Add what the settlements leave open of each item as `residual`, and the columns of `per_item`.
+
+    Where the items are a small part of the ledger, `near` is a table that is cheap to read and names them all.
+    """
+    settled = items.join(per_item(settlements, near), "item_id", "left")
     return settled.withColumn("residual", col("balance") + or_zero("effect"))
 
 

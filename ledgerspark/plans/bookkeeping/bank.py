@@ -1,5 +1,7 @@
 """Bank reconciliation, as a whole and step by step."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import col
 
@@ -12,17 +14,26 @@ from ledgerspark.sources.tables import Store
 from ledgerspark.workspace import concurrently, materialize
 
 
-def _store_links(links: DataFrame, postings: Postings) -> None:
-    """Tie the items up and post the payments that waited. What changes is also listed, each record once."""
-    store, books = postings.store, postings.books()
-    postings.write_lines(changed=bank.released_items(links, books.items))
-    tied = materialize(bank.tied_items(links, postings.books().items).select(schemas.JOURNAL_ITEMS.names))
-    posted = booking.as_headers(booking.posted(bank.released_headers(links, books.entries), books.setup))
-    paid = booking.as_headers(bank.paid_headers(links, books.entries))
+def _store_links(links: DataFrame, postings: Postings, documents: DataFrame | None = None) -> None:
+    """Tie the items up and post the payments that waited. What changes is also listed, each record once.
+
+    The ledger lines of new `documents` are booked in the same write as the items.
+    """
+    store, setup = postings.store, postings.books().setup
+    items = postings.items_near(links, "entry_id")
+    waiting = postings.entries_near(bank.released_payments(links))
+    invoices = postings.entries_near(bank.paid_invoices(links))
+    (tied, changed), posted, paid = concurrently(
+        store.spark,
+        lambda: bank.linked_items(links, items),
+        lambda: materialize(booking.as_headers(booking.posted(bank.released_headers(links, waiting), setup))),
+        lambda: materialize(booking.as_headers(bank.paid_headers(links, invoices))),
+    )
+    write = postings.write_lines if documents is None else partial(postings.add_documents, documents)
     concurrently(
         store.spark,
-        lambda: postings.write_lines(changed=tied),
-        lambda: store.table("linked_items", "item_id").insert(tied),
+        lambda: write(changed=changed),
+        lambda: store.table("linked_items", "item_id").insert(tied.select(schemas.JOURNAL_ITEMS.names)),
         lambda: store.table("posted_payments", "entry_id").insert(posted),
         lambda: store.table("paid_invoices", "entry_id").insert(paid),
     )
@@ -53,15 +64,15 @@ def reconcile_bank_lines(spark: SparkSession, data_dir: DataDir, output: str | N
     lines = bank.entry_lines(accepted, books.setup)
     settlements = store.table("bank_settlements", "bank_line_id", "line_no")
     postings = Postings(books, store)
-    links, *_ = concurrently(
+    links, documents, *_ = concurrently(
         spark,
         lambda: materialize(bank.payment_links(accepted, books)),
-        lambda: postings.add_documents(materialize(bank.as_ledger_lines(lines, books.setup))),
+        lambda: materialize(bank.as_ledger_lines(lines, books.setup)),
         lambda: _store_remainders(bank.remainder_payments(accepted, books.bank_lines), store),
         lambda: settlements.insert(bank.counterpart_settlements(accepted, books, settlements.read_if_exists())),
         lambda: _store_accounts(bank.new_partner_accounts(accepted_lines), store),
     )
-    _store_links(links, postings)
+    _store_links(links, postings, documents)
     postings.settle_bank_lines(settlements.read())
     postings.follow_settlements()
     return lines.select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from ledgerspark.functions.conditions import is_true
-from ledgerspark.joins import named_by, probably_named_by, union_all
+from ledgerspark.joins import probably_named_by, union_all
 from ledgerspark.operators import bank, booking, ledger_lines, payments, posting, settlements
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.overlay import AMENDMENTS
@@ -42,22 +42,24 @@ class Postings:
 
     def write_lines(self, new: DataFrame | None = None, changed: DataFrame | None = None) -> None:
         """Give ids to the `new` ledger lines that are not stored yet, and store them with the `changed` items."""
-        parts, stored = [], self._lines.read_if_exists()
         if new is not None:
-            parts.append(booking.with_item_ids(self._unbooked(new), self._booked("journal_items")))
-        if changed is not None:
-            _merge(self._lines, union_all(ledger_lines.from_items(changed, stored), *parts))
-        elif stored is None or not parts[0].isEmpty():
-            self._lines.insert(parts[0])
+            new = booking.with_item_ids(self._unbooked(new), self._booked("journal_items"))
+        self._store_lines(new, changed)
 
     def change_entries(self, headers: DataFrame) -> None:
         """Store the new form of some entries. If their state changes, all their items must be stored first."""
         _merge(self._entries, booking.as_headers(headers))
 
-    def add_documents(self, lines: DataFrame) -> None:
-        """Book ledger lines that have no entry yet, under a new entry for each document."""
-        self.write_lines(booking.with_entry_ids(self._unbooked(lines), self._booked("journal_entries")))
-        stored = self._lines.read().join(lines, "line_key", "left_semi")
+    def add_documents(self, lines: DataFrame, changed: DataFrame | None = None) -> None:
+        """Book ledger lines that have no entry yet, under a new entry for each document.
+
+        The `changed` items go into the same write. Storing them afterwards would rewrite all the new lines.
+        """
+        is_first = not self._lines.exists()
+        booked = self._booked("journal_entries"), self._booked("journal_items")
+        self._store_lines(booking.with_entry_ids(self._unbooked(lines), *booked), changed)
+        stored = self._lines.read()
+        stored = stored.where(ledger_lines.is_generated()) if is_first else stored.join(lines, "line_key", "left_semi")
         self._entries.insert(booking.as_headers(booking.document_headers(stored, self._given.setup)))
 
     def post_drafts(self, checked: DataFrame) -> None:
@@ -96,8 +98,13 @@ class Postings:
         Returns the settled items, and the `payments.states` of their entries.
         """
         books, ends = self.books(), settlements.ends(self._settlements.read())
-        items = materialize(settlements.with_residuals(named_by(books.items, ends, "item_id"), books.settlements))
-        states = materialize(payments.states(materialize(named_by(books.entries, items, "entry_id")), books))
+        item_ids = materialize(ends.select("item_id").distinct())
+        settled = self.items_near(item_ids, "item_id").join(item_ids, "item_id")
+        items = materialize(settlements.with_residuals(settled, books.settlements, near=item_ids))
+        invoices = materialize(self.entries_near(items).join(items.select("entry_id").distinct(), "entry_id"))
+        deciding = materialize(union_all(invoices.select("entry_id"), payments.draft_ids(books.entries)))
+        amounts = self.items_near(deciding, "entry_id").select("item_id", "entry_id", "account_key", "balance")
+        states = materialize(payments.states(invoices, books.with_tables(journal_items=materialize(amounts))))
         closed = items.where((col("residual") == 0) & ~is_true("reconciled")).withColumn("reconciled", F.lit(True))
         concurrently(
             self.store.spark,
@@ -111,6 +118,14 @@ class Postings:
         narrowed = probably_named_by(self._given.load(table), rows, key, stay_first=True)
         return self._given.with_tables(**{table: narrowed}).amended_by(self.store).load(table)
 
+    def _store_lines(self, numbered: DataFrame | None, changed: DataFrame | None) -> None:
+        stored = self._lines.read_if_exists()
+        if changed is not None:
+            lines = ledger_lines.from_items(changed, stored)
+            _merge(self._lines, lines if numbered is None else union_all(lines, numbered))
+        elif stored is None or not numbered.isEmpty():
+            self._lines.insert(numbered)
+
     def _booked(self, table: str) -> list[DataFrame]:
         stored = self.store.table(AMENDMENTS[table])
         return [self._given.load(table), *([stored.read()] if stored.exists() else [])]

@@ -1,6 +1,7 @@
 """Bank reconciliation from end to end, by worked example."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -38,6 +39,10 @@ def store(spark, tmp_path_factory):
     return Store(spark, f"{folder}/output")
 
 
+def test_the_ledger_lines_are_rewritten_only_to_mark_the_settled_ones(store):
+    assert sorted(path.name for path in Path(store.path).glob("ledger_lines/commit=*")) == ["commit=1", "commit=2"]
+
+
 def test_each_accepted_line_is_one_balanced_entry_in_the_companys_currency(store):
     booked = store.read("ledger_lines").where("origin = 'bank'")
     assert rows(booked, "bank_line_id", "account_key", "partner_id", "balance", "currency", "amount_currency") == [

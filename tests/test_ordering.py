@@ -56,3 +56,11 @@ def test_shallow_and_deep_pages(cluster_like, records, offset, limit):
         for line_no, record in list(enumerate(group, start=1))[offset:][:limit]
     ]
     assert rows(page(cluster_like.createDataFrame(records, SCHEMA), ["team"], ["place"], offset, limit)) == expected
+
+
+def test_positions_and_dense_ranks_carry_across_slices(cluster_like, records):
+    ranked = [(*record, rank) for rank, team in enumerate(in_groups(records), start=1) for record in team]
+    expected = [(position, *record) for position, record in enumerate(ranked, start=1)]
+    in_order = SortedGroups(cluster_like.createDataFrame(records, SCHEMA), [], ["team", "place"])
+    result = in_order.ranked("position", "rank", ["team"])
+    assert rows(result, "position", "team", "place", "amount", "rank") == expected
