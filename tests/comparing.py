@@ -26,9 +26,9 @@ def contents(result: DataFrame) -> Counter:
 
 
 def query(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives for SQL over the books in a folder."""
+    """The column names and rows that DuckDB gives for SQL over the books and any other tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in {*TABLES, *(path.stem for path in Path(folder).glob("*.parquet"))}:
             path = Path(folder) / f"{name}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         cursor = connection.execute(sql)
